@@ -1,0 +1,21 @@
+"""What the ready-made runs share: their default parameters, and a lake of their own to write to."""
+
+from datetime import UTC, date, datetime
+
+from pyspark.sql import SparkSession
+
+from waybill.sources.lake import Lake
+from waybill.sources.scratch import new_folder
+
+# Fixed rather than "now", so that two runs over one data folder give the same rows.
+LOAD_TIME = datetime(2026, 4, 27, tzinfo=UTC)
+FIRST_LOAD_THROUGH = date(2026, 3, 26)
+DASHBOARD_DAY = date(2026, 3, 27)
+
+# The measure columns of Gold or fact tables that are stacked into one result.
+STACKED_MEASURES = ("event_count", "total_qty", "avg_delay_days", "min_threshold")
+
+
+def new_lake(spark: SparkSession) -> Lake:
+    """An empty lake in the cluster's shared folder."""
+    return Lake(spark, new_folder(spark, "lake"))
