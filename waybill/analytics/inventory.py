@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from waybill.analytics.orders import lifecycle
 from waybill.functions.times import HOUR, SECOND, delay_days, elapsed, utc_day
 from waybill.operators.gold import total, union_all
-from waybill.operators.ordered import count_block, time_block, with_preceding, with_total_before
+from waybill.operators.ordered import time_block, with_preceding, with_total_before
 from waybill.operators.silver import is_type, of_type
-from waybill.operators.skew import lookup
 from waybill.schemas import INVENTORY_LOW, ORDER_CREATED, ORDER_DELAYED
 from waybill.sources.scratch import snapshot
 
@@ -133,7 +132,7 @@ def abc_classes(events: DataFrame, a_percent: int = 80, b_percent: int = 95) ->
     )
     sizes = skus.groupBy("total_qty").agg(F.sum("total_qty").alias("units"))
     classes = (
-        with_total_before(sizes, "ahead", F.col("units"), [F.desc("total_qty")], count_block("total_qty"))
+        with_total_before(sizes, "ahead", F.col("units"), [F.desc("total_qty")], -F.shiftright("total_qty", 20))
         .withColumn("everything", skus.select(F.sum("total_qty")).scalar())
         .selectExpr(
             "total_qty",
@@ -143,7 +142,7 @@ def abc_classes(events: DataFrame, a_percent: int = 80, b_percent: int = 95) ->
                      WHEN ahead * 100BD < everything * {b_percent}BD THEN 'B' ELSE 'C' END AS abc_class""",
         )
     )
-    return lookup(skus, classes, "total_qty").select("sku", *classes.columns, "alerts")
+    return skus.join(classes, "total_qty").select("sku", *classes.columns, "alerts")
 
 
 def sourcing_concentration(events: DataFrame) -> DataFrame:

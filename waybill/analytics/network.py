@@ -58,7 +58,7 @@ def _roots(edges: DataFrame, depth: int = 0) -> DataFrame:
     )
     if not remaining:
         return edges.selectExpr("a AS node", "b AS root")
-    best = F.least(*(F.struct(F.xxhash64(F.lit(depth), end).alias("rank"), F.col(end).alias("name")) for end in "ab"))
+    best = F.least(*(F.expr(f"struct(xxhash64({depth}, {end}) AS rank, {end} AS name)") for end in "ab"))
     names = snapshot(
         edges.select(F.explode(F.array("a", "b")).alias("node"), best.alias("best"))
         .groupBy("node")
@@ -101,7 +101,7 @@ def stock_risk_scores(events: DataFrame, steps: int = 20, damping: float = 0.85)
 
 
 def disruption_reach(events: DataFrame) -> DataFrame:
-    """Everything reachable from the most delayed supplier, with the fewest ``hops`` and the step it is reached ``via``."""
+    """All that the most delayed supplier can reach, with the fewest ``hops`` and the last step, ``via``."""
     links = snapshot(_linking_orders(events).distinct())
     delays = of_type(events, ORDER_DELAYED).groupBy("supplier").count()
     origin = (

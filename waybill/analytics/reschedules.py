@@ -11,7 +11,6 @@ from waybill.functions.times import parse_instant
 from waybill.operators.gold import union_all
 from waybill.operators.ordered import time_block, with_preceding
 from waybill.operators.silver import of_type
-from waybill.operators.skew import lookup
 from waybill.schemas import ORDER_DELAYED
 from waybill.sources.scratch import counted_snapshot, snapshot
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.times import week_start
 from waybill.operators.gold import total, union_all
-from waybill.operators.ordered import count_block, with_position
+from waybill.operators.ordered import with_count_position
 from waybill.operators.serving import Tables, named_facts
 from waybill.operators.star import with_owner_name
 from waybill.schemas import ALERTS, DELAYS, ORDERS, SUPPLIERS
@@ -75,7 +75,7 @@ def weekly_delay_ranking(tables: Tables, top: int = 10) -> DataFrame:
         .groupBy(week_start("day").alias("week"), "supplier")
         .agg(F.sum("delayed_orders").alias("delayed_orders"), weighted_delay_days().alias("avg_delay_days"))
     )
-    ranked = with_position(weekly, descending=["delayed_orders"], block=count_block("delayed_orders"), keys=["week"])
+    ranked = with_count_position(weekly, "delayed_orders", ["week"])
     week_before = Window.partitionBy("supplier").orderBy(F.unix_date("week")).rangeBetween(-7, -7)
     return (
         ranked.withColumn("previous_position", F.min("position").over(week_before))

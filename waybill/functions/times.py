@@ -1,5 +1,7 @@
 """Instants, UTC days and elapsed time. Nothing here depends on the session time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, NullType, StringType, TimestampNTZType, TimestampType
@@ -67,9 +69,14 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / (DAY // SECOND)).cast("int"))
 
 
-def day_start(day: Column | str) -> Column:
-    """The UTC midnight that starts a day."""
-    return F.timestamp_micros(F.unix_date(day).cast("bigint") * DAY)
+def within(day: str, start: date | None, end: date | None) -> Column:
+    """Whether column ``day`` lies from ``start`` to ``end``, both included. An absent end is open."""
+    condition = F.isnotnull(day)
+    if start:
+        condition &= F.col(day) >= start
+    if end:
+        condition &= F.col(day) <= end
+    return condition
 
 
 def week_start(day: Column | str) -> Column:

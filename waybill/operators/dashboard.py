@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.gold import stack_metrics, total, union_all
-from waybill.operators.ordered import count_block, with_position
+from waybill.operators.ordered import with_count_position
 from waybill.schemas import ALERTS, DELAYS, ORDERS, Metric
 
 KPIS = {
@@ -35,31 +35,29 @@ def with_supplier_average(totals: DataFrame) -> DataFrame:
 
 
 def kpis(gold: Mapping[Metric, DataFrame], groups: DataFrame | None = None) -> DataFrame:
-    """The seven headline figures, in one row, or in one for each row of ``groups``, such as each day.
+    """The headline figures of the given Gold tables, in one row, or in one for each row of ``groups``.
 
     ``avg_delay`` is the unweighted mean of the suppliers' means, so a small supplier weighs as much as a
     large one. With nothing to aggregate, totals are 0 and the other figures null.
     """
     scope = [] if groups is None else groups.columns
-    parts = [supplier_totals(gold[ORDERS], scope), gold[DELAYS], gold[ALERTS]]
-    return (
-        union_all(parts if groups is None else [*parts, groups])
-        .groupBy(*scope)
-        .agg(
+    figures = {
+        ORDERS: [
             total("supplier_orders").alias("total_orders"),
             total("supplier_qty").alias("total_qty"),
             F.avg("supplier_orders").alias("avg_per_supplier"),
-            total("delayed_orders").alias("total_delayed"),
-            F.avg("avg_delay_days").alias("avg_delay"),
-            total("low_stock_alerts").alias("total_alerts"),
-            F.min("min_threshold").alias("min_threshold"),
-        )
-    )
+        ],
+        DELAYS: [total("delayed_orders").alias("total_delayed"), F.avg("avg_delay_days").alias("avg_delay")],
+        ALERTS: [total("low_stock_alerts").alias("total_alerts"), F.min("min_threshold").alias("min_threshold")],
+    }
+    parts = [supplier_totals(rows, scope) if metric == ORDERS else rows for metric, rows in gold.items()]
+    rows = union_all(parts if groups is None else [*parts, groups])
+    return rows.groupBy(*scope).agg(*(figure for metric in gold for figure in figures[metric]))
 
 
 def delay_ranking(delays: DataFrame) -> DataFrame:
     """Rank the suppliers of the delay table by their number of delays."""
-    return with_position(delays, descending=["delayed_orders"], block=count_block("delayed_orders"))
+    return with_count_position(delays, "delayed_orders")
 
 
 def charts(gold: Mapping[Metric, DataFrame]) -> DataFrame:

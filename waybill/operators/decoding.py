@@ -37,8 +37,10 @@ def decode_records(records: DataFrame, extra_fields: Sequence[str] = ()) -> Data
         .withColumn("_instant", once(parse_instant(record["timestamp"])))
     )
     fields = {name: record[name] for name in wire}
+    # A variant refuses some valid JSON, such as an object with a repeated key, so a failure is checked again.
+    is_object = strict_object(F.col("_text"), "struct<event_id string>").isNotNull()
     reason = (
-        F.when(record.isNull(), MALFORMED)
+        F.when(record.isNull(), F.when(is_object, BAD_TYPE).otherwise(MALFORMED))
         .when(~(is_integer_or_null(fields["qty"]) & is_integer_or_null(fields["threshold"])), BAD_TYPE)
         .when(fields["timestamp"].isNotNull() & F.isnull("_instant"), BAD_TIMESTAMP)
     )

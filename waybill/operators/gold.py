@@ -10,6 +10,8 @@ from waybill.functions.times import as_instant, delay_days, utc_day
 from waybill.operators.silver import of_type
 from waybill.schemas import ALERTS, DELAYS, METRICS, ORDERS, Metric
 
+STACKED_MEASURES = ("event_count", *(metric.measure_column for metric in METRICS))
+
 
 def total(value: Column | str) -> Column:
     """Aggregate: the sum, or 0 where there is nothing to add."""

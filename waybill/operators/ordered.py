@@ -12,13 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.times import MINUTE, time_slot
-from waybill.operators.skew import lookup
 from waybill.sources.scratch import snapshot
 
 Aggregate = tuple[Callable[[str], Column], Column]
 
-# Hash buckets for numbering new rows: 25 million rows a bucket even when 10^11 are loaded at once.
-_ID_BUCKETS = 4096
+_ROWS_PER_ID_LANE = 100_000
 
 
 def time_block(instant: Column | str) -> Column:
@@ -26,14 +24,6 @@ def time_block(instant: Column | str) -> Column:
     return time_slot(instant, 10 * MINUTE)
 
 
-def count_block(count: str) -> Column:
-    """Blocks for ordering by a count, greatest first.
-
-    Counts that add up to N take fewer than sqrt(2N) different values, so the blocks are few as well as small.
-    """
-    return -F.shiftright(count, 16)
-
-
 def least_row(*columns: str) -> Column:
     """Aggregate: a struct of the group's least row by ``columns``, nulls last. It combines map-side."""
     parts = (f"{name} IS NULL AS {name}_is_null, {name}" for name in columns)
@@ -104,28 +94,43 @@ def with_position(
     descending: Sequence[str] = (),
     ascending: Sequence[str] = (),
     block: Column | None = None,
-    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``position``, the rank within ``keys`` by ``descending``, then ``ascending``, with nulls last.
+    """Add ``position``, the rank by ``descending``, then ``ascending``, with nulls last.
 
     Ties share a position. They are counted before anything is sorted, so a tie may be of any size.
     """
-    columns = [*keys, *descending, *ascending]
+    columns = [*descending, *ascending]
     order = [*map(F.desc_nulls_last, descending), *map(F.asc_nulls_last, ascending)]
     ties = rows.groupBy(*columns).agg(F.count("*").alias("_ties"))
-    positions = with_total_before(ties, "_ahead", F.col("_ties"), order, block, keys).select(
+    positions = with_total_before(ties, "_ahead", F.col("_ties"), order, block).select(
         *(F.col(name).alias(f"_tied_{name}") for name in columns), (F.col("_ahead") + 1).alias("position")
     )
     same = reduce(and_, (F.equal_null(name, f"_tied_{name}") for name in columns))
-    return lookup(rows, positions, same).select(*rows.columns, "position")
+    return rows.join(positions, same).select(*rows.columns, "position")
+
+
+def with_count_position(rows: DataFrame, count: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``position``, the rank within ``keys`` by column ``count``, greatest first. Ties share a position.
+
+    Only the distinct counts are sorted, and they need no blocks: counts that add up to N take at most
+    sqrt(2N) different values, which is 1.4 million for a trillion events.
+    """
+    greater = Window.partitionBy(*keys).orderBy(F.desc(count))
+    positions = (
+        rows.groupBy(*keys, count)
+        .agg(F.count("*").alias("ties"))
+        .select(*keys, count, (F.sum("ties").over(greater) - F.col("ties") + 1).alias("position"))
+    )
+    return rows.join(positions, [*keys, count]).select(*rows.columns, "position")
 
 
-def with_new_ids(rows: DataFrame, key: Sequence[str], last_id: int) -> DataFrame:
-    """Fill each null ``id`` with the next number after ``last_id``.
+def with_new_ids(rows: DataFrame, key: Sequence[str], last_id: int, row_count: int) -> DataFrame:
+    """Fill each null ``id`` of the ``row_count`` rows with a number of its own above ``last_id``.
 
-    The numbers follow from the keys alone, so a retried task hands out the same ones.
+    Rows are hashed into as many lanes as their count needs, and with n lanes each hands out every n-th
+    number in key order. The ids follow from the keys alone, so a retried task hands out the same ones.
     """
-    bucket = F.pmod(F.xxhash64(*key), F.lit(_ID_BUCKETS))
-    is_new = F.isnull("id").cast("bigint")
-    counted = with_total_before(rows, "_taken", is_new, [F.col(name) for name in key], bucket)
-    return counted.withColumn("id", F.coalesce("id", F.col("_taken") + (last_id + 1))).drop("_taken")
+    lanes = row_count // _ROWS_PER_ID_LANE + 1
+    lane = F.pmod(F.xxhash64(*key), F.lit(lanes))
+    turn = F.count_if(F.isnull("id")).over(Window.partitionBy(lane).orderBy(*key)) - 1
+    return rows.withColumn("id", F.coalesce("id", turn * lanes + lane + (last_id + 1)))

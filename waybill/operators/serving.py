@@ -6,9 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.times import within
+from waybill.operators.gold import STACKED_MEASURES, stack_metrics
 from waybill.operators.ordered import with_position, with_row_number
 from waybill.operators.star import with_owner_name
-from waybill.schemas import ALERTS, DELAYS, ORDERS, Metric
+from waybill.schemas import ALERTS, DELAYS, METRICS, ORDERS, Metric
 
 Tables = Mapping[str, DataFrame]
 
@@ -18,6 +20,12 @@ def named_facts(tables: Tables, metric: Metric) -> DataFrame:
     return with_owner_name(tables[metric.fact_table], metric.catalog, tables[metric.catalog.table])
 
 
+def all_facts(tables: Tables) -> DataFrame:
+    """The three fact tables stacked, with their owners' names."""
+    facts = stack_metrics({metric: named_facts(tables, metric) for metric in METRICS}, "fact")
+    return facts.select("fact", "day", "name", "id", *STACKED_MEASURES, "created_at")
+
+
 def read_facts(
     tables: Tables, metric: Metric, name: str | None = None, start: date | None = None, end: date | None = None
 ) -> DataFrame:
@@ -26,13 +34,9 @@ def read_facts(
     An empty name is no filter, and both ends of the range are included. A mean is returned as a float.
     """
     catalog = metric.catalog
-    facts, owners = tables[metric.fact_table], tables[catalog.table]
+    facts, owners = tables[metric.fact_table].where(within("day", start, end)), tables[catalog.table]
     if name:
         owners = owners.where(F.col(catalog.name_column) == name)
-    if start:
-        facts = facts.where(F.col("day") >= start)
-    if end:
-        facts = facts.where(F.col("day") <= end)
     listed = facts.join(owners.select(F.col("id").alias(catalog.owner_column)), catalog.owner_column, "left_semi")
     measure = F.col(metric.measure_column).cast(metric.gold_type)
     served = listed.select(*metric.fact_schema).withColumn(metric.measure_column, measure)

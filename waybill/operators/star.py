@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -11,6 +12,14 @@ from waybill.functions.times import utc_day
 from waybill.operators.gold import union_all
 from waybill.operators.ordered import with_new_ids
 from waybill.schemas import METRICS, WAREHOUSE, Catalog, Metric
+from waybill.sources.scratch import counted_snapshot
+
+
+class Changes(NamedTuple):
+    """Rows to write to a warehouse table. They no longer depend on that table, so it may now be changed."""
+
+    rows: DataFrame
+    count: int
 
 
 def fact_load(gold: DataFrame, metric: Metric, snapshot_day: date | None = None) -> DataFrame:
@@ -23,7 +32,7 @@ def fact_load(gold: DataFrame, metric: Metric, snapshot_day: date | None = None)
     """
     types = {field.name: field.dataType for field in gold.schema}
 
-    def column(name: str):
+    def column(name: str) -> Column:
         return F.col(name) if name in types else F.lit(None)
 
     day = utc_day("date") if types.get("date") == TimestampType() else column("date").cast("date")
@@ -54,16 +63,15 @@ def last_ids(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     return {name: max([0, *(row.asDict().get(name) or 0 for row in found)]) for name in WAREHOUSE}
 
 
-def unlisted_names(catalog: Catalog, entries: DataFrame, sources: Iterable[DataFrame]) -> DataFrame:
-    """The distinct non-null names in ``sources`` that ``entries`` lacks. Names compare exactly."""
-    names = union_all(rows.select(F.col(catalog.event_field).alias(catalog.name_column)) for rows in sources)
-    return names.dropna().distinct().join(entries, catalog.name_column, "left_anti")
-
+def new_entries(catalog: Catalog, entries: DataFrame, sources: Iterable[DataFrame], last_id: int) -> Changes:
+    """Catalog rows, with ids after ``last_id``, for the names in ``sources`` that ``entries`` lacks.
 
-def new_entries(catalog: Catalog, names: DataFrame, last_id: int) -> DataFrame:
-    """Catalog rows for ``names``, with ids after ``last_id``."""
-    blank = names.select(F.lit(None).cast("bigint").alias("id"), catalog.name_column)
-    return with_new_ids(blank, [catalog.name_column], last_id)
+    Names compare exactly, so the empty name and variants of case or spacing are entries of their own.
+    """
+    name = catalog.name_column
+    names = union_all(rows.selectExpr(f"{catalog.event_field} AS {name}") for rows in sources)
+    unlisted, count = counted_snapshot(names.dropna().distinct().join(entries, name, "left_anti"))
+    return Changes(with_new_ids(unlisted.selectExpr("bigint(NULL) AS id", name), [name], last_id, count), count)
 
 
 def with_owner_id(load: DataFrame, catalog: Catalog, entries: DataFrame) -> DataFrame:
@@ -82,11 +90,12 @@ def with_owner_name(facts: DataFrame, catalog: Catalog, entries: DataFrame, how:
     return facts.join(names, catalog.owner_column, how)
 
 
-def changed_facts(metric: Metric, load: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of ``load`` that differ from ``stored``, with the stored ``id`` and ``created_at``, if any.
+def changed_facts(metric: Metric, load: DataFrame, stored: DataFrame, last_id: int, load_time: datetime) -> Changes:
+    """The fact rows to write for those rows of ``load`` that differ from ``stored``.
 
-    A loaded row replaces both stored measures; it does not add to them. Two loaded rows for one day and
-    owner fail the query, since a DataFrame has no last row that could win.
+    A match replaces both stored measures, rather than adding to them, and keeps its ``id`` and
+    ``created_at``. A new row gets an id after ``last_id`` and is created at ``load_time``. Two loaded rows
+    for one day and owner fail the load, since a DataFrame has no last row that could win.
     """
     repeated = F.raise_error(f"a load of {metric.fact_table} holds two rows for one day and name")
     unique = load.groupBy(*metric.fact_key).agg(
@@ -94,10 +103,7 @@ def changed_facts(metric: Metric, load: DataFrame, stored: DataFrame) -> DataFra
     )
     before = stored.select("id", *metric.fact_key, "created_at", F.struct(*metric.measures).alias("before"))
     matched = unique.join(before, metric.fact_key, "left")
-    return matched.where(~F.equal_null("before", F.struct(*metric.measures))).select(*metric.fact_schema)
-
-
-def stamp_new_facts(metric: Metric, changes: DataFrame, last_id: int, load_time: datetime) -> DataFrame:
-    """Give the changes that match no stored row an id after ``last_id`` and ``load_time`` as their birth."""
-    numbered = with_new_ids(changes, metric.fact_key, last_id)
-    return numbered.withColumn("created_at", F.coalesce("created_at", F.lit(load_time)))
+    differing = matched.where(~F.equal_null("before", F.struct(*metric.measures)))
+    changes, count = counted_snapshot(differing.select(*metric.fact_schema))
+    numbered = with_new_ids(changes, metric.fact_key, last_id, count)
+    return Changes(numbered.withColumn("created_at", F.coalesce("created_at", F.lit(load_time))), count)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waybill.operators import dashboard
 from waybill.operators.silver import is_complete, require_columns
-from waybill.plans.transform import layer_row_counts, write_gold, write_silver
+from waybill.plans.transform import layer_row_counts, stored_silver, write_gold, write_silver
 from waybill.schemas import METRICS
 from waybill.session import in_parallel
 from waybill.sources.lake import Lake
@@ -25,15 +25,15 @@ def transform_arrival_days(lake: Lake, bronze: DataFrame) -> None:
         .groupBy("ingest_date")
         .agg(F.count("*").alias("bronze_rows"), F.count_if(~is_complete()).alias("incomplete_rows"))
     )
-    in_parallel(
+    done = in_parallel(
         lake.spark,
         {
             "silver": partial(write_silver, layers, bronze),
             "intake": partial(lake.intake.replace_partitions, intake),
+            "days": partial(lake.intake.days_of, bronze),
         },
     )
-    absent = set(lake.event_schema) - set(bronze.columns)
-    write_gold(layers, layers.silver.read(lake.intake.days_of(bronze)).drop(*absent))
+    write_gold(layers, stored_silver(layers, bronze, done["days"]))
 
 
 def stage_counts(lake: Lake) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import logging
 import math
+from collections.abc import Iterable
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.gold import total
@@ -42,11 +44,14 @@ def compact(table: Table, before: date | None = None, target_bytes: int = TARGET
     if not wanted:
         return []
 
+    def by_day(values: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(wanted)), F.lit(list(values)))[F.col(table.partition_by)]
+
     def layout(rows: DataFrame) -> DataFrame:
-        # A row's file follows from where it lies now: even for copies of one row, and stable under retries.
+        # One task per new file. Going by where a row lies now spreads even copies of one row, repeatably.
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        files = F.map_from_arrays(F.lit(list(wanted)), F.lit(list(wanted.values())))[F.col(table.partition_by)]
-        return rows.repartition(sum(wanted.values()), table.partition_by, F.pmod(place, files))
+        task = by_day(accumulate(wanted.values())) - 1 - F.pmod(place, by_day(wanted.values()))
+        return rows.repartitionById(sum(wanted.values()), task.cast("int"))
 
     rows = table.rewrite(table.read(wanted), layout)
     log.info("%s: %d rows of %d days compacted", table.path, rows, len(wanted))

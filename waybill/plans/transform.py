@@ -1,6 +1,7 @@
 """The transform cycle: Bronze through Silver and Gold, by event day, into the warehouse."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from waybill.operators.gold import to_gold, union_all
-from waybill.operators.silver import clean_events, invalid_times, require_columns, to_silver
+from waybill.operators.silver import clean_events, invalid_times, to_silver
 from waybill.operators.star import with_owner_name
 from waybill.plans.ingest import FileLoad, load_files
 from waybill.plans.warehouse import load_gold
-from waybill.schemas import ORDERS, SUPPLIERS, Metric
+from waybill.schemas import EVENT, ORDERS, SUPPLIERS, Metric
 from waybill.session import cached, in_parallel
 from waybill.sources.lake import Lake, Layers
 from waybill.sources.scratch import snapshot
@@ -24,8 +25,9 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CycleReport:
-    """The rows that one cycle wrote at each stage. Gold and facts are counted by metric name."""
+    """The event days that one cycle touched (``None`` for all) and the rows that it wrote at each stage."""
 
+    days: list[date] | None
     rejected: int
     silver: int
     gold: dict[str, int]
@@ -44,6 +46,11 @@ def write_silver(layers: Layers, bronze: DataFrame, time_ordered: bool = False)
     return written
 
 
+def stored_silver(layers: Layers, bronze: DataFrame, days: list[date] | None = None) -> DataFrame:
+    """Stored Silver without the event fields that ``bronze`` lacks, so that Gold skips the tables needing them."""
+    return layers.silver.read(days).drop(*(set(EVENT) - set(bronze.columns)))
+
+
 def write_gold(layers: Layers, silver: DataFrame) -> dict[Metric, int]:
     """Aggregate whole Silver partitions into each Gold table that their columns allow, replacing them there."""
     tables = to_gold(silver, [layers.scope])
@@ -63,15 +70,8 @@ def layer_row_counts(layers: Layers) -> DataFrame:
 
 def rebuild(lake: Lake, bronze: DataFrame, load_time: datetime | None = None) -> CycleReport:
     """Run one cycle over all of Bronze, replacing the Silver and Gold of every day it has events for."""
-    silver = lake.by_event_day.silver
-    written = in_parallel(
-        lake.spark,
-        {
-            "silver": partial(silver.replace_partitions, clean_events(bronze)),
-            "rejected": partial(_reject_invalid_times, lake, bronze),
-        },
-    )
-    return CycleReport(**written, **_publish_days(lake, None, bronze.columns, load_time))
+    store = partial(lake.by_event_day.silver.replace_partitions, clean_events(bronze))
+    return _cycle(lake, bronze, store, None, load_time)
 
 
 def apply_arrivals(lake: Lake, bronze: DataFrame, load_time: datetime | None = None) -> CycleReport:
@@ -82,15 +82,7 @@ def apply_arrivals(lake: Lake, bronze: DataFrame, load_time: datetime | None = N
     """
     silver = lake.by_event_day.silver
     with cached(clean_events(bronze)) as events:
-        days = silver.days_of(events)
-        written = in_parallel(
-            lake.spark,
-            {
-                "silver": partial(silver.append_missing, events),
-                "rejected": partial(_reject_invalid_times, lake, bronze),
-            },
-        )
-    return CycleReport(**written, **_publish_days(lake, days, bronze.columns, load_time))
+        return _cycle(lake, bronze, partial(silver.append_missing, events), silver.days_of(events), load_time)
 
 
 def run_file_mode(lake: Lake, path: str, load_time: datetime | None = None) -> tuple[FileLoad, CycleReport]:
@@ -115,24 +107,28 @@ def restate_orders(lake: Lake, bronze: DataFrame, through: date, load_time: date
     )
 
 
-def _reject_invalid_times(lake: Lake, bronze: DataFrame) -> int:
-    if require_columns(bronze).schema["timestamp"].dataType != StringType():
-        return 0
-    return lake.rejected_events.append_missing(invalid_times(bronze))
+def _cycle(
+    lake: Lake,
+    bronze: DataFrame,
+    store_silver: Callable[[], int],
+    days: list[date] | None,
+    load_time: datetime | None,
+) -> CycleReport:
+    """Store Silver and the rejects, then take some days of Silver, or all, on to Gold and the warehouse."""
 
+    def store_rejects() -> int:
+        is_text = bronze.schema["timestamp"].dataType == StringType()
+        return lake.rejected_events.append_missing(invalid_times(bronze)) if is_text else 0
 
-def _publish_days(
-    lake: Lake, days: list[date] | None, fields: list[str], load_time: datetime | None
-) -> dict[str, dict[str, int]]:
-    """Take some days of stored Silver, or all, on to Gold and the warehouse.
+    written = in_parallel(lake.spark, {"silver": store_silver, "rejected": store_rejects})
+    log.info("silver: %(silver)d rows written, %(rejected)d rejected", written)
 
-    Stored Silver has every event field, so those that the input never had are hidden from Gold.
-    """
     layers = lake.by_event_day
-    silver = layers.silver.read(days).drop(*(name for name in lake.event_schema if name not in fields))
-    gold = write_gold(layers, silver)
+    gold = write_gold(layers, stored_silver(layers, bronze, days).where("date IS NOT NULL"))
     merges = load_gold(lake, {metric: layers.gold[metric].read(days) for metric in gold}, load_time)
-    return {
-        "gold": {metric.name: rows for metric, rows in gold.items()},
-        "facts": {metric.name: merge.changed for metric, merge in merges.items()},
-    }
+    return CycleReport(
+        days=days,
+        **written,
+        gold={metric.name: rows for metric, rows in gold.items()},
+        facts={metric.name: merge.changed for metric, merge in merges.items()},
+    )

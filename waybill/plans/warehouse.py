@@ -13,7 +13,6 @@ from waybill.operators import star
 from waybill.schemas import Catalog, Metric
 from waybill.session import in_parallel
 from waybill.sources.lake import Lake
-from waybill.sources.scratch import counted_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +44,9 @@ def last_ids(lake: Lake) -> dict[str, int]:
 def extend_catalog(lake: Lake, catalog: Catalog, sources: Iterable[DataFrame], last_id: int) -> int:
     """List the names in ``sources`` that the catalog lacks, and return how many there were."""
     table = lake.catalogs[catalog]
-    names, count = counted_snapshot(star.unlisted_names(catalog, table.read(), sources))
+    entries, count = star.new_entries(catalog, table.read(), sources, last_id)
     if count:
-        table.append(star.new_entries(catalog, names, last_id))
+        table.append(entries)
     log.info("%s: %d entries added", catalog.table, count)
     return count
 
@@ -76,9 +75,9 @@ def load_gold(
         table, load, last_id = lake.facts[metric], loads[metric], ids[metric.fact_table]
         by_id = star.with_owner_id(load, metric.catalog, lake.catalogs[metric.catalog].read())
         stored = table.read(table.days_of(load) if table.holds() else [])
-        changes, changed = counted_snapshot(star.changed_facts(metric, by_id, stored))
+        changes, changed = star.changed_facts(metric, by_id, stored, last_id, load_time)
         if changed:
-            table.upsert(star.stamp_new_facts(metric, changes, last_id, load_time), metric.fact_key)
+            table.upsert(changes, metric.fact_key)
         log.info("%s: %d rows inserted or changed", metric.fact_table, changed)
         return FactMerge(metric, load, changed, last_id)
 

@@ -3,3 +3,8 @@
 A data folder is read-only, so a job that stores tables does so in a new lake under ``spark.checkpoint.dir``
 and returns what it stored. The folder ``sql`` states the same results in DuckDB SQL, as a cross-check.
 """
+
+from waybill.queries import ingestion, layers, monitors, predictions, reports, serving, warehouse
+from waybill.queries.common import QUERIES
+
+__all__ = ["QUERIES", "ingestion", "layers", "monitors", "predictions", "reports", "serving", "warehouse"]

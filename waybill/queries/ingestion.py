@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waybill.operators.decoding import decode_messages, require_sound
 from waybill.plans.ingest import load_lines, load_messages, replay
 from waybill.plans.shapes import unify_shapes
-from waybill.queries.defaults import new_lake
+from waybill.queries.common import new_lake, query
 from waybill.schemas import EVENT
 from waybill.sources.dataset import read_events, read_table, stream_table
 from waybill.sources.scratch import new_folder
@@ -14,6 +14,7 @@ from waybill.sources.topic import TableTopic
 from waybill.streaming.ingest import topic_to_bronze
 
 
+@query
 def ingest_topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into Bronze and return the accepted messages as stored."""
     lake = new_lake(spark)
@@ -21,6 +22,7 @@ def ingest_topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.bronze.read().select("partition_no", "msg_offset", *EVENT, "ingest_date")
 
 
+@query
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all messages and file lines one by one, and return those set aside, raw, with a reason."""
     lake = new_lake(spark)
@@ -29,11 +31,13 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.rejected_records.read().drop("ingest_date")
 
 
+@query
 def unify_event_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the file lines as one wide table, unknown keys included, and describe its columns."""
     return unify_shapes(read_table(spark, data_dir, "landing_lines"), new_folder(spark, "wide-records"))
 
 
+@query
 def replay_events_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every clean event to a new topic table, and return each message with the event it holds."""
     topic = TableTopic(spark, new_folder(spark, "topic"))

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.functions.times import as_instant, delay_days
 from waybill.operators import dashboard
-from waybill.operators.gold import aggregate, stack_metrics
+from waybill.operators.gold import STACKED_MEASURES, aggregate, stack_metrics
 from waybill.operators.silver import first_per_key, in_time_order, of_type, to_silver
 from waybill.plans.arrival_days import day_charts, day_kpis, stage_counts, transform_arrival_days
 from waybill.plans.stored_bronze import skipping_bad_files
 from waybill.plans.transform import write_gold, write_silver
-from waybill.queries.defaults import DASHBOARD_DAY, STACKED_MEASURES, new_lake
+from waybill.queries.common import DASHBOARD_DAY, new_lake, query
 from waybill.schemas import ALERTS, DELAYS, ORDER_DELAYED, ORDERS
 from waybill.sources.dataset import read_bronze, read_events, table_path
 from waybill.sources.lake import Lake, Layers
 
 
+@query
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean Bronze, store it by event day and return what is stored."""
     layers = new_lake(spark).by_event_day
@@ -24,6 +25,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.silver.read()
 
 
+@query
 def silver_time_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver sorted by event time, and give each event its place in the whole history."""
     layers = new_lake(spark).by_event_day
@@ -31,11 +33,13 @@ def silver_time_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_time_order(layers.silver.read())
 
 
+@query
 def dedup_first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest Silver row of each event id, and how many others that drops."""
     return first_per_key(_silver(spark, data_dir))
 
 
+@query
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three Gold tables by event day and return them stacked."""
     layers = new_lake(spark).by_event_day
@@ -44,26 +48,49 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_gold(layers).select("gold_table", "date", "name", *STACKED_MEASURES)
 
 
+@query
 def gold_orders_created(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and units per supplier and day over all history."""
     return aggregate(_silver(spark, data_dir), ORDERS)
 
 
+@query
 def gold_orders_delayed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays and their mean length per supplier over all history, ranked by number of delays."""
     return dashboard.delay_ranking(aggregate(_silver(spark, data_dir), DELAYS))
 
 
+@query
 def gold_inventory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Low-stock alerts and the lowest threshold per SKU over all history."""
     return aggregate(_silver(spark, data_dir), ALERTS)
 
 
+@query
 def orders_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's orders and units, beside the average number of orders per supplier."""
     return dashboard.with_supplier_average(dashboard.supplier_totals(gold_orders_created(spark, data_dir)))
 
 
+@query
+def orders_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total orders and units, and the average number of orders per supplier, over all history."""
+    return dashboard.kpis({ORDERS: aggregate(_silver(spark, data_dir), ORDERS)})
+
+
+@query
+def delay_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total delays and the mean of the suppliers' mean delays, over all history."""
+    return dashboard.kpis({DELAYS: aggregate(_silver(spark, data_dir), DELAYS)})
+
+
+@query
+def inventory_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total low-stock alerts and the lowest threshold, over all history."""
+    return dashboard.kpis({ALERTS: aggregate(_silver(spark, data_dir), ALERTS)})
+
+
+@query
 def event_delay_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delay with its typed delivery times and its length in whole days."""
     delays = of_type(read_events(spark, data_dir), ORDER_DELAYED)
@@ -72,24 +99,28 @@ def event_delay_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.withColumn("delay_days", delay_days(typed))
 
 
+@query
 def transform_per_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver and Gold per arrival day, skipping bad Bronze files, and return the Gold stacked."""
     lake = new_lake(spark)
-    bronze_path = table_path(data_dir, "bronze_events")
+    bronze_path = table_path(spark, data_dir, "bronze_events")
     skipping_bad_files(lake, bronze_path, lambda files: transform_arrival_days(lake, files.read()))
     return _stored_gold(lake.by_arrival_day).select("ingest_date", "gold_table", "name", "date", *STACKED_MEASURES)
 
 
+@query
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day, how many rows each stage read, dropped and wrote."""
     return stage_counts(_arrival_days(spark, data_dir))
 
 
+@query
 def dashboard_day_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven headline figures of each arrival day, from stored Gold."""
     return day_kpis(_arrival_days(spark, data_dir))
 
 
+@query
 def dashboard_day_charts(spark: SparkSession, data_dir: str, day: date = DASHBOARD_DAY) -> DataFrame:
     """The data behind the three charts of one arrival day, from stored Gold."""
     return day_charts(_arrival_days(spark, data_dir), day)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.queries.defaults import new_lake
+from waybill.queries.common import new_lake, query
 from waybill.schemas import DELAYS, SUPPLIERS
 from waybill.sources.dataset import read_tables, stream_table
 from waybill.streaming.episodes import AlertEpisodes
@@ -11,37 +11,44 @@ from waybill.streaming.monitor import Monitor
 from waybill.streaming.notices import DelaysAboveBaseline, OrderDelayPairs
 
 
+@query
 def stream_live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven headline figures over all history, kept current from the topic."""
     return _over_topic(LiveKpis(new_lake(spark)), data_dir)
 
 
+@query
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current status row per order, kept from the topic."""
     return _over_topic(OrderStatus(new_lake(spark)), data_dir)
 
 
+@query
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, unusable messages and missing offsets per topic partition and day."""
     return _over_topic(TopicHealth(new_lake(spark)), data_dir)
 
 
+@query
 def stream_delays_above_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A notice for each delay on the topic that is longer than its supplier's stored average."""
     warehouse = read_tables(spark, data_dir, [SUPPLIERS.table, DELAYS.fact_table])
     return _over_topic(DelaysAboveBaseline(new_lake(spark), warehouse), data_dir)
 
 
+@query
 def stream_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's delays over sliding 24-hour periods."""
     return _over_bronze(DelayWindows(new_lake(spark)), data_dir)
 
 
+@query
 def stream_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of low-stock alerts as one episode per SKU."""
     return _over_bronze(AlertEpisodes(new_lake(spark)), data_dir)
 
 
+@query
 def stream_order_delay_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delay matched with its order's creation."""
     return _over_bronze(OrderDelayPairs(new_lake(spark)), data_dir)

@@ -3,156 +3,187 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.analytics import estimates, inventory, network, orders, quality, reschedules, risk, suppliers, trends
+from waybill.queries.common import query
 from waybill.schemas import ALERTS, DELAYS, ORDERS, SKUS, SUPPLIERS
 from waybill.sources.dataset import arrival_period, read_bronze, read_events, read_table, read_tables
 
 
+@query
 def bronze_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty text, invalid times and distinct values in raw Bronze, by event type and field."""
     return quality.field_profile(read_bronze(spark, data_dir))
 
 
+@query
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events reach the topic each day, which shows how far back results get restated."""
     return quality.arrival_lag(read_table(spark, data_dir, "topic_messages"))
 
 
+@query
 def event_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids that different events share."""
     return quality.id_collisions(read_events(spark, data_dir))
 
 
+@query
 def supplier_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of one supplier that split its figures, with the spelling to keep."""
     return suppliers.name_variants(read_events(spark, data_dir), read_table(spark, data_dir, SUPPLIERS.table))
 
 
+@query
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's order volume, delays and stock alerts on one line."""
     return suppliers.scorecard(read_events(spark, data_dir))
 
 
+@query
 def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order from its creation through its delays to its last promised delivery."""
     return orders.lifecycle(read_events(spark, data_dir))
 
 
+@query
 def unmatched_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays that fit no known order, with the reason."""
     return orders.unmatched_delays(read_events(spark, data_dir))
 
 
+@query
 def open_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's backlog at the end of each day on which events arrived."""
     return orders.open_orders_daily(read_events(spark, data_dir), *arrival_period(spark, data_dir))
 
 
+@query
 def order_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and units by supplier, SKU and week, with subtotals and a grand total."""
     return orders.volume_rollup(read_events(spark, data_dir))
 
 
+@query
 def reschedule_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's chain of reschedules, and the delays that lost events have cut off from it."""
     return reschedules.reschedule_chains(read_events(spark, data_dir))
 
 
+@query
 def orders_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily order series per supplier, with running totals and week-on-week growth."""
     return trends.rolling_orders(read_table(spark, data_dir, ORDERS.fact_table))
 
 
+@query
 def order_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a supplier's orders jump far above its previous four weeks."""
     return trends.volume_spikes(read_table(spark, data_dir, ORDERS.fact_table))
 
 
+@query
 def weekly_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten suppliers with the most delays, and where they stood the week before."""
     return trends.weekly_delay_ranking(read_tables(spark, data_dir, [DELAYS.fact_table, SUPPLIERS.table]))
 
 
+@query
 def supplier_monthly_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays against order volume per supplier and month."""
     tables = read_tables(spark, data_dir, [ORDERS.fact_table, DELAYS.fact_table, SUPPLIERS.table])
     return trends.monthly_delay_rates(tables)
 
 
+@query
 def low_stock_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive days on which a SKU stayed low on stock."""
     return trends.low_stock_streaks(read_tables(spark, data_dir, [ALERTS.fact_table, SKUS.table]))
 
 
+@query
 def critical_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays that hit a SKU which was already low on stock."""
     return inventory.critical_delays(read_events(spark, data_dir))
 
 
+@query
 def alert_reorder_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each low-stock alert waited for the next order of its SKU."""
     return inventory.reorder_response(read_events(spark, data_dir))
 
 
+@query
 def restock_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs alerted in the week up to the last arrival day, with the orders still on their way."""
     return inventory.restock_candidates(read_events(spark, data_dir), arrival_period(spark, data_dir).last)
 
 
+@query
 def sku_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs classed as A, B or C by their share of ordered units, beside their low-stock alerts."""
     return inventory.abc_classes(read_events(spark, data_dir))
 
 
+@query
 def sku_sourcing_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each SKU depends on a single supplier."""
     return inventory.sourcing_concentration(read_events(spark, data_dir))
 
 
+@query
 def threshold_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each SKU's minimum stock level, as periods of validity."""
     return inventory.threshold_history(read_events(spark, data_dir))
 
 
+@query
 def supply_risk_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers and SKUs graded by operational risk as of the last arrival day, with the reasons."""
     return risk.grade(risk.risk_signals(read_events(spark, data_dir), arrival_period(spark, data_dir).last))
 
 
+@query
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct orders, suppliers and SKUs per week and event type, straight from raw Bronze."""
     return estimates.distinct_per_week(read_bronze(spark, data_dir))
 
 
+@query
 def approx_rolling_alerted_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, an estimate of the SKUs that ran low in the last day, week and four weeks."""
     return estimates.rolling_alerted_skus(read_bronze(spark, data_dir), *arrival_period(spark, data_dir))
 
 
+@query
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of delay length, per supplier and overall."""
     return estimates.delay_quantiles(read_events(spark, data_dir))
 
 
+@query
 def approx_frequent_alert_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKUs that flood the raw feed with low-stock alerts."""
     return estimates.frequent_alert_skus(read_bronze(spark, data_dir))
 
 
+@query
 def similar_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of suppliers with largely the same SKUs, which could stand in for each other."""
     return network.similar_suppliers(read_events(spark, data_dir))
 
 
+@query
 def supply_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network of suppliers and SKUs, split into independent groups."""
     return network.components(read_events(spark, data_dir))
 
 
+@query
 def stock_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers and SKUs scored by how close they stand, through order flows, to low-stock alerts."""
     return network.stock_risk_scores(read_events(spark, data_dir))
 
 
+@query
 def disruption_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far trouble at the most delayed supplier can spread through shared SKUs."""
     return network.disruption_reach(read_events(spark, data_dir))

@@ -7,48 +7,75 @@ from pyspark.sql import functions as F
 
 from waybill.operators import audit, serving
 from waybill.operators.gold import union_all
-from waybill.schemas import ALERTS, DELAYS, ORDERS, Metric
-from waybill.sources.dataset import read_events, read_tables
+from waybill.queries.common import query
+from waybill.schemas import ALERTS, DELAYS, ORDERS, SKUS, SUPPLIERS, Metric
+from waybill.sources.dataset import read_events, read_table, read_tables
 
 DEFAULT_SUPPLIER = "Orvatel Central Ltda"
 DEFAULT_SKU = "HX-100"
 
 
+@query
+def list_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every supplier with its id."""
+    return read_table(spark, data_dir, SUPPLIERS.table)
+
+
+@query
+def list_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every SKU with its id."""
+    return read_table(spark, data_dir, SKUS.table)
+
+
+@query
 def read_orders_created(spark: SparkSession, data_dir: str, supplier: str = DEFAULT_SUPPLIER) -> DataFrame:
     """Daily order facts for five typical requests, each newest day first."""
     return _typical_requests(spark, data_dir, ORDERS, supplier)
 
 
+@query
 def read_orders_delayed(spark: SparkSession, data_dir: str, supplier: str = DEFAULT_SUPPLIER) -> DataFrame:
     """Daily delay facts for five typical requests, each newest day first."""
     return _typical_requests(spark, data_dir, DELAYS, supplier)
 
 
+@query
 def read_inventory_alerts(spark: SparkSession, data_dir: str, sku: str = DEFAULT_SKU) -> DataFrame:
     """Daily low-stock facts for five typical requests, each newest day first."""
     return _typical_requests(spark, data_dir, ALERTS, sku)
 
 
+@query
 def view_orders_created_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view ``v_orders_created_daily``: daily orders by supplier name, newest day first."""
     return serving.create_view(_tables(spark, data_dir, ORDERS), "v_orders_created_daily")
 
 
+@query
 def view_delays_top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view ``v_delays_top_suppliers``: all suppliers ranked by their mean daily delay."""
     return serving.create_view(_tables(spark, data_dir, DELAYS), "v_delays_top_suppliers")
 
 
+@query
+def top_delayed_suppliers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The suppliers with the longest mean daily delay, worst first."""
+    return serving.most_delayed_suppliers(_tables(spark, data_dir, DELAYS), count)
+
+
+@query
 def view_inventory_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view ``v_inventory_risk``: alerts per day and SKU code, newest day and most alerts first."""
     return serving.create_view(_tables(spark, data_dir, ALERTS), "v_inventory_risk")
 
 
+@query
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the warehouse's not-null, primary key, unique and reference rules."""
     return audit.constraint_violations(read_tables(spark, data_dir))
 
 
+@query
 def reconcile_facts_with_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily counts that differ from a fresh count of the events."""
     return audit.reconcile(read_tables(spark, data_dir), read_events(spark, data_dir))

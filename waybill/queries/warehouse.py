@@ -1,6 +1,6 @@
 """Runs that load the star schema, in a lake or in a SQL database."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
 from functools import partial
@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.operators.gold import aggregate, stack_metrics, to_gold
-from waybill.operators.serving import named_facts
+from waybill.operators.gold import STACKED_MEASURES, aggregate, stack_metrics, to_gold
+from waybill.operators.serving import all_facts
 from waybill.operators.silver import clean_events, of_type, to_silver
 from waybill.plans import publish
 from waybill.plans.transform import apply_arrivals, rebuild, restate_orders
 from waybill.plans.warehouse import extend_catalog, import_warehouse, last_ids, load_gold, merge_outcome
-from waybill.queries.defaults import FIRST_LOAD_THROUGH, LOAD_TIME, STACKED_MEASURES, new_lake
+from waybill.queries.common import FIRST_LOAD_THROUGH, LOAD_TIME, new_lake, query
 from waybill.schemas import ALERTS, DELAYS, METRICS, ORDERS, SKUS, SUPPLIERS, WAREHOUSE, Catalog, Metric
 from waybill.session import in_parallel
 from waybill.sources.database import Database, embedded_database
@@ -23,6 +23,7 @@ from waybill.sources.scratch import snapshot
 from waybill.streaming.hybrid import run_hybrid
 
 
+@query
 def transform_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all of Bronze through Silver and Gold into the existing warehouse, and return its facts."""
     lake = new_lake(spark)
@@ -31,6 +32,7 @@ def transform_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_facts(lake.read_warehouse())
 
 
+@query
 def hybrid_mode_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic while refreshing the existing warehouse, until both are caught up; return its facts."""
     lake = new_lake(spark)
@@ -40,6 +42,7 @@ def hybrid_mode_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_facts(lake.read_warehouse())
 
 
+@query
 def late_event_restatement(spark: SparkSession, data_dir: str, through: date = FIRST_LOAD_THROUGH) -> DataFrame:
     """Load what arrived up to a day, then the rest, and list the earlier order totals that were restated."""
     lake, bronze = new_lake(spark), read_bronze(spark, data_dir)
@@ -47,32 +50,38 @@ def late_event_restatement(spark: SparkSession, data_dir: str, through: date = F
     return restate_orders(lake, bronze.where(F.col("ingest_date") > through), through, LOAD_TIME)
 
 
+@query
 def upsert_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every supplier with orders or delays in the catalog, and return it with the new entries marked."""
     return _extended_catalog(spark, data_dir, SUPPLIERS)
 
 
+@query
 def upsert_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every SKU with a low-stock alert in the catalog, and return it with the new entries marked."""
     return _extended_catalog(spark, data_dir, SKUS)
 
 
+@query
 def upsert_orders_created(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge daily order totals into the stored facts, showing which rows were inserted, replaced or kept."""
     return _merged(spark, data_dir, ORDERS, aggregate(read_events(spark, data_dir), ORDERS))
 
 
+@query
 def upsert_delay_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each arrival day's delay metrics into the stored facts as that day's snapshot."""
     return _merged(spark, data_dir, DELAYS, _arrival_snapshots(spark, data_dir, DELAYS))
 
 
+@query
 def upsert_alert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each arrival day's low-stock metrics into the stored facts as that day's snapshot."""
     merged = _merged(spark, data_dir, ALERTS, _arrival_snapshots(spark, data_dir, ALERTS))
     return merged.withColumnRenamed("sku", "sku_code")
 
 
+@query
 def publish_to_database(
     spark: SparkSession, data_dir: str, url: str | None = None, through: date = FIRST_LOAD_THROUGH
 ) -> DataFrame:
@@ -88,6 +97,7 @@ def publish_to_database(
         return all_facts(in_parallel(spark, reads)).drop("id", "created_at")
 
 
+@query
 def scan_database_facts(
     spark: SparkSession,
     data_dir: str,
@@ -109,12 +119,6 @@ def scan_database_facts(
         return snapshot(facts.select("fact", "id", "day", "owner_id", *STACKED_MEASURES, "created_at"))
 
 
-def all_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The three fact tables stacked, with their owners' names."""
-    facts = stack_metrics({metric: named_facts(tables, metric) for metric in METRICS}, "fact")
-    return facts.select("fact", "day", "name", "id", *STACKED_MEASURES, "created_at")
-
-
 def _extended_catalog(spark: SparkSession, data_dir: str, catalog: Catalog) -> DataFrame:
     lake = new_lake(spark)
     import_warehouse(lake, read_tables(spark, data_dir, [catalog.table]))

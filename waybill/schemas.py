@@ -38,6 +38,15 @@ LINEAGE: Schema = {
     "ingest_date": "date",
 }
 
+MESSAGE: Schema = {
+    "partition_no": "bigint",
+    "msg_offset": "bigint",
+    "received_at": "timestamp",
+    "payload": "binary",
+}
+
+LINE: Schema = {"file_name": "string", "line_no": "bigint", "landed_at": "timestamp", "line_text": "string"}
+
 REJECT: Schema = {
     "source": "string",
     "origin": "string",

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,37 +12,50 @@ from pyspark.sql import DataFrame, SparkSession
 K = TypeVar("K")
 V = TypeVar("V")
 
-# These affect speed only. No result depends on a session setting, the time zone included.
+# These affect speed and capacity only. No result depends on them, nor on the session time zone.
 SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # With no watermark, stream state is never dropped. RocksDB keeps it on disk and uploads only changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # On one machine, listing a folder is cheaper than a job, and small inputs should still use every core.
 LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Settings given to ``spark-submit`` or in ``overrides`` win over the defaults."""
+    """Start a tuned session that shows times in UTC."""
     builder = (
         SparkSession.builder.appName("waybill")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.session.timeZone", "UTC")
+        # A refresh runs more distinct plans than the default cache of generated code holds.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(overrides or {}))
     )
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    defaults = dict(SETTINGS)
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those of the settings above that the session leaves unset. Explicit settings always win."""
+    settings = dict(SETTINGS)
     if is_local(spark):
         cores = spark.sparkContext.defaultParallelism
-        defaults |= LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
-    _set_missing(spark, defaults)
+        settings |= LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
@@ -50,17 +64,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``settings`` that the session leaves unset."""
-    applied = _set_missing(spark, settings)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of the block. Lineage stays, so lost partitions are recomputed."""
@@ -77,12 +80,8 @@ def in_parallel(spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> di
     All actions end before the first error is raised, which leaves no write running behind a failed job.
     """
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = {key: pool.submit(inheritable_thread_target(spark)(run)) for key, run in actions.items()}
+        futures = {
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for key, action in actions.items()
+        }
     return {key: future.result() for key, future in futures.items()}
-
-
-def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    return missing

@@ -1,4 +1,7 @@
-"""A data folder: the feeds and the warehouse as Parquet, one file or folder ``<table>.parquet`` each."""
+"""A data folder: the feeds and the warehouse as Parquet, one file or folder ``<table>.parquet`` each.
+
+The root of a lake serves as a data folder too, for Bronze and the warehouse.
+"""
 
 from collections.abc import Iterable
 from datetime import date
@@ -7,9 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators.silver import clean_events
-from waybill.schemas import WAREHOUSE
-from waybill.sources.files import Location
-from waybill.sources.table import conform
+from waybill.schemas import LINE, MESSAGE, WAREHOUSE, ddl
+from waybill.sources.files import stream_parquet
+from waybill.sources.lake import Lake
+
+BRONZE = "bronze_events"
+
+# Bronze is not declared, because its time may be text or typed. 32-bit measures are widened on reading.
+_SCHEMAS = WAREHOUSE | {"topic_messages": MESSAGE, "landing_lines": LINE}
 
 
 class Period(NamedTuple):
@@ -19,14 +27,17 @@ class Period(NamedTuple):
     last: date
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies."""
+    lake = Lake(spark, data_dir)
+    table = (lake.warehouse | {BRONZE: lake.bronze}).get(name)
+    return table.path if table and table.holds() else f"{lake.root}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table. The 32-bit measures of an exported warehouse are widened to 64 bits."""
-    rows = spark.read.parquet(table_path(data_dir, name))
-    return conform(rows.select(*WAREHOUSE[name]), WAREHOUSE[name]) if name in WAREHOUSE else rows
+    """One table."""
+    reader = spark.read.schema(ddl(_SCHEMAS[name])) if name in _SCHEMAS else spark.read
+    return reader.parquet(table_path(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = WAREHOUSE) -> dict[str, DataFrame]:
@@ -34,33 +45,23 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = WAREH
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table as a stream from its start."""
+    return stream_parquet(spark, table_path(spark, data_dir, name), read_table(spark, data_dir, name).schema)
+
+
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze events, uncleaned."""
-    return read_table(spark, data_dir, "bronze_events")
+    return read_table(spark, data_dir, BRONZE)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Bronze events, cleaned as they are read."""
-    return clean_events(read_bronze(spark, data_dir))
+    """The clean events: a lake's stored Silver, which needs no shuffle, or else Bronze cleaned as it is read."""
+    silver = Lake(spark, data_dir).by_event_day.silver
+    return silver.read().where("date IS NOT NULL") if silver.holds() else clean_events(read_bronze(spark, data_dir))
 
 
 def arrival_period(spark: SparkSession, data_dir: str) -> Period:
     """The first and last arrival day in Bronze. If Bronze is empty, the period holds no day."""
     first, last = read_bronze(spark, data_dir).selectExpr("min(ingest_date)", "max(ingest_date)").first()
     return Period(first, last) if first else Period(date(1970, 1, 2), date(1970, 1, 1))
-
-
-def stream_parquet(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file or folder as a stream, which also picks up files added later."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Location(spark, path).is_file():
-        # The file source takes a folder or a pattern, so a single file is named by a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table as a stream from its start."""
-    return stream_parquet(spark, table_path(data_dir, name))

@@ -1,7 +1,8 @@
 """The few file system calls that Spark's readers and writers lack, on any store Spark can reach."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class Location:
@@ -36,6 +37,19 @@ class Location:
         self._fs.delete(self._path, True)
 
 
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A Parquet file or folder as a stream, which also picks up files added later."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if Location(spark, path).is_file():
+        # The file source takes a folder or a pattern, so a single file is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)
+
+
 def path_label(path: Column | str, label: str) -> Column:
     """The value of a ``label=value`` folder in a file's URI, or null if there is none."""
     value = F.nullif(F.regexp_extract(path, f"/{label}=([^/]+)/", 1), F.lit(""))

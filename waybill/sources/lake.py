@@ -28,7 +28,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str, extra_fields: Sequence[str] = ()):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self.extra_fields = tuple(extra_fields)
         self.event_schema = EVENT | dict.fromkeys(extra_fields, "string")
 

@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.session import is_local
+from waybill.sources.files import Location
+
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,21 +32,37 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/waybill/{label}-{uuid.uuid4().hex}"
 
 
-def snapshot(rows: DataFrame) -> DataFrame:
+@contextmanager
+def temporary_snapshots(spark: SparkSession) -> Iterator[None]:
+    """Put the snapshots taken inside the block in a new folder, and remove that folder afterwards."""
+    folder = new_folder(spark, "temporary")
+    token = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        Location(spark, folder).remove()
+
+
+def snapshot(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now and read them back from the shared folder, which cuts their lineage.
 
     Unlike ``checkpoint()``, Parquet lets later steps read single columns, and tells the optimizer the true
     size, so that it can broadcast a small result without first shuffling the other side of the join.
+    The result belongs to session ``reader``, by default that of ``rows``.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "snapshot")
+    spark = reader or rows.sparkSession
+    temporary = _temporary_folder.get()
+    path = f"{temporary}/{uuid.uuid4().hex}" if temporary else new_folder(spark, "snapshot")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def counted_snapshot(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+def counted_snapshot(
+    rows: DataFrame, condition: Column | None = None, reader: SparkSession | None = None
+) -> tuple[DataFrame, int]:
     """A :func:`snapshot` and, from the same pass, its number of rows, or of those that meet a condition."""
     seen = Observation()
     count = F.count("*") if condition is None else F.count_if(condition)
-    stored = snapshot(rows.observe(seen, count.alias("rows")))
+    stored = snapshot(rows.observe(seen, count.alias("rows")), reader)
     return stored, seen.get["rows"]

@@ -12,16 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.schemas import Schema
-from waybill.sources.dataset import stream_parquet
-from waybill.sources.table import Table
-
-MESSAGE: Schema = {
-    "partition_no": "bigint",
-    "msg_offset": "bigint",
-    "received_at": "timestamp",
-    "payload": "binary",
-}
+from waybill.schemas import MESSAGE, ddl
+from waybill.sources.files import stream_parquet
+from waybill.sources.table import Table, conform
 
 
 @dataclass(frozen=True)
@@ -61,7 +54,7 @@ class TableTopic:
         return Table(self.spark, self.path, MESSAGE).read()
 
     def stream(self) -> DataFrame:
-        return stream_parquet(self.spark, self.path, self.files_per_batch)
+        return stream_parquet(self.spark, self.path, ddl(MESSAGE), self.files_per_batch)
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages, spread evenly over the partitions, each continuing its offsets."""
@@ -73,9 +66,7 @@ class TableTopic:
         stamped = placed.withColumns(
             {"msg_offset": F.coalesce("last_offset", F.lit(-1)) + turn, "received_at": F.current_timestamp()}
         )
-        stamped.select(*(F.col(name).cast(kind) for name, kind in MESSAGE.items())).write.parquet(
-            self.path, mode="append"
-        )
+        conform(stamped, MESSAGE).write.parquet(self.path, mode="append")
 
 
 Topic = KafkaTopic | TableTopic

@@ -40,7 +40,8 @@ class Monitor(ABC):
 
     def watch(self, events: DataFrame, every: float | None = None) -> StreamingQuery:
         """Follow a stream of raw events ``every`` so many seconds, or else just until it is caught up."""
-        return start(self.transform(events), self.store, self.lake.checkpoint(self.name), every, self.output_mode)
+        checkpoint = self.lake.checkpoint(self.name)
+        return start(self.transform(events), self.store, checkpoint, every, self.output_mode, stateful=True)
 
     def watch_topic(self, messages: DataFrame, every: float | None = None) -> StreamingQuery:
         """Like :meth:`watch`, for a stream of topic messages."""

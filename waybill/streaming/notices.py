@@ -76,7 +76,8 @@ class OrderDelayPairs(Monitor):
 class DelaysAboveBaseline(Monitor):
     """A notice for each delay that is longer than its supplier's mean in the warehouse.
 
-    The baselines are taken from ``warehouse`` when the monitor is created, and then stay fixed.
+    The baselines are taken when the monitor is created, by default from the lake's own warehouse, and then
+    stay fixed.
     """
 
     name = "delays_above_baseline"
@@ -91,10 +92,10 @@ class DelaysAboveBaseline(Monitor):
     bookkeeping = {"batch_id": "bigint"}
     output_mode = "append"
 
-    def __init__(self, lake: Lake, warehouse: Tables):
+    def __init__(self, lake: Lake, warehouse: Tables | None = None):
         super().__init__(lake)
         self.history = snapshot(
-            named_facts(warehouse, DELAYS)
+            named_facts(warehouse or lake.read_warehouse(), DELAYS)
             .groupBy("supplier")
             .agg(
                 F.expr("sum(avg_delay_days * delayed_orders)").alias("past_days"),

@@ -1,27 +1,21 @@
 """Starting a stream whose micro-batches are stored by ordinary batch code."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waybill.session import cached, default_settings
+from waybill.session import cached, tune
+from waybill.sources.scratch import counted_snapshot, temporary_snapshots
 from waybill.sources.table import Table
 
-# With no watermark, state is never dropped. RocksDB keeps it on disk and uploads only each batch's changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Batch:
-    """One non-empty micro-batch, cached while it is being stored.
+    """One non-empty micro-batch, which can be read any number of times while it is being stored.
 
     Spark hands a batch over again if it was stopped before recording it as done. That can only be the first
     batch after a start, so only that one has ``may_repeat`` set and pays for looking at what is stored.
@@ -43,22 +37,26 @@ def start(
     checkpoint: str,
     every: float | None = None,
     output_mode: str = "append",
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Pass each non-empty batch of ``stream`` to ``store``, resuming from ``checkpoint``.
 
     A batch starts ``every`` so many seconds. Without that, the stream takes what has arrived and stops.
+
+    The batches of a ``stateful`` stream are written out and read back. That runs the stateful operators
+    exactly once, and frees ``store`` from the stream's own session, where adaptive execution is off.
     """
+    spark = tune(stream.sparkSession)
     is_first = True
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         nonlocal is_first
         may_repeat, is_first = is_first, False
-        with cached(rows):
-            # Counting runs every partition once, which commits each one's state before anything is stored.
-            if rows.count():
-                store(Batch(rows, batch_id, may_repeat))
+        with temporary_snapshots(spark), nullcontext() if stateful else cached(rows):
+            held, count = counted_snapshot(rows, reader=spark) if stateful else (rows, rows.count())
+            if count:
+                store(Batch(held, batch_id, may_repeat))
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
-        return writer.option("checkpointLocation", checkpoint).start()
+    return writer.option("checkpointLocation", checkpoint).start()
