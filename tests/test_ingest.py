@@ -29,6 +29,7 @@ def test_a_file_with_a_bad_line_loads_nothing_and_the_others_load(lake, tmp_path
         ("good one.jsonl", line_no, qty, day(4)) for line_no, qty in [(1, 5), (4, 5), (5, 6)]
     ]
     assert rows_of(load.failed_files.drop("ingest_date")) == [("bad.jsonl", 2, 3, "bad_type")]
+    assert rows_of(lake.rejected_files.read()) == [("bad.jsonl", "bad_type in line 3, 2 bad lines in all")]
     rejects = rows_of(lake.rejected_records.read(), "position", "raw")
     assert rejects == [(3, b'{"qty": "x"}'), (4, b"{broken on purpose")]
     assert load_files(lake, str(tmp_path / "in")).intake == Intake(loaded=0, rejected=0)

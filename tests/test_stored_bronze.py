@@ -67,7 +67,7 @@ def test_damaged_files_are_reported_and_the_others_still_run(spark, lake):
     read = skipping_bad_files(lake, lake.bronze.path, lambda files: rows_of(files.read().drop("file_name")))
 
     assert [row[-1] for row in read] == [day(1), day(2), day(3)]
-    skipped = [path.rsplit("/", 1)[1] for (path,) in rows_of(lake.rejected_files.read(), "path")]
+    skipped = [path.rsplit("/", 1)[1] for (path,) in rows_of(lake.rejected_files.read(), "file")]
     assert skipped == ["cut.parquet", "holed.parquet"]
 
 

@@ -9,7 +9,7 @@ from tests.faults import data_files, stopped_at
 from waybill.operators.serving import all_facts
 from waybill.plans.arrival_days import day_charts, day_kpis, stage_counts, transform_arrival_days
 from waybill.plans.transform import apply_arrivals, rebuild, restate_orders, run_file_mode, write_gold, write_silver
-from waybill.schemas import DELAYS, ORDERS
+from waybill.schemas import ALERTS, DELAYS, ORDERS
 from waybill.sources.lake import Lake
 
 MIXED = [order(at(1), "A", 5), order("junk", "A", 7), delay(at(1), at(2), at(5), "B"), alert(at(2), "K", 12)]
@@ -26,10 +26,12 @@ def facts(lake):
 
 def test_a_rerun_replaces_its_days_and_leaves_the_others(spark, lake):
     layers = lake.by_event_day
-    for rows in ([order(at(1), qty=1), order(at(2), qty=2)], [order(at(2), qty=3)]):
-        write_silver(layers, bronze(spark, *rows))
-        write_gold(layers, layers.silver.read([day(1), day(2)][-len(rows) :]))
-    assert rows_of(layers.silver.read(), "date", "qty") == [(day(1), 1), (day(2), 3)]
+    write_silver(layers, bronze(spark, order(at(1), qty=1), alert(at(1)), order(at(2), qty=2), alert(at(2))))
+    write_gold(layers, layers.silver.read())
+    write_silver(layers, bronze(spark, order(at(2), qty=3)))
+    write_gold(layers, layers.silver.read([day(2)]))
+    assert rows_of(layers.silver.read(), "date", "qty") == [(day(1), 1), (day(1), None), (day(2), 3)]
+    assert rows_of(layers.gold[ALERTS].read(), "date") == [(day(1),)]
     assert rows_of(layers.gold[ORDERS].read(), "date", "total_qty") == [(day(1), 1), (day(2), 3)]
 
 

@@ -6,7 +6,7 @@ event feed must not, since two messages glued together would silently lose the s
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -22,27 +22,40 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def strict_object(text: Column, object_type: str) -> Column:
-    """Parse ``text`` as ``object_type``, or give null unless it is exactly one strict JSON object.
+def with_strict_object(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
+    """Add column ``name``: ``text`` parsed as ``object_type``, or null unless it is exactly one strict JSON object.
 
-    ``object_type`` is a struct or map type that can hold a text ``event_id``. The text is parsed as the
-    first item of an array whose second item carries its hash. That item comes out second and last only if
-    the text held one value and nothing else.
+    ``object_type`` is a struct or map type that can hold a text ``event_id``.
     """
-    seal = F.xxhash64(text).cast("string")
-    parsed = F.from_json(
-        F.concat(F.lit('{"__items__":['), text, F.lit(',{"event_id":"'), seal, F.lit('"}]}')),
+    enveloped = rows.withColumn(name, once(_parse_in_envelope(text, object_type)))
+    return enveloped.withColumn(name, once(_sole_item(F.col(name), text)))
+
+
+def is_strict_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one strict JSON object, whatever its values."""
+    return _sole_item(_parse_in_envelope(text, "struct<event_id string>"), text).isNotNull()
+
+
+def _parse_in_envelope(text: Column, object_type: str) -> Column:
+    """Parse the text as the first item of an array whose second item carries the text's hash.
+
+    That item comes out second and last only if the text held one value and nothing else.
+    """
+    return F.from_json(
+        F.concat(F.lit('{"__items__":['), text, F.lit(',{"event_id":"'), _seal(text), F.lit('"}]}')),
         f"__items__ array<{object_type}>, __error__ string",
         _STRICT | {"columnNameOfCorruptRecord": "__error__"},
     )
 
-    def sole_item(envelope: Column) -> Column:
-        items = envelope["__items__"]
-        sealed = (F.size(items) == 2) & (F.get(items, 1)["event_id"] == seal)
-        return F.when(envelope["__error__"].isNull() & sealed, F.get(items, 0))
 
-    # The lambda binds the parsed value, which would otherwise be parsed again for each mention.
-    return F.get(F.transform(F.array(parsed), sole_item), 0)
+def _sole_item(envelope: Column, text: Column) -> Column:
+    items = envelope["__items__"]
+    sealed = (F.size(items) == 2) & (F.get(items, 1)["event_id"] == _seal(text))
+    return F.when(envelope["__error__"].isNull() & sealed, F.get(items, 0))
+
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def is_integer_or_null(value: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.records import is_integer_or_null, once, strict_object
+from waybill.functions.records import is_integer_or_null, is_strict_object, once, with_strict_object
 from waybill.functions.times import parse_instant, utc_day
 from waybill.schemas import EVENT, ddl
 
@@ -29,18 +29,14 @@ def decode_records(records: DataFrame, extra_fields: Sequence[str] = ()) -> Data
     its JSON text. Keys that are neither event fields nor ``extra_fields`` are ignored.
     """
     wire = {name: "variant" if name in _INTEGER_FIELDS else "string" for name in (*EVENT, *extra_fields)}
-    text = F.try_validate_utf8(F.col("raw").cast("string"))
-    record = F.col("_record")
-    parsed = (
-        records.withColumn("_text", text)
-        .withColumn("_record", once(strict_object(F.col("_text"), f"struct<{ddl(wire)}>")))
-        .withColumn("_instant", once(parse_instant(record["timestamp"])))
-    )
+    text, record = F.col("_text"), F.col("_record")
+    texts = records.withColumn("_text", F.try_validate_utf8(F.col("raw").cast("string")))
+    objects = with_strict_object(texts, "_record", text, f"struct<{ddl(wire)}>")
+    parsed = objects.withColumn("_instant", once(parse_instant(record["timestamp"])))
     fields = {name: record[name] for name in wire}
     # A variant refuses some valid JSON, such as an object with a repeated key, so a failure is checked again.
-    is_object = strict_object(F.col("_text"), "struct<event_id string>").isNotNull()
     reason = (
-        F.when(record.isNull(), F.when(is_object, BAD_TYPE).otherwise(MALFORMED))
+        F.when(record.isNull(), F.when(is_strict_object(text), BAD_TYPE).otherwise(MALFORMED))
         .when(~(is_integer_or_null(fields["qty"]) & is_integer_or_null(fields["threshold"])), BAD_TYPE)
         .when(fields["timestamp"].isNotNull() & F.isnull("_instant"), BAD_TIMESTAMP)
     )

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.records import once, strict_object, value_kinds
+from waybill.functions.records import value_kinds, with_strict_object
 from waybill.sources.scratch import snapshot
 
 _IDENTITY = ("file_name", "line_no")
@@ -18,7 +18,7 @@ def parse_objects(lines: DataFrame) -> DataFrame:
 
     Of a repeated key, only the last entry stays.
     """
-    objects = lines.withColumn("object", once(strict_object(F.col("line_text"), "map<string,string>")))
+    objects = with_strict_object(lines, "object", F.col("line_text"), "map<string,string>")
     parts = objects.where("object IS NOT NULL").select(
         *_IDENTITY,
         F.reverse(F.map_keys("object")).alias("field"),

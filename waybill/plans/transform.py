@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from waybill.operators.gold import to_gold, union_all
-from waybill.operators.silver import clean_events, invalid_times, to_silver
+from waybill.operators.silver import clean_events, invalid_times, is_type, to_silver
 from waybill.operators.star import with_owner_name
 from waybill.plans.ingest import FileLoad, load_files
 from waybill.plans.warehouse import load_gold
@@ -52,17 +52,23 @@ def stored_silver(layers: Layers, bronze: DataFrame, days: list[date] | None = N
 
 
 def write_gold(layers: Layers, silver: DataFrame) -> dict[Metric, int]:
-    """Aggregate whole Silver partitions into each Gold table that their columns allow, replacing them there."""
+    """Aggregate whole days of Silver into each Gold table that its columns allow, replacing those days there."""
     tables = to_gold(silver, [layers.scope])
     writes = {metric: partial(layers.gold[metric].replace_partitions, rows) for metric, rows in tables.items()}
-    written = in_parallel(silver.sparkSession, {"read": silver.count} | writes)
-    read = written.pop("read")
-    log.info("gold: %d rows read, written %s", read, {metric.name: rows for metric, rows in written.items()})
+    census = silver.groupBy(layers.scope).agg(
+        F.count("*").alias("rows"), *(F.bool_or(is_type(metric.event_type)).alias(metric.name) for metric in tables)
+    )
+    written = in_parallel(silver.sparkSession, writes | {"days": census.collect})
+    days = written.pop("days")
+    for metric in tables:
+        layers.gold[metric].clear([day[layers.scope] for day in days if not day[metric.name]])
+    counts = {metric.name: rows for metric, rows in written.items()}
+    log.info("gold: %d rows read, written %s", sum(day.rows for day in days), counts)
     return written
 
 
 def layer_row_counts(layers: Layers) -> DataFrame:
-    """The rows stored in Silver and in each Gold table, per partition. Only file footers are read."""
+    """The rows stored in Silver and in each Gold table, per partition."""
     tables = {"silver_rows": layers.silver} | {m.rows_column: table for m, table in layers.gold.items()}
     rows = union_all(table.read().select(layers.scope, F.lit(1).alias(name)) for name, table in tables.items())
     return rows.groupBy(layers.scope).agg(*(F.count(name).alias(name) for name in tables))

@@ -36,7 +36,7 @@ class Lake:
         self.rejected_records = self.table("rejects/records", REJECT, "ingest_date")
         unparsed = self.event_schema | {"timestamp": "string", "reason": "string", "ingest_date": "date"}
         self.rejected_events = self.table("rejects/events", unparsed, "ingest_date")
-        self.rejected_files = self.table("rejects/files", {"path": "string", "problem": "string"})
+        self.rejected_files = self.table("rejects/files", {"file": "string", "problem": "string"})
 
         self.by_event_day = self._layers("", "date")
         self.by_arrival_day = self._layers("by_arrival_day/", "ingest_date")
@@ -48,7 +48,7 @@ class Lake:
         }
         self.facts = {
             metric: self.table(
-                f"warehouse/{metric.fact_table}", metric.fact_schema, "day", [metric.catalog.owner_column]
+                f"warehouse/{metric.fact_table}", metric.fact_schema, "day", sort_by=[metric.catalog.owner_column]
             )
             for metric in METRICS
         }
@@ -63,11 +63,9 @@ class Lake:
         """The rows of the two catalogs and three facts, by table name."""
         return {name: table.read() for name, table in self.warehouse.items()}
 
-    def table(
-        self, name: str, schema: Schema, partition_by: str | None = None, sort_by: Sequence[str] = ()
-    ) -> Table:
+    def table(self, name: str, schema: Schema, partition_by: str | None = None, **options) -> Table:
         """The table in folder ``name`` of this lake."""
-        return Table(self.spark, f"{self.root}/{name}", schema, partition_by, sort_by)
+        return Table(self.spark, f"{self.root}/{name}", schema, partition_by, **options)
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its offsets and state. It lies beside the tables that it accounts for."""
@@ -77,6 +75,11 @@ class Lake:
         scoped = {scope: LINEAGE.get(scope, "date")}
         # Sorted by type, each Gold aggregate skips the row groups of the other two.
         silver_schema = self.event_schema | {"date": "date"} | scoped
-        silver = self.table(f"{prefix}silver", silver_schema, scope, ["event_type"])
-        gold = {m: self.table(f"{prefix}gold/{m.name}", m.gold_schema | scoped, scope) for m in METRICS}
+        silver = self.table(f"{prefix}silver", silver_schema, scope, sort_by=["event_type"])
+        gold = {
+            metric: self.table(
+                f"{prefix}gold/{metric.name}", metric.gold_schema | scoped, scope, required=metric.count_column
+            )
+            for metric in METRICS
+        }
         return Layers(scope, silver, gold)

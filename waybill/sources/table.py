@@ -25,13 +25,17 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """One dataset of the lake. Every write returns its number of rows; a partition has one writer at a time."""
+    """One dataset of the lake. Every write returns its number of rows; a partition has one writer at a time.
+
+    ``required`` names a column that no real row leaves null, which allows :meth:`clear`.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
+    required: str | None = None
 
     def read(self, days: Collection[date | None] | None = None) -> DataFrame:
         """The stored rows, or those of some days, whose folders are then the only ones listed.
@@ -41,7 +45,8 @@ class Table:
         if not self.holds(days):
             return conform(self.spark.range(0).select(), self.schema).limit(0)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        return reader.parquet(self._pattern(days)).select(*self.schema)
+        rows = reader.parquet(self._pattern(days)).select(*self.schema)
+        return rows.where(F.isnotnull(self.required)) if self.required else rows
 
     def holds(self, days: Collection[date | None] | None = None) -> bool:
         """Whether the table, or any of the given days, has been written."""
@@ -74,6 +79,13 @@ class Table:
             raise ValueError(f"{self.path} has no partitions to replace")
         return self._write(rows, "overwrite", layout)
 
+    def clear(self, days: Collection[date | None]) -> None:
+        """Make days read as empty. Spark cannot replace a partition with no rows, so each gets a blank one."""
+        if self.required is None:
+            raise ValueError(f"{self.path} cannot tell a blank row from a real one")
+        if self.holds(days):
+            self.replace_partitions(self.spark.range(1).select(F.explode(F.lit(list(days))).alias(self.partition_by)))
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Store ``rows`` in place of stored rows with the same key, which must never change partition."""
         self.recover()

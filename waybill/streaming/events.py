@@ -1,7 +1,9 @@
 """Streams of clean events."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from waybill.functions.records import to_message
 from waybill.operators.decoding import decode_messages, sound
 from waybill.operators.silver import of_type, typed_events
 from waybill.schemas import EVENT
@@ -15,7 +17,9 @@ def topic_events(messages: DataFrame) -> DataFrame:
 def each_once(events: DataFrame, *event_types: str) -> DataFrame:
     """The complete, timed events of the given types, each the first time it arrives, however late.
 
-    The state store remembers every event seen, so other types are dropped before they reach it.
+    The state store must remember every event ever seen. To keep it small, other types are dropped first,
+    and an event is remembered by the 32 bytes of its SHA-256 digest rather than by its eleven fields.
     """
     timed = typed_events(of_type(events, *event_types)).where("timestamp IS NOT NULL")
-    return timed.select(*EVENT).dropDuplicates()
+    digest = F.unhex(F.sha2(to_message(EVENT), 256)).alias("digest")
+    return timed.select(*EVENT, digest).dropDuplicates(["digest"]).drop("digest")
