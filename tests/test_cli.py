@@ -50,3 +50,10 @@ def test_replayed_events_can_be_ingested_transformed_and_monitored(spark, tmp_pa
 def test_publishing_without_a_database_says_how_to_name_one(tmp_path, run):
     with pytest.raises(SystemExit, match="DATABASE_URL"):
         run("publish", "--lake", tmp_path)
+
+
+def test_query_parameters_can_be_set(spark, tmp_path, run, awkward_dir):
+    run("query", "top_delayed_suppliers", awkward_dir, "--set", "count=2", "--output", tmp_path / "top")
+    assert spark.read.parquet(str(tmp_path / "top")).count() == 2
+    with pytest.raises(SystemExit, match="it has: count"):
+        run("query", "top_delayed_suppliers", awkward_dir, "--set", "limit=2")

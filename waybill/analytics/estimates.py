@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.records import once
+from waybill.functions.frames import once
 from waybill.functions.times import HOUR, as_instant, elapsed, utc_day, week_start
 from waybill.operators.silver import of_type, typed_events
 from waybill.schemas import INVENTORY_LOW, ORDER_DELAYED

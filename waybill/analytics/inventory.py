@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.analytics.orders import lifecycle
+from waybill.functions.aggregates import total
+from waybill.functions.frames import union_all
 from waybill.functions.times import HOUR, SECOND, delay_days, elapsed, utc_day
-from waybill.operators.gold import total, union_all
 from waybill.operators.ordered import time_block, with_preceding, with_total_before
 from waybill.operators.silver import is_type, of_type
 from waybill.schemas import INVENTORY_LOW, ORDER_CREATED, ORDER_DELAYED

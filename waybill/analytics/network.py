@@ -6,15 +6,13 @@ Loops write each pass to the shared folder, so plans stay short and a lost execu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.gold import union_all
+from waybill.functions.frames import union_all
 from waybill.operators.ordered import with_total_before
 from waybill.operators.silver import of_type
 from waybill.operators.skew import lookup
 from waybill.schemas import INVENTORY_LOW, ORDER_CREATED, ORDER_DELAYED
 from waybill.sources.scratch import counted_snapshot, snapshot
 
-_OTHER_SIDE = {"supplier": "sku", "sku": "supplier"}
-
 # Steps in one job share the shuffles of the link table, but planning slows as the chain of joins grows.
 _STEPS_PER_JOB = 4
 
@@ -76,28 +74,29 @@ def stock_risk_scores(events: DataFrame, steps: int = 20, damping: float = 0.85)
 
     A SKU's base is its share of the linked SKUs' alerts. In each step, every node gets ``1 - damping`` of
     its base plus ``damping`` of what its neighbours pass on. Scores only ever cross from one side of the
-    network to the other, so each pass carries two consecutive steps one way instead of one step both ways.
+    network to the other. So rather than one step both ways, a pass carries two consecutive steps, ``score``
+    and ``next``, one way, which halves the rows joined.
     """
     weights = snapshot(_linking_orders(events).groupBy("supplier", "sku").agg(F.count("*").alias("weight")))
-    alerts = of_type(events, INVENTORY_LOW).groupBy("sku").count()
-    counts = snapshot(weights.select("sku").distinct().join(alerts, "sku", "left"))
-    share = F.coalesce(F.col("count") / counts.select(F.sum("count")).scalar(), F.lit(0.0))
-    bases = snapshot(counts.select("sku", share.alias("base")))
-    links = snapshot(weights.join(bases, "sku"))
-
-    side = "sku"
-    latest = {side: bases.select("sku", F.col("base").alias("score"), ((1 - damping) * F.col("base")).alias("next"))}
-    degrees = links.groupBy("sku").agg(F.sum("weight").alias("degree"))
-    latest[side] = latest[side].join(degrees, "sku")
-    latest["supplier"] = links.select("supplier", F.lit(0.0).alias("next")).distinct()
-    for step in range(1, steps + 1):
-        source, side = side, _OTHER_SIDE[side]
+    alerts = of_type(events, INVENTORY_LOW).groupBy("sku").agg(F.count("*").alias("alerts"))
+    skus = snapshot(weights.groupBy("sku").agg(F.sum("weight").alias("degree")).join(alerts, "sku", "left").fillna(0))
+    (all_alerts,) = skus.select(F.sum("alerts")).first()
+    base = F.col("alerts") / (all_alerts or 1)
+    links = snapshot(weights.join(skus, "sku").select(*weights.columns, base.alias("base")))
+
+    scores = {
+        "sku": skus.select("sku", base.alias("score"), ((1 - damping) * base).alias("next"), "degree"),
+        "supplier": links.select("supplier", F.lit(0.0).alias("next")).distinct(),
+    }
+    side, other = "sku", "supplier"
+    for steps_left in reversed(range(steps)):
+        side, other = other, side
         own = (1 - damping) * F.max("base") if side == "sku" else F.lit(0.0)
-        received = ((own + damping * F.expr(f"sum({n} * weight / degree)")).alias(n) for n in ("score", "next"))
-        scores = lookup(links, latest[source], source).groupBy(side).agg(*received, F.sum("weight").alias("degree"))
-        latest[side] = snapshot(scores) if (steps - step) % _STEPS_PER_JOB == 1 else scores
-    behind = _OTHER_SIDE[side]
-    return _nodes(latest[side], side, "score").union(_nodes(latest[behind], behind, "next"))
+        passed = ((own + damping * F.expr(f"sum({name} * weight / degree)")).alias(name) for name in ("score", "next"))
+        scores[side] = lookup(links, scores[other], other).groupBy(side).agg(*passed, F.sum("weight").alias("degree"))
+        if steps_left % _STEPS_PER_JOB == 1:
+            scores[side] = snapshot(scores[side])
+    return _nodes(scores[side], side, "score").union(_nodes(scores[other], other, "next"))
 
 
 def disruption_reach(events: DataFrame) -> DataFrame:
@@ -111,17 +110,17 @@ def disruption_reach(events: DataFrame) -> DataFrame:
         .orderBy(F.desc_nulls_last("count"), "supplier")
         .limit(1)
     )
-    side = "supplier"
+    side, other = "supplier", "sku"
     frontier, size = counted_snapshot(origin.selectExpr("supplier", "string(NULL) AS via"))
     behind, rings = None, [_nodes(frontier, side, F.lit(0).alias("hops"), "via")]
     while size:
-        source, side = side, _OTHER_SIDE[side]
-        reached = links.join(frontier, source, "left_semi")
+        side, other = other, side
+        reached = links.join(frontier, other, "left_semi")
         # Links only join the two sides, so the ring before is the only place a neighbour can have been seen.
         if behind is not None:
             reached = reached.join(behind, side, "left_anti")
         behind = frontier
-        frontier, size = counted_snapshot(reached.groupBy(side).agg(F.min(source).alias("via")))
+        frontier, size = counted_snapshot(reached.groupBy(side).agg(F.min(other).alias("via")))
         rings.append(_nodes(frontier, side, F.lit(len(rings)).alias("hops"), "via"))
     return union_all(rings).withColumn("hops", F.col("hops").cast("bigint"))
 
@@ -140,9 +139,8 @@ def similar_suppliers(events: DataFrame, min_percent: int = 50, min_skus: int =
     shareable = snapshot(lookup(lookup(links, carriers.where("carriers > 1"), "sku"), sizes, "supplier"))
     block = F.struct((-F.col("carriers")).alias("rarity"), F.shiftright(F.xxhash64("sku"), 54).alias("bucket"))
     ranked = with_total_before(shareable, "commoner", F.lit(1), [F.col("sku")], block, ["supplier"])
-    prefixes = snapshot(
-        ranked.selectExpr("sku", "supplier", "size", "commoner + 1 AS left").where(f"100 * left >= {min_percent} * size")
-    )
+    remaining = ranked.selectExpr("sku", "supplier", "size", "commoner + 1 AS left")
+    prefixes = snapshot(remaining.where(f"100 * left >= {min_percent} * size"))
 
     # Sets of sizes m and n need an overlap of t (m + n) / (1 + t), and from their rarest shared SKU on,
     # each must have that many left.

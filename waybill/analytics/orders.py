@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.functions.aggregates import latest, least_row, total
 from waybill.functions.times import DAY, elapsed, parse_instant, utc_day, week_start
-from waybill.operators.gold import total
-from waybill.operators.ordered import least_row
 from waybill.operators.silver import of_type
 from waybill.operators.skew import lookup
 from waybill.schemas import ORDER_CREATED, ORDER_DELAYED
@@ -44,20 +43,19 @@ def placed_orders(events: DataFrame) -> DataFrame:
 
 def lifecycle(events: DataFrame) -> DataFrame:
     """Each order with its number of delays, its last promised delivery and how many days that has slipped."""
-    promise = F.when(F.isnotnull("promise"), F.struct("timestamp", "promise"))
     delays = (
         of_type(events, ORDER_DELAYED)
         .withColumn("promise", parse_instant("new_delivery"))
         .groupBy("order_id")
-        .agg(F.count("*").alias("delay_count"), F.max(promise).alias("latest"))
+        .agg(F.count("*").alias("delay_count"), latest("promise").alias("promise"))
     )
     return (
         placed_orders(events)
         .join(delays, "order_id", "left")
         .fillna(0, "delay_count")
-        .withColumn("final_delivery", F.coalesce("latest.promise", "expected_delivery"))
+        .withColumn("final_delivery", F.coalesce("promise", "expected_delivery"))
         .withColumn("slip_days", elapsed("expected_delivery", "final_delivery", DAY))
-        .drop("latest")
+        .drop("promise")
     )
 
 
@@ -96,13 +94,13 @@ def open_orders_daily(events: DataFrame, first_day: date, last_day: date) -> Dat
         )
         .where("opens < closes")
         .withColumn("late", F.expr("if(due < closes, 1, 0)"))
+        .withColumn("turns_late", F.least(F.greatest("opens", "due"), "closes"))
     )
     changes = spans.selectExpr(
         "supplier",
-        """stack(3, opens,                                  1, qty,  0,
-                    if(late = 1, greatest(opens, due), opens), 0, 0L,   late,
-                    closes,                                -1, -qty, -late)
-           AS (day, open_orders, open_qty, overdue_orders)""",
+        """stack(3, opens,       1,  qty,  0,
+                    turns_late,  0,  0L,   late,
+                    closes,     -1, -qty, -late) AS (day, open_orders, open_qty, overdue_orders)""",
     )
     figures = ("open_orders", "open_qty", "overdue_orders")
     by_day = Window.partitionBy("supplier").orderBy("day")

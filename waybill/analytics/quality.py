@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.aggregates import total
 from waybill.functions.times import SECOND, floor_div, parse_instant, utc_day
 from waybill.operators.decoding import decode_messages, sound
-from waybill.operators.gold import total
 from waybill.operators.ordered import with_total_before
 from waybill.schemas import EVENT, TIME_FIELDS
 from waybill.sources.scratch import snapshot

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.analytics.orders import placed_orders
+from waybill.functions.frames import union_all
 from waybill.functions.times import parse_instant
-from waybill.operators.gold import union_all
 from waybill.operators.ordered import time_block, with_preceding
 from waybill.operators.silver import of_type
 from waybill.schemas import ORDER_DELAYED

@@ -7,8 +7,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.functions.aggregates import total
+from waybill.functions.frames import union_all
 from waybill.functions.times import delay_days
-from waybill.operators.gold import total, union_all
 from waybill.operators.silver import is_type, of_type
 from waybill.operators.skew import lookup
 from waybill.schemas import INVENTORY_LOW, ORDER_CREATED, ORDER_DELAYED
@@ -44,15 +45,15 @@ def _delay_lengths(events: DataFrame) -> DataFrame:
     """The exact mean and median per supplier, from a histogram: lengths are whole days, so it stays short."""
     lengths = of_type(events, ORDER_DELAYED).groupBy("supplier", delay_days(events).alias("days")).count()
     supplier = Window.partitionBy("supplier")
+    lower_middle = F.expr("min(days) FILTER (WHERE 2 * through >= n)")
+    upper_middle = F.expr("min(days) FILTER (WHERE 2 * through > n)")
     return (
         lengths.where("days IS NOT NULL")
         .withColumns({"through": F.sum("count").over(supplier.orderBy("days")), "n": F.sum("count").over(supplier)})
         .groupBy("supplier")
         .agg(
             F.expr("sum(days * count) / sum(count)").alias("mean_delay_days"),
-            F.expr("(min(days) FILTER (WHERE 2 * through >= n) + min(days) FILTER (WHERE 2 * through > n)) / 2").alias(
-                "median_delay_days"
-            ),
+            ((lower_middle + upper_middle) / 2).alias("median_delay_days"),
         )
     )
 

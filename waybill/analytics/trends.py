@@ -7,19 +7,15 @@ events stand behind it.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.functions.aggregates import total, weighted_delay_days
+from waybill.functions.frames import union_all
 from waybill.functions.times import week_start
-from waybill.operators.gold import total, union_all
 from waybill.operators.ordered import with_count_position
 from waybill.operators.serving import Tables, named_facts
 from waybill.operators.star import with_owner_name
 from waybill.schemas import ALERTS, DELAYS, ORDERS, SUPPLIERS
 
 
-def weighted_delay_days() -> Column:
-    """Aggregate over delay facts: the mean of the daily means, weighted by each day's number of delays."""
-    return F.expr("try_divide(double(sum(avg_delay_days * delayed_orders)), sum(delayed_orders))")
-
-
 def rolling_orders(orders: DataFrame) -> DataFrame:
     """A gap-free daily series per supplier, with running totals and growth over the previous seven days."""
     by_day = Window.partitionBy("supplier_id").orderBy("day")

@@ -7,6 +7,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +21,13 @@ from waybill.plans.stored_bronze import skipping_bad_files, transform_each_file
 from waybill.plans.transform import CycleReport, rebuild, run_file_mode
 from waybill.plans.warehouse import import_warehouse
 from waybill.queries import QUERIES
+from waybill.queries.common import Query
 from waybill.schemas import METRICS, WAREHOUSE
 from waybill.session import build_session
 from waybill.sources.database import Database
 from waybill.sources.dataset import read_tables
 from waybill.sources.lake import Lake
+from waybill.sources.scratch import temporary_snapshots
 from waybill.sources.topic import KafkaTopic, TableTopic, Topic
 from waybill.streaming.episodes import AlertEpisodes
 from waybill.streaming.figures import DelayWindows, LiveKpis, OrderStatus, TopicHealth
@@ -54,7 +57,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("waybill").setLevel(logging.INFO)
-    args.command(spark or build_session(), args)
+    spark = spark or build_session()
+    with temporary_snapshots(spark):
+        args.command(spark, args)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -77,7 +82,8 @@ def _file(spark: SparkSession, args: Namespace) -> None:
 def _hybrid(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into Bronze while refreshing Silver, Gold and the warehouse."""
     messages = _topic(spark, args).stream()
-    run_hybrid(_lake(spark, args), messages, args.every, args.refresh_every, database=_database(spark, args))
+    refresh_every = 1 if args.every is None else args.refresh_every
+    run_hybrid(_lake(spark, args), messages, args.every, refresh_every, database=_database(spark, args))
 
 
 def _watch_landing(spark: SparkSession, args: Namespace) -> None:
@@ -94,13 +100,16 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """Transform all of Bronze, skipping bad files: into the warehouse, or per arrival day or file."""
+    if (args.start or args.end) and args.by != "arrival-day":
+        raise SystemExit("--start and --end choose arrival days, so they need --by arrival-day")
     lake = _lake(spark, args)
     over_bronze = partial(skipping_bad_files, lake, args.bronze or lake.bronze.path)
     if args.by == "event-day":
         _publish_cycle(lake, args, over_bronze(lambda files: rebuild(lake, files.read())))
     elif args.by == "arrival-day":
-        over_bronze(lambda files: transform_arrival_days(lake, files.read()))
-        _deliver(stage_counts(lake).orderBy("ingest_date"), args)
+        chosen = within("ingest_date", args.start, args.end)
+        over_bronze(lambda files: transform_arrival_days(lake, files.read().where(chosen)))
+        _deliver(stage_counts(lake).where(chosen).orderBy("ingest_date"), args)
     else:
         _deliver(over_bronze(partial(transform_each_file, lake)), args)
 
@@ -156,7 +165,23 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder or a lake."""
-    _deliver(QUERIES[args.query](spark, args.path), args)
+    query = QUERIES[args.query]
+    _deliver(query(spark, args.path, **dict(_parameter(query, setting) for setting in args.set)), args)
+
+
+def _parameter(query: Query, setting: str) -> tuple[str, object]:
+    """Read ``name=value`` as a parameter of a query, giving the value the type of its default."""
+    defaults = {name: p.default for name, p in signature(query).parameters.items() if p.default is not p.empty}
+    name, _, text = setting.partition("=")
+    if name not in defaults:
+        raise SystemExit(f"{query.__name__} has no parameter {name}; it has: {', '.join(defaults) or 'none'}")
+    parse = {int: int, date: date.fromisoformat, datetime: _utc_time}.get(type(defaults[name]), str)
+    return name, parse(text)
+
+
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
@@ -218,6 +243,7 @@ def _arguments() -> dict[str, dict]:
         "--name": {"help": "one supplier name or SKU code"},
         "--start": day,
         "--end": day,
+        "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a query parameter"},
         "--output": {"help": "write the whole result to this new Parquet folder"},
         "--show": {"type": int, "default": 20, "help": "rows to print when there is no --output"},
     }
@@ -235,7 +261,7 @@ def _parser() -> argparse.ArgumentParser:
         "hybrid": (_hybrid, [*lake, *topic, *pace, "--refresh-every", "--database"]),
         "watch-landing": (_watch_landing, ["path", *lake, *pace]),
         "monitor": (_monitor, ["monitor", *lake, *topic, *pace, *result]),
-        "transform": (_transform, [*lake, "--bronze", "--by", "--database", *result]),
+        "transform": (_transform, [*lake, "--bronze", "--by", "--start", "--end", "--database", *result]),
         "compact": (_compact, [*lake, "--layer"]),
         "import": (_import, [*lake, "--data", "--database"]),
         "publish": (_publish, [*lake, "--database"]),
@@ -243,7 +269,7 @@ def _parser() -> argparse.ArgumentParser:
         "facts": (_facts, ["metric", *lake, "--name", "--start", "--end", *result]),
         "dashboard": (_dashboard, ["day", *lake, *result]),
         "sql": (_sql, ["statement", *lake, *result]),
-        "query": (_query, ["query", "path", *result]),
+        "query": (_query, ["query", "path", "--set", *result]),
     }
     arguments = _arguments()
     parser = argparse.ArgumentParser(prog="waybill", description="Supply-chain event analytics on Spark.")

@@ -1 +1 @@
-"""Column expressions for times and JSON records. All of them run inside the JVM."""
+"""Small building blocks for times, JSON records, aggregates and frames. All run inside the JVM."""

@@ -9,19 +9,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.frames import once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def once(value: Column) -> Column:
-    """Evaluate a costly expression once per row. Usable for one column of a projection.
-
-    Catalyst pushes a filter through a projection by copying the projected expression into it, once per
-    mention. It cannot push through a generator, and this one yields exactly one row.
-    """
-    return F.explode(F.array(value))
-
-
 def with_strict_object(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
     """Add column ``name``: ``text`` parsed as ``object_type``, or null unless it is exactly one strict JSON object.
 

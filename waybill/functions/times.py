@@ -71,7 +71,7 @@ def utc_day(instant: Column | str) -> Column:
 
 def within(day: str, start: date | None, end: date | None) -> Column:
     """Whether column ``day`` lies from ``start`` to ``end``, both included. An absent end is open."""
-    condition = F.isnotnull(day)
+    condition = F.lit(True)
     if start:
         condition &= F.col(day) >= start
     if end:

@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.analytics.trends import weighted_delay_days
-from waybill.operators.gold import total, union_all
+from waybill.functions.aggregates import total, weighted_delay_days
+from waybill.functions.frames import union_all
 from waybill.session import cached, in_parallel
 from waybill.sources.scratch import counted_snapshot
 

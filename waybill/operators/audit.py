@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.gold import stack_metrics, total, union_all
+from waybill.functions.aggregates import total
+from waybill.functions.frames import union_all
+from waybill.operators.gold import stack_metrics
 from waybill.operators.serving import Tables, named_facts
 from waybill.operators.silver import of_type
 from waybill.schemas import CATALOGS, METRICS

@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.gold import stack_metrics, total, union_all
+from waybill.functions.aggregates import total
+from waybill.functions.frames import union_all
+from waybill.operators.gold import stack_metrics
 from waybill.operators.ordered import with_count_position
 from waybill.schemas import ALERTS, DELAYS, ORDERS, Metric
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.records import is_integer_or_null, is_strict_object, once, with_strict_object
+from waybill.functions.frames import once
+from waybill.functions.records import is_integer_or_null, is_strict_object, with_strict_object
 from waybill.functions.times import parse_instant, utc_day
 from waybill.schemas import EVENT, ddl
 

@@ -1,23 +1,18 @@
 """Metrics: orders per supplier and day, delays per supplier, and low-stock alerts per SKU."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.aggregates import total
+from waybill.functions.frames import union_all
 from waybill.functions.times import as_instant, delay_days, utc_day
 from waybill.operators.silver import of_type
 from waybill.schemas import ALERTS, DELAYS, METRICS, ORDERS, Metric
 
 STACKED_MEASURES = ("event_count", *(metric.measure_column for metric in METRICS))
 
-
-def total(value: Column | str) -> Column:
-    """Aggregate: the sum, or 0 where there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 _MEASURES = {
     ORDERS: lambda events: total("qty"),
     DELAYS: lambda events: F.avg(delay_days(events)),
@@ -48,11 +43,6 @@ def to_gold(silver: DataFrame, scope: Sequence[str] = ()) -> dict[Metric, DataFr
     return {metric: aggregate(silver, metric, scope) for metric in METRICS if present >= set(metric.inputs)}
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name, with null where a frame lacks a column."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 def stack_metrics(tables: Mapping[Metric, DataFrame], label: str) -> DataFrame:
     """Put Gold or fact tables in one long table, with each row's metric in column ``label``.
 

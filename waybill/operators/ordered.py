@@ -20,14 +20,8 @@ _ROWS_PER_ID_LANE = 100_000
 
 
 def time_block(instant: Column | str) -> Column:
-    """Blocks for ordering by time. Ten minutes give any one key at most 52,704 summary rows a year."""
-    return time_slot(instant, 10 * MINUTE)
-
-
-def least_row(*columns: str) -> Column:
-    """Aggregate: a struct of the group's least row by ``columns``, nulls last. It combines map-side."""
-    parts = (f"{name} IS NULL AS {name}_is_null, {name}" for name in columns)
-    return F.expr(f"min(struct({', '.join(parts)}))")
+    """Blocks for ordering by time. A task sorts a minute of one key, or a summary row for each of its minutes."""
+    return time_slot(instant, MINUTE)
 
 
 def with_preceding(

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.records import once
+from waybill.functions.aggregates import least_row
+from waybill.functions.frames import once
 from waybill.functions.times import as_instant, utc_day
 from waybill.operators.decoding import BAD_TIMESTAMP
-from waybill.operators.ordered import least_row, time_block, with_position
+from waybill.operators.ordered import time_block, with_position
 from waybill.schemas import EVENT, LINEAGE, REQUIRED_FIELDS
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from waybill.functions.frames import union_all
 from waybill.functions.times import utc_day
-from waybill.operators.gold import union_all
 from waybill.operators.ordered import with_new_ids
 from waybill.schemas import METRICS, WAREHOUSE, Catalog, Metric
 from waybill.sources.scratch import counted_snapshot

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.gold import total
+from waybill.functions.aggregates import total
 from waybill.sources.bronze_files import list_parquet_files
 from waybill.sources.files import path_label
 from waybill.sources.scratch import snapshot

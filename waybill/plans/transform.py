@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from waybill.operators.gold import to_gold, union_all
-from waybill.operators.silver import clean_events, invalid_times, is_type, to_silver
+from waybill.functions.frames import union_all
+from waybill.operators.gold import to_gold
+from waybill.operators.silver import clean_events, invalid_times, is_type, require_columns, to_silver
 from waybill.operators.star import with_owner_name
 from waybill.plans.ingest import FileLoad, load_files
 from waybill.plans.warehouse import load_gold
@@ -46,6 +47,12 @@ def write_silver(layers: Layers, bronze: DataFrame, time_ordered: bool = False)
     return written
 
 
+def reject_invalid_times(lake: Lake, bronze: DataFrame) -> int:
+    """Set aside the Bronze rows whose time cannot be read. A time that is already typed always can."""
+    is_text = require_columns(bronze).schema["timestamp"].dataType == StringType()
+    return lake.rejected_events.append_missing(invalid_times(bronze)) if is_text else 0
+
+
 def stored_silver(layers: Layers, bronze: DataFrame, days: list[date] | None = None) -> DataFrame:
     """Stored Silver without the event fields that ``bronze`` lacks, so that Gold skips the tables needing them."""
     return layers.silver.read(days).drop(*(set(EVENT) - set(bronze.columns)))
@@ -121,12 +128,7 @@ def _cycle(
     load_time: datetime | None,
 ) -> CycleReport:
     """Store Silver and the rejects, then take some days of Silver, or all, on to Gold and the warehouse."""
-
-    def store_rejects() -> int:
-        is_text = bronze.schema["timestamp"].dataType == StringType()
-        return lake.rejected_events.append_missing(invalid_times(bronze)) if is_text else 0
-
-    written = in_parallel(lake.spark, {"silver": store_silver, "rejected": store_rejects})
+    written = in_parallel(lake.spark, {"silver": store_silver, "rejected": partial(reject_invalid_times, lake, bronze)})
     log.info("silver: %(silver)d rows written, %(rejected)d rejected", written)
 
     layers = lake.by_event_day

@@ -10,10 +10,10 @@ from waybill.operators.gold import STACKED_MEASURES, aggregate, stack_metrics
 from waybill.operators.silver import first_per_key, in_time_order, of_type, to_silver
 from waybill.plans.arrival_days import day_charts, day_kpis, stage_counts, transform_arrival_days
 from waybill.plans.stored_bronze import skipping_bad_files
-from waybill.plans.transform import write_gold, write_silver
+from waybill.plans.transform import reject_invalid_times, write_gold, write_silver
 from waybill.queries.common import DASHBOARD_DAY, new_lake, query
 from waybill.schemas import ALERTS, DELAYS, ORDER_DELAYED, ORDERS
-from waybill.sources.dataset import read_bronze, read_events, table_path
+from waybill.sources.dataset import BRONZE, read_bronze, read_events, table_path
 from waybill.sources.lake import Lake, Layers
 
 
@@ -103,11 +103,20 @@ def event_delay_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_per_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver and Gold per arrival day, skipping bad Bronze files, and return the Gold stacked."""
     lake = new_lake(spark)
-    bronze_path = table_path(spark, data_dir, "bronze_events")
+    bronze_path = table_path(spark, data_dir, BRONZE)
     skipping_bad_files(lake, bronze_path, lambda files: transform_arrival_days(lake, files.read()))
     return _stored_gold(lake.by_arrival_day).select("ingest_date", "gold_table", "name", "date", *STACKED_MEASURES)
 
 
+@query
+def isolate_bad_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside bad Bronze files and the rows whose time cannot be read, and return those rows for repair."""
+    lake = new_lake(spark)
+    bronze_path = table_path(spark, data_dir, BRONZE)
+    skipping_bad_files(lake, bronze_path, lambda files: reject_invalid_times(lake, files.read()))
+    return lake.rejected_events.read()
+
+
 @query
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day, how many rows each stage read, dropped and wrote."""

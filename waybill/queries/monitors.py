@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.queries.common import new_lake, query
 from waybill.schemas import DELAYS, SUPPLIERS
-from waybill.sources.dataset import read_tables, stream_table
+from waybill.sources.dataset import BRONZE, read_tables, stream_table
 from waybill.streaming.episodes import AlertEpisodes
 from waybill.streaming.figures import DelayWindows, LiveKpis, OrderStatus, TopicHealth
 from waybill.streaming.monitor import Monitor
@@ -60,5 +60,5 @@ def _over_topic(monitor: Monitor, data_dir: str) -> DataFrame:
 
 
 def _over_bronze(monitor: Monitor, data_dir: str) -> DataFrame:
-    monitor.watch(stream_table(monitor.lake.spark, data_dir, "bronze_events")).awaitTermination()
+    monitor.watch(stream_table(monitor.lake.spark, data_dir, BRONZE)).awaitTermination()
     return monitor.read()

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.frames import union_all
 from waybill.operators import audit, serving
-from waybill.operators.gold import union_all
 from waybill.queries.common import query
 from waybill.schemas import ALERTS, DELAYS, ORDERS, SKUS, SUPPLIERS, Metric
 from waybill.sources.dataset import read_events, read_table, read_tables

@@ -38,6 +38,7 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     builder = (
         SparkSession.builder.appName("waybill")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.session.timeZone", "UTC")
         # A refresh runs more distinct plans than the default cache of generated code holds.
         .config("spark.sql.codegen.cache.maxEntries", "2000")

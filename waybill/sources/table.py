@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.frames import conform, no_rows
 from waybill.schemas import Schema, ddl
 from waybill.sources.files import Location
 
@@ -16,13 +17,6 @@ Layout = Callable[[DataFrame], DataFrame]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def conform(rows: DataFrame, schema: Schema) -> DataFrame:
-    """Exactly the columns of ``schema``, in its order and types, with null for those ``rows`` lacks."""
-    present = set(rows.columns)
-    values = {name: f"`{name}`" if name in present else "NULL" for name in schema}
-    return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in schema.items()))
-
-
 @dataclass(frozen=True)
 class Table:
     """One dataset of the lake. Every write returns its number of rows; a partition has one writer at a time.
@@ -43,7 +37,7 @@ class Table:
         A table or day that was never written reads as empty.
         """
         if not self.holds(days):
-            return conform(self.spark.range(0).select(), self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
         rows = reader.parquet(self._pattern(days)).select(*self.schema)
         return rows.where(F.isnotnull(self.required)) if self.required else rows

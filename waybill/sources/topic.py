@@ -12,9 +12,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waybill.functions.frames import conform
 from waybill.schemas import MESSAGE, ddl
 from waybill.sources.files import stream_parquet
-from waybill.sources.table import Table, conform
+from waybill.sources.table import Table
 
 
 @dataclass(frozen=True)

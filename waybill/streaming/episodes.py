@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.functions.frames import union_all
 from waybill.functions.times import HOUR, time_slot, utc_day
-from waybill.operators.gold import union_all
 from waybill.schemas import INVENTORY_LOW
 from waybill.session import cached
 from waybill.streaming.events import each_once

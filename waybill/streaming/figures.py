@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from waybill.functions.aggregates import latest, total
 from waybill.functions.times import delay_days, parse_instant, utc_day
 from waybill.operators import dashboard
 from waybill.operators.decoding import decode_messages
-from waybill.operators.gold import total
-from waybill.operators.silver import of_type
+from waybill.operators.silver import is_type, of_type
 from waybill.schemas import METRICS, ORDER_CREATED, ORDER_DELAYED
 from waybill.streaming.events import each_once
 from waybill.streaming.monitor import Monitor
@@ -92,7 +92,8 @@ class OrderStatus(Monitor):
     key = ("order_id",)
 
     def transform(self, events: DataFrame) -> DataFrame:
-        is_delay = F.col("event_type") == ORDER_DELAYED
+        is_delay = is_type(ORDER_DELAYED)
+        status = F.when(~F.col("created"), "delay_only").when(F.col("delays") > 0, "delayed").otherwise("created")
         promise = parse_instant(F.when(is_delay, F.col("new_delivery")).otherwise(F.col("expected_delivery")))
         # An order is filed under the earliest event day in the first batch that mentions it. That never
         # changes, and keeps the orders still in motion together in the last few partitions.
@@ -105,17 +106,10 @@ class OrderStatus(Monitor):
                 F.bool_or(~is_delay).alias("created"),
                 F.count_if(is_delay).alias("delays"),
                 F.max("timestamp").alias("last_event_at"),
-                F.max(F.when(F.isnotnull("promise"), F.struct("timestamp", "promise"))).alias("latest"),
-                F.min("first_seen").alias("first_seen"),
-            )
-            .selectExpr(
-                "order_id",
-                "CASE WHEN NOT created THEN 'delay_only' WHEN delays > 0 THEN 'delayed' ELSE 'created' END AS status",
-                "delays",
-                "last_event_at",
-                "latest.promise AS promised_delivery",
-                "first_seen.day",
+                latest("promise").alias("promised_delivery"),
+                F.min("first_seen")["day"].alias("day"),
             )
+            .withColumn("status", status)
         )
 
 
