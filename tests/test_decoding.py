@@ -75,7 +75,7 @@ def test_fields_are_typed_and_otherwise_untouched(spark):
     ]
 
 
-def test_mangled_messages_are_judged_as_the_standard_library_judges_them(spark):
+def test_mangled_messages_fare_as_they_do_in_the_standard_library(spark):
     def refuse(constant):
         raise ValueError(constant)
 
@@ -89,6 +89,7 @@ def test_mangled_messages_are_judged_as_the_standard_library_judges_them(spark):
         numbers = (record.get("qty"), record.get("threshold"))
         return None if all(value is None or type(value) is int for value in numbers) else "bad_type"
 
+    # A made-up message, mangled on purpose in one or two places at a time.
     rng = random.Random(1)
     payloads = set()
     for _ in range(4000):

@@ -27,7 +27,7 @@ def test_long_chains_and_hubs_are_single_components(spark):
     assert_rows(sizes, [("a000", 301, 300, 601), ("b000", 3, 2, 5), ("h0", 50, 1, 51), ("solo", 1, 1, 2)])
 
 
-def test_reach_takes_the_shortest_way_round_a_ring(spark):
+def test_reach_takes_the_shorter_side_of_a_ring(spark):
     ring = [("A", "x"), ("B", "x"), ("B", "z"), ("C", "z"), ("C", "y"), ("A", "y"), ("elsewhere", "w")]
     delays = [delay(at(1), None, None, supplier) for supplier in ("A", "C", "unlinked", "unlinked")]
     assert rows_of(network.disruption_reach(linked(spark, ring, *delays)), "hops", "name", "via") == [

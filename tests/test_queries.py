@@ -1,6 +1,7 @@
 """Every ready-made query against its DuckDB statement, on the smallest data folder and on awkward rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -34,3 +35,8 @@ def test_query_matches_its_statement(outcomes, name, data):
 
 def test_only_open_ended_queries_lack_a_statement():
     assert set(QUERIES) ^ set(STATED) == {"recommend_backup_suppliers", "supply_risk_rules"}
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []

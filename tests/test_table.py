@@ -74,3 +74,8 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared/"})) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_path_that_looks_like_a_pattern_is_refused(spark, lake):
+    with pytest.raises(ValueError, match="glob pattern"):
+        lake.table("counts[1]", SCHEMA, "day").append(frame(spark, SCHEMA, []))

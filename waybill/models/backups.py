@@ -15,7 +15,7 @@ from waybill.sources.scratch import snapshot
 def recommend_backups(
     events: DataFrame, suppliers: DataFrame, skus: DataFrame, cutoff: datetime, per_sku: int = 3
 ) -> DataFrame:
-    """For each listed SKU, the best listed suppliers that have not carried it, judged by orders before ``cutoff``.
+    """For each listed SKU, the best listed suppliers that have not carried it, going by orders before ``cutoff``.
 
     A candidate scores its greatest affinity to any of the SKU's present suppliers. A SKU with n suppliers
     finds its best candidates among the first ``n - 1 + per_sku`` peers of each of them, so only those are

@@ -30,7 +30,7 @@ def is_complete() -> Column:
 def typed_events(bronze: DataFrame) -> DataFrame:
     """The complete Bronze rows, repeats included, with text id and type and the time as an instant.
 
-    Completeness is judged before parsing, so a row with unreadable time text stays, with a null time.
+    Completeness is checked before parsing, so a row with unreadable time text stays, with a null time.
     """
     complete = require_columns(bronze).where(is_complete())
     labels = {name: F.col(name).cast("string") for name in ("event_id", "event_type")}

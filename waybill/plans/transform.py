@@ -106,9 +106,10 @@ def run_file_mode(lake: Lake, path: str, load_time: datetime | None = None) -> t
 
 def restate_orders(lake: Lake, bronze: DataFrame, through: date, load_time: datetime | None = None) -> DataFrame:
     """Apply newly arrived rows, and list the daily order totals up to day ``through`` that they change."""
+    days = [day for day in lake.by_event_day.silver.days_of(clean_events(bronze)) if day <= through]
 
     def totals(when: str) -> DataFrame:
-        closed = lake.facts[ORDERS].read().where(F.col("day") <= through)
+        closed = lake.facts[ORDERS].read(days)
         return closed.selectExpr(*ORDERS.fact_key, f"total_orders AS orders_{when}", f"total_qty AS qty_{when}")
 
     lake.facts[ORDERS].recover()

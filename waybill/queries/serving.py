@@ -71,7 +71,7 @@ def view_inventory_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of the warehouse's not-null, primary key, unique and reference rules."""
+    """Violations of the warehouse's not-null, primary key, unique and foreign key rules."""
     return audit.constraint_violations(read_tables(spark, data_dir))
 
 

@@ -1,9 +1,13 @@
 """The few file system calls that Spark's readers and writers lack, on any store Spark can reach."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_BATCH_BYTES = 64 * 1024**3
+
 
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
@@ -22,6 +26,10 @@ class Location:
         """Whether the path, taken as a glob pattern, matches anything."""
         return bool(self._fs.globStatus(self._path))
 
+    def matches(self) -> list[str]:
+        """The paths that this one, taken as a glob pattern, matches."""
+        return [entry.getPath().toString() for entry in self._fs.globStatus(self._path) or []]
+
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
@@ -37,13 +45,21 @@ class Location:
         self._fs.delete(self._path, True)
 
 
+def escape_glob(path: str) -> str:
+    """A path as a glob pattern that matches only itself."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    """Options for a file stream, so that it works off a long backlog in several batches rather than one."""
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet file or folder as a stream, which also picks up files added later."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(**batch_limit(files_per_batch))
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

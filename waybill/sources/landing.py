@@ -14,7 +14,7 @@ from waybill.functions.records import is_blank
 from waybill.functions.times import utc_day
 from waybill.operators.decoding import decode_records
 from waybill.session import cached
-from waybill.sources.files import Location, file_name_of, path_label
+from waybill.sources.files import Location, batch_limit, file_name_of, path_label
 from waybill.sources.scratch import snapshot
 
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -31,9 +31,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     """The lines of each file that appears under a folder, even one with an old modification time."""
     if not Location(spark, folder).exists():
         raise FileNotFoundError(f"no landing folder at {folder}")
-    reader = spark.readStream.options(**_OPTIONS, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(**_OPTIONS, **batch_limit(files_per_batch), maxFileAge="36500d")
     return _with_origin(reader.text(folder))
 
 

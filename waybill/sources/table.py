@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.frames import conform, no_rows
 from waybill.schemas import Schema, ddl
-from waybill.sources.files import Location
+from waybill.sources.files import Location, escape_glob
 
 Layout = Callable[[DataFrame], DataFrame]
 
@@ -36,15 +36,16 @@ class Table:
 
         A table or day that was never written reads as empty.
         """
-        if not self.holds(days):
+        folders = self._folders(days)
+        if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        rows = reader.parquet(self._pattern(days)).select(*self.schema)
+        rows = reader.parquet(*folders).select(*self.schema)
         return rows.where(F.isnotnull(self.required)) if self.required else rows
 
     def holds(self, days: Collection[date | None] | None = None) -> bool:
         """Whether the table, or any of the given days, has been written."""
-        return (days is None or len(days) > 0) and Location(self.spark, self._pattern(days)).has_matches()
+        return bool(self._folders(days))
 
     def days_of(self, rows: DataFrame) -> list[date | None]:
         """The day partitions that ``rows`` fall in. The calendar bounds their number."""
@@ -123,17 +124,19 @@ class Table:
     def _read_copy(self, copy: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(copy)
 
-    def _pattern(self, days: Collection[date | None] | None) -> str:
+    def _folders(self, days: Collection[date | None] | None) -> list[str]:
         if days is None:
-            return self.path
-        names = ",".join(sorted({str(day or _NULL_PARTITION) for day in days}))
-        return f"{self.path}/{self.partition_by}={{{names}}}"
+            return [self.path] if Location(self.spark, self.path).exists() else []
+        names = ",".join({str(day or _NULL_PARTITION) for day in days})
+        return Location(self.spark, f"{self.path}/{self.partition_by}={{{names}}}").matches() if names else []
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Few files per partition: adaptive execution packs small days together and splits large ones."""
         return rows.hint("rebalance", *filter(None, [self.partition_by]))
 
     def _write(self, rows: DataFrame, mode: str, layout: Layout | None = None) -> int:
+        if escape_glob(self.path) != self.path:
+            raise ValueError(f"{self.path} could not be read back, because Spark would take it for a glob pattern")
         partition = [self.partition_by] if self.partition_by else []
         written = Observation()
         rows = conform(layout(rows), self.schema) if layout else self._balanced(conform(rows, self.schema))

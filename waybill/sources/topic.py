@@ -17,6 +17,10 @@ from waybill.schemas import MESSAGE, ddl
 from waybill.sources.files import stream_parquet
 from waybill.sources.table import Table
 
+# A long backlog is worked off in several batches, and a busy topic partition is read by several tasks.
+_MESSAGES_PER_BATCH = 1_000_000_000
+_MESSAGES_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -28,11 +32,13 @@ class KafkaTopic:
     messages_per_batch: int | None = None
 
     def stream(self) -> DataFrame:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
-        if self.messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
-        # A busy topic partition is read by several tasks.
-        options["minPartitions"] = str(self.spark.sparkContext.defaultParallelism)
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": self.messages_per_batch or _MESSAGES_PER_BATCH,
+            "maxRecordsPerPartition": _MESSAGES_PER_TASK,
+        }
         with _kafka_connector():
             return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
