@@ -14,6 +14,9 @@ from waybill.schemas import EVENT, INVENTORY_LOW, MESSAGE, ORDER_CREATED, ORDER_
 
 RAW_BRONZE = EVENT | {"timestamp": "string", "ingest_date": "date"}
 
+# Valid times whose UTC days fall in the years 0 and 10000.
+ENDS_OF_TIME = ("0001-01-01T00:00:00+03:00", "9999-12-31T23:59:59-03:00")
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),

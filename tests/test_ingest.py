@@ -56,6 +56,14 @@ def test_windows_line_ends_are_accepted_and_wrong_encodings_are_kept_as_they_cam
     assert rows_of(lake.rejected_records.read(), "raw") == [(b'{"sku": "\xe7"}',)]
 
 
+def test_the_parts_of_a_labelled_file_are_numbered_and_fail_together(lake, tmp_path):
+    write_lines(tmp_path / "in/file_name=large.jsonl/part-1", "{}", "{}")
+    write_lines(tmp_path / "in/file_name=large.jsonl/part-2", "{}", "null")
+    load = load_files(lake, str(tmp_path / "in"))
+    assert load.intake == Intake(loaded=0, rejected=1)
+    assert rows_of(load.failed_files, "file_name", "first_bad_line") == [("large.jsonl", 4)]
+
+
 def test_a_missing_path_fails_and_an_empty_file_writes_nothing(lake, tmp_path):
     with pytest.raises(FileNotFoundError, match="events.jsonl"):
         load_files(lake, str(tmp_path / "events.jsonl"))

@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import RAW_BRONZE, alert, at, instant, write_table
+from tests.builders import ENDS_OF_TIME, RAW_BRONZE, alert, at, delay, instant, order, write_table
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.faults import stopped_at
 from waybill.queries.sql import load_sql
@@ -60,5 +60,14 @@ def test_a_late_alert_unites_two_episodes_and_leaves_no_outdated_row(lake, tmp_p
     assert_rows(monitor.read(), [united, alone])
 
 
+@pytest.mark.parametrize("kind", [AlertEpisodes, OrderDelayPairs], ids=lambda kind: kind.name)
+def test_clocks_at_the_ends_of_the_calendar_do_not_stop_a_monitor(lake, tmp_path, kind):
+    rows = [row for time in ENDS_OF_TIME for row in (alert(time), order(time), delay(time, None, None))]
+    write_table(tmp_path / "bronze_events.parquet", RAW_BRONZE, [row | {"order_id": "o"} for row in rows])
+    monitor = kind(lake)
+    catch_up(monitor, tmp_path)
+    assert monitor.read().count() == 2
+
+
 def test_kpis_read_as_zero_before_the_first_event(lake):
     assert_rows(LiveKpis(lake).read(), [(0, 0, None, 0, None, 0, None)])

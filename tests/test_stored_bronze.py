@@ -89,7 +89,7 @@ def test_compaction_keeps_every_row_and_leaves_open_days_alone(flushed):
     rows = rows_of(flushed.read())
     report = compact_and_verify(flushed, before=day(2))
     assert_rows(report, [(day(1), 60, 20, 1140, 3, 1), (day(2), 60, 20, 1200, 3, 3)])
-    assert compact(flushed) == [day(2)]
+    assert compact(flushed) == [str(day(2))]
     assert compact(flushed) == []
     assert_rows(flushed.read(), rows)
 

@@ -79,7 +79,7 @@ def test_hybrid_mode_restates_late_days_across_a_failure_and_a_compaction(spark,
         send(topic, 2, 9, repeated, order(at(1)), order(at(9)))
         with stopped_at("silver"):
             run()
-        assert compact(lake.bronze) == [day(9)]
+        assert compact(lake.bronze) == [str(day(9))]
         refresh_from_bronze(lake, every=None, database=database).awaitTermination()
 
         assert order_counts(lake) == [(day(1), 2), (day(9), 2)]

@@ -3,7 +3,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import alert, at, bronze, day, delay, order, write_lines
+from tests.builders import ENDS_OF_TIME, alert, at, bronze, day, delay, order, write_lines
 from tests.comparison import assert_rows, rows_of
 from tests.faults import data_files, stopped_at
 from waybill.operators.serving import all_facts
@@ -83,6 +83,12 @@ def test_a_late_event_restates_its_own_day_and_no_other(spark, lake):
     assert rows_of(lake.facts[ORDERS].read(), "id", "day", "created_at")[:3] == identities
 
 
+def test_clocks_at_the_ends_of_the_calendar_do_not_stop_a_cycle(spark, lake):
+    for _ in range(2):
+        apply_arrivals(lake, bronze(spark, *map(order, ENDS_OF_TIME)))
+    assert rows_of(lake.facts[ORDERS].read().selectExpr("year(day)", "total_orders")) == [(0, 2), (10000, 2)]
+
+
 def test_file_mode_builds_a_warehouse_and_carries_extra_fields(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"), extra_fields=["dock"])
     sound = [row | {"dock": 4} for row in MIXED if row["timestamp"] != "junk"]

@@ -16,7 +16,7 @@ from waybill.sources.scratch import snapshot
 
 Aggregate = tuple[Callable[[str], Column], Column]
 
-_ROWS_PER_ID_LANE = 100_000
+_ROWS_PER_ID_LANE = 5_000
 
 
 def time_block(instant: Column | str) -> Column:

@@ -1,9 +1,9 @@
 """Merging the small files that frequent appends leave in a day-partitioned table."""
 
 import logging
-import math
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,7 @@ def files_per_day(table: Table) -> DataFrame:
     return files.groupBy(day).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
-def compact(table: Table, before: date | None = None, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
+def compact(table: Table, before: date | None = None, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite each day that has more files than its size needs, keeping every row, and return those days.
 
     No job may append to a day while it is compacted, so pass ``before`` to leave open days alone. If an
@@ -36,26 +36,23 @@ def compact(table: Table, before: date | None = None, target_bytes: int = TARGET
     if not table.holds():
         return []
     table.recover(table.append_missing)
-    wanted = {
-        day: needed
-        for day, files, size in files_per_day(table).collect()
-        if day and (before is None or day < before) and files > (needed := math.ceil(size / target_bytes))
-    }
-    if not wanted:
-        return []
+    day, needed = F.col(table.partition_by), F.ceil(F.col("bytes") / target_bytes)
+    closed = files_per_day(table).where(day < before if before else day.isNotNull())
+    wanted = dict(closed.where(F.col("files") > needed).select(day.cast("string"), needed).collect())
+    if wanted:
+        rows = table.rewrite(table.read(wanted), partial(_one_task_per_file, day, wanted))
+        log.info("%s: %d rows of %d days compacted", table.path, rows, len(wanted))
+    return sorted(wanted)
 
-    def by_day(values: Iterable[int]) -> Column:
-        return F.map_from_arrays(F.lit(list(wanted)), F.lit(list(values)))[F.col(table.partition_by)]
 
-    def layout(rows: DataFrame) -> DataFrame:
-        # One task per new file. Going by where a row lies now spreads even copies of one row, repeatably.
-        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        task = by_day(accumulate(wanted.values())) - 1 - F.pmod(place, by_day(wanted.values()))
-        return rows.repartitionById(sum(wanted.values()), task.cast("int"))
+def _one_task_per_file(day: Column, files: dict[str, int], rows: DataFrame) -> DataFrame:
+    def by_day(values: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(files)).cast("array<date>"), F.lit(list(values)))[day]
 
-    rows = table.rewrite(table.read(wanted), layout)
-    log.info("%s: %d rows of %d days compacted", table.path, rows, len(wanted))
-    return sorted(wanted)
+    # Going by where a row lies now spreads even the copies of one row, and a retried task does the same.
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    task = by_day(accumulate(files.values())) - 1 - F.pmod(place, by_day(files.values()))
+    return rows.repartitionById(sum(files.values()), task.cast("int"))
 
 
 def compact_and_verify(bronze: Table, before: date | None = None) -> DataFrame:

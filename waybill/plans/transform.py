@@ -20,6 +20,7 @@ from waybill.schemas import EVENT, ORDERS, SUPPLIERS, Metric
 from waybill.session import cached, in_parallel
 from waybill.sources.lake import Lake, Layers
 from waybill.sources.scratch import snapshot
+from waybill.sources.table import Day
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ log = logging.getLogger(__name__)
 class CycleReport:
     """The event days that one cycle touched (``None`` for all) and the rows that it wrote at each stage."""
 
-    days: list[date] | None
+    days: list[Day] | None
     rejected: int
     silver: int
     gold: dict[str, int]
@@ -53,7 +54,7 @@ def reject_invalid_times(lake: Lake, bronze: DataFrame) -> int:
     return lake.rejected_events.append_missing(invalid_times(bronze)) if is_text else 0
 
 
-def stored_silver(layers: Layers, bronze: DataFrame, days: list[date] | None = None) -> DataFrame:
+def stored_silver(layers: Layers, bronze: DataFrame, days: list[Day] | None = None) -> DataFrame:
     """Stored Silver without the event fields that ``bronze`` lacks, so that Gold skips the tables needing them."""
     return layers.silver.read(days).drop(*(set(EVENT) - set(bronze.columns)))
 
@@ -62,11 +63,15 @@ def write_gold(layers: Layers, silver: DataFrame) -> dict[Metric, int]:
     """Aggregate whole days of Silver into each Gold table that its columns allow, replacing those days there."""
     tables = to_gold(silver, [layers.scope])
     writes = {metric: partial(layers.gold[metric].replace_partitions, rows) for metric, rows in tables.items()}
-    census = silver.groupBy(layers.scope).agg(
-        F.count("*").alias("rows"), *(F.bool_or(is_type(metric.event_type)).alias(metric.name) for metric in tables)
+    has_events = (F.bool_or(is_type(metric.event_type)).alias(metric.name) for metric in tables)
+    census = (
+        silver.groupBy(layers.scope)
+        .agg(F.count("*").alias("rows"), *has_events)
+        .withColumn(layers.scope, F.col(layers.scope).cast("string"))
     )
     written = in_parallel(silver.sparkSession, writes | {"days": census.collect})
     days = written.pop("days")
+    # A day that now has no events of a type must not keep the rows of an earlier run.
     for metric in tables:
         layers.gold[metric].clear([day[layers.scope] for day in days if not day[metric.name]])
     counts = {metric.name: rows for metric, rows in written.items()}
@@ -106,7 +111,7 @@ def run_file_mode(lake: Lake, path: str, load_time: datetime | None = None) -> t
 
 def restate_orders(lake: Lake, bronze: DataFrame, through: date, load_time: datetime | None = None) -> DataFrame:
     """Apply newly arrived rows, and list the daily order totals up to day ``through`` that they change."""
-    days = [day for day in lake.by_event_day.silver.days_of(clean_events(bronze)) if day <= through]
+    days = lake.by_event_day.silver.days_of(clean_events(bronze).where(F.col("date") <= through))
 
     def totals(when: str) -> DataFrame:
         closed = lake.facts[ORDERS].read(days)
@@ -125,7 +130,7 @@ def _cycle(
     lake: Lake,
     bronze: DataFrame,
     store_silver: Callable[[], int],
-    days: list[date] | None,
+    days: list[Day] | None,
     load_time: datetime | None,
 ) -> CycleReport:
     """Store Silver and the rejects, then take some days of Silver, or all, on to Gold and the warehouse."""

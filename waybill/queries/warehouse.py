@@ -68,6 +68,18 @@ def upsert_orders_created(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(spark, data_dir, ORDERS, aggregate(read_events(spark, data_dir), ORDERS))
 
 
+@query
+def upsert_orders_delayed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge delay metrics by event day into the stored facts, showing what became of each row."""
+    return _merged(spark, data_dir, DELAYS, aggregate(read_events(spark, data_dir), DELAYS, ["date"]))
+
+
+@query
+def upsert_inventory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge low-stock metrics by event day into the stored facts, showing what became of each row."""
+    return _merged(spark, data_dir, ALERTS, aggregate(read_events(spark, data_dir), ALERTS, ["date"]))
+
+
 @query
 def upsert_delay_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each arrival day's delay metrics into the stored facts as that day's snapshot."""
@@ -77,8 +89,7 @@ def upsert_delay_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def upsert_alert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each arrival day's low-stock metrics into the stored facts as that day's snapshot."""
-    merged = _merged(spark, data_dir, ALERTS, _arrival_snapshots(spark, data_dir, ALERTS))
-    return merged.withColumnRenamed("sku", "sku_code")
+    return _merged(spark, data_dir, ALERTS, _arrival_snapshots(spark, data_dir, ALERTS))
 
 
 @query
@@ -139,7 +150,7 @@ def _merged(spark: SparkSession, data_dir: str, metric: Metric, gold: DataFrame)
     import_warehouse(lake, read_tables(spark, data_dir, [metric.catalog.table, metric.fact_table]))
     merge = load_gold(lake, {metric: snapshot(gold)}, LOAD_TIME)[metric]
     columns = ["day", metric.catalog.event_field, "id", *metric.measures, "created_at", "action"]
-    return merge_outcome(lake, merge).select(*columns)
+    return merge_outcome(lake, merge).select(*columns).withColumnRenamed("sku", "sku_code")
 
 
 @contextmanager

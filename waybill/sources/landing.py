@@ -2,6 +2,7 @@
 
 A file arrives on the UTC day of its modification time. A drop that was copied or restored has lost that
 time, and can state its labels as folders instead: ``landed_on=2026-03-02/file_name=north.jsonl/<any file>``.
+Several files under one such folder are the parts of one file, in the order of their names.
 """
 
 from collections.abc import Iterator, Sequence
@@ -45,8 +46,8 @@ def decoded_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> Iterato
     """
     marked = lines.withColumns({"row": F.monotonically_increasing_id(), "blank": is_blank(F.col("raw"))})
     with cached(decode_records(marked, extra_fields)) as records:
-        whole_file = Window.partitionBy("path")
-        lines_so_far = F.sum("lines").over(whole_file.orderBy("split"))
+        whole_file = Window.partitionBy(F.regexp_replace("path", "(/file_name=[^/]+)/.*", "$1"))
+        lines_so_far = F.sum("lines").over(whole_file.orderBy("path", "split"))
         landed_on = F.coalesce(path_label("path", "landed_on").try_cast("date"), utc_day("modified"))
         splits = (
             records.groupBy("path", "split", "modified")

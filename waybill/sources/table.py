@@ -12,6 +12,8 @@ from waybill.functions.frames import conform, no_rows
 from waybill.schemas import Schema, ddl
 from waybill.sources.files import Location, escape_glob
 
+# A day partition: a date, its ISO text, or ``None`` for the rows without a day.
+Day = date | str | None
 Layout = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -31,7 +33,7 @@ class Table:
     sort_by: Sequence[str] = ()
     required: str | None = None
 
-    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The stored rows, or those of some days, whose folders are then the only ones listed.
 
         A table or day that was never written reads as empty.
@@ -43,13 +45,17 @@ class Table:
         rows = reader.parquet(*folders).select(*self.schema)
         return rows.where(F.isnotnull(self.required)) if self.required else rows
 
-    def holds(self, days: Collection[date | None] | None = None) -> bool:
+    def holds(self, days: Collection[Day] | None = None) -> bool:
         """Whether the table, or any of the given days, has been written."""
         return bool(self._folders(days))
 
-    def days_of(self, rows: DataFrame) -> list[date | None]:
-        """The day partitions that ``rows`` fall in. The calendar bounds their number."""
-        return [day for (day,) in rows.select(self.partition_by).distinct().collect()]
+    def days_of(self, rows: DataFrame) -> list[Day]:
+        """The day partitions that ``rows`` fall in. The calendar bounds their number.
+
+        They come as text, because a broken clock can give a year that Python's dates cannot hold.
+        """
+        days = rows.select(self.partition_by).distinct()
+        return [day for (day,) in days.select(F.col(self.partition_by).cast("string")).collect()]
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, keeping everything stored."""
@@ -74,12 +80,13 @@ class Table:
             raise ValueError(f"{self.path} has no partitions to replace")
         return self._write(rows, "overwrite", layout)
 
-    def clear(self, days: Collection[date | None]) -> None:
+    def clear(self, days: Collection[Day]) -> None:
         """Make days read as empty. Spark cannot replace a partition with no rows, so each gets a blank one."""
         if self.required is None:
             raise ValueError(f"{self.path} cannot tell a blank row from a real one")
         if self.holds(days):
-            self.replace_partitions(self.spark.range(1).select(F.explode(F.lit(list(days))).alias(self.partition_by)))
+            each_day = F.explode(F.lit([day and str(day) for day in days])).alias(self.partition_by)
+            self.replace_partitions(self.spark.range(1).select(each_day))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Store ``rows`` in place of stored rows with the same key, which must never change partition."""
@@ -124,7 +131,7 @@ class Table:
     def _read_copy(self, copy: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(copy)
 
-    def _folders(self, days: Collection[date | None] | None) -> list[str]:
+    def _folders(self, days: Collection[Day] | None) -> list[str]:
         if days is None:
             return [self.path] if Location(self.spark, self.path).exists() else []
         names = ",".join({str(day or _NULL_PARTITION) for day in days})

@@ -53,7 +53,7 @@ class AlertEpisodes(Monitor):
         # Alerts in one six-hour slot always share an episode, which leaves any SKU four spans a day at most.
         spans = _combine(batch.rows, ["sku", time_slot("first_at", MAX_GAP)])
         reach = F.timestamp_micros(F.unix_micros(F.min("first_at")) - MAX_GAP)
-        (first_day,) = batch.rows.select(utc_day(reach)).first()
+        (first_day,) = batch.rows.select(utc_day(reach).cast("string")).first()
         current = stored.where("NOT absorbed")
         near = current.where(F.col("day") >= first_day).join(spans, "sku", "left_semi").select(*self.columns)
 

@@ -4,8 +4,6 @@ Both join inside the batch rather than in the stream. There, adaptive execution
 a streaming join, tied to its state partitions, cannot.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,8 +62,9 @@ class OrderDelayPairs(Monitor):
 
     def store(self, batch: Batch) -> None:
         new = batch.rows
-        offsets = [timedelta(days) for days in range(-MATCH_DAYS, MATCH_DAYS + 1)]
-        nearby = self.seen.read({day + offset for day in self.seen.days_of(new) for offset in offsets})
+        offset = F.explode(F.sequence(F.lit(-MATCH_DAYS), F.lit(MATCH_DAYS)))
+        reach = new.select("date").distinct().withColumn("offset", offset).selectExpr("date_add(date, offset) AS date")
+        nearby = self.seen.read(self.seen.days_of(reach))
         earlier = nearby.where(F.col("batch_id") < batch.id).drop("batch_id")
         # A pair belongs to the batch that brings the later of its two events, so it is found exactly once.
         pairs = _match(earlier.unionByName(new), new).unionByName(_match(new, earlier))
