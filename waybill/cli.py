@@ -103,6 +103,7 @@ def _transform(spark: SparkSession, args: Namespace) -> None:
     if (args.start or args.end) and args.by != "arrival-day":
         raise SystemExit("--start and --end choose arrival days, so they need --by arrival-day")
     lake = _lake(spark, args)
+    lake.bronze.recover()
     over_bronze = partial(skipping_bad_files, lake, args.bronze or lake.bronze.path)
     if args.by == "event-day":
         _publish_cycle(lake, args, over_bronze(lambda files: rebuild(lake, files.read())))
@@ -115,7 +116,7 @@ def _transform(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files of each day before today."""
+    """Merge the small files of each day before today. No job may be adding rows to those days."""
     lake = _lake(spark, args)
     compact(lake.bronze if args.layer == "bronze" else lake.by_event_day.silver, datetime.now(UTC).date())
 

@@ -35,7 +35,7 @@ def compact(table: Table, before: date | None = None, target_bytes: int = TARGET
     """
     if not table.holds():
         return []
-    table.recover(table.append_missing)
+    table.recover()
     day, needed = F.col(table.partition_by), F.ceil(F.col("bytes") / target_bytes)
     closed = files_per_day(table).where(day < before if before else day.isNotNull())
     wanted = dict(closed.where(F.col("files") > needed).select(day.cast("string"), needed).collect())

@@ -134,10 +134,11 @@ def _cycle(
     load_time: datetime | None,
 ) -> CycleReport:
     """Store Silver and the rejects, then take some days of Silver, or all, on to Gold and the warehouse."""
+    layers = lake.by_event_day
+    layers.silver.recover()
     written = in_parallel(lake.spark, {"silver": store_silver, "rejected": partial(reject_invalid_times, lake, bronze)})
     log.info("silver: %(silver)d rows written, %(rejected)d rejected", written)
 
-    layers = lake.by_event_day
     gold = write_gold(layers, stored_silver(layers, bronze, days).where("date IS NOT NULL"))
     merges = load_gold(lake, {metric: layers.gold[metric].read(days) for metric in gold}, load_time)
     return CycleReport(

@@ -18,7 +18,7 @@ from waybill.queries.common import FIRST_LOAD_THROUGH, LOAD_TIME, new_lake, quer
 from waybill.schemas import ALERTS, DELAYS, METRICS, ORDERS, SKUS, SUPPLIERS, WAREHOUSE, Catalog, Metric
 from waybill.session import in_parallel
 from waybill.sources.database import Database, embedded_database
-from waybill.sources.dataset import read_bronze, read_events, read_table, read_tables, stream_table
+from waybill.sources.dataset import read_bronze, read_events, read_tables, stream_table
 from waybill.sources.scratch import snapshot
 from waybill.streaming.hybrid import run_hybrid
 
@@ -121,12 +121,9 @@ def scan_database_facts(
     Without a JDBC ``url``, the database is a new embedded one, which only a local session can use.
     """
     with _database(spark, url) as database:
-
-        def export(metric: Metric) -> DataFrame:
-            database.write(read_table(spark, data_dir, metric.fact_table), metric.fact_table)
-            return publish.read_table(database, metric.fact_table, start, end)
-
-        facts = stack_metrics(in_parallel(spark, {m: partial(export, m) for m in METRICS}), "fact")
+        publish.export_facts(database, read_tables(spark, data_dir, [metric.fact_table for metric in METRICS]))
+        scans = {metric: publish.read_table(database, metric.fact_table, start, end) for metric in METRICS}
+        facts = stack_metrics(scans, "fact")
         return snapshot(facts.select("fact", "id", "day", "owner_id", *STACKED_MEASURES, "created_at"))
 
 

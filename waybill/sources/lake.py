@@ -32,7 +32,7 @@ class Lake:
         self.extra_fields = tuple(extra_fields)
         self.event_schema = EVENT | dict.fromkeys(extra_fields, "string")
 
-        self.bronze = self.table("bronze", self.event_schema | LINEAGE, "ingest_date")
+        self.bronze = self.table("bronze", self.event_schema | LINEAGE, "ingest_date", append_only=True)
         self.rejected_records = self.table("rejects/records", REJECT, "ingest_date")
         unparsed = self.event_schema | {"timestamp": "string", "reason": "string", "ingest_date": "date"}
         self.rejected_events = self.table("rejects/events", unparsed, "ingest_date")
@@ -75,7 +75,7 @@ class Lake:
         scoped = {scope: LINEAGE.get(scope, "date")}
         # Sorted by type, each Gold aggregate skips the row groups of the other two.
         silver_schema = self.event_schema | {"date": "date"} | scoped
-        silver = self.table(f"{prefix}silver", silver_schema, scope, sort_by=["event_type"])
+        silver = self.table(f"{prefix}silver", silver_schema, scope, sort_by=["event_type"], append_only=True)
         gold = {
             metric: self.table(
                 f"{prefix}gold/{metric.name}", metric.gold_schema | scoped, scope, required=metric.count_column

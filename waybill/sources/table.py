@@ -23,7 +23,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Table:
     """One dataset of the lake. Every write returns its number of rows; a partition has one writer at a time.
 
-    ``required`` names a column that no real row leaves null, which allows :meth:`clear`.
+    ``required`` names a column that no real row leaves null, which allows :meth:`clear`. A table is
+    ``append_only`` if its rows are never updated, so that a rewrite can only be a compaction.
     """
 
     spark: SparkSession
@@ -32,6 +33,7 @@ class Table:
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
     required: str | None = None
+    append_only: bool = False
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The stored rows, or those of some days, whose folders are then the only ones listed.
@@ -112,16 +114,18 @@ class Table:
         Location(self.spark, copy).remove()
         return written
 
-    def recover(self, restore: Callable[[DataFrame], int] | None = None) -> None:
-        """Finish a :meth:`rewrite` that was stopped, by default by writing its partitions again.
+    def recover(self) -> None:
+        """Finish a :meth:`rewrite` that was stopped.
 
-        The copy belongs to an earlier run, so it is marked as restored and left in place.
+        An append-only table just gets back the rows it lost, which spares any appended since. The copy
+        belongs to an earlier run, so it is marked as restored and left in place.
         """
+        restore = self.append_missing if self.append_only else self.replace_partitions
         for name in Location(self.spark, self._copies).names():
             copy = f"{self._copies}/{name}"
             restored = Location(self.spark, f"{copy}/_RESTORED")
             if Location(self.spark, f"{copy}/_COMPLETE").exists() and not restored.exists():
-                (restore or self.replace_partitions)(self._read_copy(copy))
+                restore(self._read_copy(copy))
                 restored.touch()
 
     @property

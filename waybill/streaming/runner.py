@@ -1,7 +1,7 @@
 """Starting a stream whose micro-batches are stored by ordinary batch code."""
 
 from collections.abc import Callable
-from contextlib import nullcontext
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -52,8 +52,12 @@ def start(
     def handle(rows: DataFrame, batch_id: int) -> None:
         nonlocal is_first
         may_repeat, is_first = is_first, False
-        with temporary_snapshots(spark), nullcontext() if stateful else cached(rows):
-            held, count = counted_snapshot(rows, reader=spark) if stateful else (rows, rows.count())
+        with temporary_snapshots(spark), ExitStack() as stack:
+            if stateful:
+                held, count = counted_snapshot(rows, reader=spark)
+            else:
+                held = stack.enter_context(cached(rows))
+                count = held.count()
             if count:
                 store(Batch(held, batch_id, may_repeat))
 
