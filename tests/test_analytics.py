@@ -33,7 +33,17 @@ def test_abc_limits_belong_to_the_lower_class(spark):
     assert rows_of(inventory.abc_classes(rows), "sku", "abc_class") == [("a", "A"), ("b", "B"), ("c", "C")]
 
 
-def test_following_chains_by_joins_gives_the_same_result(spark, awkward_dir):
+@pytest.mark.parametrize(
+    "name",
+    ["alert_reorder_response", "arrival_lag_profile", "critical_delays", "similar_suppliers", "threshold_history"],
+)
+def test_splitting_hot_keys_gives_the_same_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("waybill.operators.ordered.HOT_KEY_ROWS", 3)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, load_sql(name))
+
+
+def test_following_chains_by_joins_gives_the_same_result(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("waybill.operators.ordered.HOT_KEY_ROWS", 3)
     chains = reschedule_chains(read_events(spark, awkward_dir), fold_limit=2)
     assert_matches_sql(chains, awkward_dir, load_sql("reschedule_chains"))
 

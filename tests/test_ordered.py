@@ -17,7 +17,9 @@ def rows(spark):
     )
 
 
-def test_running_aggregates_carry_across_blocks(rows):
+@pytest.mark.parametrize("hot_key_rows", [0, 150, 1000], ids=["all keys split", "one key split", "none split"])
+def test_running_aggregates_carry_across_blocks(rows, monkeypatch, hot_key_rows):
+    monkeypatch.setattr("waybill.operators.ordered.HOT_KEY_ROWS", hot_key_rows)
     functions = {"total": F.sum, "least": F.min, "greatest": F.max}
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumns({name: function("value").over(earlier) for name, function in functions.items()})

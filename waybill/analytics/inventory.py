@@ -34,7 +34,7 @@ def critical_delays(events: DataFrame, hours: int = 72) -> DataFrame:
             AS (timestamp, change)""",
     )
     timeline = with_preceding(
-        union_all([delays.select(*columns), marks]),
+        snapshot(union_all([delays.select(*columns), marks])),
         ["sku"],
         time_block("timestamp"),
         ["timestamp", F.asc_nulls_last("change")],
@@ -49,7 +49,7 @@ def reorder_response(events: DataFrame) -> DataFrame:
     orders = _by_sku(events, ORDER_CREATED).groupBy("sku", "timestamp").agg(total("qty").alias("qty"))
     alerts = _by_sku(events, INVENTORY_LOW).select("event_id", "sku", "timestamp")
     backwards = with_preceding(
-        union_all([alerts, orders]),
+        snapshot(union_all([alerts, orders])),
         ["sku"],
         -time_block("timestamp"),
         [F.desc("timestamp"), F.asc_nulls_last("qty")],
@@ -67,14 +67,14 @@ def reorder_response(events: DataFrame) -> DataFrame:
 
 def threshold_history(events: DataFrame) -> DataFrame:
     """Each SKU's minimum stock level as numbered periods of validity. At one instant, the least level counts."""
-    instants = (
+    instants = snapshot(
         _by_sku(events, INVENTORY_LOW)
         .where("threshold IS NOT NULL")
         .groupBy("sku", F.col("timestamp").alias("at"))
         .agg(F.min("threshold").alias("threshold"), F.count("*").alias("alerts"))
     )
     # A change of level ends the period before it. A last row without a time ends each SKU's current period.
-    ends = instants.select("sku").distinct()
+    ends = snapshot(instants.select("sku").distinct())
     timeline = {"keys": ["sku"], "block": time_block("at"), "order": [F.asc_nulls_last("at")]}
     changes = snapshot(
         with_preceding(

@@ -57,8 +57,8 @@ def id_collisions(events: DataFrame) -> DataFrame:
 def arrival_lag(messages: DataFrame) -> DataFrame:
     """Per arrival day: how many events came early or days late, and exact percentiles of their lag.
 
-    A percentile is the least lag that at least that share of the day's lags do not exceed. Lags are ranked
-    in blocks of one second, so no task holds a whole day.
+    A percentile is the least lag that at least that share of the day's lags do not exceed. A busy day's lags
+    are ranked in blocks of one second, so no task holds them all.
     """
     lags = snapshot(
         sound(decode_messages(messages))

@@ -73,7 +73,7 @@ def _jump(starts: DataFrame, delays: DataFrame) -> DataFrame:
     offers = usable.selectExpr("order_id", "at", "replaces AS promise", "struct(at, promise) AS offer")
     # Going back in time, a state comes before the offers of its own instant and so sees only later ones.
     pointers = with_preceding(
-        union_all([states, offers]),
+        snapshot(union_all([states, offers])),
         ["order_id", "promise"],
         -time_block("at"),
         [F.desc("at"), F.asc_nulls_first("offer")],

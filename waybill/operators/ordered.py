@@ -11,11 +11,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.functions.frames import union_all
 from waybill.functions.times import MINUTE, time_slot
-from waybill.sources.scratch import snapshot
+from waybill.sources.scratch import counted_snapshot, snapshot
 
 Aggregate = tuple[Callable[[str], Column], Column]
 
+HOT_KEY_ROWS = 10_000
 _ROWS_PER_ID_LANE = 5_000
 
 
@@ -33,27 +35,43 @@ def with_preceding(
 ) -> DataFrame:
     """Add, for each ``name=(function, value)``, that aggregate over the earlier rows of the same keys.
 
-    The function is ``F.sum``, ``F.min`` or ``F.max``, and the result is null where no row is earlier.
-    ``block`` must never decrease along ``order``; a null block comes last.
+    Rows are ordered by ``block``, nulls last, and then by ``order``. The function is ``F.sum``, ``F.min`` or
+    ``F.max``, and the result is null where no row is earlier. Only the keys with more than ``HOT_KEY_ROWS``
+    rows are split by block. Finding them reads ``rows`` an extra time, so pass a snapshot if they are costly.
     """
+    by_block = F.asc_nulls_last("_block")
 
-    def over_earlier(partition: Sequence[str], sort: Sequence[Column | str]) -> dict[str, Column]:
+    def over_earlier(partition: Sequence[str], *sort: Column | str) -> dict[str, Column]:
         frame = Window.partitionBy(*partition).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
         return {name: function(name).over(frame) for name, (function, _) in aggregates.items()}
 
+    def whole(values: DataFrame) -> DataFrame:
+        return values.withColumns(over_earlier(keys, by_block, *order)).drop("_block")
+
+    def split(values: DataFrame) -> DataFrame:
+        # One row per block, holding the aggregates of all earlier blocks. It is sorted first in its block.
+        openings = (
+            values.groupBy(*keys, "_block")
+            .agg(*(function(name).alias(name) for name, (function, _) in aggregates.items()))
+            .withColumns(over_earlier(keys, by_block) | {"_opening": F.lit(True)})
+        )
+        return (
+            union_all([values, openings])
+            .withColumns(over_earlier([*keys, "_block"], F.asc_nulls_last("_opening"), *order))
+            .where("_opening IS NULL")
+            .drop("_block", "_opening")
+        )
+
     values = rows.withColumns({"_block": block} | {name: value for name, (_, value) in aggregates.items()})
-    # One row per block, holding the aggregates of all earlier blocks. It is sorted first in its block.
-    openings = (
-        values.groupBy(*keys, "_block")
-        .agg(*(function(name).alias(name) for name, (function, _) in aggregates.items()))
-        .withColumns(over_earlier(keys, [F.asc_nulls_last("_block")]) | {"_opening": F.lit(True)})
-    )
-    return (
-        values.unionByName(openings, allowMissingColumns=True)
-        .withColumns(over_earlier([*keys, "_block"], [F.asc_nulls_last("_opening"), *order]))
-        .where("_opening IS NULL")
-        .drop("_block", "_opening")
-    )
+    if not keys:
+        return split(values)
+    key = F.xxhash64(*keys)
+    sizes = rows.groupBy(key.alias("_hot")).count()
+    hot_keys, any_hot = counted_snapshot(sizes.where(F.col("count") > HOT_KEY_ROWS).select("_hot"))
+    if not any_hot:
+        return whole(values)
+    hot, others = (values.join(hot_keys, key == F.col("_hot"), how) for how in ("left_semi", "left_anti"))
+    return split(hot).unionByName(whole(others))
 
 
 def with_total_before(

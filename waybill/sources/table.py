@@ -23,8 +23,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Table:
     """One dataset of the lake. Every write returns its number of rows; a partition has one writer at a time.
 
-    ``required`` names a column that no real row leaves null, which allows :meth:`clear`. A table is
-    ``append_only`` if its rows are never updated, so that a rewrite can only be a compaction.
+    ``required`` names a column that no real row leaves null. A row that does is *blank* and is hidden on
+    reading. A table is ``append_only`` if its rows are never updated, so that a rewrite is a compaction.
     """
 
     spark: SparkSession

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waybill.functions.frames import union_all
 from waybill.functions.times import HOUR, time_slot, utc_day
 from waybill.schemas import INVENTORY_LOW
-from waybill.session import cached
+from waybill.sources.scratch import snapshot
 from waybill.streaming.events import each_once
 from waybill.streaming.monitor import Monitor
 from waybill.streaming.runner import Batch
@@ -21,8 +21,8 @@ class AlertEpisodes(Monitor):
 
     Without a watermark, Spark's session windows would emit all history with every batch. So the stored
     episodes are the state here, filed by the day on which they end, and a batch rewrites only the days that
-    it changes. An episode that was absorbed stays as a hidden marker until its day is next written, because
-    Spark cannot replace a partition with no rows.
+    it changes. An episode that became part of a longer one is overwritten with a blank row, which the table
+    hides and drops when that day is next written.
     """
 
     name = "alert_episodes"
@@ -34,7 +34,8 @@ class AlertEpisodes(Monitor):
         "min_threshold": "bigint",
     }
     key = ("sku", "last_at")
-    bookkeeping = {"absorbed": "boolean", "batch_id": "bigint"}
+    required = "alerts"
+    bookkeeping = {"batch_id": "bigint"}
     output_mode = "append"
 
     def transform(self, events: DataFrame) -> DataFrame:
@@ -54,22 +55,14 @@ class AlertEpisodes(Monitor):
         spans = _combine(batch.rows, ["sku", time_slot("first_at", MAX_GAP)])
         reach = F.timestamp_micros(F.unix_micros(F.min("first_at")) - MAX_GAP)
         (first_day,) = batch.rows.select(utc_day(reach).cast("string")).first()
-        current = stored.where("NOT absorbed")
-        near = current.where(F.col("day") >= first_day).join(spans, "sku", "left_semi").select(*self.columns)
+        near = stored.where(F.col("day") >= first_day).join(spans, "sku", "left_semi").select(*self.columns)
 
         episodes = merge_spans(spans.unionByName(near))
-        changes = union_all(
-            [
-                episodes.exceptAll(near).withColumn("absorbed", F.lit(False)),
-                near.join(episodes, list(self.key), "left_anti").withColumn("absorbed", F.lit(True)),
-            ]
-        ).withColumns({"batch_id": F.lit(batch.id), "day": utc_day("last_at")})
-        with cached(changes):
-            kept = table.read(table.days_of(changes)).where("NOT absorbed")
-            table.rewrite(kept.join(changes, list(self.key), "left_anti").unionByName(changes))
-
-    def read(self) -> DataFrame:
-        return self.table.read().where("NOT absorbed").select(*self.columns)
+        grown = episodes.exceptAll(near).withColumn("batch_id", F.lit(batch.id))
+        absorbed = near.select(*self.key).join(episodes, list(self.key), "left_anti")
+        changes = snapshot(union_all([grown, absorbed]).withColumn("day", utc_day("last_at")))
+        kept = table.read(table.days_of(changes)).join(changes, list(self.key), "left_anti")
+        table.rewrite(kept.unionByName(changes))
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:

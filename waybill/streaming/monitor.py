@@ -22,6 +22,7 @@ class Monitor(ABC):
     name: ClassVar[str]
     columns: ClassVar[Schema]
     key: ClassVar[tuple[str, ...]] = ()
+    required: ClassVar[str | None] = None
     partition: ClassVar[Schema] = {"day": "date"}
     bookkeeping: ClassVar[Schema] = {}
     output_mode: ClassVar[str] = "update"
@@ -29,7 +30,7 @@ class Monitor(ABC):
     def __init__(self, lake: Lake):
         self.lake = lake
         schema = self.columns | self.bookkeeping | self.partition
-        self.table = lake.table(f"monitors/{self.name}", schema, *self.partition)
+        self.table = lake.table(f"monitors/{self.name}", schema, *self.partition, required=self.required)
 
     @abstractmethod
     def transform(self, events: DataFrame) -> DataFrame:
