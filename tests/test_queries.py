@@ -22,7 +22,7 @@ def outcomes(request, spark, awkward_dir):
 
     selected = (item for item in request.session.items if item.originalname == "test_query_matches_its_statement")
     cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         yield {case: pool.submit(compare, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 

@@ -100,6 +100,11 @@ def test_file_mode_builds_a_warehouse_and_carries_extra_fields(spark, tmp_path):
     assert rows_of(lake.by_event_day.silver.read(), "dock") == [("4",)] * 3
 
 
+def test_an_extra_field_cannot_take_the_name_of_a_column(spark, tmp_path):
+    with pytest.raises(ValueError, match="SKU, a.b$"):
+        Lake(spark, str(tmp_path), extra_fields=["dock", "SKU", "a.b"])
+
+
 def test_arrival_days_stand_alone_and_can_be_served_alone(spark, lake):
     twice = order(at(1), "A", 5)
     rows = bronze(spark, twice, twice, twice | {"ingest_date": day(2)}, order(None, ingest_date=day(3)))

@@ -21,17 +21,20 @@ def scorecard(events: DataFrame) -> DataFrame:
 
     ``delayed_share`` is the share of its order ids that any delay names, whoever sent that delay.
     """
-    named = events.where("supplier IS NOT NULL")
-    is_order = is_type(ORDER_CREATED)
+    is_order, is_delay = is_type(ORDER_CREATED), is_type(ORDER_DELAYED)
+    days = F.when(is_delay, delay_days(events)).alias("days")
+    # Four aggregates follow, so the events are cleaned once and kept with just the columns that they need.
+    narrow = snapshot(events.select("supplier", "event_type", "sku", "qty", "order_id", days))
+    named = narrow.where("supplier IS NOT NULL")
     volumes = named.groupBy("supplier").agg(
         F.count_if(is_order).alias("orders"),
         total(F.when(is_order, F.col("qty"))).alias("total_qty"),
         F.count_distinct(F.when(is_order, F.col("sku"))).alias("skus"),
-        F.count_if(is_type(ORDER_DELAYED)).alias("delays"),
+        F.count_if(is_delay).alias("delays"),
         F.count_if(is_type(INVENTORY_LOW)).alias("alerts"),
     )
     order_ids = of_type(named, ORDER_CREATED).select("supplier", "order_id").dropna().distinct()
-    delayed_ids = of_type(events, ORDER_DELAYED).selectExpr("order_id", "true AS delayed").distinct()
+    delayed_ids = narrow.where(is_delay).selectExpr("order_id", "true AS delayed").distinct()
     shares = (
         lookup(order_ids, delayed_ids, "order_id", "left")
         .groupBy("supplier")
@@ -43,13 +46,13 @@ def scorecard(events: DataFrame) -> DataFrame:
 
 def _delay_lengths(events: DataFrame) -> DataFrame:
     """The exact mean and median per supplier, from a histogram: lengths are whole days, so it stays short."""
-    lengths = of_type(events, ORDER_DELAYED).groupBy("supplier", delay_days(events).alias("days")).count()
+    lengths = events.where("days IS NOT NULL").groupBy("supplier", "days").count()
     supplier = Window.partitionBy("supplier")
     lower_middle = F.expr("min(days) FILTER (WHERE 2 * through >= n)")
     upper_middle = F.expr("min(days) FILTER (WHERE 2 * through > n)")
     return (
-        lengths.where("days IS NOT NULL")
-        .withColumns({"through": F.sum("count").over(supplier.orderBy("days")), "n": F.sum("count").over(supplier)})
+        lengths.withColumn("through", F.sum("count").over(supplier.orderBy("days")))
+        .withColumn("n", F.sum("count").over(supplier))
         .groupBy("supplier")
         .agg(
             F.expr("sum(days * count) / sum(count)").alias("mean_delay_days"),

@@ -27,6 +27,10 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, root: str, extra_fields: Sequence[str] = ()):
+        taken = {*EVENT, *LINEAGE, "date", "raw", "reason"}
+        unusable = [name for name in extra_fields if not name.isidentifier() or name.lower() in taken]
+        if unusable:
+            raise ValueError(f"extra fields need plain names that no other column has: {', '.join(unusable)}")
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.extra_fields = tuple(extra_fields)

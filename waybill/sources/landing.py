@@ -44,32 +44,32 @@ def decoded_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> Iterato
     lines. Spark reads a large file as several splits, so these are worked out from one summary row per
     split, and no file is ever gathered in one task.
     """
-    marked = lines.withColumns({"row": F.monotonically_increasing_id(), "blank": is_blank(F.col("raw"))})
+    marked = lines.withColumns({"_row": F.monotonically_increasing_id(), "_blank": is_blank(F.col("raw"))})
     with cached(decode_records(marked, extra_fields)) as records:
-        whole_file = Window.partitionBy(F.regexp_replace("path", "(/file_name=[^/]+)/.*", "$1"))
-        lines_so_far = F.sum("lines").over(whole_file.orderBy("path", "split"))
-        landed_on = F.coalesce(path_label("path", "landed_on").try_cast("date"), utc_day("modified"))
+        whole_file = Window.partitionBy(F.regexp_replace("_path", "(/file_name=[^/]+)/.*", "$1"))
+        lines_so_far = F.sum("lines").over(whole_file.orderBy("_path", "_split"))
+        landed_on = F.coalesce(path_label("_path", "landed_on").try_cast("date"), utc_day("_modified"))
         splits = (
-            records.groupBy("path", "split", "modified")
+            records.groupBy("_path", "_split", "_modified")
             .agg(
-                F.max("row").alias("last_row"),
+                F.max("_row").alias("last_row"),
                 F.count("*").alias("lines"),
-                F.expr("count_if(reason IS NOT NULL AND NOT blank)").alias("faults"),
+                F.expr("count_if(reason IS NOT NULL AND NOT _blank)").alias("faults"),
             )
             .select(
-                "path",
-                "split",
-                file_name_of("path").alias("file_name"),
+                "_path",
+                "_split",
+                file_name_of("_path").alias("file_name"),
                 landed_on.alias("ingest_date"),
-                (lines_so_far - F.col("last_row")).alias("shift"),
+                (lines_so_far - F.col("last_row")).alias("_shift"),
                 F.sum("faults").over(whole_file).alias("bad_lines"),
             )
         )
         yield (
-            records.where("NOT blank")
-            .join(snapshot(splits), ["path", "split"])
-            .withColumn("line_no", F.col("row") + F.col("shift"))
-            .drop("path", "split", "modified", "row", "blank", "shift")
+            records.where("NOT _blank")
+            .join(snapshot(splits), ["_path", "_split"])
+            .withColumn("line_no", F.col("_row") + F.col("_shift"))
+            .drop("_path", "_split", "_modified", "_row", "_blank", "_shift")
         )
 
 
@@ -79,7 +79,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
     without_return = F.substring(line, 1, F.length(line) - 1)
     return text.select(
         F.when(F.col("value").endswith("\r"), without_return).otherwise(line).cast("string").alias("raw"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_modification_time").alias("_modified"),
     )

@@ -44,7 +44,7 @@ class Table:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        rows = reader.parquet(*folders).select(*self.schema)
+        rows = conform(reader.parquet(*folders), self.schema)
         return rows.where(F.isnotnull(self.required)) if self.required else rows
 
     def holds(self, days: Collection[Day] | None = None) -> bool:
