@@ -1,8 +1,9 @@
 import pytest
 
-from tests.builders import at, day, order, write_lines
+from tests.builders import RAW_BRONZE, at, day, order, write_lines, write_table
 from tests.comparison import rows_of
 from waybill.cli import main
+from waybill.schemas import ORDERS
 from waybill.sources.database import embedded_database
 from waybill.sources.lake import Lake
 
@@ -47,6 +48,18 @@ def test_replayed_events_can_be_ingested_transformed_and_monitored(spark, tmp_pa
         assert "4321" in capsys.readouterr().out
 
 
+def test_outside_bronze_files_can_be_transformed_together_or_one_by_one(spark, lake, tmp_path, run):
+    repeated = order(at(1), "A", 5)
+    write_table(tmp_path / "old/events_2026-03-01.parquet", RAW_BRONZE, [repeated, order("junk")])
+    write_table(tmp_path / "old/events_2026-03-02.parquet", RAW_BRONZE, [repeated, order(at(1), "A", 2)])
+    transform = ["transform", "--lake", lake.root, "--bronze", tmp_path / "old"]
+    run(*transform)
+    assert rows_of(lake.facts[ORDERS].read(), "day", "total_orders", "total_qty") == [(day(1), 2, 7)]
+    assert rows_of(lake.rejected_events.read(), "timestamp", "ingest_date") == [("junk", day(1))]
+    run(*transform, "--by", "file", "--output", tmp_path / "report")
+    assert rows_of(spark.read.parquet(str(tmp_path / "report")), "silver_rows") == [(2,), (2,)]
+
+
 def test_publishing_without_a_database_says_how_to_name_one(tmp_path, run):
     with pytest.raises(SystemExit, match="DATABASE_URL"):
         run("publish", "--lake", tmp_path)
