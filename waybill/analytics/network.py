@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.frames import union_all
+from waybill.operators.components import component_roots
 from waybill.operators.ordered import with_total_before
 from waybill.operators.silver import of_type
 from waybill.operators.skew import lookup
@@ -34,7 +35,7 @@ def components(events: DataFrame) -> DataFrame:
     suppliers = links.selectExpr("supplier", "supplier AS node").distinct()
     nodes = union_all([_nodes(suppliers, "supplier", "node"), _nodes(anchors, "sku", "node")])
     rooted = snapshot(
-        nodes.join(_roots(ties), "node", "left").selectExpr("kind", "name", "nvl(root, node) AS root")
+        nodes.join(component_roots(ties), "node", "left").selectExpr("kind", "name", "nvl(root, node) AS root")
     )
     groups = rooted.groupBy("root").agg(
         F.expr("min(if(kind = 'supplier', name, NULL))").alias("component"),
@@ -44,31 +45,6 @@ def components(events: DataFrame) -> DataFrame:
     return lookup(rooted, groups, "root").drop("root")
 
 
-def _roots(edges: DataFrame, depth: int = 0) -> DataFrame:
-    """Give each ``node`` of the edges ``(a, b)`` a ``root`` that all of its component shares.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node is renamed to the neighbour,
-    or itself, with the least hash, and the smaller graph that results is solved the same way. A fresh hash
-    each time removes a constant share of the nodes, so even a long chain takes logarithmically many passes.
-    """
-    edges, remaining = counted_snapshot(
-        edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    )
-    if not remaining:
-        return edges.selectExpr("a AS node", "b AS root")
-    best = F.least(*(F.expr(f"struct(xxhash64({depth}, {end}) AS rank, {end} AS name)") for end in "ab"))
-    names = snapshot(
-        edges.select(F.explode(F.array("a", "b")).alias("node"), best.alias("best"))
-        .groupBy("node")
-        .agg(F.min("best")["name"].alias("renamed"))
-    )
-    for end in "ab":
-        renaming = names.withColumnRenamed("node", end)
-        edges = edges.join(renaming, end).drop(end).withColumnRenamed("renamed", end)
-    inner = _roots(edges, depth + 1).withColumnRenamed("node", "renamed")
-    return names.join(inner, "renamed", "left").selectExpr("node", "nvl(root, renamed) AS root")
-
-
 def stock_risk_scores(events: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Personalised PageRank from the low-stock alerts, over links weighted by their number of orders.
 

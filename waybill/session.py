@@ -45,15 +45,14 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(overrides or {}))
     )
-    return tune((builder.master(master) if master else builder).getOrCreate())
+    spark = tune((builder.master(master) if master else builder).getOrCreate())
+    if is_local(spark):
+        tune(spark, LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return spark
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply those of the settings above that the session leaves unset. Explicit settings always win."""
-    settings = dict(SETTINGS)
-    if is_local(spark):
-        cores = spark.sparkContext.defaultParallelism
-        settings |= LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+def tune(spark: SparkSession, settings: Mapping[str, str] = SETTINGS) -> SparkSession:
+    """Apply those of the settings that the session leaves unset. Explicit settings always win."""
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -61,8 +60,8 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

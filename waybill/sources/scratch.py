@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -52,10 +52,24 @@ def snapshot(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     The result belongs to session ``reader``, by default that of ``rows``.
     """
     spark = reader or rows.sparkSession
+    return _stored(rows, _snapshot_path(spark), spark)
+
+
+def final_snapshot(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """A :func:`snapshot` of what ``build`` returns. The snapshots that it took on the way are removed."""
+    path = _snapshot_path(spark)
+    with temporary_snapshots(spark):
+        return _stored(build(), path, spark)
+
+
+def _snapshot_path(spark: SparkSession) -> str:
     temporary = _temporary_folder.get()
-    path = f"{temporary}/{uuid.uuid4().hex}" if temporary else new_folder(spark, "snapshot")
+    return f"{temporary}/{uuid.uuid4().hex}" if temporary else new_folder(spark, "snapshot")
+
+
+def _stored(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
 
 
 def counted_snapshot(
