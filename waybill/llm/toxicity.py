@@ -23,7 +23,7 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _MOST_TIMES = 2
 # A term may enter the lexicon if toxic examples hold it so many times as often as clean ones.
 _LEAST_LIFT = 4
-_L1, _L2, _STEPS = 0.2, 0.06, 400
+_PENALTY, _DROPOUT, _STEPS = 0.1, 0.5, 400
 
 
 class ToxicityModel(NamedTuple):
@@ -50,11 +50,13 @@ def fit_toxicity(
         marks = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
         ids, is_toxic = (column.to_numpy() for column in marks.columns)
         held = examples.mapInArrow(_example_terms, "doc_id long, label int, term long, times long")
-        terms = _telling_terms(held, int(is_toxic.sum()), int((1 - is_toxic).sum()), max_cells)
-        chosen = spark.createDataFrame(pa.table({"term": terms}))
-        cells = held.join(F.broadcast(chosen), "term").toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
+        telling = _telling_terms(held, int(is_toxic.sum()), int((1 - is_toxic).sum()), max_cells)
+        cells = held.join(F.broadcast(spark.createDataFrame(telling.select(["term"]))), "term").toArrow()
+    cells, terms = cells.sort_by([("doc_id", "ascending"), ("term", "ascending")]), telling["term"].to_numpy()
     rows, columns = np.searchsorted(ids, cells["doc_id"].to_numpy()), np.searchsorted(terms, cells["term"].to_numpy())
     weights, bias = _fit_logistic(rows, columns, cells["times"].to_numpy(), is_toxic, len(terms))
+    # Dropout inflates the weights. A term keeps its own only as far as its examples are many and toxic.
+    weights *= telling["toxic"].to_numpy() / (telling["cells"].to_numpy() + 2)
     return ToxicityModel(characters, terms[weights > 0], weights[weights > 0], bias)
 
 
@@ -84,7 +86,8 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         characters, lexicon, weights, bias = shared.value
         rows, terms, times = _terms(restore(texts, characters), lexicon)
-        return pa.array(_sigmoid(bias + np.bincount(rows, times * weights[np.searchsorted(lexicon, terms)], len(texts))))
+        evidence = np.bincount(rows, times * weights[np.searchsorted(lexicon, terms)], len(texts))
+        return pa.array(_sigmoid(bias + evidence))
 
     return per_shard(score, "double")(corpus.text())
 
@@ -95,8 +98,8 @@ def _terms(texts: pa.Array, lexicon: np.ndarray | None = None) -> tuple[np.ndarr
     encoded = words.dictionary_encode()
     data, bounds = to_bytes(encoded.dictionary)
     starts, sizes = bounds[:-1, None] // 4, np.diff(bounds) // 4
-    sums = np.cumsum(np.insert(mix(ranges(0, sizes) << 21 | data.view(np.int32)), 0, 0)).view(np.int64)
-    # A row for each distinct word: its own hash, then those of its stems, with 0 for a stem that it lacks.
+    sums = np.cumsum(np.insert(mix(ranges(0, sizes) << 21 | data.view(np.int32)) << 1, 0, 0)).view(np.int64)
+    # A row for each distinct word: its own odd hash, then the even ones of its stems, or 0 where it is too short.
     hashes = sums[starts + np.column_stack([sizes, *(size * (sizes > size) for size in _STEM_LENGTHS)])] - sums[starts]
     hashes[:, 0] += 1
     terms, term_numbers = np.unique(hashes, return_inverse=True)
@@ -118,26 +121,33 @@ def _example_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _telling_terms(held: DataFrame, n_toxic: int, n_clean: int, max_cells: int) -> np.ndarray:
-    counts = held.groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("cells"))
+def _telling_terms(held: DataFrame, n_toxic: int, n_clean: int, max_cells: int) -> pa.Table:
+    """The candidates for the lexicon, in order of ``term``, with their examples: all (``cells``) and ``toxic``."""
+    # A stem must earn its place by uniting different words of one toxic text. Otherwise its word says it better.
+    is_useful = F.expr("bool_or(term & 1 = 1 OR (label = 1 AND times > 1))").alias("useful")
+    counts = held.groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("cells"), is_useful)
     lift = (F.col("toxic") + 0.5) / (n_toxic + 1) / ((F.col("cells") - F.col("toxic") + 0.5) / (n_clean + 1))
-    telling = counts.where((F.col("toxic") > 1) & (lift > _LEAST_LIFT))
+    telling = counts.where("useful AND toxic > 1").where(lift > _LEAST_LIFT)
     ranked = telling.orderBy(F.desc(F.col("toxic") * F.log(lift)), "term").limit(max_cells // 2).toArrow()
-    return np.sort(ranked["term"].to_numpy()[np.cumsum(ranked["cells"].to_numpy()) <= max_cells])
+    return ranked.filter(np.cumsum(ranked["cells"].to_numpy()) <= max_cells).sort_by("term")
 
 
 def _fit_logistic(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, n_terms: int
 ) -> tuple[np.ndarray, float]:
-    """Non-negative weights under an elastic-net penalty, by projected AdaGrad, and a negative bias."""
-    weights, squares, bias = np.zeros(n_terms), np.full(n_terms, 1e-8), -2.0
+    """Non-negative weights under an L1 penalty, by projected AdaGrad, and a negative bias.
+
+    Each step hides a random part of the cells, so an insult gets weight even if it always came with others.
+    """
+    weights, squares, bias, draw = np.zeros(n_terms), np.full(n_terms, 1e-8), -2.0, np.random.default_rng(0)
     for _ in range(_STEPS):
-        scores = _sigmoid(bias + np.bincount(rows, values * weights[columns], len(labels)))
+        shown = values * (draw.random(len(values)) >= _DROPOUT)
+        scores = _sigmoid(bias + np.bincount(rows, shown * weights[columns], len(labels)))
         errors = scores - labels
-        gradient = np.bincount(columns, values * errors[rows], n_terms) + _L1 + _L2 * weights
+        gradient = np.bincount(columns, shown * errors[rows], n_terms) + _PENALTY
         squares += gradient**2
         weights = np.maximum(weights - gradient / np.sqrt(squares), 0)
-        bias = min(bias - errors.sum() / max(2 * (scores * (1 - scores)).sum(), 2), -1.0)
+        bias = min(bias - 0.05 * errors.sum() / max((scores * (1 - scores)).sum(), 1), -1.0)
     return weights, float(bias)
 
 
