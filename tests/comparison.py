@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 def data_folder(name: str) -> str:
     """One of the data folders under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the data folders sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

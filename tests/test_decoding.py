@@ -105,3 +105,26 @@ def test_strict_decoding_fails_on_the_first_bad_record(spark):
     assert rows_of(require_sound(decode(spark, [b'{"qty":1}'])), "qty") == [(1,)]
     with pytest.raises(PySparkException, match="bad_type record"):
         require_sound(decode(spark, [b'{"qty":1}', b'{"qty":"x"}'])).collect()
+
+
+def test_strict_parsing_fails_on_a_time_without_an_offset(spark):
+    records = frame(spark, {"raw": "string"}, [("{}",), ('{"timestamp": "2026-03-01T10:00:00"}',)])
+    with pytest.raises(PySparkException, match="with an offset: 2026-03-01T10:00:00"):
+        decode_records(records, strict=True).collect()
+
+
+def test_a_non_string_in_a_text_field_keeps_its_spelling(spark):
+    sources = ["1.50", "1.5", "1e2", "-0", "12345678901234567890.5", "1e400", '[1.10,{"\\u00e9":"a, }\\""}]']
+    payloads = [f'{{ "sku": 0, "qty" : {n}, "supplier": "\\u00e9", "sku" : {text} }}' for n, text in enumerate(sources)]
+    decoded = rows_of(decode(spark, map(str.encode, payloads)), "qty", "sku", "supplier", "reason")
+    assert decoded == [(n, source, "é", None) for n, source in enumerate(sources)]
+
+
+def test_very_deep_and_very_long_values_are_judged_like_others(spark):
+    deep, long = "[" * 1200 + "]" * 1200, "9" * 1200
+    expected = {
+        f'{{"{key}": {value}, "threshold": 4}}'.encode(): (value if key == "sku" else None, reason)
+        for value in (deep, long)
+        for key, reason in (("note", None), ("sku", None), ("qty", "bad_type"))
+    }
+    assert {raw: tuple(rest) for raw, *rest in rows_of(decode(spark, expected), "raw", "sku", "reason")} == expected

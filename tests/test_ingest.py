@@ -1,15 +1,17 @@
 import json
 import os
 from datetime import UTC
+from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, day, events, frame, instant, order, write_lines
 from tests.comparison import assert_rows, rows_of
 from tests.faults import data_files
 from waybill.operators.decoding import decode_messages, require_sound
 from waybill.plans.ingest import Intake, load_files, load_lines, replay
-from waybill.plans.shapes import unify_shapes
+from waybill.plans.shapes import carry_extra_fields, extra_values, key_columns, unify_shapes
 from waybill.schemas import EVENT, LINE, MESSAGE
 from waybill.sources.lake import Lake
 from waybill.sources.topic import KafkaTopic, TableTopic, from_kafka
@@ -80,11 +82,12 @@ def test_every_line_is_loaded_rejected_or_blank(spark, lake):
 
 def test_replayed_events_come_back_unchanged_under_fresh_offsets(spark, tmp_path):
     sent = events(spark, order("1969-12-31T20:00:00.000001-03:00", 'Tubos 3/4" 📦\n', 2**40), order(at(8), None, None))
-    topic = TableTopic(spark, str(tmp_path / "topic"), partitions=1)
+    topic = TableTopic(spark, str(tmp_path / "topic"))
     replay(sent, topic)
     replay(sent, topic)
     assert_rows(require_sound(decode_messages(topic.read())).select(*EVENT), rows_of(sent, *EVENT) * 2)
-    assert rows_of(topic.read(), "msg_offset") == [(0,), (1,), (2,), (3,)]
+    offsets = topic.read().groupBy("partition_no").agg(F.sort_array(F.collect_list("msg_offset")))
+    assert all(numbers == list(range(len(numbers))) for _, numbers in offsets.collect())
 
 
 def test_kafka_records_become_messages(spark):
@@ -109,7 +112,7 @@ def test_records_of_any_shape_become_one_wide_table(spark, tmp_path):
         "not JSON",
     ]
     lines = frame(spark, LINE, [(f"f{line_no}", line_no, instant(1), text) for line_no, text in enumerate(texts, 1)])
-    fields = unify_shapes(lines, str(tmp_path / "wide"), max_columns=6)
+    fields = unify_shapes(lines, str(tmp_path / "wide"))
     assert rows_of(fields) == [
         ("SKU", "object", 2, 2, 2),
         ("huge", "integer", 2, 2, 2),
@@ -121,8 +124,85 @@ def test_records_of_any_shape_become_one_wide_table(spark, tmp_path):
     ]
     wide = spark.read.parquet(str(tmp_path / "wide")).orderBy("line_no")
     assert wide.schema["sku_2"].metadata == {"key": "sku"}
-    assert [tuple(row) for row in wide.select("n", "price", "mixed", "huge", "SKU", "other_fields").collect()] == [
-        (1, 2.0, "7", str(10**30), '{"n":"x"}', {}),
-        (2, 2.5, "7", "1", "{}", {"rare.key": "true"}),
-        (None, None, None, None, None, {}),
+    assert [tuple(row) for row in wide.select("n", "price", "mixed", "huge", "SKU", "rare_key").collect()] == [
+        (1, 2.0, "7", str(10**30), '{"n":"x"}', None),
+        (2, 2.5, "7", "1", "{}", True),
+        (None, None, None, None, None, None),
     ]
+
+
+def lines_of(spark, *texts):
+    return frame(spark, LINE, [("f", line_no, instant(1), text) for line_no, text in enumerate(texts, 1)])
+
+
+def test_every_one_of_very_many_keys_gets_a_column(spark, tmp_path):
+    record = {f"key {n}": n for n in range(1005)}
+    unify_shapes(lines_of(spark, json.dumps(record)), str(tmp_path / "wide"))
+    wide = spark.read.parquet(str(tmp_path / "wide"))
+    row = wide.first()
+    assert {key: row[name] for key, name in key_columns(wide).items()} == record
+
+
+def test_unknown_keys_reach_silver_as_typed_columns(spark, tmp_path):
+    core = json.dumps(order(at(1), event_id="e"))[:-1]
+    extras = [
+        ', "SKU": 9007199254740993, "price": 2, "date": {"a": [1.50, "\\u00e9 "]}}',
+        ', "price": 2.0, "SKU": 9007199254740993, "date": {"a":[1.50,"\\u00e9 "]}}',
+        ', "date": "first", "\\u0064ate": 1e2}',
+        ', "unused": null}',
+        "}",
+    ]
+    lines = lines_of(spark, *(core + extra for extra in extras), '{"qty": "x", "unsound": 1}')
+    silver = carry_extra_fields(lines, str(tmp_path))
+    assert rows_of(extra_values(silver), "field", "number_value", "text_value") == [
+        ("SKU", 2.0**53, None),
+        ("date", None, "1e2"),
+        ("date", None, '{"a":[1.50,"\\u00e9 "]}'),
+        ("price", 2.0, None),
+        (None, None, None),
+    ]
+    for layer, n_rows in (("bronze", 5), ("silver", 3)):
+        stored = spark.newSession().read.parquet(str(tmp_path / layer))
+        assert key_columns(stored) == {"SKU": "SKU_2", "date": "date_2", "price": "price", "unused": "unused"}
+        assert tuple(stored.selectExpr("count(*)", "max(SKU_2)").first()) == (n_rows, 2**53 + 1)
+
+
+def test_a_byte_order_mark_gets_one_verdict_in_a_file_and_in_a_table(spark, lake, tmp_path):
+    contents = {"a": "\ufeff{}\n{}\n", "b": "\ufeff{}\r\n{}", "c": "\ufeff\n", "d": "\ufeff[\n", "plain": "{}\r\n{}"}
+    (tmp_path / "in").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "in" / name).write_bytes(content.encode())
+    assert load_files(lake, str(tmp_path / "in")).intake == Intake(loaded=2, rejected=4)
+    from_table = Lake(spark, str(tmp_path / "other"))
+    load_lines(from_table, lines_of(spark, *(content.splitlines()[0] for content in contents.values())))
+    in_files, in_table = (rows_of(each.rejected_records.read(), "raw", "reason") for each in (lake, from_table))
+    assert in_files == in_table
+
+
+def test_files_with_hidden_names_are_reported(lake, tmp_path):
+    for name in ("_north.jsonl", "old/.south.jsonl", "_SUCCESS", "east.jsonl"):
+        write_lines(tmp_path / "in" / name, "{}")
+    assert load_files(lake, str(tmp_path / "in")).intake.loaded == 1
+    reported = [file.rpartition("/in/")[2] for (file,) in rows_of(lake.rejected_files.read(), "file")]
+    assert reported == ["_north.jsonl", "old/.south.jsonl"]
+
+
+def test_files_load_in_groups_and_are_named_by_their_path(lake, tmp_path):
+    for name in ("a b/é.jsonl", "c/é.jsonl", "é.jsonl"):
+        write_lines(tmp_path / "in put" / name, "{}")
+    write_lines(tmp_path / "in put/file_name=__HIVE_DEFAULT_PARTITION__/part", "{}")
+    assert load_files(lake, str(tmp_path / "in put"), files_per_group=2).intake.loaded == 4
+    assert rows_of(lake.bronze.read(), "file_name") == [("",), ("a b/é.jsonl",), ("c/é.jsonl",), ("é.jsonl",)]
+
+
+def test_the_kafka_topic_is_read_from_its_start_and_written_without_keys(spark):
+    session, messages = MagicMock(), MagicMock()
+    topic = KafkaTopic(session, "broker:9092", "events", messages_per_batch=50)
+    topic.stream()
+    topic.publish(messages)
+    reader, writer = session.readStream.format, messages.select.return_value.write.format
+    assert reader.call_args.args == writer.call_args.args == ("kafka",)
+    wanted = {"subscribe": "events", "startingOffsets": "earliest", "maxOffsetsPerTrigger": 50}
+    assert reader().options.call_args.kwargs.items() >= (wanted | {"kafka.bootstrap.servers": "broker:9092"}).items()
+    assert writer().options.call_args.kwargs == {"kafka.bootstrap.servers": "broker:9092", "topic": "events"}
+    assert frame(spark, MESSAGE, []).select(*messages.select.call_args.args).columns == ["value"]

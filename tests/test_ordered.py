@@ -5,7 +5,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of
-from waybill.operators.ordered import with_count_position, with_new_ids, with_position, with_preceding, with_row_number
+from waybill.operators.ordered import (
+    with_count_position,
+    with_new_ids,
+    with_position,
+    with_preceding,
+    with_row_number,
+    with_total_before,
+)
 
 
 @pytest.fixture(scope="module")
@@ -40,9 +47,15 @@ def test_count_positions_are_ranks(rows):
     assert_rows(with_count_position(counted, "value", ["key"]), rows_of(expected))
 
 
-def test_row_numbers_run_on_across_ranges(spark):
-    numbered = with_row_number(spark.range(200_000), [F.desc("id")])
-    assert rows_of(numbered.selectExpr("id + position").distinct()) == [(200_000,)]
+def test_totals_run_on_across_ranges(spark):
+    numbered = with_total_before(spark.range(200_000), "before", F.lit(1), [F.desc("id")])
+    assert rows_of(numbered.selectExpr("id + before").distinct()) == [(199_999,)]
+
+
+def test_row_numbers_run_on_across_days_and_first_letters(spark):
+    rows = spark.range(900).selectExpr("id % 3 AS day", "translate(if(id < 3, '', string(id)), '12', 'Ａ📦') AS name")
+    expected = rows.withColumn("position", F.expr("row_number() OVER (ORDER BY day DESC, name)"))
+    assert_rows(with_row_number(rows, "day", "name"), rows_of(expected))
 
 
 def test_new_ids_are_unique_nearly_dense_and_independent_of_partitioning(spark):

@@ -108,3 +108,15 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(spark, flushed):
     compact(flushed)
     assert rows_of(flushed.read(), "qty") == [*rows, (99,)]
     assert len(data_files(flushed)) == 2
+
+
+def test_files_of_one_name_stay_apart_and_a_rerun_keeps_nothing_stale(lake, tmp_path):
+    def report():
+        return rows_of(skipping_bad_files(lake, str(tmp_path / "in"), partial(transform_each_file, lake)))
+
+    names = [f"ingest_date={day(number)}/part-0.parquet" for number in (1, 2)]
+    for name in names:
+        write_table(tmp_path / "in" / name, RAW_BRONZE, [order(at(1), event_id="same")])
+    assert report() == [(name, None, 1, 1, 0, 0) for name in names]
+    write_table(tmp_path / "in" / names[1], RAW_BRONZE, [order(None)])
+    assert report() == [(names[0], None, 1, 1, 0, 0), (names[1], None, 0, 0, 0, 0)]

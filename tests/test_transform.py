@@ -8,8 +8,18 @@ from tests.comparison import assert_rows, rows_of
 from tests.faults import data_files, stopped_at
 from waybill.operators.serving import all_facts
 from waybill.plans.arrival_days import day_charts, day_kpis, stage_counts, transform_arrival_days
-from waybill.plans.transform import apply_arrivals, rebuild, restate_orders, run_file_mode, write_gold, write_silver
+from waybill.plans.transform import (
+    apply_arrivals,
+    load_silver,
+    rebuild,
+    restate_orders,
+    run_file_mode,
+    write_gold,
+    write_silver,
+)
+from waybill.queries import QUERIES
 from waybill.schemas import ALERTS, DELAYS, ORDERS
+from waybill.sources.dataset import LAYER_SETTING
 from waybill.sources.lake import Lake
 
 MIXED = [order(at(1), "A", 5), order("junk", "A", 7), delay(at(1), at(2), at(5), "B"), alert(at(2), "K", 12)]
@@ -116,3 +126,45 @@ def test_arrival_days_stand_alone_and_can_be_served_alone(spark, lake):
     assert_rows(day_charts(lake, day(2)), [("orders_time_series", "A", day(1), 1, 5, None)])
     for served in (day_kpis(lake, day(2)), day_charts(lake, day(2))):
         assert {file.split("/")[-2] for file in served.inputFiles()} == {"ingest_date=2026-03-02"}
+
+
+def test_a_mean_that_overflows_is_set_aside_with_its_true_value(spark, lake):
+    rows = bronze(spark, *MIXED, delay(at(1), at(2), "9999-12-31T10:00:00Z", "C"))
+    assert [rebuild(lake, rows).set_aside for _ in range(2)] == [1, 1]
+    assert_rows(lake.rejected_facts.read(), [("orders_delayed", day(1), "C", 1, 2_912_382.0)])
+    assert_rows(facts(lake), MIXED_FACTS)
+
+
+def test_a_refresh_opens_no_day_but_its_own(spark, lake):
+    apply_arrivals(lake, bronze(spark, *MIXED, order(at(5))))
+    # Corrupted on purpose, so that any read of these days fails.
+    for table in (lake.by_event_day.silver, *lake.by_event_day.gold.values(), *lake.facts.values()):
+        for file in data_files(table) - data_files(table, day(5)):
+            file.write_bytes(b"not Parquet")
+    apply_arrivals(lake, bronze(spark, order(at(5), "New")))
+    assert rows_of(lake.facts[ORDERS].read([day(5)]), "id", "supplier_id") == [(2, 1), (3, 3)]
+
+
+def test_stored_silver_reaches_the_warehouse_without_bronze(spark, lake):
+    write_silver(lake.by_event_day, bronze(spark, *MIXED))
+    files = data_files(lake.by_event_day.silver)
+    assert load_silver(lake).read == 3
+    assert_rows(facts(lake), MIXED_FACTS)
+    assert data_files(lake.by_event_day.silver) == files
+
+
+def test_an_arrival_day_that_lost_its_events_reads_as_empty(spark, lake):
+    transform_arrival_days(lake, bronze(spark, order(at(1)), order(at(2))))
+    transform_arrival_days(lake, bronze(spark, order(None)))
+    assert_rows(stage_counts(lake), [(day(1), 1, 1, 0, 0, 0, 0, 0)])
+
+
+def test_all_reports_read_the_layer_that_the_session_names(spark, lake):
+    lake.bronze.append(bronze(spark, order(at(1), order_id="transformed")))
+    write_silver(lake.by_event_day, lake.bronze.read())
+    lake.bronze.append(bronze(spark, order(at(1), order_id="only loaded")))
+    on_silver = spark.newSession()
+    on_silver.conf.set(LAYER_SETTING, "silver")
+    for session, n_orders in ((spark, 2), (on_silver, 1)):
+        assert QUERIES["order_lifecycle"](session, lake.root).count() == n_orders
+        assert QUERIES["orders_kpis"](session, lake.root).first().total_orders == n_orders

@@ -54,15 +54,16 @@ def test_two_rows_for_one_key_fail_the_load(spark, lake):
 
 def test_undated_rows_are_snapshots_and_unknown_measures_are_zero(spark):
     gold = frame(spark, {"sku": "string", "date": "string"}, [("K", "2026-03-04"), ("K", None), (None, None)])
-    assert_rows(fact_load(gold, ALERTS, day(9)), [(day(4), "K", 0, 0), (day(9), "K", 0, 0)])
-    assert_rows(fact_load(gold.drop("date").distinct(), ALERTS, day(9)), [(day(9), "K", 0, 0)])
+    assert_rows(fact_load(gold, ALERTS, day(9)), [(day(4), "K", 0, 0, None), (day(9), "K", 0, 0, None)])
+    assert_rows(fact_load(gold.drop("date").distinct(), ALERTS, day(9)), [(day(9), "K", 0, 0, None)])
 
 
 def test_means_are_rounded_half_away_from_zero(spark):
     means = {"a": 1 / 32, "b": -1 / 160, "c": 7 / 3, "d": None, "e": 2.9e6}
     gold = frame(spark, DELAYS.gold_schema, [(name, 1, mean) for name, mean in means.items()])
     stored = [str(mean) for _, mean in rows_of(fact_load(gold, DELAYS), "supplier", "avg_delay_days")]
-    assert stored == ["0.0313", "-0.0063", "2.3333", "0.0000", "0.0000"]
+    assert stored == ["0.0313", "-0.0063", "2.3333", "0.0000", "None"]
+    assert rows_of(fact_load(gold, DELAYS).dropna(subset="overflow"), "supplier", "overflow") == [("e", 2.9e6)]
 
 
 def test_reads_filter_by_exact_name_and_inclusive_days_newest_first(spark):
@@ -108,3 +109,10 @@ def test_the_audit_counts_each_broken_rule(spark):
         ("suppliers", "primary_key", 6, 1),
         ("suppliers", "unique", 6, 2),
     ]
+
+
+def test_ids_stay_unused_after_a_later_import(spark, lake):
+    load_gold(lake, order_gold(spark, ("A", day(1), 1, 1)))
+    import_warehouse(lake, warehouse(spark, suppliers=[(2, "B")], orders_created_daily=[(2, day(2), 2, 1, 1, None)]))
+    load_gold(lake, order_gold(spark, ("C", day(3), 1, 1)))
+    assert rows_of(lake.facts[ORDERS].read(), "id", "supplier_id") == [(1, 1), (2, 2), (3, 3)]

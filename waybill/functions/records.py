@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from waybill.functions.frames import once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+_UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\],:]|[^\s"{}\[\],:]++'
 
 
 def with_strict_object(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
@@ -25,11 +26,11 @@ def with_strict_object(rows: DataFrame, name: str, text: Column, object_type: st
 
 
 def is_strict_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one strict JSON object, whatever its values."""
-    return _sole_item(_parse_in_envelope(text, "struct<event_id string>"), text).isNotNull()
+    """Whether ``text`` is exactly one strict JSON object, whatever its values and however deep or long they are."""
+    return _sole_item(_parse_in_envelope(text, "struct<event_id string>", **_UNLIMITED), text).isNotNull()
 
 
-def _parse_in_envelope(text: Column, object_type: str) -> Column:
+def _parse_in_envelope(text: Column, object_type: str, **options: str) -> Column:
     """Parse the text as the first item of an array whose second item carries the text's hash.
 
     That item comes out second and last only if the text held one value and nothing else.
@@ -37,7 +38,7 @@ def _parse_in_envelope(text: Column, object_type: str) -> Column:
     return F.from_json(
         F.concat(F.lit('{"__items__":['), text, F.lit(',{"event_id":"'), _seal(text), F.lit('"}]}')),
         f"__items__ array<{object_type}>, __error__ string",
-        _STRICT | {"columnNameOfCorruptRecord": "__error__"},
+        _STRICT | options | {"columnNameOfCorruptRecord": "__error__"},
     )
 
 
@@ -56,24 +57,52 @@ def is_integer_or_null(value: Column) -> Column:
     return value.isNull() | F.schema_of_variant(value).isin("BIGINT", "VOID")
 
 
-def value_kinds(text: Column) -> Column:
-    """The kind of each top-level value of a JSON object, in order; null for a JSON null.
+def members(text: str) -> Column:
+    """The top-level ``key`` and ``source`` pairs of the strict JSON object in column ``text``.
 
-    Read as text, ``"7"`` and ``7`` look alike. With every string emptied first, they no longer do.
+    A source is the value as the sender wrote it, less the white space between its tokens. Spark's parser
+    would respell it, ``1.50`` as ``1.5``. Of a repeated key, only the last pair stays.
     """
-
-    def kind(value: Column) -> Column:
-        return (
-            F.when(value == "", "string")
-            .when(value.isin("true", "false"), "boolean")
-            .when(value.startswith("{"), "object")
-            .when(value.startswith("["), "array")
-            .when(value.rlike(r"^-?\d+$"), "integer")
-            .when(value.isNotNull(), "number")
-        )
-
-    outline = F.from_json(F.regexp_replace(text, _STRING_TOKEN, '""'), "map<string,string>")
-    return F.transform(F.map_values(outline), kind)
+    # Where the opening brace, each comma of the top level and the closing brace are among the tokens.
+    cuts = """aggregate(tokens, (0 AS depth, 1 AS at, array(1) AS cuts), (state, token) -> (
+        state.depth + CASE WHEN token IN ('{', '[') THEN 1 WHEN token IN ('}', ']') THEN -1 ELSE 0 END AS depth,
+        state.at + 1 AS at,
+        if(state.depth = 1 AND token IN (',', '}') AND state.at > 2, concat(state.cuts, array(state.at)), state.cuts)
+            AS cuts)).cuts"""
+    pairs = f"""transform(slice(cuts, 2, size(cuts)), (cut, i) -> (
+        {_unquoted("tokens[cuts[i]]")} AS key,
+        array_join(slice(tokens, cuts[i] + 3, cut - cuts[i] - 3), '') AS source))"""
+    last_ones = """if(size(array_distinct(pairs.key)) = size(pairs), pairs,
+        filter(pairs, (pair, i) -> NOT array_contains(slice(pairs.key, i + 2, size(pairs)), pair.key)))"""
+    tokens = f"regexp_extract_all({text}, r'{_TOKEN}', 0)"
+    return F.expr(_let("tokens", tokens, _let("pairs", _let("cuts", cuts, pairs), last_ones)))
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once, however often ``body`` names it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _unquoted(token: str) -> str:
+    return f"from_json(concat('[', {token}, ']'), 'array<string>')[0]"
+
+
+def source_text(source: Column) -> Column:
+    """The value of a :func:`members` source as text: a string unescaped, null as null, all else as it stands."""
+    unquoted = F.from_json(F.concat(F.lit("["), source, F.lit("]")), "array<string>", _UNLIMITED)[0]
+    return F.when(source.startswith('"'), unquoted).when(source != "null", source)
+
+
+def source_kind(source: Column) -> Column:
+    """What kind of JSON value a :func:`members` source is; null for a JSON null."""
+    return (
+        F.when(source.startswith('"'), "string")
+        .when(source.isin("true", "false"), "boolean")
+        .when(source.startswith("{"), "object")
+        .when(source.startswith("["), "array")
+        .when(source.rlike(r"^-?\d+$"), "integer")
+        .when(source != "null", "number")
+    )
 
 
 def to_message(fields: Iterable[str]) -> Column:

@@ -1,23 +1,34 @@
 """From raw messages and lines to typed events, with a reason for each record that cannot be used."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.frames import once
-from waybill.functions.records import is_integer_or_null, is_strict_object, with_strict_object
-from waybill.functions.times import parse_instant, utc_day
-from waybill.schemas import EVENT, ddl
+from waybill.functions.frames import conform, once
+from waybill.functions.records import (
+    is_blank,
+    is_integer_or_null,
+    is_strict_object,
+    members,
+    source_text,
+    with_strict_object,
+)
+from waybill.functions.times import parse_instant, parse_instant_strict, utc_day
+from waybill.schemas import EVENT, REJECT, ddl
 
 MALFORMED = "malformed"
 BAD_TYPE = "bad_type"
 BAD_TIMESTAMP = "bad_timestamp"
 
 _INTEGER_FIELDS = ("qty", "threshold")
+# How the parser's spelling of an array, an object, an infinity, a fraction or a negative zero begins.
+_RESPELLED = r'(?dm)^(?:[\[{"]|-?\d++\.|0$)'
 
 
-def decode_records(records: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+def decode_records(records: DataFrame, extra_fields: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Add the event fields held in column ``raw``, and ``reason``, which is null for a sound record.
 
     The reason is the first that applies:
@@ -27,29 +38,62 @@ def decode_records(records: DataFrame, extra_fields: Sequence[str] = ()) -> Data
     * ``bad_timestamp``: ``timestamp`` is neither null nor ISO 8601 text with an offset.
 
     An absent key gives null, the last of a repeated key counts, and a non-string in a text field becomes
-    its JSON text. Keys that are neither event fields nor ``extra_fields`` are ignored.
+    its JSON text as it was sent. Keys that are neither event fields nor ``extra_fields`` are ignored.
+    With ``strict``, a bad timestamp fails the query instead, with an error that quotes it.
     """
-    wire = {name: "variant" if name in _INTEGER_FIELDS else "string" for name in (*EVENT, *extra_fields)}
-    text, record = F.col("_text"), F.col("_record")
+    text_fields = [name for name in (*EVENT, *extra_fields) if name not in _INTEGER_FIELDS]
+    wire = dict.fromkeys(text_fields, "string") | dict.fromkeys(_INTEGER_FIELDS, "variant")
     texts = records.withColumn("_text", F.try_validate_utf8(F.col("raw").cast("string")))
-    objects = with_strict_object(texts, "_record", text, f"struct<{ddl(wire)}>")
-    parsed = objects.withColumn("_instant", once(parse_instant(record["timestamp"])))
-    fields = {name: record[name] for name in wire}
-    # A variant refuses some valid JSON, such as an object with a repeated key, so a failure is checked again.
+    objects = with_strict_object(texts, "_record", F.col("_text"), f"struct<{ddl(wire)}>")
+
+    record, parse = F.col("_record"), parse_instant_strict if strict else parse_instant
+    parsed = objects.withColumn("_record", once(_as_sent(text_fields)))
+    parsed = parsed.withColumn("_instant", once(parse(record["timestamp"])))
     reason = (
-        F.when(record.isNull(), F.when(is_strict_object(text), BAD_TYPE).otherwise(MALFORMED))
-        .when(~(is_integer_or_null(fields["qty"]) & is_integer_or_null(fields["threshold"])), BAD_TYPE)
-        .when(fields["timestamp"].isNotNull() & F.isnull("_instant"), BAD_TIMESTAMP)
+        F.when(record.isNull(), MALFORMED)
+        .when(~record["_well_typed"], BAD_TYPE)
+        .when(record["timestamp"].isNotNull() & F.isnull("_instant"), BAD_TIMESTAMP)
     )
-    fields |= {name: fields[name].try_cast("bigint") for name in _INTEGER_FIELDS}
+    fields = {name: record[name] for name in (*EVENT, *extra_fields)}
     fields |= {"timestamp": F.col("_instant"), "reason": reason}
     return parsed.withColumns(fields).drop("_text", "_record", "_instant")
 
 
-def decode_messages(messages: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+def _as_sent(text_fields: Sequence[str]) -> Column:
+    """The fields of the parsed ``_record`` and whether they are ``_well_typed``; null if ``_text`` is malformed.
+
+    Spark's parser respells numbers and nested values in text fields, and refuses some valid JSON, such as very
+    deep or long values. Only those rare records are read again, token by token.
+    """
+    record, names = F.col("_record"), [*text_fields, *_INTEGER_FIELDS, "_well_typed"]
+
+    def fields(texts: list[Column], integers: list[Column], fit: list[Column]) -> Column:
+        values = [*texts, *(value.try_cast("bigint") for value in integers), reduce(and_, fit)]
+        return F.struct(*(value.alias(name) for value, name in zip(values, names, strict=True)))
+
+    def from_tokens(sources: Column) -> Column:
+        integers = [F.when(sources[name] != "null", sources[name]) for name in _INTEGER_FIELDS]
+        fit = [value.isNull() | value.try_cast("bigint").isNotNull() for value in integers]
+        return fields([source_text(sources[name]) for name in text_fields], integers, fit)
+
+    texts, variants = [record[name] for name in text_fields], [record[name] for name in _INTEGER_FIELDS]
+    respelled = F.concat_ws("\n", *texts).rlike(_RESPELLED)
+    read_again = F.when(record.isNull(), is_strict_object(F.col("_text"))).otherwise(respelled)
+    return F.when(read_again, F.transform(F.array(F.map_from_entries(members("_text"))), from_tokens)[0]).when(
+        record.isNotNull(), fields(texts, variants, list(map(is_integer_or_null, variants)))
+    )
+
+
+def decode_messages(messages: DataFrame, extra_fields: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Decode topic messages, dating each by the UTC day on which the broker received it."""
     dated = messages.withColumnRenamed("payload", "raw").withColumn("ingest_date", utc_day("received_at"))
-    return decode_records(dated, extra_fields)
+    return decode_records(dated, extra_fields, strict)
+
+
+def decode_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+    """Decode the non-blank rows of a table of file lines, dating each by the UTC day on which it landed."""
+    raw = lines.where(~is_blank(F.col("line_text"))).withColumnRenamed("line_text", "raw")
+    return decode_records(raw.withColumn("ingest_date", utc_day("landed_at")), extra_fields)
 
 
 def sound(records: DataFrame) -> DataFrame:
@@ -65,15 +109,20 @@ def require_sound(records: DataFrame) -> DataFrame:
 
 def rejected(records: DataFrame) -> DataFrame:
     """The unusable messages or lines, each with its place in the feed, its reason and its original bytes."""
-    from_topic = "msg_offset" in records.columns
-    source, origin, position = (
-        ("topic", "partition_no", "msg_offset") if from_topic else ("file", "file_name", "line_no")
+    return conform(with_place(records.where("reason IS NOT NULL")), REJECT)
+
+
+def with_place(records: DataFrame) -> DataFrame:
+    """Add ``source``, ``origin`` and ``position``, which name a message or a file line in one way."""
+    present = set(records.columns)
+    partition, offset, file, line = (
+        F.col(name) if name in present else F.lit(None)
+        for name in ("partition_no", "msg_offset", "file_name", "line_no")
     )
-    return records.where("reason IS NOT NULL").select(
-        F.lit(source).alias("source"),
-        F.col(origin).cast("string").alias("origin"),
-        F.col(position).alias("position"),
-        "reason",
-        F.col("raw").cast("binary").alias("raw"),
-        "ingest_date",
+    return records.withColumns(
+        {
+            "source": F.when(offset.isNull(), "file").otherwise("topic"),
+            "origin": F.coalesce(partition.cast("string"), file),
+            "position": F.coalesce(offset, line),
+        }
     )

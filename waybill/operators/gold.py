@@ -1,22 +1,23 @@
 """Metrics: orders per supplier and day, delays per supplier, and low-stock alerts per SKU."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.aggregates import total
 from waybill.functions.frames import union_all
 from waybill.functions.times import as_instant, delay_days, utc_day
-from waybill.operators.silver import of_type
+from waybill.operators.silver import is_type, of_type
 from waybill.schemas import ALERTS, DELAYS, METRICS, ORDERS, Metric
 
 STACKED_MEASURES = ("event_count", *(metric.measure_column for metric in METRICS))
 
+# Each measure, over the events for which ``own`` holds.
 _MEASURES = {
-    ORDERS: lambda events: total("qty"),
-    DELAYS: lambda events: F.avg(delay_days(events)),
-    ALERTS: lambda events: F.min("threshold"),
+    ORDERS: lambda events, own: total(F.when(own, F.col("qty"))),
+    DELAYS: lambda events, own: F.avg(F.when(own, delay_days(events))),
+    ALERTS: lambda events, own: F.min(F.when(own, F.col("threshold"))),
 }
 
 
@@ -33,14 +34,46 @@ def aggregate(silver: DataFrame, metric: Metric, scope: Sequence[str] = ()) -> D
     if "date" in keys and "date" not in events.columns:
         events = events.withColumn("date", utc_day(as_instant(events, "timestamp")))
     return events.groupBy(*keys).agg(
-        F.count("*").alias(metric.count_column), _MEASURES[metric](events).alias(metric.measure_column)
+        F.count("*").alias(metric.count_column), _MEASURES[metric](events, F.lit(True)).alias(metric.measure_column)
     )
 
 
+def allowed_metrics(silver: DataFrame) -> list[Metric]:
+    """The metrics whose input columns ``silver`` has."""
+    present = set(silver.columns)
+    return [metric for metric in METRICS if present >= set(metric.inputs)]
+
+
 def to_gold(silver: DataFrame, scope: Sequence[str] = ()) -> dict[Metric, DataFrame]:
     """Every Gold table whose input columns ``silver`` has."""
-    present = set(silver.columns)
-    return {metric: aggregate(silver, metric, scope) for metric in METRICS if present >= set(metric.inputs)}
+    return {metric: aggregate(silver, metric, scope) for metric in allowed_metrics(silver)}
+
+
+def aggregate_together(silver: DataFrame, scope: str) -> DataFrame:
+    """All tables of :func:`to_gold` from a single scan of stored Silver. :func:`table_of` takes them apart.
+
+    Events that reach no table are counted too, in one row per ``scope`` whose ``gold_table`` is null.
+    """
+    metrics = {metric: is_type(metric.event_type) for metric in allowed_metrics(silver)}
+
+    def by_metric(value: Callable[[Metric], Column | str | None], kind: str) -> Column:
+        return F.coalesce(*(F.when(own, value(metric)) for metric, own in metrics.items()), F.lit(None)).cast(kind)
+
+    keys = {
+        "gold_table": by_metric(lambda metric: metric.name, "string"),
+        "name": by_metric(lambda metric: F.col(metric.catalog.event_field), "string"),
+        "date": by_metric(lambda metric: F.col("date") if metric.always_daily else None, "date"),
+        scope: F.col(scope),
+    }
+    measures = (_MEASURES[metric](silver, own).alias(metric.measure_column) for metric, own in metrics.items())
+    grouped = silver.groupBy(*(key.alias(name) for name, key in keys.items()))
+    return grouped.agg(F.count("*").alias("event_count"), *measures)
+
+
+def table_of(together: DataFrame, metric: Metric) -> DataFrame:
+    """One metric's rows of :func:`aggregate_together`."""
+    names = {"name": metric.catalog.event_field, "event_count": metric.count_column}
+    return together.where(F.col("gold_table") == metric.name).withColumnsRenamed(names)
 
 
 def stack_metrics(tables: Mapping[Metric, DataFrame], label: str) -> DataFrame:

@@ -94,10 +94,21 @@ def with_total_before(
     return totals.withColumn(name, F.coalesce(name, F.lit(0))).drop("_range")
 
 
-def with_row_number(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add ``position``, which numbers all rows from 1 in the given order."""
-    numbered = with_total_before(rows, "position", F.lit(1), order)
-    return numbered.withColumn("position", F.col("position") + 1)
+def with_row_number(rows: DataFrame, day: str, name: str) -> DataFrame:
+    """Add ``position``, which numbers all rows from 1, newest ``day`` first and then by ``name``. Neither is null.
+
+    Rows are ranked within a block of one day and first two letters, and shifted by the sizes of the blocks
+    before. Nothing runs until the result is read, and a filter on the day narrows the scan of the rows to rank.
+    """
+    block = [day, "_letters"]
+    blocked = rows.withColumn("_letters", F.substring(name, 1, 2))
+    sizes = blocked.groupBy(*block).count()
+    later_days = F.sum("count").over(Window.orderBy(F.desc(day))) - F.col("count")
+    days = sizes.groupBy(day).agg(F.sum("count").alias("count")).select(day, later_days.alias("_ahead"))
+    earlier_names = F.sum("count").over(Window.partitionBy(day).orderBy("_letters")) - F.col("count")
+    shifts = sizes.join(days, day).select(*block, (F.col("_ahead") + earlier_names).alias("_ahead"))
+    ranked = blocked.withColumn("_rank", F.row_number().over(Window.partitionBy(*block).orderBy(name)))
+    return ranked.join(shifts, block).select(*rows.columns, (F.col("_ahead") + F.col("_rank")).alias("position"))
 
 
 def with_position(
@@ -146,3 +157,10 @@ def with_new_ids(rows: DataFrame, key: Sequence[str], last_id: int, row_count: i
     lane = F.pmod(F.xxhash64(*key), F.lit(lanes))
     turn = F.count_if(F.isnull("id")).over(Window.partitionBy(lane).orderBy(*key)) - 1
     return rows.withColumn("id", F.coalesce("id", turn * lanes + lane + (last_id + 1)))
+
+
+def greatest_new_id(numbered: DataFrame, last_id: int, row_count: int) -> int:
+    """An id that none from :func:`with_new_ids` exceeds. A single lane leaves no gaps, and so needs no look."""
+    if row_count < _ROWS_PER_ID_LANE:
+        return last_id + row_count
+    return max(last_id, numbered.select(F.max("id")).first()[0])

@@ -46,7 +46,7 @@ def read_facts(
 def orders_created_daily(tables: Tables) -> DataFrame:
     """Daily orders with the supplier's name. ``position`` numbers them newest day first, then by name."""
     orders = named_facts(tables, ORDERS).select("day", "supplier", "total_orders", "total_qty")
-    return with_row_number(orders, [F.desc("day"), F.asc("supplier")])
+    return with_row_number(orders, "day", "supplier")
 
 
 def supplier_delay_means(tables: Tables) -> DataFrame:
@@ -98,7 +98,7 @@ VIEWS = {
 
 
 def create_view(tables: Tables, name: str) -> DataFrame:
-    """Offer one of ``VIEWS`` to ``spark.sql``, ordered by position. Create it again after a load."""
+    """Offer one of ``VIEWS`` to ``spark.sql``, ordered by position. That runs nothing. Repeat it after a load."""
     rows = VIEWS[name](tables)
     # The other columns let the sort split a large tie over several tasks.
     rows.orderBy("position", *rows.columns[:2]).createOrReplaceTempView(name)

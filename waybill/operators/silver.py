@@ -11,6 +11,11 @@ from waybill.functions.times import as_instant, utc_day
 from waybill.operators.decoding import BAD_TIMESTAMP
 from waybill.operators.ordered import time_block, with_position
 from waybill.schemas import EVENT, LINEAGE, REQUIRED_FIELDS
+from waybill.sources.scratch import counted_snapshot
+
+# About as many events as make a Parquet file of 100 MB.
+LANE_ROWS = 2_000_000
+_SAMPLED_PER_LANE = 200
 
 
 def require_columns(rows: DataFrame, names: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
@@ -45,8 +50,41 @@ def to_silver(bronze: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     in ``scope``: with ``["ingest_date"]``, each arrival day is cleaned on its own. Any other column passes
     through.
     """
-    events = typed_events(bronze).drop(*(name for name in LINEAGE if name not in scope))
-    return events.distinct().withColumn("date", utc_day("timestamp"))
+    return _scoped_events(bronze, scope).distinct().withColumn("date", utc_day("timestamp"))
+
+
+def silver_by_partition(bronze: DataFrame, scope: str, lane_rows: int = LANE_ROWS) -> DataFrame:
+    """:func:`to_silver`, laid out for a table partitioned by ``scope``, at the cost of a single shuffle.
+
+    Each partition is dealt by a hash of the whole row into as many lanes as its size needs, so copies meet
+    without a shuffle of their own, and a small day still makes one file. A sample tells the sizes. It also
+    finds any row whose copies alone would swell a lane, and those are reduced before they are dealt.
+    """
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return _scoped_events(rows, [scope]).withColumn("date", utc_day("timestamp"))
+
+    events, share = dated(bronze), min(_SAMPLED_PER_LANE / lane_rows, 1.0)
+    partition, digest = F.xxhash64(scope), F.xxhash64(*(f"`{name}`" for name in events.columns))
+    keys = F.posexplode(F.array(partition, digest)).alias("of_row", "_key")
+    sampled = dated(bronze.sample(share, seed=0)).select(keys)
+    sizes = sampled.groupBy("of_row", "_key").agg((F.count("*") / (share * lane_rows)).alias("_lanes"))
+    large, any_large = counted_snapshot(sizes.where("_lanes > if(of_row = 1, 0.2, 1)"))
+    if not any_large:
+        return events.repartition(scope).distinct()
+
+    copied = large.where("of_row = 1")
+    if not copied.isEmpty():
+        hot, others = (events.join(copied, digest == copied["_key"], how) for how in ("left_semi", "left_anti"))
+        events = others.unionByName(hot.distinct())
+    lanes = large.where("of_row = 0").drop("of_row")
+    lane = F.pmod(digest, F.coalesce(F.ceil("_lanes"), F.lit(1))).alias("_lane")
+    dealt = events.join(lanes, partition == F.col("_key"), "left").select("*", lane).drop("_key", "_lanes")
+    return dealt.repartition(scope, "_lane").distinct().drop("_lane")
+
+
+def _scoped_events(bronze: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return typed_events(bronze).drop(*(name for name in LINEAGE if name not in scope))
 
 
 def clean_events(bronze: DataFrame) -> DataFrame:

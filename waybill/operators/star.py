@@ -1,6 +1,6 @@
 """From Gold rows to changes in the star schema, whether that is kept in Parquet or in a database."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
@@ -10,25 +10,31 @@ from pyspark.sql.types import TimestampType
 
 from waybill.functions.frames import union_all
 from waybill.functions.times import utc_day
-from waybill.operators.ordered import with_new_ids
-from waybill.schemas import METRICS, WAREHOUSE, Catalog, Metric
-from waybill.sources.scratch import counted_snapshot
+from waybill.operators.ordered import greatest_new_id, with_new_ids
+from waybill.schemas import DELAYS, METRICS, WAREHOUSE, Catalog, Metric
+from waybill.sources.scratch import counted_snapshot, observed_snapshot
 
 
 class Changes(NamedTuple):
-    """Rows to write to a warehouse table. They no longer depend on that table, so it may now be changed."""
+    """Rows to write to a warehouse table. They no longer depend on that table, so it may now be changed.
+
+    ``last_id`` is the greatest id in use once they are written, and ``days`` are those of fact rows, as text.
+    """
 
     rows: DataFrame
     count: int
+    last_id: int
+    days: Sequence[str] = ()
 
 
 def fact_load(gold: DataFrame, metric: Metric, snapshot_day: date | None = None) -> DataFrame:
-    """Gold rows as a fact table takes them: ``day``, the name and both measures, none of them null.
+    """Gold rows as a fact table takes them: ``day``, the name, both measures, and ``overflow``.
 
     ``day`` is the row's own ``date``, typed or ISO text. Delay and alert rows without one are a snapshot
     of ``snapshot_day``, by default today in UTC. Orders without a day and rows without a name are left
-    out. A measure that is absent, null or beyond the column's range is unknown and stored as 0. A mean is
-    rounded to four decimals, halves away from zero.
+    out. A measure that is absent or null is unknown and stored as 0. A mean is rounded to four decimals,
+    halves away from zero. If it then does not fit its column, the row cannot be stored: its measure is
+    null, and ``overflow`` holds the true value.
     """
     types = {field.name: field.dataType for field in gold.schema}
 
@@ -38,15 +44,47 @@ def fact_load(gold: DataFrame, metric: Metric, snapshot_day: date | None = None)
     day = utc_day("date") if types.get("date") == TimestampType() else column("date").cast("date")
     if not metric.always_daily:
         day = F.coalesce(day, F.lit(snapshot_day or datetime.now(UTC).date()))
-    measures = (
-        F.coalesce(column(name).try_cast(kind), F.lit(0).cast(kind)).alias(name)
-        for name, kind in metric.fact_schema.items()
-        if name in metric.measures
-    )
-    name = metric.catalog.event_field
+    name, measures = metric.catalog.event_field, stored_measures(metric, *map(column, metric.measures))
     return gold.select(day.alias("day"), name, *measures).where(F.isnotnull("day") & F.isnotnull(name))
 
 
+def stored_measures(metric: Metric, count: Column, measure: Column) -> list[Column]:
+    """Both measures in their stored types, and ``overflow``, as :func:`fact_load` describes them."""
+    fitted = F.coalesce(measure, F.lit(0)).try_cast(metric.fact_type)
+    return [
+        F.coalesce(count, F.lit(0)).cast("bigint").alias(metric.count_column),
+        fitted.alias(metric.measure_column),
+        F.when(fitted.isNull(), measure.cast("double")).alias("overflow"),
+    ]
+
+
+def folded_measures(metric: Metric) -> list[Column]:
+    """The :func:`stored_measures` of several supplier facts as one. Means are weighted by their counts."""
+    count, measure = metric.measures
+    if metric != DELAYS:
+        return stored_measures(metric, F.sum(count), F.sum(measure))
+    # Rounded in whole ten-thousandths, because a decimal quotient would be rounded twice.
+    units = f"sum(CAST({measure} * 10000 AS decimal(10, 0)) * {count})"
+    mean = f"(2 * {units} + int(sign({units})) * abs(sum({count}))) div (2 * nullif(sum({count}), 0)) * 0.0001"
+    return stored_measures(metric, F.sum(count), F.expr(f"if(count(*) = 1, max({measure}), {mean})"))
+
+
+def storable(load: DataFrame) -> DataFrame:
+    """The rows of a :func:`fact_load` that fit their table."""
+    return load.where("overflow IS NULL").drop("overflow")
+
+
+def overflowing(load: DataFrame, metric: Metric) -> DataFrame:
+    """The other rows, each with its ``fact``, ``day``, ``name``, ``event_count`` and true ``measure``."""
+    return load.where("overflow IS NOT NULL").selectExpr(
+        f"'{metric.name}' AS fact",
+        "day",
+        f"{metric.catalog.event_field} AS name",
+        f"{metric.count_column} AS event_count",
+        "overflow AS measure",
+    )
+
+
 def last_ids(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The greatest id in use for each warehouse table, 0 for one that is empty or not given.
 
@@ -71,7 +109,8 @@ def new_entries(catalog: Catalog, entries: DataFrame, sources: Iterable[DataFram
     name = catalog.name_column
     names = union_all(rows.selectExpr(f"{catalog.event_field} AS {name}") for rows in sources)
     unlisted, count = counted_snapshot(names.dropna().distinct().join(entries, name, "left_anti"))
-    return Changes(with_new_ids(unlisted.selectExpr("bigint(NULL) AS id", name), [name], last_id, count), count)
+    numbered = with_new_ids(unlisted.selectExpr("bigint(NULL) AS id", name), [name], last_id, count)
+    return Changes(numbered, count, greatest_new_id(numbered, last_id, count))
 
 
 def with_owner_id(load: DataFrame, catalog: Catalog, entries: DataFrame) -> DataFrame:
@@ -104,6 +143,8 @@ def changed_facts(metric: Metric, load: DataFrame, stored: DataFrame, last_id: i
     before = stored.select("id", *metric.fact_key, "created_at", F.struct(*metric.measures).alias("before"))
     matched = unique.join(before, metric.fact_key, "left")
     differing = matched.where(~F.equal_null("before", F.struct(*metric.measures)))
-    changes, count = counted_snapshot(differing.select(*metric.fact_schema))
-    numbered = with_new_ids(changes, metric.fact_key, last_id, count)
-    return Changes(numbered.withColumn("created_at", F.coalesce("created_at", F.lit(load_time))), count)
+    days = F.concat_ws(" ", F.collect_set(F.col("day").cast("string")))
+    changes, seen = observed_snapshot(differing.select(*metric.fact_schema), count=F.count("*"), days=days)
+    numbered = with_new_ids(changes, metric.fact_key, last_id, seen["count"])
+    rows = numbered.withColumn("created_at", F.coalesce("created_at", F.lit(load_time)))
+    return Changes(rows, seen["count"], greatest_new_id(numbered, last_id, seen["count"]), seen["days"].split())

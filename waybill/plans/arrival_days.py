@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from waybill.operators import dashboard
 from waybill.operators.silver import is_complete, require_columns
-from waybill.plans.transform import layer_row_counts, stored_silver, write_gold, write_silver
-from waybill.schemas import METRICS
+from waybill.plans.transform import layer_row_counts, write_gold, write_silver
+from waybill.schemas import EVENT, METRICS
 from waybill.session import in_parallel
 from waybill.sources.lake import Lake
+from waybill.sources.scratch import snapshot, temporary_snapshots
+from waybill.sources.table import Day
 
 
 def transform_arrival_days(lake: Lake, bronze: DataFrame) -> None:
@@ -20,20 +22,18 @@ def transform_arrival_days(lake: Lake, bronze: DataFrame) -> None:
     Days do not see each other, so an event that arrives on two days counts in both.
     """
     layers = lake.by_arrival_day
-    intake = (
-        require_columns(bronze)
-        .groupBy("ingest_date")
-        .agg(F.count("*").alias("bronze_rows"), F.count_if(~is_complete()).alias("incomplete_rows"))
-    )
-    done = in_parallel(
-        lake.spark,
-        {
-            "silver": partial(write_silver, layers, bronze),
-            "intake": partial(lake.intake.replace_partitions, intake),
-            "days": partial(lake.intake.days_of, bronze),
-        },
-    )
-    write_gold(layers, stored_silver(layers, bronze, done["days"]))
+
+    def count_intake() -> dict[Day, bool]:
+        """Store each day's counts, and return whether it has a complete row."""
+        counts = F.count("*").alias("bronze_rows"), F.count_if(~is_complete()).alias("incomplete_rows")
+        intake = snapshot(require_columns(bronze).groupBy("ingest_date").agg(*counts))
+        lake.intake.replace_partitions(intake)
+        return dict(intake.selectExpr("string(ingest_date)", "bronze_rows > incomplete_rows").collect())
+
+    with temporary_snapshots(lake.spark):
+        days = in_parallel(lake.spark, {"silver": partial(write_silver, layers, bronze), "days": count_intake})["days"]
+        layers.silver.clear([day for day, has_events in days.items() if not has_events])
+        write_gold(layers, layers.silver.read(days).drop(*(set(EVENT) - set(bronze.columns))), days)
 
 
 def stage_counts(lake: Lake) -> DataFrame:

@@ -1,86 +1,117 @@
-"""One wide table from JSON records with differing keys, for finding out what senders really send."""
+"""Wide tables from JSON records with differing keys, for finding out and keeping what senders really send.
+
+Every key gets a column. Its name is made plain and distinct, and its metadata holds the exact ``key``, which
+:func:`key_columns` reads back in any later session.
+"""
 
 import re
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from waybill.functions.records import value_kinds, with_strict_object
+from waybill.functions.records import is_strict_object, members, source_kind, source_text
+from waybill.operators.decoding import decode_lines
+from waybill.operators.silver import silver_by_partition
+from waybill.schemas import EVENT, LINEAGE
 from waybill.sources.scratch import snapshot
 
-_IDENTITY = ("file_name", "line_no")
-_OVERFLOW = "other_fields"
-_SPARK_TYPES = {"integer": "bigint", "number": "double", "boolean": "boolean"}
-
+# Spark cannot plan a table with more columns than about this.
+WIDEST_TABLE = 50_000
 
-def parse_objects(lines: DataFrame) -> DataFrame:
-    """The lines that are one strict JSON object, as ``entries`` of field, value text and kind of value.
-
-    Of a repeated key, only the last entry stays.
-    """
-    objects = with_strict_object(lines, "object", F.col("line_text"), "map<string,string>")
-    parts = objects.where("object IS NOT NULL").select(
-        *_IDENTITY,
-        F.reverse(F.map_keys("object")).alias("field"),
-        F.reverse(F.map_values("object")).alias("value"),
-        F.reverse(value_kinds(F.col("line_text"))).alias("kind"),
-    )
-    entries = F.arrays_zip("field", "value", "kind")
-    last_ones = F.filter(entries, lambda entry, i: F.array_position("field", entry["field"]) == i + 1)
-    has_repeats = F.size(F.array_distinct("field")) < F.size("field")
-    return parts.select(*_IDENTITY, F.when(has_repeats, last_ones).otherwise(entries).alias("entries"))
+_IDENTITY = ("file_name", "line_no")
 
 
 def describe_fields(objects: DataFrame) -> DataFrame:
-    """Per top-level key: the type that all its values fit, and in how many records and files it occurs."""
+    """Per key in column ``members``: the type that all its values fit, and in how many records and files it occurs."""
     column_type = F.expr(
         """CASE WHEN min(kind) = max(kind) THEN min(kind)
                 WHEN min(kind) = 'integer' AND max(kind) = 'number' THEN 'number'
                 ELSE 'string' END"""
     )
     per_file = (
-        objects.select("file_name", F.inline("entries"))
-        .groupBy("field", "kind", "file_name")
-        .agg(
-            F.count("*").alias("records"),
-            F.expr("bool_or(kind = 'integer' AND try_cast(value AS bigint) IS NULL)").alias("beyond_64_bits"),
-        )
+        objects.select("file_name", F.inline("members"))
+        .groupBy(F.col("key").alias("field"), source_kind(F.col("source")).alias("kind"), "file_name")
+        .agg(F.count("*").alias("records"), F.expr("bool_or(try_cast(source AS bigint) IS NULL)").alias("unfit"))
     )
     return per_file.groupBy("field").agg(
         column_type.alias("column_type"),
         F.sum("records").alias("records"),
         F.expr("sum(if(kind IS NULL, 0, records))").alias("non_null"),
         F.count_distinct("file_name").alias("files"),
-        F.bool_or("beyond_64_bits").alias("beyond_64_bits"),
+        F.expr("bool_or(kind <=> 'integer' AND unfit)").alias("beyond_64_bits"),
     )
 
 
-def unify_shapes(lines: DataFrame, path: str, max_columns: int = 1000) -> DataFrame:
-    """Write a new table at ``path`` with a row per record and a column per key, and describe its columns.
+def unify_shapes(lines: DataFrame, path: str) -> DataFrame:
+    """Write a new table at ``path`` with a row per JSON object and a column per key, and describe its columns.
 
-    An absent key is null. Mixed values, objects, arrays and integers beyond 64 bits are kept as text. Each
-    column's metadata holds its exact key. Should senders use more than ``max_columns`` keys, the rarest are
-    kept together in the map column ``other_fields``.
+    An absent key is null. Mixed values, objects, arrays and integers beyond 64 bits are kept as text.
     """
-    objects = snapshot(parse_objects(lines))
+    objects = lines.where(is_strict_object(F.col("line_text")))
+    objects = snapshot(objects.select(*_IDENTITY, members("line_text").alias("members")))
     fields = snapshot(describe_fields(objects))
-    widest = fields.orderBy(F.desc("records"), "field").take(max_columns)
-
-    taken = {*_IDENTITY, _OVERFLOW}
-    columns = []
-    for field in widest:
-        kind = "string" if field.beyond_64_bits else _SPARK_TYPES.get(field.column_type, "string")
-        value = F.col("values")[field.field].cast(kind)
-        columns.append(value.alias(_column_name(field.field, taken), metadata={"key": field.field}))
-    others = F.map_filter("values", lambda key, _: ~key.isin([field.field for field in widest]))
-    values = objects.withColumn("values", F.map_from_arrays("entries.field", "entries.value"))
-    values.select(*_IDENTITY, *columns, others.alias(_OVERFLOW)).write.parquet(path)
+    stored_type = """CASE WHEN beyond_64_bits THEN 'string' WHEN column_type = 'integer' THEN 'bigint'
+                          WHEN column_type = 'number' THEN 'double' WHEN column_type = 'boolean' THEN 'boolean'
+                          ELSE 'string' END"""
+    _widened(objects, fields.selectExpr("field", stored_type), _IDENTITY).write.parquet(path)
     return fields.drop("beyond_64_bits")
 
 
+def carry_extra_fields(lines: DataFrame, folder: str) -> DataFrame:
+    """Write the sound lines as new tables ``bronze`` and ``silver`` in ``folder``, and return the stored Silver.
+
+    Each key beyond the event fields is a column: numeric if all its values are numbers, otherwise text. Events
+    that differ only in such a column both stay in Silver.
+    """
+    extras = F.filter(members("raw"), lambda member: ~member["key"].isin(*EVENT)).alias("members")
+    records = snapshot(decode_lines(lines).where("reason IS NULL").select(*EVENT, *_IDENTITY, "ingest_date", extras))
+    stored_type = """CASE WHEN column_type = 'integer' AND NOT beyond_64_bits THEN 'bigint'
+                          WHEN column_type IN ('integer', 'number') THEN 'double' ELSE 'string' END"""
+    wide = _widened(records, describe_fields(records).selectExpr("field", stored_type), [*EVENT, *LINEAGE, "date"])
+    bronze = _stored(wide.hint("rebalance", "ingest_date"), f"{folder}/bronze", "ingest_date")
+    return _stored(silver_by_partition(bronze, "date"), f"{folder}/silver", "date")
+
+
+def key_columns(table: DataFrame) -> dict[str, str]:
+    """The name of each key's column in a wide table."""
+    return {field.metadata["key"]: field.name for field in table.schema if "key" in field.metadata}
+
+
+def extra_values(silver: DataFrame) -> DataFrame:
+    """A wide Silver table in long form: a row for each event and extra value, or one of nulls if it has none."""
+    texts = {field.name for field in silver.schema if field.dataType == StringType()}
+
+    def entry(key: str, name: str) -> Column:
+        values = (F.lit(None), name) if name in texts else (name, F.lit(None))
+        return F.struct(F.lit(key), *values).cast(entry_type)
+
+    entry_type = "struct<field: string, number_value: double, text_value: string>"
+    entries = F.array(*(entry(*pair) for pair in key_columns(silver).items())).cast(f"array<{entry_type}>")
+    present = F.filter(entries, lambda found: found["number_value"].isNotNull() | found["text_value"].isNotNull())
+    return silver.select("event_id", "timestamp", F.inline_outer(present))
+
+
+def _widened(rows: DataFrame, key_types: DataFrame, reserved: Iterable[str]) -> DataFrame:
+    """Replace ``members`` with a column for each row of ``key_types``, which gives a key and its type."""
+    keys = sorted(key_types.take(WIDEST_TABLE + 1))
+    if len(keys) > WIDEST_TABLE:
+        raise ValueError(f"the records use over {WIDEST_TABLE} different keys, and no table can have a column for each")
+    taken, values = set(reserved), F.col("members")
+    columns = [values[key].cast(kind).alias(_column_name(key, taken), metadata={"key": key}) for key, kind in keys]
+    as_map = F.map_from_arrays("members.key", F.transform("members.source", source_text))
+    return rows.withColumn("members", as_map).select(*rows.drop("members").columns, *columns)
+
+
+def _stored(rows: DataFrame, path: str, day: str) -> DataFrame:
+    rows.write.partitionBy(day).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _column_name(key: str, taken: set[str]) -> str:
     """A plain column name for a key, kept apart from ``taken`` even where Spark ignores case."""
-    stem = name = re.sub(r"\W", "_", key, flags=re.ASCII) or "_"
+    stem = name = re.sub(r"\W", "_", key, flags=re.ASCII).lstrip("_") or "key"
     suffix = 1
     while name.lower() in taken:
         suffix += 1

@@ -1,7 +1,8 @@
 """The transform cycle: Bronze through Silver and Gold, by event day, into the warehouse."""
 
+import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
@@ -10,16 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from waybill.functions.aggregates import total
 from waybill.functions.frames import union_all
-from waybill.operators.gold import to_gold
-from waybill.operators.silver import clean_events, invalid_times, is_type, require_columns, to_silver
+from waybill.operators.gold import aggregate_together, allowed_metrics, table_of
+from waybill.operators.silver import clean_events, invalid_times, require_columns, silver_by_partition
 from waybill.operators.star import with_owner_name
 from waybill.plans.ingest import FileLoad, load_files
 from waybill.plans.warehouse import load_gold
-from waybill.schemas import EVENT, ORDERS, SUPPLIERS, Metric
+from waybill.schemas import EVENT, ORDERS, Metric
 from waybill.session import cached, in_parallel
 from waybill.sources.lake import Lake, Layers
-from waybill.sources.scratch import snapshot
+from waybill.sources.scratch import observed_snapshot, snapshot, temporary_snapshots
 from waybill.sources.table import Day
 
 log = logging.getLogger(__name__)
@@ -27,23 +29,29 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CycleReport:
-    """The event days that one cycle touched (``None`` for all) and the rows that it wrote at each stage."""
+    """The event days that one cycle touched (``None`` for all) and the rows that it wrote at each stage.
+
+    ``read`` counts the Silver rows that Gold was made from, and ``set_aside`` the fact rows whose mean overflows.
+    """
 
     days: list[Day] | None
-    rejected: int
-    silver: int
+    read: int
     gold: dict[str, int]
     facts: dict[str, int]
+    set_aside: int
+    silver: int = 0
+    rejected: int = 0
 
 
-def write_silver(layers: Layers, bronze: DataFrame, time_ordered: bool = False) -> int:
+def write_silver(layers: Layers, bronze: DataFrame, time_ordered: bool = False, timed_only: bool = False) -> int:
     """Clean Bronze into Silver, replacing the partitions it has events for.
 
     ``bronze`` must hold everything known about those partitions; :func:`apply_arrivals` merges instead.
-    With ``time_ordered``, each file is sorted by event time.
+    With ``time_ordered``, each file is sorted by event time. ``timed_only`` leaves out unreadable times.
     """
     table = replace(layers.silver, sort_by=["timestamp"]) if time_ordered else layers.silver
-    written = table.replace_partitions(to_silver(bronze, [layers.scope]))
+    events = silver_by_partition(bronze, layers.scope)
+    written = table.replace_partitions(events.dropna(subset="timestamp") if timed_only else events, lambda rows: rows)
     log.info("silver: %d rows written", written)
     return written
 
@@ -54,29 +62,25 @@ def reject_invalid_times(lake: Lake, bronze: DataFrame) -> int:
     return lake.rejected_events.append_missing(invalid_times(bronze)) if is_text else 0
 
 
-def stored_silver(layers: Layers, bronze: DataFrame, days: list[Day] | None = None) -> DataFrame:
-    """Stored Silver without the event fields that ``bronze`` lacks, so that Gold skips the tables needing them."""
-    return layers.silver.read(days).drop(*(set(EVENT) - set(bronze.columns)))
+def write_gold(layers: Layers, silver: DataFrame, days: Collection[Day] = ()) -> tuple[int, dict[Metric, int]]:
+    """Aggregate whole days of Silver into each Gold table that its columns allow, replacing those days there.
 
+    Any further ``days`` are taken to have no events. Returns the rows read, and those written to each table.
+    """
+    found = F.to_json(F.collect_set(F.array(F.col(layers.scope).cast("string"), "gold_table")))
+    together, seen = observed_snapshot(aggregate_together(silver, layers.scope), read=total("event_count"), found=found)
+    filled = set(map(tuple, json.loads(seen["found"])))
+    days = {day and str(day) for day in days} | {day for day, _ in filled}
 
-def write_gold(layers: Layers, silver: DataFrame) -> dict[Metric, int]:
-    """Aggregate whole days of Silver into each Gold table that its columns allow, replacing those days there."""
-    tables = to_gold(silver, [layers.scope])
-    writes = {metric: partial(layers.gold[metric].replace_partitions, rows) for metric, rows in tables.items()}
-    has_events = (F.bool_or(is_type(metric.event_type)).alias(metric.name) for metric in tables)
-    census = (
-        silver.groupBy(layers.scope)
-        .agg(F.count("*").alias("rows"), *has_events)
-        .withColumn(layers.scope, F.col(layers.scope).cast("string"))
-    )
-    written = in_parallel(silver.sparkSession, writes | {"days": census.collect})
-    days = written.pop("days")
-    # A day that now has no events of a type must not keep the rows of an earlier run.
-    for metric in tables:
-        layers.gold[metric].clear([day[layers.scope] for day in days if not day[metric.name]])
-    counts = {metric.name: rows for metric, rows in written.items()}
-    log.info("gold: %d rows read, written %s", sum(day.rows for day in days), counts)
-    return written
+    def write(metric: Metric) -> int:
+        # A day that now has no events of a type must not keep the rows of an earlier run.
+        empty = [day for day in days if (day, metric.name) not in filled]
+        layers.gold[metric].clear(empty)
+        return layers.gold[metric].replace_partitions(table_of(together, metric)) if len(empty) < len(days) else 0
+
+    written = in_parallel(silver.sparkSession, {metric: partial(write, metric) for metric in allowed_metrics(silver)})
+    log.info("gold: %d rows read, written %s", seen["read"], {metric.name: rows for metric, rows in written.items()})
+    return seen["read"], written
 
 
 def layer_row_counts(layers: Layers) -> DataFrame:
@@ -88,8 +92,7 @@ def layer_row_counts(layers: Layers) -> DataFrame:
 
 def rebuild(lake: Lake, bronze: DataFrame, load_time: datetime | None = None) -> CycleReport:
     """Run one cycle over all of Bronze, replacing the Silver and Gold of every day it has events for."""
-    store = partial(lake.by_event_day.silver.replace_partitions, clean_events(bronze))
-    return _cycle(lake, bronze, store, None, load_time)
+    return _cycle(lake, bronze, partial(write_silver, lake.by_event_day, bronze, timed_only=True), None, load_time)
 
 
 def apply_arrivals(lake: Lake, bronze: DataFrame, load_time: datetime | None = None) -> CycleReport:
@@ -100,7 +103,27 @@ def apply_arrivals(lake: Lake, bronze: DataFrame, load_time: datetime | None = N
     """
     silver = lake.by_event_day.silver
     with cached(clean_events(bronze)) as events:
-        return _cycle(lake, bronze, partial(silver.append_missing, events), silver.days_of(events), load_time)
+        days = silver.days_of(events)
+        return _cycle(lake, bronze, partial(silver.append_missing, events, days), days, load_time)
+
+
+def load_silver(
+    lake: Lake, days: list[Day] | None = None, load_time: datetime | None = None, without: Collection[str] = ()
+) -> CycleReport:
+    """Take some days of stored Silver, or all, to Gold and the warehouse, however Silver was filled.
+
+    Bronze is not read and Silver is not changed. The metrics that need a field named in ``without`` are skipped.
+    """
+    layers = lake.by_event_day
+    read, gold = write_gold(layers, layers.silver.read(days).drop(*without).where("date IS NOT NULL"))
+    merges = load_gold(lake, {metric: layers.gold[metric].read(days) for metric in gold if gold[metric]}, load_time)
+    return CycleReport(
+        days=days,
+        read=read,
+        gold={metric.name: rows for metric, rows in gold.items()},
+        facts={metric.name: merges[metric].changed if metric in merges else 0 for metric in gold},
+        set_aside=sum(merge.set_aside for merge in merges.values()),
+    )
 
 
 def run_file_mode(lake: Lake, path: str, load_time: datetime | None = None) -> tuple[FileLoad, CycleReport]:
@@ -109,19 +132,34 @@ def run_file_mode(lake: Lake, path: str, load_time: datetime | None = None) -> t
     return load, apply_arrivals(lake, lake.bronze.read(load.days), load_time)
 
 
+def restated_facts(
+    lake: Lake, metrics: Collection[Metric], days: list[Day], change: Callable[[], object]
+) -> dict[Metric, DataFrame]:
+    """Run ``change``, and return the fact rows of ``days`` whose count it changed.
+
+    Each has its owner's name, and its earlier measures as ``count_before`` and ``measure_before``, null if it is new.
+    """
+
+    def before(metric: Metric) -> DataFrame:
+        lake.facts[metric].recover()
+        measures = f"{metric.count_column} AS count_before", f"{metric.measure_column} AS measure_before"
+        return snapshot(lake.facts[metric].read(days).selectExpr(*metric.fact_key, *measures))
+
+    def changed(metric: Metric) -> DataFrame:
+        both = lake.facts[metric].read(days).join(earlier[metric], metric.fact_key, "left")
+        differing = both.where(~F.equal_null("count_before", metric.count_column))
+        return with_owner_name(differing, metric.catalog, lake.catalogs[metric.catalog].read())
+
+    earlier = in_parallel(lake.spark, {metric: partial(before, metric) for metric in metrics})
+    change()
+    return {metric: changed(metric) for metric in metrics}
+
+
 def restate_orders(lake: Lake, bronze: DataFrame, through: date, load_time: datetime | None = None) -> DataFrame:
     """Apply newly arrived rows, and list the daily order totals up to day ``through`` that they change."""
     days = lake.by_event_day.silver.days_of(clean_events(bronze).where(F.col("date") <= through))
-
-    def totals(when: str) -> DataFrame:
-        closed = lake.facts[ORDERS].read(days)
-        return closed.selectExpr(*ORDERS.fact_key, f"total_orders AS orders_{when}", f"total_qty AS qty_{when}")
-
-    lake.facts[ORDERS].recover()
-    before = snapshot(totals("before"))
-    apply_arrivals(lake, bronze, load_time)
-    changed = totals("after").join(before, ORDERS.fact_key, "left").where("NOT orders_before <=> orders_after")
-    return with_owner_name(changed, SUPPLIERS, lake.catalogs[SUPPLIERS].read()).select(
+    changed = restated_facts(lake, [ORDERS], days, partial(apply_arrivals, lake, bronze, load_time))[ORDERS]
+    return changed.select("day", "supplier", "count_before", "measure_before", *ORDERS.measures).toDF(
         "day", "supplier", "orders_before", "qty_before", "orders_after", "qty_after"
     )
 
@@ -134,16 +172,9 @@ def _cycle(
     load_time: datetime | None,
 ) -> CycleReport:
     """Store Silver and the rejects, then take some days of Silver, or all, on to Gold and the warehouse."""
-    layers = lake.by_event_day
-    layers.silver.recover()
-    written = in_parallel(lake.spark, {"silver": store_silver, "rejected": partial(reject_invalid_times, lake, bronze)})
-    log.info("silver: %(silver)d rows written, %(rejected)d rejected", written)
-
-    gold = write_gold(layers, stored_silver(layers, bronze, days).where("date IS NOT NULL"))
-    merges = load_gold(lake, {metric: layers.gold[metric].read(days) for metric in gold}, load_time)
-    return CycleReport(
-        days=days,
-        **written,
-        gold={metric.name: rows for metric, rows in gold.items()},
-        facts={metric.name: merge.changed for metric, merge in merges.items()},
-    )
+    lake.by_event_day.silver.recover()
+    with temporary_snapshots(lake.spark):
+        rejects = partial(reject_invalid_times, lake, bronze)
+        written = in_parallel(lake.spark, {"silver": store_silver, "rejected": rejects})
+        log.info("silver: %(silver)d rows written, %(rejected)d rejected", written)
+        return replace(load_silver(lake, days, load_time, set(EVENT) - set(bronze.columns)), **written)

@@ -1,4 +1,4 @@
-"""Keeping the star schema in a lake: catalogs only grow, and facts are upserted a day at a time."""
+"""Keeping the star schema in a lake: a load only adds to the catalogs, and facts are upserted a day at a time."""
 
 import logging
 from collections.abc import Iterable, Mapping
@@ -10,45 +10,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators import star
-from waybill.schemas import Catalog, Metric
+from waybill.schemas import SUPPLIERS, WAREHOUSE, Catalog, Metric
 from waybill.session import in_parallel
+from waybill.sources.files import Location
 from waybill.sources.lake import Lake
+from waybill.sources.scratch import snapshot
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class FactMerge:
-    """One fact table's part in a load: the rows offered, how many changed it, and its last id before."""
+    """One fact table's part in a load.
+
+    It holds the rows offered, how many of them changed the table, how many were set aside because their
+    measure overflows, and the table's last id before.
+    """
 
     metric: Metric
     load: DataFrame
     changed: int
+    set_aside: int
     last_id_before: int
 
 
 def import_warehouse(lake: Lake, tables: Mapping[str, DataFrame]) -> None:
     """Take over existing catalogs and facts, by table name, with their ids. Repeating this adds nothing."""
+    for name in WAREHOUSE:
+        _id_mark(lake, name).write_number(None)
     copies = {name: partial(lake.warehouse[name].append_missing, rows) for name, rows in tables.items()}
     log.info("warehouse rows imported: %s", in_parallel(lake.spark, copies))
 
 
 def last_ids(lake: Lake) -> dict[str, int]:
-    """The greatest id in use in each warehouse table, once any stopped rewrite has been finished."""
-    for table in lake.facts.values():
+    """For each warehouse table, an id that none in use exceeds. Any stopped rewrite is finished first.
+
+    Loads raise a mark before they use new ids, so the tables are scanned only after an import.
+    """
+    for table in lake.warehouse.values():
         table.recover()
-    stored = {name: table.read() for name, table in lake.warehouse.items() if table.holds()}
-    return star.last_ids(stored)
+    marks = {name: _id_mark(lake, name).read_number() for name in WAREHOUSE}
+    if unknown := [name for name, mark in marks.items() if mark is None]:
+        scanned = star.last_ids({name: table.read() for name, table in lake.warehouse.items() if table.holds()})
+        for name in unknown:
+            marks[name] = scanned[name]
+            _id_mark(lake, name).write_number(scanned[name])
+    return marks
+
+
+def _id_mark(lake: Lake, table: str) -> Location:
+    return lake.mark(f"last_id_of_{table}")
 
 
 def extend_catalog(lake: Lake, catalog: Catalog, sources: Iterable[DataFrame], last_id: int) -> int:
     """List the names in ``sources`` that the catalog lacks, and return how many there were."""
     table = lake.catalogs[catalog]
-    entries, count = star.new_entries(catalog, table.read(), sources, last_id)
-    if count:
-        table.append(entries)
-    log.info("%s: %d entries added", catalog.table, count)
-    return count
+    entries = star.new_entries(catalog, table.read(), sources, last_id)
+    if entries.count:
+        _id_mark(lake, catalog.table).write_number(entries.last_id)
+        table.append(entries.rows)
+    log.info("%s: %d entries added", catalog.table, entries.count)
+    return entries.count
 
 
 def load_gold(
@@ -60,31 +82,55 @@ def load_gold(
     """Upsert Gold tables into the warehouse by day and name. They are read more than once, so store them first.
 
     A matching row takes the loaded measures and keeps its ``id`` and ``created_at``; a new row is stamped
-    with ``load_time``, by default now. Catalogs are written before facts, so that a stop in between leaves
-    no fact without its owner. Only days with a change are rewritten, so a rerun writes nothing.
+    with ``load_time``, by default now. A row whose mean overflows its column goes to the lake's rejected facts
+    instead. Catalogs are written before facts, so that a stop in between leaves no fact without its owner.
+    Only days with a change are rewritten, so a rerun writes nothing.
     """
     load_time = load_time or datetime.now(UTC)
-    loads = {metric: star.fact_load(rows, metric, snapshot_day) for metric, rows in gold.items()}
+    loads = {m: _in_kept_spellings(lake, m, star.fact_load(rows, m, snapshot_day)) for m, rows in gold.items()}
     ids = last_ids(lake)
 
     def extend(catalog: Catalog) -> int:
         sources = [rows for metric, rows in loads.items() if metric.catalog == catalog]
         return extend_catalog(lake, catalog, sources, ids[catalog.table])
 
+    def survey(metric: Metric) -> dict[str, int]:
+        overflows = dict(loads[metric].groupBy(F.col("day").cast("string")).agg(F.count("overflow")).collect())
+        if any(overflows.values()):
+            set_aside(lake, metric, loads[metric])
+        return overflows
+
     def merge(metric: Metric) -> FactMerge:
-        table, load, last_id = lake.facts[metric], loads[metric], ids[metric.fact_table]
+        table, load, last_id = lake.facts[metric], star.storable(loads[metric]), ids[metric.fact_table]
         by_id = star.with_owner_id(load, metric.catalog, lake.catalogs[metric.catalog].read())
-        stored = table.read(table.days_of(load) if table.holds() else [])
-        changes, changed = star.changed_facts(metric, by_id, stored, last_id, load_time)
-        if changed:
-            table.upsert(changes, metric.fact_key)
-        log.info("%s: %d rows inserted or changed", metric.fact_table, changed)
-        return FactMerge(metric, load, changed, last_id)
-
-    in_parallel(lake.spark, {metric.catalog: partial(extend, metric.catalog) for metric in loads})
+        changes = star.changed_facts(metric, by_id, table.read(overflows_by_day[metric]), last_id, load_time)
+        if changes.count:
+            _id_mark(lake, metric.fact_table).write_number(changes.last_id)
+            table.upsert(changes.rows, metric.fact_key, changes.days)
+        log.info("%s: %d rows inserted or changed", metric.fact_table, changes.count)
+        return FactMerge(metric, load, changes.count, sum(overflows_by_day[metric].values()), last_id)
+
+    extensions = {metric.catalog: partial(extend, metric.catalog) for metric in loads}
+    overflows_by_day = in_parallel(lake.spark, extensions | {metric: partial(survey, metric) for metric in loads})
     return in_parallel(lake.spark, {metric: partial(merge, metric) for metric in loads})
 
 
+def set_aside(lake: Lake, metric: Metric, load: DataFrame) -> None:
+    """Keep the rows of a load whose measure overflows in the lake's rejected facts, and warn of new ones."""
+    if added := lake.rejected_facts.append_missing(star.overflowing(load, metric)):
+        log.warning("%s: %d rows do not fit and are listed in %s", metric.fact_table, added, lake.rejected_facts.path)
+
+
+def _in_kept_spellings(lake: Lake, metric: Metric, load: DataFrame) -> DataFrame:
+    """Credit the rows of a retired spelling to the entry that it went into, so that a load undoes no merge."""
+    if metric.catalog != SUPPLIERS or not lake.retired_spellings.holds():
+        return load
+    kept = lake.retired_spellings.read().selectExpr("spelling AS supplier", "supplier AS kept").distinct()
+    renamed = star.storable(load).join(kept, "supplier", "left")
+    folded = renamed.groupBy("day", F.coalesce("kept", "supplier").alias("supplier")).agg(*star.folded_measures(metric))
+    return snapshot(folded.unionByName(load.where("overflow IS NOT NULL")))
+
+
 def stored_facts(lake: Lake, metric: Metric) -> DataFrame:
     """The stored rows of a fact table whose owner is listed, with the owner's name."""
     entries = lake.catalogs[metric.catalog].read()

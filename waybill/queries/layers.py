@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.functions.times import as_instant, delay_days
 from waybill.operators import dashboard
 from waybill.operators.gold import STACKED_MEASURES, aggregate, stack_metrics
-from waybill.operators.silver import first_per_key, in_time_order, of_type, to_silver
+from waybill.operators.silver import first_per_key, in_time_order, of_type
 from waybill.plans.arrival_days import day_charts, day_kpis, stage_counts, transform_arrival_days
 from waybill.plans.stored_bronze import skipping_bad_files
 from waybill.plans.transform import reject_invalid_times, write_gold, write_silver
 from waybill.queries.common import DASHBOARD_DAY, new_lake, query
 from waybill.schemas import ALERTS, DELAYS, ORDER_DELAYED, ORDERS
-from waybill.sources.dataset import BRONZE, read_bronze, read_events, table_path
+from waybill.sources.dataset import BRONZE, read_bronze, read_events, read_silver, table_path
 from waybill.sources.lake import Lake, Layers
 
 
@@ -36,7 +36,7 @@ def silver_time_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def dedup_first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest Silver row of each event id, and how many others that drops."""
-    return first_per_key(_silver(spark, data_dir))
+    return first_per_key(read_silver(spark, data_dir))
 
 
 @query
@@ -51,19 +51,19 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def gold_orders_created(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and units per supplier and day over all history."""
-    return aggregate(_silver(spark, data_dir), ORDERS)
+    return aggregate(read_silver(spark, data_dir), ORDERS)
 
 
 @query
 def gold_orders_delayed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays and their mean length per supplier over all history, ranked by number of delays."""
-    return dashboard.delay_ranking(aggregate(_silver(spark, data_dir), DELAYS))
+    return dashboard.delay_ranking(aggregate(read_silver(spark, data_dir), DELAYS))
 
 
 @query
 def gold_inventory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Low-stock alerts and the lowest threshold per SKU over all history."""
-    return aggregate(_silver(spark, data_dir), ALERTS)
+    return aggregate(read_silver(spark, data_dir), ALERTS)
 
 
 @query
@@ -75,19 +75,19 @@ def orders_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def orders_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total orders and units, and the average number of orders per supplier, over all history."""
-    return dashboard.kpis({ORDERS: aggregate(_silver(spark, data_dir), ORDERS)})
+    return dashboard.kpis({ORDERS: aggregate(read_silver(spark, data_dir), ORDERS)})
 
 
 @query
 def delay_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total delays and the mean of the suppliers' mean delays, over all history."""
-    return dashboard.kpis({DELAYS: aggregate(_silver(spark, data_dir), DELAYS)})
+    return dashboard.kpis({DELAYS: aggregate(read_silver(spark, data_dir), DELAYS)})
 
 
 @query
 def inventory_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total low-stock alerts and the lowest threshold, over all history."""
-    return dashboard.kpis({ALERTS: aggregate(_silver(spark, data_dir), ALERTS)})
+    return dashboard.kpis({ALERTS: aggregate(read_silver(spark, data_dir), ALERTS)})
 
 
 @query
@@ -135,10 +135,6 @@ def dashboard_day_charts(spark: SparkSession, data_dir: str, day: date = DASHBOA
     return day_charts(_arrival_days(spark, data_dir), day)
 
 
-def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_silver(read_bronze(spark, data_dir))
-
-
 def _arrival_days(spark: SparkSession, data_dir: str) -> Lake:
     lake = new_lake(spark)
     transform_arrival_days(lake, read_bronze(spark, data_dir))

@@ -47,14 +47,9 @@ MESSAGE: Schema = {
 
 LINE: Schema = {"file_name": "string", "line_no": "bigint", "landed_at": "timestamp", "line_text": "string"}
 
-REJECT: Schema = {
-    "source": "string",
-    "origin": "string",
-    "position": "bigint",
-    "reason": "string",
-    "raw": "binary",
-    "ingest_date": "date",
-}
+# A record's place in a feed: "topic", partition and offset, or "file", file name and line number.
+REJECT_PLACE: Schema = {"source": "string", "origin": "string", "position": "bigint"}
+REJECT: Schema = REJECT_PLACE | {"reason": "string", "raw": "binary", "ingest_date": "date"}
 
 
 def ddl(schema: Schema) -> str:

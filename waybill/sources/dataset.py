@@ -9,12 +9,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.operators.silver import clean_events
+from waybill.operators.silver import to_silver
 from waybill.schemas import LINE, MESSAGE, WAREHOUSE, ddl
 from waybill.sources.files import stream_parquet
 from waybill.sources.lake import Lake
 
 BRONZE = "bronze_events"
+LAYER_SETTING = "spark.waybill.layer"
 
 # Bronze is not declared, because its time may be text or typed. 32-bit measures are widened on reading.
 _SCHEMAS = WAREHOUSE | {"topic_messages": MESSAGE, "landing_lines": LINE}
@@ -55,10 +56,24 @@ def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, BRONZE)
 
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean events: a lake's stored Silver, which needs no shuffle, or else Bronze cleaned as it is read."""
+def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that all reports start from, each once, from the layer that ``LAYER_SETTING`` names.
+
+    That is Bronze, cleaned as it is read, unless the session chooses a lake's stored ``silver``. Silver needs
+    no shuffle, but holds only what the last cycle saw.
+    """
+    layer = spark.conf.get(LAYER_SETTING, "bronze")
+    if layer == "bronze":
+        return to_silver(read_bronze(spark, data_dir))
     silver = Lake(spark, data_dir).by_event_day.silver
-    return silver.read().where("date IS NOT NULL") if silver.holds() else clean_events(read_bronze(spark, data_dir))
+    if layer != "silver" or not silver.holds():
+        raise FileNotFoundError(f"{data_dir} has no layer {layer}")
+    return silver.read()
+
+
+def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of :func:`read_silver` whose time is known."""
+    return read_silver(spark, data_dir).where("timestamp IS NOT NULL")
 
 
 def arrival_period(spark: SparkSession, data_dir: str) -> Period:

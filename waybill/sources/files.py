@@ -1,12 +1,16 @@
 """The few file system calls that Spark's readers and writers lack, on any store Spark can reach."""
 
 import re
+from contextlib import closing
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_BATCH_BYTES = 64 * 1024**3
+BATCH_BYTES = 64 * 1024**3
+# The folder name that Spark gives a partition whose value is null or empty.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Location:
@@ -40,6 +44,22 @@ class Location:
     def touch(self) -> None:
         self._fs.create(self._path).close()
 
+    def uri(self) -> str:
+        """The full path, escaped as in the ``_metadata.file_path`` of the files under it."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
+    def write_number(self, number: int | None) -> None:
+        """Keep a number in this file, or with ``None`` the fact that it is not known."""
+        with closing(self._fs.create(self._path)) as stream:
+            stream.writeBytes("" if number is None else f"{number:20d}")
+
+    def read_number(self) -> int | None:
+        """What :meth:`write_number` kept; ``None`` also if that write never began or never ended."""
+        if not self.exists() or self._fs.getFileStatus(self._path).getLen() != 20:
+            return None
+        with closing(self._fs.open(self._path)) as stream:
+            return int(stream.readLine())
+
     def remove(self) -> None:
         """Remove the path. Only for paths that the caller named and created itself in this run."""
         self._fs.delete(self._path, True)
@@ -50,16 +70,20 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    """Options for a file stream, so that it works off a long backlog in several batches rather than one."""
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
+def stream_options(files_per_batch: int | None = None) -> dict[str, int | str]:
+    """Options for every file stream: work off a long backlog in several batches, and take files of any age.
+
+    By default, Spark skips a file that is a week older than the newest it has seen, as any restored file may be.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    return limit | {"maxFileAge": "36500d"}
 
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet file or folder as a stream, which also picks up files added later."""
-    reader = spark.readStream.schema(schema).options(**batch_limit(files_per_batch))
+    reader = spark.readStream.schema(schema).options(**stream_options(files_per_batch))
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
@@ -70,12 +94,22 @@ def path_label(path: Column | str, label: str) -> Column:
     """The value of a ``label=value`` folder in a file's URI, or null if there is none."""
     value = F.nullif(F.regexp_extract(path, f"/{label}=([^/]+)/", 1), F.lit(""))
     # Spark escapes the value to make a folder name of it, and the folder name to make a URI.
-    return _unescape(_unescape(value))
-
-
-def file_name_of(path: Column | str) -> Column:
-    """What a file is called: its ``file_name=`` folder if it lies in one, else its own name."""
-    return F.coalesce(path_label(path, "file_name"), _unescape(F.substring_index(path, "/", -1)))
+    return F.when(value == NULL_PARTITION, "").otherwise(_unescape(_unescape(value)))
+
+
+def file_name_of(spark: SparkSession, root: str, path: Column | str) -> Column:
+    """What a file found at the input path ``root`` is called.
+
+    That is the value of its ``file_name=`` folder if it lies in one, and otherwise its path below ``root``, so
+    that files of one name in different folders stay apart. If ``root`` is a file or a glob pattern, the path
+    counts from its last plain folder.
+    """
+    plain = re.sub(r"[^/]*[*?\[{].*", "", root) or "."
+    location = Location(spark, plain)
+    folder = urlsplit(location.uri()).path.rstrip("/")
+    folder = folder.rpartition("/")[0] if location.is_file() else folder
+    below = F.regexp_replace(path, rf"^[^/]*(//[^/]*)?\Q{folder}\E/", "")
+    return F.coalesce(path_label(path, "file_name"), _unescape(below))
 
 
 def _unescape(text: Column) -> Column:

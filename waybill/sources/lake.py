@@ -5,10 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.schemas import CATALOGS, EVENT, LINEAGE, METRICS, REJECT, Metric, Schema
+from waybill.schemas import CATALOGS, EVENT, LINEAGE, METRICS, REJECT, REJECT_PLACE, Metric, Schema
+from waybill.sources.files import Location
 from waybill.sources.table import Table
 
 _INTAKE: Schema = {"bronze_rows": "bigint", "incomplete_rows": "bigint", "ingest_date": "date"}
+_OVERFLOW: Schema = {"fact": "string", "day": "date", "name": "string", "event_count": "bigint", "measure": "double"}
+_REPAIRED: Schema = REJECT_PLACE | {"repair_id": "bigint", "ingest_date": "date"}
+_SPELLING: Schema = {"spelling": "string", "retired_id": "bigint", "supplier": "string", "supplier_id": "bigint"}
+_FOLDED: Schema = {"fact": "string", "day": "date", "supplier_id": "bigint", "id": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -41,6 +46,8 @@ class Lake:
         unparsed = self.event_schema | {"timestamp": "string", "reason": "string", "ingest_date": "date"}
         self.rejected_events = self.table("rejects/events", unparsed, "ingest_date")
         self.rejected_files = self.table("rejects/files", {"file": "string", "problem": "string"})
+        self.rejected_facts = self.table("rejects/facts", _OVERFLOW)
+        self.repaired_records = self.table("rejects/repaired", _REPAIRED, "ingest_date")
 
         self.by_event_day = self._layers("", "date")
         self.by_arrival_day = self._layers("by_arrival_day/", "ingest_date")
@@ -56,6 +63,8 @@ class Lake:
             )
             for metric in METRICS
         }
+        self.retired_spellings = self.table("spellings/retired", _SPELLING)
+        self.folded_facts = self.table("spellings/folded_facts", _FOLDED)
 
     @property
     def warehouse(self) -> dict[str, Table]:
@@ -75,11 +84,17 @@ class Lake:
         """Where a stream keeps its offsets and state. It lies beside the tables that it accounts for."""
         return f"{self.root}/checkpoints/{stream}"
 
+    def mark(self, name: str) -> Location:
+        """A file for one number that would otherwise take a scan to find, such as the greatest id of a table."""
+        return Location(self.spark, f"{self.root}/marks/{name}")
+
     def _layers(self, prefix: str, scope: str) -> Layers:
         scoped = {scope: LINEAGE.get(scope, "date")}
         # Sorted by type, each Gold aggregate skips the row groups of the other two.
         silver_schema = self.event_schema | {"date": "date"} | scoped
-        silver = self.table(f"{prefix}silver", silver_schema, scope, sort_by=["event_type"], append_only=True)
+        silver = self.table(
+            f"{prefix}silver", silver_schema, scope, sort_by=["event_type"], required="event_type", append_only=True
+        )
         gold = {
             metric: self.table(
                 f"{prefix}gold/{metric.name}", metric.gold_schema | scoped, scope, required=metric.count_column

@@ -5,81 +5,126 @@ time, and can state its labels as folders instead: ``landed_on=2026-03-02/file_n
 Several files under one such folder are the parts of one file, in the order of their names.
 """
 
+import math
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.records import is_blank
 from waybill.functions.times import utc_day
-from waybill.operators.decoding import decode_records
+from waybill.operators.decoding import MALFORMED, decode_records
 from waybill.session import cached
-from waybill.sources.files import Location, batch_limit, file_name_of, path_label
+from waybill.sources.files import BATCH_BYTES, Location, file_name_of, path_label, stream_options
 from waybill.sources.scratch import snapshot
 
+# With BATCH_BYTES, this keeps the summary of a group's splits small enough to be broadcast.
+FILES_PER_GROUP = 50_000
+
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_BYTE_ORDER_MARK = "\ufeff"
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zstd?)$"
+# What Spark and Hadoop leave beside the data that they write.
+_BOOKKEEPING = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc)(/|$)")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, or of all files under a folder or glob pattern."""
+def read_lines(spark: SparkSession, path: str, files_per_group: int = FILES_PER_GROUP) -> list[DataFrame]:
+    """The lines of a file, or of all files under a folder or glob pattern, in bounded groups of whole files."""
     if not Location(spark, path).has_matches():
         raise FileNotFoundError(f"no landing file or folder at {path}")
-    return _with_origin(spark.read.options(**_OPTIONS).text(path))
+    listing = spark.read.options(**_OPTIONS).format("binaryFile").load(path)
+    n_files, n_bytes = listing.selectExpr("count(*)", "nvl(sum(length), 0)").first()
+    n_groups = math.ceil(max(n_files / files_per_group, n_bytes / BATCH_BYTES, 1))
+    # A filter on the file's path is applied to the listing, so a group opens only its own files.
+    group = F.pmod(F.xxhash64(_whole_file("_metadata.file_path")), F.lit(n_groups))
+    text = spark.read.options(**_OPTIONS).text(path)
+    return [_with_origin(text.where(group == number)) for number in range(n_groups)]
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of each file that appears under a folder, even one with an old modification time."""
     if not Location(spark, folder).exists():
         raise FileNotFoundError(f"no landing folder at {folder}")
-    reader = spark.readStream.options(**_OPTIONS, **batch_limit(files_per_batch), maxFileAge="36500d")
+    reader = spark.readStream.options(**_OPTIONS, **stream_options(files_per_batch))
     return _with_origin(reader.text(folder))
 
 
+def hidden_paths(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders at or under a path that Spark will not read, because they begin with ``_`` or ``.``."""
+    found, level = Location(spark, path).matches(), path.rstrip("/")
+    while Location(spark, f"{level}/*").has_matches():
+        found += Location(spark, f"{level}/[_.]*").matches()
+        level += "/*"
+    return [name for name in found if re.search(r"/(\.[^/]*|_[^/=]*)$", name) and not _BOOKKEEPING.search(name)]
+
+
 @contextmanager
-def decoded_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """The non-blank lines, decoded once and kept for the length of the block.
+def decoded_lines(lines: DataFrame, root: str, extra_fields: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """The non-blank lines read from the path ``root``, decoded once and kept for the length of the block.
 
     Each also has ``file_name``, ``line_no``, ``ingest_date`` and ``bad_lines``, its file's number of unsound
     lines. Spark reads a large file as several splits, so these are worked out from one summary row per
-    split, and no file is ever gathered in one task.
+    split, and no file is ever gathered in one task. Only unsound lines keep their ``raw`` text.
     """
-    marked = lines.withColumns({"_row": F.monotonically_increasing_id(), "_blank": is_blank(F.col("raw"))})
-    with cached(decode_records(marked, extra_fields)) as records:
-        whole_file = Window.partitionBy(F.regexp_replace("_path", "(/file_name=[^/]+)/.*", "$1"))
-        lines_so_far = F.sum("lines").over(whole_file.orderBy("_path", "_split"))
-        landed_on = F.coalesce(path_label("_path", "landed_on").try_cast("date"), utc_day("_modified"))
-        splits = (
-            records.groupBy("_path", "_split", "_modified")
-            .agg(
-                F.max("_row").alias("last_row"),
-                F.count("*").alias("lines"),
-                F.expr("count_if(reason IS NOT NULL AND NOT _blank)").alias("faults"),
-            )
-            .select(
-                "_path",
-                "_split",
-                file_name_of("_path").alias("file_name"),
-                landed_on.alias("ingest_date"),
-                (lines_so_far - F.col("last_row")).alias("_shift"),
-                F.sum("faults").over(whole_file).alias("bad_lines"),
-            )
-        )
-        yield (
-            records.where("NOT _blank")
-            .join(snapshot(splits), ["_path", "_split"])
-            .withColumn("line_no", F.col("_row") + F.col("_shift"))
-            .drop("_path", "_split", "_modified", "_row", "_blank", "_shift")
-        )
+    marked = lines.withColumns(
+        {"_row": F.monotonically_increasing_id(), "_blank": is_blank(F.col("raw")), "_bytes": F.octet_length("raw")}
+    )
+    decoded = decode_records(marked, extra_fields)
+    # Any line of a first split may yet turn out to be the one after a byte-order mark.
+    with cached(decoded.withColumn("raw", F.expr("if(reason IS NOT NULL OR _split = 0, raw, NULL)"))) as records:
+        follows_mark = F.equal_null("_row", "_marked_row")
+        with_mark = F.concat(F.lit(_BYTE_ORDER_MARK), "raw")
+        restored = {
+            "raw": F.when(follows_mark, with_mark).when(F.isnotnull("reason"), F.col("raw")),
+            "reason": F.when(follows_mark, MALFORMED).otherwise(F.col("reason")),
+            "line_no": F.col("_row") + F.col("_shift"),
+        }
+        placed = records.join(snapshot(_split_summaries(records, root)), ["_path", "_split"])
+        helpers = [name for name in placed.columns if name.startswith("_")]
+        yield placed.where(follows_mark | ~F.col("_blank")).withColumns(restored).drop(*helpers)
+
+
+def _split_summaries(records: DataFrame, root: str) -> DataFrame:
+    is_fault = F.isnotnull("reason") & ~F.col("_blank")
+    splits = records.groupBy("_path", "_split", "_modified", "_size").agg(
+        F.min("_row").alias("first_row"),
+        F.count("*").alias("lines"),
+        F.sum(F.col("_bytes") + F.col("_line_end")).alias("bytes"),
+        F.count_if(is_fault).alias("faults"),
+        F.min(F.when(is_fault, F.col("_row"))).alias("first_fault"),
+    )
+    # Spark's reader drops a byte-order mark, which strict JSON forbids. Its three bytes show in the file's size.
+    # A last line may lack its line feed, which has been counted.
+    unread = F.col("_size") - F.sum("bytes").over(Window.partitionBy("_path"))
+    has_mark = (F.col("_split") == 0) & unread.isin(2, 3) & ~F.col("_path").rlike(_COMPRESSED)
+    faults = F.col("faults") + F.expr("int(nvl(_marked_row < nvl(first_fault, _marked_row + 1), false))")
+    whole_file = Window.partitionBy(_whole_file("_path"))
+    lines_before = F.sum("lines").over(whole_file.orderBy("_path", "_split")) - F.col("lines")
+    return splits.withColumn("_marked_row", F.when(has_mark, F.col("first_row"))).select(
+        "_path",
+        "_split",
+        "_marked_row",
+        file_name_of(records.sparkSession, root, "_path").alias("file_name"),
+        F.coalesce(path_label("_path", "landed_on").try_cast("date"), utc_day("_modified")).alias("ingest_date"),
+        (lines_before + 1 - F.col("first_row")).alias("_shift"),
+        F.sum(faults).over(whole_file).alias("bad_lines"),
+    )
+
+
+def _whole_file(path: str) -> Column:
+    return F.regexp_replace(path, "(/file_name=[^/]+)/.*", "$1")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
     # Cut as bytes, so that a line which is not valid UTF-8 stays as it was.
-    line = F.col("value").cast("binary")
-    without_return = F.substring(line, 1, F.length(line) - 1)
+    line, returns = F.col("value").cast("binary"), F.col("value").endswith("\r").cast("int")
     return text.select(
-        F.when(F.col("value").endswith("\r"), without_return).otherwise(line).cast("string").alias("raw"),
+        F.substring(line, 1, F.length(line) - returns).cast("string").alias("raw"),
+        (returns + 1).alias("_line_end"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.col("_metadata.file_modification_time").alias("_modified"),
+        F.col("_metadata.file_size").alias("_size"),
     )

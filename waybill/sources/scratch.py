@@ -76,7 +76,15 @@ def counted_snapshot(
     rows: DataFrame, condition: Column | None = None, reader: SparkSession | None = None
 ) -> tuple[DataFrame, int]:
     """A :func:`snapshot` and, from the same pass, its number of rows, or of those that meet a condition."""
-    seen = Observation()
     count = F.count("*") if condition is None else F.count_if(condition)
-    stored = snapshot(rows.observe(seen, count.alias("rows")), reader)
-    return stored, seen.get["rows"]
+    stored, seen = observed_snapshot(rows, reader, rows=count)
+    return stored, seen["rows"]
+
+
+def observed_snapshot(
+    source: DataFrame, reader: SparkSession | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """A :func:`snapshot` and, from the same pass, some small aggregates of its rows by name."""
+    seen = Observation()
+    stored = snapshot(source.observe(seen, *(value.alias(name) for name, value in aggregates.items())), reader)
+    return stored, seen.get

@@ -4,20 +4,19 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.frames import conform, no_rows
 from waybill.schemas import Schema, ddl
-from waybill.sources.files import Location, escape_glob
+from waybill.sources.files import NULL_PARTITION, Location, escape_glob
 
 # A day partition: a date, its ISO text, or ``None`` for the rows without a day.
 Day = date | str | None
 Layout = Callable[[DataFrame], DataFrame]
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class Table:
@@ -63,16 +62,17 @@ class Table:
         """Add rows, keeping everything stored."""
         return self._write(rows, "append")
 
-    def append_missing(self, rows: DataFrame) -> int:
+    def append_missing(self, rows: DataFrame, days: Collection[Day] | None = None) -> int:
         """Add the rows that are not stored yet, so that repeating an append, even a partial one, is safe.
 
         Rows compare whole and with their multiplicity. The stored days are first narrowed to rows whose
         hash occurs in ``rows``, so a small, cached batch only scans them and does not shuffle them.
+        A caller that already knows the ``days`` of the rows saves a job by passing them.
         """
-        if self.holds():
+        if self.holds(days):
             rows = conform(rows, self.schema)
             digest = F.xxhash64(*self.schema).alias("_digest")
-            stored = self.read(self.days_of(rows) if self.partition_by else None).select("*", digest)
+            stored = self.read(self.partition_by and (days or self.days_of(rows))).select("*", digest)
             rows = rows.exceptAll(stored.join(rows.select(digest), "_digest", "left_semi").drop("_digest"))
         return self.append(rows)
 
@@ -90,16 +90,26 @@ class Table:
             each_day = F.explode(F.lit([day and str(day) for day in days])).alias(self.partition_by)
             self.replace_partitions(self.spark.range(1).select(each_day))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> int:
-        """Store ``rows`` in place of stored rows with the same key, which must never change partition."""
+    def upsert(self, rows: DataFrame, key: Sequence[str], days: Collection[Day] | None = None) -> int:
+        """Store ``rows``, of ``days`` if known, in place of stored rows with the same key, null included.
+
+        A key must never change partition. Days that hold nothing yet need no safety copy, and are written directly.
+        """
         self.recover()
-        if not self.holds():
+        if not self.holds(days):
             return self.replace_partitions(rows)
-        kept = self.read(self.days_of(rows)).join(rows, list(key), "left_anti")
-        return self.rewrite(kept.unionByName(conform(rows, self.schema)))
+        days = {str(day or NULL_PARTITION) for day in days or self.days_of(rows)}
+        held = [folder.rpartition("=")[2] for folder in self._folders(days)]
+        is_held = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION)).isin(held)
+        written = self.replace_partitions(rows.where(~is_held)) if len(held) < len(days) else 0
+        if held:
+            replaced = rows.select(F.struct(*key).alias("_key"))
+            kept = self.read(held).join(replaced, F.struct(*key) == F.col("_key"), "left_anti")
+            written += self.rewrite(kept.unionByName(conform(rows.where(is_held), self.schema)))
+        return written
 
     def rewrite(self, rows: DataFrame, layout: Layout | None = None) -> int:
-        """Replace partitions with rows that were derived from those same partitions.
+        """Replace partitions, or all of a table that has none, with rows that were derived from them.
 
         Spark swaps a partition by dropping the old folder and then moving the new one in. A stop between
         the two would lose rows that exist nowhere else, so they go to a safety copy first. Call
@@ -109,7 +119,7 @@ class Table:
         conform(rows, self.schema).write.parquet(copy)
         complete = Location(self.spark, f"{copy}/_COMPLETE")
         complete.touch()
-        written = self.replace_partitions(self._read_copy(copy), layout)
+        written = self._write(self._read_copy(copy), "overwrite", layout)
         complete.remove()
         Location(self.spark, copy).remove()
         return written
@@ -120,7 +130,7 @@ class Table:
         An append-only table just gets back the rows it lost, which spares any appended since. The copy
         belongs to an earlier run, so it is marked as restored and left in place.
         """
-        restore = self.append_missing if self.append_only else self.replace_partitions
+        restore = self.append_missing if self.append_only else partial(self._write, mode="overwrite")
         for name in Location(self.spark, self._copies).names():
             copy = f"{self._copies}/{name}"
             restored = Location(self.spark, f"{copy}/_RESTORED")
@@ -130,7 +140,8 @@ class Table:
 
     @property
     def _copies(self) -> str:
-        return f"{self.path}/_copies"
+        # Overwriting a table without partitions replaces its whole folder.
+        return f"{self.path}/_copies" if self.partition_by else f"{self.path}_copies"
 
     def _read_copy(self, copy: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(copy)
@@ -138,7 +149,7 @@ class Table:
     def _folders(self, days: Collection[Day] | None) -> list[str]:
         if days is None:
             return [self.path] if Location(self.spark, self.path).exists() else []
-        names = ",".join({str(day or _NULL_PARTITION) for day in days})
+        names = ",".join({str(day or NULL_PARTITION) for day in days})
         return Location(self.spark, f"{self.path}/{self.partition_by}={{{names}}}").matches() if names else []
 
     def _balanced(self, rows: DataFrame) -> DataFrame:

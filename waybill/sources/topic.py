@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.frames import conform
@@ -55,7 +55,6 @@ class TableTopic:
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
-    partitions: int = 4096
 
     def read(self) -> DataFrame:
         return Table(self.spark, self.path, MESSAGE).read()
@@ -64,14 +63,14 @@ class TableTopic:
         return stream_parquet(self.spark, self.path, ddl(MESSAGE), self.files_per_batch)
 
     def publish(self, messages: DataFrame) -> None:
-        """Append messages, spread evenly over the partitions, each continuing its offsets."""
-        ends = self.read().groupBy("partition_no").agg(F.max("msg_offset").alias("last_offset"))
-        placed = messages.select(
-            F.pmod(F.xxhash64("payload"), F.lit(self.partitions)).alias("partition_no"), "payload"
-        ).join(ends, "partition_no", "left")
-        turn = F.row_number().over(Window.partitionBy("partition_no").orderBy("payload"))
-        stamped = placed.withColumns(
-            {"msg_offset": F.coalesce("last_offset", F.lit(-1)) + turn, "received_at": F.current_timestamp()}
+        """Append messages without a shuffle: each writing task fills a new partition, numbering its own rows."""
+        (first_free,) = self.read().selectExpr("nvl(max(partition_no) + 1, 0)").first()
+        # Spark's row id counts the rows of a task in its lower 33 bits.
+        stamped = messages.select(
+            (F.spark_partition_id().cast("bigint") + first_free).alias("partition_no"),
+            (F.monotonically_increasing_id() % 2**33).alias("msg_offset"),
+            F.current_timestamp().alias("received_at"),
+            "payload",
         )
         conform(stamped, MESSAGE).write.parquet(self.path, mode="append")
 
