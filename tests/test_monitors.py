@@ -5,9 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import ENDS_OF_TIME, RAW_BRONZE, alert, at, delay, instant, order, write_table
+from tests.builders import ENDS_OF_TIME, RAW_BRONZE, alert, at, day, delay, instant, order, send, write_table
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.faults import stopped_at
+from tests.faults import data_files, stopped_at
 from waybill.queries.sql import load_sql
 from waybill.sources.dataset import read_tables, stream_table
 from waybill.streaming.episodes import AlertEpisodes
@@ -71,3 +71,23 @@ def test_clocks_at_the_ends_of_the_calendar_do_not_stop_a_monitor(lake, tmp_path
 
 def test_kpis_read_as_zero_before_the_first_event(lake):
     assert_rows(LiveKpis(lake).read(), [(0, 0, None, 0, None, 0, None)])
+
+
+def test_quantities_that_are_never_reported_cannot_overflow(lake, tmp_path):
+    send(tmp_path / "topic_messages.parquet", 0, 1, alert(at(1), qty=2**63 - 1), alert(at(1), qty=1))
+    monitor = LiveKpis(lake)
+    catch_up(monitor, tmp_path)
+    assert_rows(monitor.read(), [(0, 0, None, 0, None, 2, 10)])
+
+
+def test_a_broken_clock_makes_no_batch_read_all_episodes(lake, tmp_path):
+    monitor = AlertEpisodes(lake)
+    write_table(tmp_path / "bronze_events.parquet/0.parquet", RAW_BRONZE, [alert(at(1)), alert(at(20))])
+    catch_up(monitor, tmp_path)
+    # Corrupted on purpose, so that any read of this day fails.
+    for file in data_files(monitor.table, day(1)):
+        file.write_bytes(b"not Parquet")
+    alerts = [alert("1970-01-01T00:00:00Z"), alert(at(20))]
+    write_table(tmp_path / "bronze_events.parquet/1.parquet", RAW_BRONZE, alerts)
+    catch_up(monitor, tmp_path)
+    assert_rows(monitor.table.read([day(20)]).select("alerts"), [(2,)])

@@ -5,14 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, bronze, day, order
+from tests.builders import alert, at, bronze, day, delay, events, order
+from tests.comparison import assert_rows, rows_of
+from waybill.analytics import inventory
 from waybill.operators.gold import aggregate
+from waybill.operators.ordered import with_preceding
+from waybill.operators.serving import VIEWS, create_view
+from waybill.operators.silver import silver_by_partition, to_silver
 from waybill.operators.skew import lookup
 from waybill.plans.transform import write_silver
 from waybill.queries import QUERIES
 from waybill.schemas import ORDERS
 from waybill.session import tune
-from waybill.sources.dataset import read_table, stream_table
+from waybill.sources.dataset import read_table, read_tables, stream_table
 from waybill.streaming.events import topic_events
 from waybill.streaming.figures import TopicHealth
 
@@ -49,9 +54,7 @@ def test_gold_reads_only_the_columns_and_days_that_it_needs(spark, lake, plan_of
 @pytest.mark.parametrize(
     "name",
     [
-        "alert_reorder_response",
         "approx_rolling_alerted_skus",
-        "critical_delays",
         "open_orders_daily",
         "orders_by_supplier",
         "orders_rolling_trend",
@@ -89,3 +92,49 @@ def test_tuning_leaves_explicit_settings_alone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
     assert tune(session).conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
+@pytest.mark.parametrize("report", [inventory.critical_delays, inventory.reorder_response])
+def test_events_of_a_stuck_clock_take_one_place_on_the_timeline(spark, monkeypatch, plan_of, report):
+    sorted_rows = []
+
+    def counting(rows, *arguments, **aggregates):
+        sorted_rows.append(rows.count())
+        return with_preceding(rows, *arguments, **aggregates)
+
+    monkeypatch.setattr(inventory, "with_preceding", counting)
+    stuck = [row for _ in range(200) for row in (alert(at(1)), order(at(1)), delay(at(1), at(2), at(4)))]
+    result = report(events(spark, *(row | {"sku": "K"} for row in stuck)))
+    assert result.count() == 200 and max(sorted_rows) <= 3
+    assert not re.search(r"CartesianProduct|NestedLoopJoin|Python", plan_of(result))
+
+
+def test_silver_is_shuffled_once(spark, plan_of):
+    rows = bronze(spark, *(order(at(1)) for _ in range(500)))
+    for lane_rows in (100, 1000):
+        assert len(re.findall(r"^\(\d+\) Exchange", plan_of(silver_by_partition(rows, "date", lane_rows)), re.M)) == 1
+
+
+def test_a_hot_day_and_a_much_repeated_row_stay_spread_out(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(60_000).selectExpr(
+        "string(if(id % 3 = 0, 0, id)) AS event_id",
+        "'order_created' AS event_type",
+        "format_string('2026-03-%02dT10:00:00Z', if(id % 3 = 2, 2 + id % 20, 1)) AS timestamp",
+    )
+    silver = silver_by_partition(rows, "date", lane_rows=250)
+    sizes = [size for _, size in silver.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 1.7 * sum(sizes) / 8
+    assert_rows(silver, rows_of(to_silver(rows)))
+    # No shuffle carried the 20,000 copies.
+    assert max(map(float, re.findall(r"rowCount=([\d.E+]+)", plan_of(silver)))) < 41_000
+
+
+def test_defining_a_view_runs_nothing_and_a_day_filter_reaches_the_scan(spark, awkward_dir, plan_of):
+    tables, context = read_tables(spark, awkward_dir), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "defining views")
+    views = {name: create_view(tables, name) for name in VIEWS}
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup("defining views") == []
+    assert "EqualTo(day,2026-03-08)" in plan_of(views["v_orders_created_daily"].where(F.col("day") == day(8)))

@@ -2,6 +2,7 @@
 
 Questions such as "the next order" or "alerts in the last 72 hours" are answered by a running aggregate
 along the SKU's timeline. A join on the SKU would pair every alert of a hot SKU with each of its orders.
+The timeline has one entry per instant, however many events share it, and each event then looks up its own.
 """
 
 from datetime import date
@@ -15,9 +16,12 @@ from waybill.functions.frames import union_all
 from waybill.functions.times import HOUR, SECOND, delay_days, elapsed, utc_day
 from waybill.operators.ordered import time_block, with_preceding, with_total_before
 from waybill.operators.silver import is_type, of_type
+from waybill.operators.skew import lookup
 from waybill.schemas import INVENTORY_LOW, ORDER_CREATED, ORDER_DELAYED
 from waybill.sources.scratch import snapshot
 
+_INSTANT = ["sku", "timestamp"]
+
 
 def _by_sku(events: DataFrame, *event_types: str) -> DataFrame:
     return of_type(events, *event_types).where("sku IS NOT NULL")
@@ -26,36 +30,38 @@ def _by_sku(events: DataFrame, *event_types: str) -> DataFrame:
 def critical_delays(events: DataFrame, hours: int = 72) -> DataFrame:
     """The delays of a day or more whose SKU raised an alert in the ``hours`` before, both ends included."""
     delays = _by_sku(events, ORDER_DELAYED).withColumn("delay_days", delay_days(events)).where("delay_days >= 1")
-    columns = ["event_id", "timestamp", "order_id", "supplier", "sku", "delay_days"]
+    delays = snapshot(delays.select("event_id", "timestamp", "order_id", "supplier", "sku", "delay_days"))
     # An alert raises the count when it happens, and lowers it again just after it stops being recent.
     marks = _by_sku(events, INVENTORY_LOW).selectExpr(
         "sku",
         f"""stack(2, timestamp, 1, timestamp_micros(unix_micros(timestamp) + {hours * HOUR + 1}), -1)
             AS (timestamp, change)""",
     )
+    instants = union_all([delays.select(*_INSTANT), marks]).groupBy(*_INSTANT, "change").count()
     timeline = with_preceding(
-        snapshot(union_all([delays.select(*columns), marks])),
+        snapshot(instants),
         ["sku"],
         time_block("timestamp"),
         ["timestamp", F.asc_nulls_last("change")],
-        recent_alerts=(F.sum, F.col("change")),
+        recent_alerts=(F.sum, F.col("change") * F.col("count")),
         last_alert_at=(F.max, F.expr("if(change > 0, timestamp, NULL)")),
     )
-    return timeline.where("change IS NULL AND recent_alerts > 0").drop("change")
+    critical = timeline.where("change IS NULL AND recent_alerts > 0")
+    return lookup(delays, critical, _INSTANT).select(*delays.columns, "recent_alerts", "last_alert_at")
 
 
 def reorder_response(events: DataFrame) -> DataFrame:
     """Each alert with the next order of its SKU, at that instant or any time later, and the wait for it."""
-    orders = _by_sku(events, ORDER_CREATED).groupBy("sku", "timestamp").agg(total("qty").alias("qty"))
-    alerts = _by_sku(events, INVENTORY_LOW).select("event_id", "sku", "timestamp")
+    is_alert = is_type(INVENTORY_LOW).alias("is_alert")
+    both = snapshot(_by_sku(events, ORDER_CREATED, INVENTORY_LOW).select("event_id", *_INSTANT, is_alert, "qty"))
     backwards = with_preceding(
-        snapshot(union_all([alerts, orders])),
+        snapshot(both.groupBy(*_INSTANT, "is_alert").agg(total(F.expr("if(is_alert, 0, qty)")).alias("qty"))),
         ["sku"],
         -time_block("timestamp"),
-        [F.desc("timestamp"), F.asc_nulls_last("qty")],
-        reorder=(F.min, F.when(F.isnotnull("qty"), F.struct("timestamp", "qty"))),
+        [F.desc("timestamp"), "is_alert"],
+        reorder=(F.min, F.when(~F.col("is_alert"), F.struct("timestamp", "qty"))),
     )
-    return backwards.where("qty IS NULL").select(
+    return lookup(both.where("is_alert"), backwards.where("is_alert"), _INSTANT).select(
         "event_id",
         "sku",
         F.col("timestamp").alias("alerted_at"),

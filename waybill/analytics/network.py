@@ -75,9 +75,14 @@ def stock_risk_scores(events: DataFrame, steps: int = 20, damping: float = 0.85)
     return _nodes(scores[side], side, "score").union(_nodes(scores[other], other, "next"))
 
 
-def disruption_reach(events: DataFrame) -> DataFrame:
-    """All that the most delayed supplier can reach, with the fewest ``hops`` and the last step, ``via``."""
+def disruption_reach(events: DataFrame, small_frontier: int = 200) -> DataFrame:
+    """All that the most delayed supplier can reach, with the fewest ``hops`` and the last step, ``via``.
+
+    The links are stored twice, sorted by either end. A frontier of up to ``small_frontier`` names becomes a filter,
+    which lets the scan skip all but their row groups; a larger one is joined.
+    """
     links = snapshot(_linking_orders(events).distinct())
+    sorted_by = {end: snapshot(links.orderBy(end, "supplier", "sku")) for end in ("supplier", "sku")}
     delays = of_type(events, ORDER_DELAYED).groupBy("supplier").count()
     origin = (
         links.select("supplier")
@@ -90,17 +95,25 @@ def disruption_reach(events: DataFrame) -> DataFrame:
     frontier, size = counted_snapshot(origin.selectExpr("supplier", "string(NULL) AS via"))
     behind, rings = None, [_nodes(frontier, side, F.lit(0).alias("hops"), "via")]
     while size:
+        names = [row[side] for row in frontier.collect()] if size <= small_frontier else frontier
         side, other = other, side
-        reached = links.join(frontier, other, "left_semi")
+        reached = _among(sorted_by[other], other, names)
         # Links only join the two sides, so the ring before is the only place a neighbour can have been seen.
         if behind is not None:
-            reached = reached.join(behind, side, "left_anti")
-        behind = frontier
+            reached = _among(reached, side, behind, wanted=False)
+        behind = names
         frontier, size = counted_snapshot(reached.groupBy(side).agg(F.min(other).alias("via")))
         rings.append(_nodes(frontier, side, F.lit(len(rings)).alias("hops"), "via"))
     return union_all(rings).withColumn("hops", F.col("hops").cast("bigint"))
 
 
+def _among(links: DataFrame, end: str, names: list[str] | DataFrame, wanted: bool = True) -> DataFrame:
+    """The links whose ``end`` is one of ``names``, or with ``wanted=False`` the others."""
+    if isinstance(names, list):
+        return links.where(F.col(end).isin(names) if wanted else ~F.col(end).isin(names))
+    return links.join(names, end, "left_semi" if wanted else "left_anti")
+
+
 def similar_suppliers(events: DataFrame, min_percent: int = 50, min_skus: int = 3) -> DataFrame:
     """All pairs of suppliers whose SKU sets have a Jaccard similarity of at least ``min_percent``.
 

@@ -20,9 +20,9 @@ class AlertEpisodes(Monitor):
     """One row per run of a SKU's alerts with no gap above six hours. A late alert can unite two of them.
 
     Without a watermark, Spark's session windows would emit all history with every batch. So the stored
-    episodes are the state here, filed by the day on which they end, and a batch rewrites only the days that
-    it changes. An episode that became part of a longer one is overwritten with a blank row, which the table
-    hides and drops when that day is next written.
+    episodes are the state here, filed by the day on which they end. A batch reads only the days within the
+    longest episode's reach of its alerts, and rewrites only those that it changes. An episode that became part of
+    a longer one is overwritten with a blank row, which the table hides and drops when that day is next written.
     """
 
     name = "alert_episodes"
@@ -46,25 +46,35 @@ class AlertEpisodes(Monitor):
     def store(self, batch: Batch) -> None:
         table = self.table
         table.recover()
-        stored = table.read()
+        # Alerts in one six-hour slot always share an episode, which leaves any SKU four spans a day at most.
+        spans = _combine(batch.rows, ["sku", time_slot("first_at", MAX_GAP)])
+        mark = self.lake.mark(f"longest_of_{self.name}")
+        longest = mark.read_number()
+        stored = table.read(None if longest is None else table.days_of(_days_in_reach(batch.rows, longest)))
         # A rewrite is all or nothing once recovered, so one row of this batch proves that all of it is there.
         if batch.may_repeat and not stored.where(F.col("batch_id") == batch.id).isEmpty():
             return
 
-        # Alerts in one six-hour slot always share an episode, which leaves any SKU four spans a day at most.
-        spans = _combine(batch.rows, ["sku", time_slot("first_at", MAX_GAP)])
-        reach = F.timestamp_micros(F.unix_micros(F.min("first_at")) - MAX_GAP)
-        (first_day,) = batch.rows.select(utc_day(reach).cast("string")).first()
-        near = stored.where(F.col("day") >= first_day).join(spans, "sku", "left_semi").select(*self.columns)
-
+        reach = spans.groupBy("sku").agg((F.unix_micros(F.min("first_at")) - MAX_GAP).alias("reach"))
+        near = stored.join(reach, "sku").where(F.unix_micros("last_at") >= F.col("reach")).select(*self.columns)
         episodes = merge_spans(spans.unionByName(near))
         grown = episodes.exceptAll(near).withColumn("batch_id", F.lit(batch.id))
         absorbed = near.select(*self.key).join(episodes, list(self.key), "left_anti")
         changes = snapshot(union_all([grown, absorbed]).withColumn("day", utc_day("last_at")))
+        measured = union_all([changes, stored]) if longest is None else changes
+        (days,) = measured.select(F.max(F.datediff("day", utc_day("first_at")))).first()
+        mark.write_number(max(days or 0, longest or 0))
         kept = table.read(table.days_of(changes)).join(changes, list(self.key), "left_anti")
         table.rewrite(kept.unionByName(changes))
 
 
+def _days_in_reach(alerts: DataFrame, longest: int) -> DataFrame:
+    """The days on which an episode can end that touches one of the alerts, if none lasts over ``longest`` days."""
+    days = alerts.select(utc_day("first_at").alias("day")).distinct()
+    offset = F.explode(F.sequence(F.lit(-1), F.lit(longest + 1)))
+    return days.withColumn("offset", offset).selectExpr("date_add(day, offset) AS day")
+
+
 def merge_spans(spans: DataFrame) -> DataFrame:
     """Unite the spans of alerts of each SKU that overlap or lie at most ``MAX_GAP`` apart."""
     in_order = Window.partitionBy("sku").orderBy("first_at", "last_at")

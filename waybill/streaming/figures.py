@@ -14,31 +14,53 @@ from waybill.operators import dashboard
 from waybill.operators.decoding import decode_messages
 from waybill.operators.silver import is_type, of_type
 from waybill.schemas import METRICS, ORDER_CREATED, ORDER_DELAYED
+from waybill.sources.lake import Lake
 from waybill.streaming.events import each_once
 from waybill.streaming.monitor import Monitor
 from waybill.streaming.runner import Batch
 
+_SUPPLIER_BUCKETS = 64
+_SUPPLIER_TOTALS = {
+    "event_type": "string",
+    "supplier": "string",
+    "events": "bigint",
+    "total_qty": "bigint",
+    "avg_delay_days": "double",
+    "min_threshold": "bigint",
+    "bucket": "int",
+}
+
 
 class LiveKpis(Monitor):
-    """The seven headline figures over all history, in one row."""
+    """The seven headline figures over all history, in one row.
+
+    Two of them are means over suppliers. So the totals per supplier are kept in a table of their own, dealt
+    into buckets by name, and a batch rewrites only the buckets of the suppliers that it mentions.
+    """
 
     name = "live_kpis"
     columns = dashboard.KPIS
     partition = {"period": "string"}
-    output_mode = "complete"
+
+    def __init__(self, lake: Lake):
+        super().__init__(lake)
+        self.totals = lake.table(f"monitors/{self.name}_by_supplier", _SUPPLIER_TOTALS, "bucket")
 
     def transform(self, events: DataFrame) -> DataFrame:
         counted = each_once(events, *(metric.event_type for metric in METRICS))
         return counted.groupBy("event_type", "supplier").agg(
             F.count("*").alias("events"),
-            total("qty").alias("total_qty"),
+            total(F.when(is_type(ORDER_CREATED), F.col("qty"))).alias("total_qty"),
             F.avg(delay_days(counted)).alias("avg_delay_days"),
             F.min("threshold").alias("min_threshold"),
         )
 
     def store(self, batch: Batch) -> None:
+        bucket = F.pmod(F.hash("supplier"), F.lit(_SUPPLIER_BUCKETS))
+        self.totals.upsert(batch.rows.withColumn("bucket", bucket), ["event_type", "supplier"])
+        totals = self.totals.read()
         gold = {
-            metric: of_type(batch.rows, metric.event_type).select(
+            metric: of_type(totals, metric.event_type).select(
                 "supplier", F.col("events").alias(metric.count_column), metric.measure_column
             )
             for metric in METRICS

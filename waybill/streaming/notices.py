@@ -7,7 +7,7 @@ a streaming join, tied to its state partitions, cannot.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.times import DAY, delay_days, utc_day
+from waybill.functions.times import DAY, delay_days, time_slot, utc_day
 from waybill.operators.serving import Tables, named_facts
 from waybill.operators.silver import of_type
 from waybill.schemas import DELAYS, ORDER_CREATED, ORDER_DELAYED
@@ -65,7 +65,8 @@ class OrderDelayPairs(Monitor):
         offset = F.explode(F.sequence(F.lit(-MATCH_DAYS), F.lit(MATCH_DAYS)))
         reach = new.select("date").distinct().withColumn("offset", offset).selectExpr("date_add(date, offset) AS date")
         nearby = self.seen.read(self.seen.days_of(reach))
-        earlier = nearby.where(F.col("batch_id") < batch.id).drop("batch_id")
+        earlier = nearby.where(F.col("batch_id") < batch.id).drop("batch_id").join(new, "order_id", "left_semi")
+        earlier = snapshot(earlier)
         # A pair belongs to the batch that brings the later of its two events, so it is found exactly once.
         pairs = _match(earlier.unionByName(new), new).unionByName(_match(new, earlier))
         writes = {"pairs": lambda: batch.append(self.table, pairs), "seen": lambda: batch.append(self.seen, new)}
@@ -125,4 +126,8 @@ def _match(creations: DataFrame, delays: DataFrame) -> DataFrame:
         "order_id", "event_id AS delay_event_id", "timestamp AS delayed_at", "delay_days", "date AS day"
     )
     wait = F.unix_micros("delayed_at") - F.unix_micros("ordered_at")
-    return orders.join(delayed, "order_id").where(wait.between(0, MATCH_DAYS * DAY))
+    # An order meets only the delays of its own period and the next, however often its id is used again.
+    period = time_slot("ordered_at", MATCH_DAYS * DAY)
+    orders = orders.withColumn("period", F.explode(F.array(period, period + 1)))
+    delayed = delayed.withColumn("period", time_slot("delayed_at", MATCH_DAYS * DAY))
+    return orders.join(delayed, ["order_id", "period"]).where(wait.between(0, MATCH_DAYS * DAY))
