@@ -10,7 +10,7 @@ from decimal import Decimal
 from pathlib import Path
 
 from tests.builders import RAW_BRONZE, write_table
-from waybill.schemas import DELAYS, LINE, MESSAGE, METRICS, SKUS, SUPPLIERS
+from waybill.schemas import DELAYS, LINE, MESSAGE, METRICS, SKUS, SUPPLIERS, Schema
 
 LISTED_SUPPLIERS = ["Orvatel Central Ltda", "Acme Ltd", "Café", "K1", "Zeta", "Idle"]
 SUPPLIER_VALUES = [*LISTED_SUPPLIERS[:5], "acme  ltd", "Acme Ltd ", "Café", "\U0001f4e6", "Ａ", "", None]
@@ -48,6 +48,8 @@ def write_awkward_folder(folder: Path, seed: int = 7) -> None:
     lines = [(name, n, _moment(rng), text) for name, texts in files.items() for n, text in enumerate(texts, 1)]
     write_table(folder / "landing_lines.parquet", LINE, lines)
     _write_warehouse(folder, rng)
+    _write_repairs(folder / "message_repairs.parquet", MESSAGE, messages, rng)
+    _write_repairs(folder / "line_repairs.parquet", LINE, lines, rng)
 
 
 def awkward_events(rng: random.Random, count: int, bad_times: bool = True) -> list[dict]:
@@ -95,6 +97,14 @@ def _records(rng: random.Random, count: int, without: tuple[str, ...] = ()) -> l
     ]
 
 
+def _write_repairs(path: Path, feed: Schema, rows: list[tuple], rng: random.Random) -> None:
+    """Up to three attempts for every record, sound or not, many of them handed in at one instant."""
+    schema = dict(list(feed.items())[:2]) | {"repair_id": "bigint", "repaired_at": "timestamp", "record_text": "string"}
+    places = [row[:2] for row in rows for _ in range(rng.randrange(4))]
+    times, texts = [_moment(rng), _moment(rng)], [*_records(rng, 40), *BAD_RECORDS[:3], None, ""]
+    write_table(path, schema, [(*place, n, rng.choice(times), rng.choice(texts)) for n, place in enumerate(places)])
+
+
 def _write_warehouse(folder: Path, rng: random.Random) -> None:
     for catalog, names in ((SUPPLIERS, LISTED_SUPPLIERS), (SKUS, LISTED_SKUS)):
         write_table(folder / f"{catalog.table}.parquet", catalog.schema, list(enumerate(names, 1)))

@@ -1,20 +1,25 @@
 """Continuous ingestion and refresh, across batches, stops and restarts."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
 
-from tests.builders import at, day, order, send, write_lines
+from tests.builders import at, bronze, day, order, send, write_lines
 from tests.comparison import rows_of
-from tests.faults import stopped_at
+from tests.faults import data_files, stopped_at
 from waybill.operators.serving import named_facts
 from waybill.plans.compaction import compact
 from waybill.plans.publish import read_table
+from waybill.plans.transform import rebuild
 from waybill.schemas import ORDERS
 from waybill.sources.database import embedded_database
 from waybill.sources.topic import TableTopic
+from waybill.streaming.figures import TopicHealth
 from waybill.streaming.hybrid import refresh_from_bronze, run_hybrid
 from waybill.streaming.ingest import landing_to_silver, topic_to_bronze
+from waybill.streaming.strict import StrictIngestion, Strictness
 
 
 @pytest.fixture
@@ -85,3 +90,50 @@ def test_hybrid_mode_restates_late_days_across_a_failure_and_a_compaction(spark,
         assert order_counts(lake) == [(day(1), 2), (day(9), 2)]
         assert rows_of(read_table(database, ORDERS.fact_table), "day", "total_orders") == order_counts(lake)
     assert not spark.streams.active
+
+
+def test_a_file_dated_a_month_back_reaches_bronze_the_warehouse_and_a_monitor(lake, topic):
+    monitor, month_ago = TopicHealth(lake), (time.time() - 30 * 86_400,) * 2
+    for offset, dated in enumerate([None, month_ago]):
+        send(topic, offset, 1 + offset, order(at(1)))
+        os.utime(topic / f"{offset}.parquet", dated)
+        topic_to_bronze(lake, messages(lake, topic)).awaitTermination()
+        monitor.watch_topic(messages(lake, topic)).awaitTermination()
+        for file in data_files(lake.bronze, day(1 + offset)):
+            os.utime(file, dated)
+        refresh_from_bronze(lake, every=None).awaitTermination()
+    assert order_counts(lake) == [(day(1), 2)]
+    assert rows_of(monitor.read(), "day", "messages") == [(day(1), 1), (day(2), 1)]
+
+
+def test_a_rebuild_keeps_what_the_landing_stream_stored(spark, lake, tmp_path):
+    write_lines(tmp_path / "landing/a.jsonl", order(at(1)))
+    landing_to_silver(lake, str(tmp_path / "landing")).awaitTermination()
+    lake.bronze.append(bronze(spark, order(at(1))))
+    rebuild(lake, lake.bronze.read())
+    assert order_counts(lake) == [(day(1), 2)]
+
+
+def test_strict_flushes_span_batches_and_a_stop(lake, topic):
+    ingestion, good = StrictIngestion(lake, Strictness(flush_size=3)), order(at(1))
+    send(topic, 0, 1, good, good, good, good)
+    send(topic, 10, 2, order("2026-03-01T10:00:00"), b"broken on purpose", good)
+    with stopped_at("rejects/records", after=lambda rows: rows.limit(1)):
+        ingestion.run(messages(lake, topic))
+    ingestion.run(messages(lake, topic))
+
+    assert rows_of(ingestion.flushes().drop("partition_no", "earliest_event", "latest_event")) == [
+        (0, 2, 3, 3, None, None),
+        (3, 11, 3, 0, 10, "bad_timestamp"),
+        (12, 12, 1, 1, None, None),
+    ]
+    assert rows_of(lake.bronze.read(), "msg_offset") == [(0,), (1,), (2,), (12,)]
+    rejects = rows_of(lake.rejected_records.read(), "position", "reason")
+    assert rejects == [(3, "refused_flush"), (10, "bad_timestamp"), (11, "malformed")]
+
+
+def test_a_refusal_can_end_the_run(lake, topic):
+    send(topic, 5, 1, order(at(1)), b'{"qty": "x"}', order(at(1)))
+    with pytest.raises(Exception, match="offset 6 of partition 0 is refused: bad_type"):
+        StrictIngestion(lake, Strictness(flush_size=1, stop_at_refusal=True)).run(messages(lake, topic))
+    assert rows_of(lake.bronze.read(), "msg_offset") == [(5,)]

@@ -17,15 +17,17 @@ from waybill.plans import publish
 from waybill.plans.arrival_days import day_charts, day_kpis, stage_counts, transform_arrival_days
 from waybill.plans.compaction import compact
 from waybill.plans.ingest import load_files, replay
+from waybill.plans.repairs import apply_repairs
+from waybill.plans.spellings import merge_spellings
 from waybill.plans.stored_bronze import skipping_bad_files, transform_each_file
-from waybill.plans.transform import CycleReport, rebuild, run_file_mode
+from waybill.plans.transform import CycleReport, load_silver, rebuild, run_file_mode
 from waybill.plans.warehouse import import_warehouse
 from waybill.queries import QUERIES
 from waybill.queries.common import Query
 from waybill.schemas import METRICS, WAREHOUSE
 from waybill.session import build_session
 from waybill.sources.database import Database
-from waybill.sources.dataset import read_tables
+from waybill.sources.dataset import LAYER_SETTING, read_tables
 from waybill.sources.lake import Lake
 from waybill.sources.scratch import temporary_snapshots
 from waybill.sources.topic import KafkaTopic, TableTopic, Topic
@@ -34,6 +36,7 @@ from waybill.streaming.figures import DelayWindows, LiveKpis, OrderStatus, Topic
 from waybill.streaming.hybrid import INGEST_SECONDS, REFRESH_SECONDS, run_hybrid
 from waybill.streaming.ingest import landing_to_silver, topic_to_bronze
 from waybill.streaming.notices import DelaysAboveBaseline, OrderDelayPairs
+from waybill.streaming.strict import StrictIngestion, Strictness
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -63,8 +66,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Stream the topic into Bronze."""
-    topic_to_bronze(_lake(spark, args), _topic(spark, args).stream(), args.every).awaitTermination()
+    """Stream the topic into Bronze, message by message or, with --flush-size, strictly in flushes."""
+    lake, messages = _lake(spark, args), _topic(spark, args).stream()
+    if args.flush_size or args.stop_at_refusal:
+        strictness = Strictness(args.flush_size or Strictness.flush_size, args.stop_at_refusal)
+        StrictIngestion(lake, strictness).run(messages, args.every)
+    else:
+        topic_to_bronze(lake, messages, args.every).awaitTermination()
 
 
 def _load_files(spark: SparkSession, args: Namespace) -> None:
@@ -87,7 +95,7 @@ def _hybrid(spark: SparkSession, args: Namespace) -> None:
 
 
 def _watch_landing(spark: SparkSession, args: Namespace) -> None:
-    """Merge each file that appears in a landing folder into Silver."""
+    """Merge each file that appears in a landing folder into Bronze and Silver."""
     landing_to_silver(_lake(spark, args), args.path, args.every).awaitTermination()
 
 
@@ -115,6 +123,24 @@ def _transform(spark: SparkSession, args: Namespace) -> None:
         _deliver(over_bronze(partial(transform_each_file, lake)), args)
 
 
+def _load_silver(spark: SparkSession, args: Namespace) -> None:
+    """Take stored Silver, however it was filled, to Gold and the warehouse."""
+    lake = _lake(spark, args)
+    _publish_cycle(lake, args, load_silver(lake, args.days or None))
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Load a Parquet table of corrected records in place of their rejects, and show the facts that change."""
+    _deliver(apply_repairs(_lake(spark, args), spark.read.parquet(args.path)), args)
+
+
+def _merge_spellings(spark: SparkSession, args: Namespace) -> None:
+    """Fold the facts of each supplier's variant spellings into one catalog entry."""
+    lake = _lake(spark, args)
+    merge_spellings(lake, args.established_ids)
+    _deliver(lake.retired_spellings.read(), args)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of each day before today. No job may be adding rows to those days."""
     lake = _lake(spark, args)
@@ -160,14 +186,19 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     for name in serving.VIEWS:
-        serving.create_view(tables, name)
+        if name in args.statement.lower():
+            serving.create_view(tables, name)
     _deliver(spark.sql(args.statement), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder or a lake."""
     query = QUERIES[args.query]
-    _deliver(query(spark, args.path, **dict(_parameter(query, setting) for setting in args.set)), args)
+    spark.conf.set(LAYER_SETTING, args.layer)
+    try:
+        _deliver(query(spark, args.path, **dict(_parameter(query, setting) for setting in args.set)), args)
+    finally:
+        spark.conf.unset(LAYER_SETTING)
 
 
 def _parameter(query: Query, setting: str) -> tuple[str, object]:
@@ -235,6 +266,8 @@ def _arguments() -> dict[str, dict]:
         "--batch-size": {"type": int, "help": "the most Kafka messages, or topic table files, in one batch"},
         "--every": {"type": float, "default": INGEST_SECONDS, "help": "seconds between batches"},
         "--once": {"dest": "every", "action": "store_const", "const": None, "help": "stop when caught up"},
+        "--flush-size": {"type": int, "help": "store so many messages of a partition together, or none of them"},
+        "--stop-at-refusal": {"action": "store_true", "help": "fail at the first flush with a bad message"},
         "--refresh-every": {"type": float, "default": REFRESH_SECONDS, "help": "seconds between refreshes"},
         "--database": {"default": os.getenv("DATABASE_URL"), "help": "the JDBC URL of the serving database"},
         "--data": {"help": "a data folder"},
@@ -242,6 +275,8 @@ def _arguments() -> dict[str, dict]:
         "--by": {"choices": ["event-day", "arrival-day", "file"], "default": "event-day"},
         "--layer": {"choices": ["bronze", "silver"], "default": "bronze"},
         "--name": {"help": "one supplier name or SKU code"},
+        "--day": day | {"dest": "days", "action": "append", "default": [], "help": "an event day; repeatable"},
+        "--established-ids": {"type": int, "default": 0, "help": "prefer the catalog entries with ids up to this"},
         "--start": day,
         "--end": day,
         "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a query parameter"},
@@ -256,13 +291,16 @@ def _parser() -> argparse.ArgumentParser:
     pace = ["--every", "--once"]
     result = ["--output", "--show"]
     commands: dict[str, tuple[Command, list[str]]] = {
-        "ingest": (_ingest, [*lake, *topic, *pace]),
+        "ingest": (_ingest, [*lake, *topic, *pace, "--flush-size", "--stop-at-refusal"]),
         "load-files": (_load_files, ["path", *lake]),
         "file": (_file, ["path", *lake, "--database"]),
         "hybrid": (_hybrid, [*lake, *topic, *pace, "--refresh-every", "--database"]),
         "watch-landing": (_watch_landing, ["path", *lake, *pace]),
         "monitor": (_monitor, ["monitor", *lake, *topic, *pace, *result]),
         "transform": (_transform, [*lake, "--bronze", "--by", "--start", "--end", "--database", *result]),
+        "load-silver": (_load_silver, [*lake, "--day", "--database"]),
+        "repair": (_repair, ["path", *lake, *result]),
+        "merge-spellings": (_merge_spellings, [*lake, "--established-ids", *result]),
         "compact": (_compact, [*lake, "--layer"]),
         "import": (_import, [*lake, "--data", "--database"]),
         "publish": (_publish, [*lake, "--database"]),
@@ -270,7 +308,7 @@ def _parser() -> argparse.ArgumentParser:
         "facts": (_facts, ["metric", *lake, "--name", "--start", "--end", *result]),
         "dashboard": (_dashboard, ["day", *lake, *result]),
         "sql": (_sql, ["statement", *lake, *result]),
-        "query": (_query, ["query", "path", "--set", *result]),
+        "query": (_query, ["query", "path", "--layer", "--set", *result]),
     }
     arguments = _arguments()
     parser = argparse.ArgumentParser(prog="waybill", description="Supply-chain event analytics on Spark.")

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from waybill.operators.decoding import decode_messages, require_sound
 from waybill.plans.ingest import load_lines, load_messages, replay
-from waybill.plans.shapes import unify_shapes
+from waybill.plans.shapes import carry_extra_fields, extra_values, unify_shapes
 from waybill.queries.common import new_lake, query
 from waybill.schemas import EVENT
 from waybill.sources.dataset import read_events, read_table, stream_table
 from waybill.sources.scratch import new_folder
 from waybill.sources.topic import TableTopic
 from waybill.streaming.ingest import topic_to_bronze
+from waybill.streaming.strict import StrictIngestion, Strictness
 
 
 @query
@@ -22,6 +23,14 @@ def ingest_topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.bronze.read().select("partition_no", "msg_offset", *EVENT, "ingest_date")
 
 
+@query
+def ingest_topic_strict(spark: SparkSession, data_dir: str, flush_size: int = 10) -> DataFrame:
+    """Stream the topic into Bronze in flushes that are stored whole or not at all, and return what became of each."""
+    ingestion = StrictIngestion(new_lake(spark), Strictness(flush_size))
+    ingestion.run(stream_table(spark, data_dir, "topic_messages"))
+    return ingestion.flushes()
+
+
 @query
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all messages and file lines one by one, and return those set aside, raw, with a reason."""
@@ -32,9 +41,16 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def unify_event_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the file lines as one wide table, unknown keys included, and describe its columns."""
-    return unify_shapes(read_table(spark, data_dir, "landing_lines"), new_folder(spark, "wide-records"))
+def unify_event_shapes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the file lines as one wide table in a new ``folder``, unknown keys included, and describe its columns."""
+    return unify_shapes(read_table(spark, data_dir, "landing_lines"), folder or new_folder(spark, "wide-records"))
+
+
+@query
+def extra_fields_to_silver(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Carry unknown keys as columns through Bronze and Silver in a new ``folder``, and list their stored values."""
+    lines = read_table(spark, data_dir, "landing_lines")
+    return extra_values(carry_extra_fields(lines, folder or new_folder(spark, "wide-events")))
 
 
 @query

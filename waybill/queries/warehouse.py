@@ -8,17 +8,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.frames import union_all
+from waybill.operators.decoding import decode_lines, sound
 from waybill.operators.gold import STACKED_MEASURES, aggregate, stack_metrics, to_gold
-from waybill.operators.serving import all_facts
+from waybill.operators.serving import VIEWS, all_facts
 from waybill.operators.silver import clean_events, of_type, to_silver
 from waybill.plans import publish
-from waybill.plans.transform import apply_arrivals, rebuild, restate_orders
+from waybill.plans.ingest import load_lines, load_messages
+from waybill.plans.repairs import apply_repairs
+from waybill.plans.spellings import merge_spellings, merged_facts
+from waybill.plans.transform import apply_arrivals, load_silver, rebuild, restate_orders, write_silver
 from waybill.plans.warehouse import extend_catalog, import_warehouse, last_ids, load_gold, merge_outcome
 from waybill.queries.common import FIRST_LOAD_THROUGH, LOAD_TIME, new_lake, query
-from waybill.schemas import ALERTS, DELAYS, METRICS, ORDERS, SKUS, SUPPLIERS, WAREHOUSE, Catalog, Metric
+from waybill.schemas import ALERTS, DELAYS, EVENT, METRICS, ORDERS, SKUS, SUPPLIERS, WAREHOUSE, Catalog, Metric
 from waybill.session import in_parallel
 from waybill.sources.database import Database, embedded_database
-from waybill.sources.dataset import read_bronze, read_events, read_tables, stream_table
+from waybill.sources.dataset import read_bronze, read_events, read_table, read_tables, stream_table
 from waybill.sources.scratch import snapshot
 from waybill.streaming.hybrid import run_hybrid
 
@@ -50,6 +55,39 @@ def late_event_restatement(spark: SparkSession, data_dir: str, through: date = F
     return restate_orders(lake, bronze.where(F.col("ingest_date") > through), through, LOAD_TIME)
 
 
+@query
+def silver_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sound file lines as Silver, take that into the existing warehouse, and return its facts."""
+    lake = new_lake(spark)
+    import_warehouse(lake, read_tables(spark, data_dir))
+    write_silver(lake.by_event_day, sound(decode_lines(read_table(spark, data_dir, "landing_lines"))).select(*EVENT))
+    load_silver(lake, load_time=LOAD_TIME)
+    return all_facts(lake.read_warehouse())
+
+
+@query
+def reprocess_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both feeds, then the repairs of their rejects, and list the daily facts that those restate."""
+    lake = new_lake(spark)
+    load_messages(lake, read_table(spark, data_dir, "topic_messages"))
+    load_lines(lake, read_table(spark, data_dir, "landing_lines"))
+    rebuild(lake, lake.bronze.read(), LOAD_TIME)
+    repairs = read_tables(spark, data_dir, ["message_repairs", "line_repairs"])
+    return apply_repairs(lake, union_all(repairs.values()), LOAD_TIME)
+
+
+@query
+def merge_supplier_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load Bronze into the existing supplier facts, fold variant spellings together, and return those facts."""
+    lake = new_lake(spark)
+    import_warehouse(lake, read_tables(spark, data_dir, [SUPPLIERS.table, ORDERS.fact_table, DELAYS.fact_table]))
+    established_ids = last_ids(lake)[SUPPLIERS.table]
+    write_silver(lake.by_event_day, read_bronze(spark, data_dir), timed_only=True)
+    load_silver(lake, load_time=LOAD_TIME, without=ALERTS.inputs)
+    merge_spellings(lake, established_ids)
+    return merged_facts(lake)
+
+
 @query
 def upsert_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every supplier with orders or delays in the catalog, and return it with the new entries marked."""
@@ -127,6 +165,21 @@ def scan_database_facts(
         return snapshot(facts.select("fact", "id", "day", "owner_id", *STACKED_MEASURES, "created_at"))
 
 
+@query
+def publish_database_views(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Export the stored warehouse to an empty database, and return what its three views give there.
+
+    Without a JDBC ``url``, the database is a new embedded one, which only a local session can use.
+    """
+    names = dict.fromkeys(["supplier", "sku_code"], "name")
+    names |= dict.fromkeys(["total_orders", "delayed_events", "alerts"], "event_count")
+    with _database(spark, url) as database:
+        publish.export_warehouse(database, read_tables(spark, data_dir))
+        views = (database.read_view(name).withColumn("view_name", F.lit(name)) for name in VIEWS)
+        stacked = union_all(view.withColumnsRenamed(names) for view in views)
+        return snapshot(stacked.select("view_name", "day", "name", *STACKED_MEASURES))
+
+
 def _extended_catalog(spark: SparkSession, data_dir: str, catalog: Catalog) -> DataFrame:
     lake = new_lake(spark)
     import_warehouse(lake, read_tables(spark, data_dir, [catalog.table]))
