@@ -47,7 +47,7 @@ def test_a_twentieth_of_the_words_is_enough_to_remove_a_document(spark):
 
 
 def test_odd_rows_on_both_sides(spark):
-    items = [(1, None), (2, ""), (3, "..."), (None, prose(9, 20)), (10, prose(6, 30)), (10, prose(6, 30)), (4, "ab " * 20)]
+    items = [(1, None), (2, ""), (3, "..."), (4, "ab " * 20), (None, prose(9, 20)), *[(10, prose(6, 30))] * 2]
     docs = with_clashing_columns(spark, odd_rows())
     expected = brute_force.contamination(odd_rows(), items)
     assert_rows(summary(contamination(docs, benchmark(spark, items))), expected)
@@ -61,9 +61,11 @@ def test_empty_tables(spark):
 
 
 def test_the_query_equals_brute_force(spark):
+    verdicts = brute_force.contamination(stored("documents"), stored("benchmark"))
     expected = [
         (doc_id, n_words, n_hit, len(items), sha256(",".join(items).encode()).hexdigest(), verdict)
-        for doc_id, n_words, n_hit, items, verdict in brute_force.contamination(stored("documents"), stored("benchmark"))
+        for doc_id, n_words, n_hit, items, verdict in verdicts
     ]
     assert any(row[-1] for row in expected)
-    assert_rows(queries.benchmark_contamination(spark, data_folder("sf0.01")).drop("longest_match", "matches"), expected)
+    found = queries.benchmark_contamination(spark, data_folder("sf0.01"))
+    assert_rows(found.drop("longest_match", "matches"), expected)

@@ -30,6 +30,13 @@ def test_only_recurring_lines_go(spark):
     assert report[0][:3] == (0, 6, [0, 5])
 
 
+def test_near_copies_can_be_spared_from_being_hollowed_out(spark):
+    copies = [f"{prose(1, 50)}\n{prose(10 + n, 3)}" for n in range(5)]
+    pages = [prose(20 + n, 50) for n in range(5)]
+    cleaned = drop_recurring_lines(frame(spark, [*copies, *(f"Home\n{page}" for page in pages)]), max_loss=0.5)
+    assert [text for _, text in rows_of(cleaned)] == [*copies, *pages]
+
+
 def test_a_shallower_tree_generalises_earlier_fields(spark):
     docs = frame(spark, [f"User {prose(n, 1)} has left" for n in range(3)])
     found = recurring_lines(docs, TemplateTree(depth=1, min_documents=3))

@@ -78,4 +78,5 @@ def test_the_query_flattens_each_margin_without_python(spark):
     for column in ("source", "lang"):
         supply = tokens_by(plan, column, "1")
         scale = 0.5 * sum(supply.values()) / sum(tokens**0.5 for tokens in supply.values())
-        assert tokens_by(plan, column) == pytest.approx({value: scale * n**0.5 for value, n in supply.items()}, rel=0.01)
+        wanted = {value: scale * tokens**0.5 for value, tokens in supply.items()}
+        assert tokens_by(plan, column) == pytest.approx(wanted, rel=0.01)

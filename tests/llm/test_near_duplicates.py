@@ -49,4 +49,5 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_equals_brute_force(spark):
-    assert_rows(queries.near_duplicate_groups(spark, data_folder("sf0.01")), brute_force.components(stored("documents")))
+    found = queries.near_duplicate_groups(spark, data_folder("sf0.01"))
+    assert_rows(found, brute_force.components(stored("documents")))

@@ -38,7 +38,8 @@ def test_a_greater_factor_gives_up_recall(spark):
 
 def test_ties_go_to_the_smaller_id_in_a_crowd_of_equal_vectors(spark):
     rows = [(n, vector if n % 3 else [3.1, 2.7, 0.3, 9.9]) for n, vector in scattered(4)]
-    found = nearest_neighbours(vectors_of(spark, rows), vectors_of(spark, rows[::20]), 20, 1, shard_size=300, leaf_size=16)
+    vectors = vectors_of(spark, rows)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20, 1, shard_size=300, leaf_size=16)
     assert_rows(found, brute_force.neighbours(rows, rows[::20], 20))
 
 

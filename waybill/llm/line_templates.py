@@ -55,9 +55,15 @@ def line_report(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFra
     return _cleaned(docs, tree).select("doc_id", "n_lines", "dropped_lines", "text")
 
 
-def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """All rows and columns, with the texts of :func:`line_report`."""
-    return _cleaned(docs, tree).select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), max_loss: float = 1.0) -> DataFrame:
+    """All rows and columns, with the texts of :func:`line_report`.
+
+    A text that would lose more than the share ``max_loss`` of its characters is left whole. Lower it if near copies
+    are still to be removed: their lines all recur too, and every one of them would be hollowed out.
+    """
+    spared = F.length("text") < (1 - max_loss) * F.length("row.text")
+    row = F.when(spared, F.col("row")).otherwise(F.col("row").withField("text", F.col("text")))
+    return _cleaned(docs, tree).select(row.alias("row")).select("row.*")
 
 
 def _cleaned(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -134,7 +140,7 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     fields = f"""array_except(slice(sequence(0, size(tokens) - 1), {tree.depth + 1}, size(tokens)),
                               nvl(filter(backed, cell -> 2 * cell.support > level).position, array()))"""
     between = f"""zip_with(array_prepend(fields, -1), array_append(fields, size(tokens)), (field, next) ->
-                           concat(if(field < 0, array(), array('{FIELD}')), slice(tokens, field + 2, next - field - 1)))"""
+        concat(if(field < 0, array(), array('{FIELD}')), slice(tokens, field + 2, next - field - 1)))"""
     return (
         lines.join(backed, "line_hash", "left")
         .withColumn("tokens", once(F.split("line", " ")))

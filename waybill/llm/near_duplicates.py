@@ -77,7 +77,8 @@ def drop_near_duplicates(
     """The rows that :func:`near_duplicates` keeps, with all their columns. A repeated row stays once."""
     kept = _components(docs, similarity, forest).where("kept")
     first = F.row_number().over(Window.partitionBy("key").orderBy("key")) == 1
-    return corpus.keyed_rows(docs).join(kept, "key", "left_semi").withColumn("first", first).where("first").select("row.*")
+    rows = corpus.keyed_rows(docs).join(kept, "key", "left_semi")
+    return rows.withColumn("first", first).where("first").select("row.*")
 
 
 def _components(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
@@ -161,8 +162,9 @@ def _neighbours(placed: DataFrame, forest: Forest) -> DataFrame:
         .select(F.inline(F.expr("array((node AS a, other AS b), (other AS a, node AS b))")), common.alias("common"))
     )
     place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("common"), "b"))
-    best = adjacent.groupBy("a", "b").agg(F.sum("common").alias("common")).withColumn("place", place)
-    return best.where(F.col("place") <= forest.neighbours).selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    ranked = adjacent.groupBy("a", "b").agg(F.sum("common").alias("common")).withColumn("place", place)
+    best = ranked.where(F.col("place") <= forest.neighbours)
+    return best.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _confirmed(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -194,7 +196,8 @@ def _remaining_links(entries: DataFrame, members: DataFrame, similarity: Similar
         .where("groups > 1")
     )
     weights = members.select("node", F.greatest("n_bytes", F.lit(_LEAST_WEIGHT)).alias("weight"))
-    residents = snapshot(lookup(entries, homes, "root").select("home", "node", "group").distinct().join(weights, "node"))
+    residents = lookup(entries, homes, "root").select("home", "node", "group").distinct()
+    residents = snapshot(residents.join(weights, "node"))
     large, n_large = counted_snapshot(
         residents.groupBy("home").agg(F.sum("weight").alias("total")).where(F.col("total") > 2 * block_bytes)
     )

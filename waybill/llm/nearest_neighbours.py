@@ -82,7 +82,8 @@ def _dealt(rows: DataFrame, part: str, part_size: int) -> tuple[DataFrame, int]:
         .agg(F.min("embedding").alias("embedding"))
     )
     n_parts = max(1, math.ceil(count / part_size))
-    return usable.withColumns({"size": F.size("embedding"), part: F.pmod(F.xxhash64("vec_id"), F.lit(n_parts))}), n_parts
+    dealt = usable.withColumns({"size": F.size("embedding"), part: F.pmod(F.xxhash64("vec_id"), F.lit(n_parts))})
+    return dealt, n_parts
 
 
 def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:

@@ -88,7 +88,8 @@ def _with_pieces(pretokens: DataFrame, definition: str, specials: list[str]) ->
         tokenizer = Tokenizer.from_str(shared.value)
         spell, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
         for batch in batches:
-            pieces = [1 if text in specials else len(merge(spell(text)[0][0])) for text in batch["pretoken"].to_pylist()]
+            texts = batch["pretoken"].to_pylist()
+            pieces = [1 if text in specials else len(merge(spell(text)[0][0])) for text in texts]
             yield batch.append_column("pieces", pa.array(pieces, pa.int64()))
 
     return pretokens.mapInArrow(count_pieces, "pretoken string, count long, pieces long")
