@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.decontamination import decontaminate
-from waybill.llm.line_templates import drop_recurring_lines
+from waybill.llm.line_templates import TemplateTree, drop_recurring_lines
 from waybill.llm.mixing import mix
 from waybill.llm.near_duplicates import drop_near_duplicates
 from waybill.llm.queries import BALANCED, read_table, toxicity_model, with_topic_and_tokens
@@ -23,8 +23,13 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def remove_template_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the lines whose template recurs across documents. Every row stays, with ``n_chars`` brought up to date."""
-    return drop_recurring_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Drop the lines whose template recurs in ten documents. Every row stays, with ``n_chars`` brought up to date.
+
+    Near copies share their lines too. They are for the next stage, which keeps one of them, so a text that would
+    lose more than half is left whole.
+    """
+    cleaned = drop_recurring_lines(docs, TemplateTree(min_documents=10), max_loss=0.5)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
