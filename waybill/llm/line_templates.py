@@ -104,8 +104,8 @@ def _recurring(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     distinct = lines.groupBy("leaf", "line_hash", "line").agg(F.count_distinct("text_hash").alias("n_documents"))
     templates = snapshot(_templates(snapshot(distinct), tree).withColumn("template_hash", F.xxhash64("template")))
     parsed = lines.drop("line").join(templates.drop("template"), ["leaf", "line_hash"])
-    recurring = _widespread(parsed, "template_hash", tree).join(templates, "template_hash")
-    recurring = recurring.select("template_hash", "template", "n_documents").distinct()
+    names = templates.select("template_hash", "template").distinct()
+    recurring = _widespread(parsed, "template_hash", tree).join(names, "template_hash")
     return lookup(parsed, recurring, "template_hash").select("doc_id", "key", "line_no", "template", "n_documents")
 
 
