@@ -65,6 +65,11 @@ def test_every_rule_finds_its_kind(spark):
     assert [kinds for _, kinds in found] == [[kind] for kind in SAMPLES]
 
 
+def test_an_assigned_value_may_be_a_secret_of_another_kind_too(spark):
+    found = scan_secrets(frame(spark, [f"secret = {SAMPLES['access']}"]))
+    assert rows_of(found) == [(0, [("assign", 9, 29), ("access", 9, 29)])]
+
+
 def test_only_rules_without_trigrams_read_every_text(spark):
     index = trigram_index(frame(spark, ["nothing here", "a TOKEN of thanks", "tok", "oken"]))
     found = [suspected for _, suspected in rows_of(candidates(index, BASE_RULES), "doc_id", "suspected")]

@@ -25,7 +25,7 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
 
 class Rule(NamedTuple):
-    """A kind of secret. A match of ``pattern`` counts if its ``group`` has at least ``min_length`` characters.
+    """A kind of secret: the ``group`` of a match of ``pattern``, if it has at least ``min_length`` characters.
 
     Patterns are Python's, with ASCII classes and ASCII case folding.
     """
@@ -57,9 +57,9 @@ RULES = (
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """A row for each input row: ``doc_id`` and its ``spans`` (``kind``, ``start``, exclusive ``end``).
 
-    A span is a whole match, in code points. Each rule finds its leftmost matches that do not overlap; spans of
-    different rules may. They are ordered by start, then by rule. A null text is empty and has no spans. Each row
-    is scanned alone, so ids may be null or repeated.
+    A span is the secret itself, so of an assignment only the value, in code points. Each rule finds its leftmost
+    matches that do not overlap; spans of different rules may. They are ordered by start, then by rule. A null text
+    is empty and has no spans. Each row is scanned alone, so ids may be null or repeated.
     """
     return search_index(trigram_index(docs), rules)
 
@@ -117,7 +117,7 @@ def _verify(batches: Iterable[pa.RecordBatch], rules: Sequence[Rule]) -> Iterato
 
     def spans_in(text: str, suspected: list[bool]) -> list[tuple[str, int, int]]:
         spans = [
-            (rule.kind, *match.span())
+            (rule.kind, *match.span(rule.group))
             for (rule, pattern), is_candidate in zip(compiled, suspected)
             if is_candidate
             for match in pattern.finditer(text)
