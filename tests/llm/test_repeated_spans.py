@@ -34,19 +34,20 @@ def test_induced_sorting_of_wide_buckets():
     assert_sorted_with_prefixes(bytes(random.Random(1).choices(b"aab\xff", k=4000)) + b"b" * 50)
 
 
-@pytest.mark.parametrize(("length", "crowd"), [(1, 128), (12, 3), (12, 10_000)])
+@pytest.mark.parametrize(("length", "crowd"), [(1, 128), (12, 1), (12, 3), (12, 10_000)])
 def test_spans_equal_brute_force_on_a_small_alphabet(spark, length, crowd):
     draw = random.Random(2)
     docs = [(n, "".join(draw.choices("aabé", k=draw.randint(0, 120)))) for n in range(80)]
     assert_rows(repeated_spans(frame(spark, docs), length, crowd), brute_force.without_repeats(docs, length))
 
 
-def test_crowds_of_copies_and_of_a_shared_passage(spark):
+@pytest.mark.parametrize("crowd", [0, 1, 8])
+def test_crowds_of_copies_and_of_a_shared_passage(spark, crowd):
     original, passage = prose(1, 300), prose(2, 100)
     texts = [original] * 40 + [edited(original, n, 3) for n in range(40)]
     texts += [f"{prose(100 + n, 30)} {passage[: 380 + n]} {prose(200 + n, 30)}" for n in range(40)]
     docs = list(enumerate(texts))
-    assert_rows(repeated_spans(frame(spark, docs), crowd=8), brute_force.without_repeats(docs, 400))
+    assert_rows(repeated_spans(frame(spark, docs), crowd=crowd), brute_force.without_repeats(docs, 400))
 
 
 def test_odd_rows_overlaps_and_the_ends_of_texts(spark):

@@ -8,8 +8,9 @@ Spark's part is to bring equal windows into one shard, and to keep every shard s
 2. An anchor that occurs once proves its windows unique. Every other anchor gets a *home*, chosen among the
    places where it occurs. The anchors of a copied passage choose the same one, so the passage travels whole.
 3. Homes are packed into shards, which are sorted by induced sorting.
-4. An anchor in too many segments would overfill its shard. Those segments are reduced to the distinct ones
-   and go through the same steps with longer anchors, up to the whole window.
+4. An anchor in very many segments would overfill its home. Its segments are reduced to the distinct ones and
+   get a shard of their own. If they are still too many, they go through the same steps with longer anchors, up
+   to the whole window.
 
 Hashes only route the windows. Whether two are equal is always decided on their bytes.
 """
@@ -37,7 +38,9 @@ _HOME_WINDOWS = 4096
 _SORT_BYTES = 1 << 19
 _SCAN_BYTES = 1 << 17
 _SEPARATOR = 1
-_RANGES = f"key {corpus.KEY_TYPE}, first int, last int"
+# A home has about so many anchors, so an anchor that has a shard to itself may fill it with so many crowds.
+_CROWDS_PER_SHARD = 32
+_RANGE = "first int, last int"
 
 
 def repeated_spans(docs: DataFrame, length: int = 400, crowd: int = 128) -> DataFrame:
@@ -48,7 +51,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, crowd: int = 128) -> Data
     Every occurrence goes, also one that overlaps another in its own text. No match crosses from text to text.
 
     A null text is empty. Ids are only carried along, so they may be null or repeated, and a repeated row is a
-    copy like any other. ``crowd``, the most segments that one anchor may bring to a shard, affects the plan only.
+    copy like any other. ``crowd``, the most segments that one anchor may bring to a home, affects the plan only.
     """
     if length < 1:
         raise ValueError("length must be at least 1")
@@ -59,9 +62,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, crowd: int = 128) -> Data
 
 
 def _covered_spans(texts: DataFrame, length: int, crowd: int) -> DataFrame:
-    anchor_sizes = sorted({length - length * 2 // 3, length - length // 16, length})
-    windows = _repeated_windows(texts, length, [*anchor_sizes, length], crowd)
-    covered = _merged(windows.withColumn("last", F.col("last") + (length - 1)))
+    covered = _merged(_repeated_windows(texts, length, crowd).withColumn("last", F.col("last") + (length - 1)), "key")
     return covered.groupBy("key").agg(
         F.expr("sort_array(collect_list(struct(first AS start, last + 1 AS end)))").alias("spans")
     )
@@ -76,79 +77,91 @@ def _outside_spans() -> Column:
     ).alias("kept")
 
 
-def _repeated_windows(texts: DataFrame, length: int, anchor_sizes: list[int], crowd: int) -> DataFrame:
+def _repeated_windows(texts: DataFrame, length: int, crowd: int) -> DataFrame:
     """The starts of all repeated windows, as ranges from ``first`` to ``last`` in the text with that ``key``."""
-    size, *longer = anchor_sizes
-    texts = texts.where(F.length("text") >= length)
-    segments = snapshot(
-        texts.mapInArrow(partial(_cut_segments, length=length, size=size), f"{_RANGES}, anchor long, twice boolean")
-    )
-    # Once the anchor is the whole window and the segments are distinct, there is nothing left to split.
-    fits = F.col("segments") <= crowd if longer else F.lit(True)
-    homes = (
-        segments.groupBy("anchor")
-        .agg(
-            F.count("*").alias("segments"),
-            F.max("twice").alias("twice"),
-            F.min(F.xxhash64("key", F.expr(f"first div {_HOME_WINDOWS}"))).alias("home"),
+    pieces = texts.where(F.length("text") >= length).selectExpr("struct(key, 0 AS first) AS piece", "text")
+    to_sort, copied = [], []
+    for size in sorted({length - length * 2 // 3, length - length // 16, length}):
+        passages, n_crowded = counted_snapshot(_passages(pieces, length, size, crowd), F.isnull("home"))
+        to_sort.append(passages.dropna(subset="home").drop("anchor"))
+        if not n_crowded:
+            break
+        crowded = passages.where(F.isnull("home"))
+        distinct = snapshot(
+            crowded.groupBy(F.col("anchor").alias("home"), "text").agg(
+                F.min(F.struct("key", "first")).alias("piece"), F.count("*").alias("copies")
+            )
         )
-        .where("segments > 1 OR twice")
-        .select("anchor", F.when(fits, F.col("home")).alias("home"))
-    )
-    passages, n_crowded = counted_snapshot(
-        _passages(texts, lookup(segments, homes, "anchor"), length), F.isnull("home")
-    )
-    found = (
-        passages.dropna(subset="home")
-        .repartition("home")
-        .sortWithinPartitions("home")
-        .mapInArrow(partial(_sort_shards, length=length), _RANGES)
-    )
-    if not n_crowded:
-        return found
-    return found.unionByName(_crowded_windows(passages.where(F.isnull("home")), length, longer, crowd))
-
-
-def _crowded_windows(segments: DataFrame, length: int, anchor_sizes: list[int], crowd: int) -> DataFrame:
-    """Treat the distinct segments as texts of their own, and lead what is found in them back to their places."""
-    places = segments.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    own_key = F.struct(F.xxhash64("digest").alias("id"), F.hash("digest").alias("variant"))
-    distinct = snapshot(places.groupBy(own_key.alias("key"), "text").agg(F.count("*").alias("copies")))
-    copied = distinct.where("copies > 1").selectExpr("key", "0 AS first", f"length(text) - {length} AS last")
-    inner = _repeated_windows(distinct.drop("copies"), length, anchor_sizes, crowd)
-    repeated = _merged(union_all([copied, inner])).selectExpr("key AS segment", "first AS low", "last AS high")
-    return lookup(places.select("key", "first", own_key.alias("segment")), repeated, "segment").selectExpr(
-        "key", "first + low AS first", "first + high AS last"
-    )
+        copied.append(_with_copies(crowded, distinct, length))
+        # Once the anchor is the whole window, its distinct segments can only differ in length.
+        is_too_large = F.col("count") > _CROWDS_PER_SHARD * crowd if size < length else F.lit(False)
+        too_large, n_too_large = counted_snapshot(distinct.groupBy("home").count().where(is_too_large))
+        to_sort.append(distinct.join(too_large, "home", "left_anti").select("piece.*", "home", "text"))
+        if not n_too_large:
+            break
+        pieces = distinct.join(too_large, "home", "left_semi").select("piece", "text")
+    homes = union_all(to_sort).repartition("home").sortWithinPartitions("home")
+    found = homes.mapInArrow(partial(_sort_shards, length=length), f"key {corpus.KEY_TYPE}, {_RANGE}")
+    return union_all([found, *copied])
+
+
+def _with_copies(segments: DataFrame, distinct: DataFrame, length: int) -> DataFrame:
+    """The windows of the segments that were reduced to one, and that no shard can therefore see twice.
+
+    Those are all segments less the single ones, which spares a join on the much-copied texts.
+    """
+    singles = distinct.where("copies = 1").select("piece.*", "text", F.lit(True).alias("single"))
+    last = F.col("first") + F.length("text") - length
+    places = union_all([segments, singles]).groupBy("key", "first", last.alias("last"))
+    return places.agg(F.max("single").alias("single")).where(F.isnull("single")).drop("single")
 
 
-def _merged(intervals: DataFrame, *alike: str) -> DataFrame:
-    """Merge the ranges of a text that overlap or touch, if they agree in the columns ``alike``. Nulls never agree."""
-    order = Window.partitionBy("key").orderBy("first", "last")
+def _merged(intervals: DataFrame, within: str, alike: str | None = None) -> DataFrame:
+    """Merge the ranges of one text that overlap or touch, if they agree in column ``alike``. Nulls never agree."""
+    order = Window.partitionBy(within).orderBy("first", "last")
     continues = F.col("first") <= F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)) + 1
-    for name in alike:
-        continues &= F.lag(name).over(order) == F.col(name)
+    if alike:
+        continues &= F.lag(alike).over(order) == F.col(alike)
     return (
         intervals.withColumn("opens", ~F.coalesce(continues, F.lit(False)))
         .withColumn("run", F.count_if("opens").over(order))
-        .groupBy("key", "run", *alike)
+        .groupBy("run", *intervals.drop("first", "last").columns)
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .drop("run")
     )
 
 
-def _passages(texts: DataFrame, segments: DataFrame, length: int) -> DataFrame:
-    """The bytes of each run of segments with one home. A passage holds its own windows and no others."""
-    wanted = _merged(segments, "home").groupBy("key").agg(F.expr("collect_list(struct(first, last, home)) AS cuts"))
+def _passages(pieces: DataFrame, length: int, size: int, crowd: int) -> DataFrame:
+    """The ``text`` and place of each run of segments with one ``home``, and of each segment of a crowded ``anchor``.
+
+    A ``piece`` is a whole text or a part of one, named by its key and its first byte. A passage holds its own
+    windows and no others.
+    """
+    columns = f"piece {dict(pieces.dtypes)['piece']}, {_RANGE}, anchor long, twice boolean"
+    segments = snapshot(pieces.mapInArrow(partial(_cut_segments, length=length, size=size), columns))
+    homes = (
+        segments.groupBy("anchor")
+        .agg(
+            F.count("*").alias("segments"),
+            F.max("twice").alias("twice"),
+            F.min(F.xxhash64("piece", F.expr(f"first div {_HOME_WINDOWS}"))).alias("home"),
+        )
+        .where("segments > 1 OR twice")
+        .select("anchor", F.when(F.col("segments") <= crowd, F.col("home")).alias("home"))
+    )
+    shared = lookup(segments, homes, "anchor").withColumn("anchor", F.when(F.isnull("home"), F.col("anchor")))
+    cuts = F.collect_list(F.struct("first", "last", "home", "anchor")).alias("cuts")
+    wanted = _merged(shared.drop("twice"), "piece", alike="home").groupBy("piece").agg(cuts)
+    passage = f"substring(text, first + 1, last - first + {length}) AS text"
     return (
-        texts.join(wanted, "key")
-        .select("key", "text", F.inline("cuts"))
-        .selectExpr("key", "first", "home", f"substring(text, first + 1, last - first + {length}) AS text")
+        pieces.join(wanted, "piece")
+        .select("piece", "text", F.inline("cuts"))
+        .selectExpr("piece.key", "piece.first + first AS first", "home", "anchor", passage)
     )
 
 
 def _cut_segments(batches: Iterable[pa.RecordBatch], length: int, size: int) -> Iterator[pa.RecordBatch]:
-    """The segments of each text, and whether the anchor occurs ``twice`` or more within the segment."""
+    """The segments of each piece, and whether the anchor occurs ``twice`` or more within the segment."""
     width = length - size + 1
     for shard in shards(batches, _SCAN_BYTES):
         data, offsets = to_bytes(shard["text"])
@@ -169,8 +182,8 @@ def _cut_segments(batches: Iterable[pa.RecordBatch], length: int, size: int) ->
 
             row = np.searchsorted(offsets, base + first, "right") - 1
             first, last, anchor = first + base - offsets[row], last + base - offsets[row], anchors[first]
-            columns = [shard["key"].take(row), first.astype(np.int32), last.astype(np.int32), anchor, times > 1]
-            yield pa.record_batch(columns, ["key", "first", "last", "anchor", "twice"]).filter(first < n_windows[row])
+            columns = [shard["piece"].take(row), first.astype(np.int32), last.astype(np.int32), anchor, times > 1]
+            yield pa.record_batch(columns, ["piece", "first", "last", "anchor", "twice"]).filter(first < n_windows[row])
 
 
 def _substring_hashes(data: np.ndarray, size: int) -> np.ndarray:
