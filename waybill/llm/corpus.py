@@ -30,6 +30,14 @@ def keyed_rows(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), row_key(), *columns)
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, on: str = "key", how: str = "left") -> DataFrame:
+    """Join rows that carry their text to at most one small row of findings each.
+
+    Findings grow with the corpus, so they are never broadcast. They are hashed, so the texts need no sorting.
+    """
+    return rows.join(findings.hint("shuffle_hash"), on, how)
+
+
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The ``text`` and 0/1 ``label`` of at most ``max_examples`` documents, chosen by a hash of their id.
 

@@ -57,7 +57,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, crowd: int = 128) -> Data
         raise ValueError("length must be at least 1")
     texts = docs.select(corpus.doc_id(), corpus.row_key(), corpus.text().cast("binary").alias("text"))
     spans = final_snapshot(docs.sparkSession, lambda: _covered_spans(texts.drop("doc_id"), length, crowd))
-    found = texts.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    found = corpus.with_findings(texts, spans).withColumn("spans", F.coalesce("spans", F.array()))
     return found.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", _outside_spans())
 
 
@@ -154,7 +154,7 @@ def _passages(pieces: DataFrame, length: int, size: int, crowd: int) -> DataFram
     wanted = _merged(shared.drop("twice"), "piece", alike="home").groupBy("piece").agg(cuts)
     passage = f"substring(text, first + 1, last - first + {length}) AS text"
     return (
-        pieces.join(wanted, "piece")
+        corpus.with_findings(pieces, wanted, "piece", "inner")
         .select("piece", "text", F.inline("cuts"))
         .selectExpr("piece.key", "piece.first + first AS first", "home", "anchor", passage)
     )
