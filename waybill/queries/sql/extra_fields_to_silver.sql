@@ -1,8 +1,19 @@
--- DuckDB respells numbers and escapes inside nested values, so this holds for lines that write them its way.
-WITH records AS MATERIALIZED (SELECT * FROM {{lines}} WHERE reason IS NULL),
-entries AS (
-    SELECT *, bool_and(type IN ('BIGINT', 'UBIGINT', 'DOUBLE')) OVER (PARTITION BY key) AS is_numeric
+-- DuckDB would respell the escapes inside nested values, so they are hidden behind two private-use characters.
+WITH records AS MATERIALIZED (
+    SELECT * REPLACE (replace(replace(replace(text, '\\', repeat(chr(57344), 2)), '\"', chr(57344) || chr(57345)),
+                              '\', chr(57344)) AS text)
+    FROM {{lines}}
+    WHERE reason IS NULL
+), as_written AS (
+    SELECT origin, position, type, translate(COLUMNS(['key', 'value']), chr(57344) || chr(57345), '\"')
     FROM {{json_entries}}
+), unescaped AS (
+    SELECT * REPLACE (('"' || key || '"') ->> '$' AS key,
+                      if(type = 'VARCHAR', ('"' || value || '"') ->> '$', value) AS value)
+    FROM as_written
+), entries AS (
+    SELECT *, bool_and(type IN ('BIGINT', 'UBIGINT', 'DOUBLE')) OVER (PARTITION BY key) AS is_numeric
+    FROM unescaped
     WHERE type <> 'NULL' AND key NOT IN ('event_id', 'event_type', 'timestamp', 'supplier', 'sku', 'qty', 'order_id',
                                          'expected_delivery', 'old_delivery', 'new_delivery', 'threshold')
 ), extras AS (
