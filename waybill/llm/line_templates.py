@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from waybill.functions.frames import once
 from waybill.llm import corpus
 from waybill.operators.skew import lookup
-from waybill.sources.scratch import final_snapshot, snapshot
+from waybill.sources.scratch import counted_snapshot, final_snapshot, snapshot
 
 VALUE = "<#>"
 FIELD = "<*>"
 
+_BROADCAST_LEAVES = 4_000_000
 _WHITE_SPACE = " \t\x0b\x0c\r"
 _VALUE_PATTERN = r"[0-9]|.@.|://"
 
@@ -71,8 +72,7 @@ def _cleaned(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     dropped = final_snapshot(docs.sparkSession, lambda: _recurring(docs, tree).groupBy("key").agg(numbers))
     others = "transform(array_except(sequence(0, size(lines) - 1), dropped), line_no -> lines[line_no])"
     return (
-        corpus.keyed_rows(docs, corpus.doc_id())
-        .join(dropped, "key", "left")
+        corpus.with_findings(corpus.keyed_rows(docs, corpus.doc_id()), dropped)
         .select("*", once(F.split(F.col("row.text").cast("string"), "\n")).alias("lines"))
         .selectExpr(
             "row",
@@ -96,7 +96,8 @@ def _recurring(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         .drop("tokens")
     )
     # Most lines of prose have a leaf nearly to themselves, and need no more parsing.
-    busy = snapshot(_widespread(lines, "leaf", tree).select("leaf"))
+    busy, n_busy = counted_snapshot(_widespread(lines, "leaf", tree).select("leaf"))
+    busy = F.broadcast(busy) if n_busy <= _BROADCAST_LEAVES else busy
     masked = F.array_join(F.transform(_tokens("line"), _masked), " ")
     lines = snapshot(lines.join(busy, "leaf", "left_semi").withColumn("line", masked))
     lines = lines.withColumn("line_hash", F.xxhash64("line"))
