@@ -1,5 +1,6 @@
 import random
 from hashlib import sha256
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from tests.comparison import assert_rows, data_folder, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_rows, prose, stored, with_clashing_columns
 from waybill.llm import queries
-from waybill.llm.decontamination import contamination, decontaminate
+from waybill.llm.decontamination import contamination, decontaminate, longest_matches
 
 
 def benchmark(spark, items):
@@ -32,6 +33,22 @@ def test_hits_equal_brute_force_on_texts_of_few_words(spark, block_bytes):
     assert_rows(summary(found), brute_force.contamination(docs, items, window=4))
 
 
+def test_every_suffix_finds_its_longest_match_across_shards(spark):
+    draw = random.Random(2)
+    docs, items = ([draw.choices("abcd", k=draw.randint(0, 30)) for _ in range(count)] for count in (40, 6))
+    expected = []
+    for item_id, item in enumerate(items):
+        for item_start in range(len(item)):
+            shortness, doc_id, start = min(
+                (-len(commonprefix([item[item_start:], doc[start:]])), doc_id, start)
+                for doc_id, doc in enumerate(docs)
+                for start in range(len(doc))
+            )
+            expected.append((str(item_id), item_start, -shortness, doc_id, start))
+    items = benchmark(spark, [*map(" ".join, items), "unseen", None])
+    assert_rows(longest_matches(frame(spark, [*map(" ".join, docs), None]), items, block_bytes=30), expected)
+
+
 def test_a_match_is_reported_once_at_its_full_length(spark):
     item = prose(1, 40).split()
     docs = [f"{prose(2, 7)} {', '.join(item[5:30]).upper()} {prose(3, 9)}", " ".join(item[:12]), " ".join(item[12:24])]

@@ -1,26 +1,29 @@
 """Benchmark decontamination with suffix arrays of the training text.
 
-Every shard of the corpus gets a suffix array over its words. Each benchmark suffix that is long enough to
-count is binary-searched in it, and each place where it matches for a whole *window* is extended to the longest
-verbatim match. A window is ``window`` consecutive words of an item, or all of a shorter item.
+Every shard of the corpus gets a suffix array over its words, and the benchmark's suffixes are binary-searched in
+it. For the benchmark, that gives each suffix's longest verbatim match and where it lies. For the corpus, every
+place where a suffix matches for a whole *window* is extended to its full length and held against its document.
+A window is ``window`` consecutive words of an item, or all of a shorter item.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z lowered. They are compared as they are,
 without hashing. The corpus is never shuffled for the search: the benchmark comes to it, in bounded blocks.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.frames import union_all
 from waybill.llm import corpus
-from waybill.llm.shards import changes, chunks, owners, per_shard, ranges, split_words, to_lists, to_struct
+from waybill.llm.shards import changes, chunks, owners, per_shard, ranges, shards, split_words, to_lists, to_struct
 
 BLOCK_BYTES = 4 << 20
 
@@ -64,10 +67,34 @@ def decontaminate(
     return _judged(docs, benchmark, window, percent, block_bytes).where("NOT contaminated").select("row.*")
 
 
+def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """For each benchmark suffix whose first word occurs at all, its longest verbatim match in any document.
+
+    The suffix is given by ``item_id`` and ``item_start``, and the match by its ``length``, ``doc_id`` and ``start``,
+    all in words. Of equally long matches, the first of the least id counts. Items that share an id are one.
+    """
+
+    def search(block: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in shards(batches, _SHARD_BYTES):
+            yield _longest_in_shard(shard, _Items(*block.value))
+
+    texts = docs.select(corpus.doc_id(), corpus.text())
+    columns = "item_id string, item_start long, length long, doc_id long, start long"
+    found = union_all(texts.mapInArrow(partial(search, block), columns) for block in _blocks(benchmark, block_bytes))
+    best = F.min(F.struct(-F.col("length"), "length", "doc_id", "start")).alias("best")
+    suffix = ("item_id", "item_start")
+    return found.groupBy(*suffix).agg(best).select(*suffix, "best.length", "best.doc_id", "best.start")
+
+
 def _judged(docs: DataFrame, benchmark: DataFrame, window: int, percent: int, block_bytes: int) -> DataFrame:
     if window < 1:
         raise ValueError("window must be at least 1")
-    first, *others = _block_searches(benchmark, window, block_bytes)
+
+    def search(block: Broadcast) -> Column:
+        in_shard = per_shard(lambda texts: _matches(texts, _Items(*block.value), window), _FOUND_TYPE, _SHARD_BYTES)
+        return in_shard(corpus.text())
+
+    first, *others = map(search, _blocks(benchmark, block_bytes))
     found = corpus.keyed_rows(docs, corpus.doc_id(), first.alias("found")).select("row", "key", "doc_id", "found.*")
     if others:
         more = union_all(docs.select(corpus.row_key(), F.explode(block["matches"]).alias("match")) for block in others)
@@ -85,19 +112,14 @@ def _judged(docs: DataFrame, benchmark: DataFrame, window: int, percent: int, bl
     )
 
 
-def _block_searches(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Column]:
-    """For each block of the benchmark, at least one, a column that searches it in the documents."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
+    """The benchmark as broadcast :class:`_Items`, in as many blocks as its size needs and at least one."""
     items = benchmark.select(F.col("item_id").cast("string"), corpus.text()).distinct()
     (size,) = items.select(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
     n_blocks = math.ceil((size or 1) / block_bytes)
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
-        shared = benchmark.sparkSession.sparkContext.broadcast(tuple(_encode_items(rows)))
-
-        def search(texts: pa.Array, shared=shared) -> pa.Array:
-            return _search_shard(texts, _Items(*shared.value), window)
-
-        yield per_shard(search, _FOUND_TYPE, _SHARD_BYTES)(corpus.text())
+        yield benchmark.sparkSession.sparkContext.broadcast(tuple(_encode_items(rows)))
 
 
 def _encode_items(rows: pa.Table) -> _Items:
@@ -107,14 +129,31 @@ def _encode_items(rows: pa.Table) -> _Items:
     return _Items(rows["item_id"].combine_chunks(), encoded.dictionary, symbols, offsets + np.arange(len(offsets)))
 
 
-def _search_shard(texts: pa.Array, items: _Items, window: int) -> pa.Array:
-    words, word_offsets = split_words(texts, _IN_WORD)
-    symbols = np.insert(pc.index_in(words, items.vocabulary).fill_null(-1).to_numpy(), word_offsets[1:], -1)
-    offsets = word_offsets + np.arange(len(word_offsets))
+def _encode_shard(texts: pa.Array, items: _Items) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a shard in the items' symbols, each text followed by an end mark, and the texts' offsets."""
+    words, offsets = split_words(texts, _IN_WORD)
+    symbols = np.insert(pc.index_in(words, items.vocabulary).fill_null(-1).to_numpy(), offsets[1:], -1)
     # Ends of texts and words that no item has match nothing. A symbol of their own settles their suffixes at once.
     unmatched = np.flatnonzero(symbols < 0)
     symbols[unmatched] = len(items.vocabulary) + np.arange(len(unmatched))
+    return symbols, offsets + np.arange(len(offsets))
+
 
+def _longest_in_shard(shard: pa.RecordBatch, items: _Items) -> pa.RecordBatch:
+    shard = shard.sort_by("doc_id", null_placement="at_start")
+    symbols, offsets = _encode_shard(shard["text"], items)
+    suffixes, item, queries = _suffix_array(symbols), owners(items.offsets), np.arange(len(items.symbols))
+    low, high, length = _search(symbols, suffixes, items, queries, items.offsets[item + 1] - 1 - queries)
+    spans, span_of = np.unique(np.stack([low, high], axis=1), axis=0, return_inverse=True)
+    place = np.array([suffixes[start:stop].min() for start, stop in spans], np.int64)[span_of]
+    row = np.searchsorted(offsets, place, "right") - 1
+    columns = [items.ids.take(item), queries - items.offsets[item], length, shard["doc_id"].take(row)]
+    names = ["item_id", "item_start", "length", "doc_id", "start"]
+    return pa.record_batch([*columns, place - offsets[row]], names).filter(length > 0)
+
+
+def _matches(texts: pa.Array, items: _Items, window: int) -> pa.Array:
+    symbols, offsets = _encode_shard(texts, items)
     place, query, length = _maximal_matches(symbols, _suffix_array(symbols), items, window)
     order = np.argsort(place)
     place, query, length = place[order], query[order], length[order]
@@ -126,7 +165,7 @@ def _search_shard(texts: pa.Array, items: _Items, window: int) -> pa.Array:
         item_id=items.ids.take(item),
         item_start=query - items.offsets[item],
     )
-    return to_struct(n_words=np.diff(word_offsets), matches=to_lists(matches, match_offsets))
+    return to_struct(n_words=np.diff(offsets) - 1, matches=to_lists(matches, match_offsets))
 
 
 def _suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -150,16 +189,9 @@ def _maximal_matches(symbols: np.ndarray, suffixes: np.ndarray, items: _Items, w
     n_words = np.diff(items.offsets) - 1
     n_windows = np.maximum(n_words - window + 1, n_words > 0)
     queries, needed = ranges(items.offsets[:-1], n_windows), np.repeat(np.minimum(n_words, window), n_windows)
+    low, high, reached = _search(symbols, suffixes, items, queries, needed)
 
-    # Each further word narrows the range of the suffixes that begin like the query.
-    low, high = np.zeros(len(queries), np.int64), np.full(len(queries), len(suffixes))
-    for depth in range(window):
-        live = np.flatnonzero((low < high) & (depth < needed))
-        wanted = items.symbols[queries[live] + depth]
-        low[live] = _first_at_least(symbols[depth:], suffixes, wanted, low[live], high[live])
-        high[live] = _first_at_least(symbols[depth:], suffixes, wanted + 1, low[live], high[live])
-
-    found, counts = [np.empty((3, 0), np.int64)], high - low
+    found, counts = [np.empty((3, 0), np.int64)], (high - low) * (reached == needed)
     for part in chunks(counts, _OCCURRENCES_AT_ONCE):
         place = suffixes[ranges(low[part], counts[part])]
         hits = np.stack([place, np.repeat(queries[part], counts[part]), np.repeat(needed[part], counts[part])])
@@ -174,11 +206,30 @@ def _maximal_matches(symbols: np.ndarray, suffixes: np.ndarray, items: _Items, w
     return np.concatenate(found, axis=1)
 
 
+def _search(
+    symbols: np.ndarray, suffixes: np.ndarray, items: _Items, queries: np.ndarray, most: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each item suffix: the range of the suffix array that matches it longest, up to ``most`` words, and how long.
+
+    Each further word narrows the range by two binary searches.
+    """
+    low, high, length = np.zeros_like(queries), np.full_like(queries, len(suffixes)), np.zeros_like(queries)
+    live, depth = np.flatnonzero(most > 0), 0
+    while len(live):
+        wanted = items.symbols[queries[live] + depth]
+        start = _first_at_least(symbols[depth:], suffixes, wanted, low[live], high[live])
+        stop = _first_at_least(symbols[depth:], suffixes, wanted + 1, start, high[live])
+        live, depth = live[start < stop], depth + 1
+        low[live], high[live], length[live] = start[start < stop], stop[start < stop], depth
+        live = live[most[live] > depth]
+    return low, high, length
+
+
 def _first_at_least(
     symbols: np.ndarray, suffixes: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray
 ) -> np.ndarray:
     """Binary-search many ranges of the suffix array at once, each for its first symbol not below ``wanted``."""
-    live = np.flatnonzero(low < high)
+    low, high, live = low.copy(), high.copy(), np.flatnonzero(low < high)
     while len(live):
         middle = (low[live] + high[live]) // 2
         below = symbols[suffixes[middle]] < wanted[live]
