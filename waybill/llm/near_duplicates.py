@@ -195,7 +195,7 @@ def _remaining_links(entries: DataFrame, members: DataFrame, similarity: Similar
         .agg(F.count("*").alias("groups"), F.max_by("group", F.struct("count", "group")).alias("home"))
         .where("groups > 1")
     )
-    weights = members.select("node", F.greatest("n_bytes", F.lit(_LEAST_WEIGHT)).alias("weight"))
+    weights = members.selectExpr("node", f"least(greatest(n_bytes, {_LEAST_WEIGHT}), {block_bytes}) AS weight")
     residents = lookup(entries, homes, "root").select("home", "node", "group").distinct()
     residents = snapshot(residents.join(weights, "node"))
     large, n_large = counted_snapshot(

@@ -6,7 +6,7 @@ inequality bounds how near the far side of a node can be. That side is skipped i
 exceeds the distance of the worst neighbour found so far. A relaxation of 1 is exact; more is faster.
 
 Vectors are dealt to shards, and queries to blocks, by a hash of their id, so equal vectors make nothing large.
-Every tree is built once and meets every block in a task of its own. Nothing passes through the Spark driver.
+Every tree is built once and meets every block in a task of its own. No vector is collected.
 """
 
 import math

@@ -99,6 +99,6 @@ def _either(branches: list[_Facts]) -> _Facts:
 def _repeat(least: int, most: int, body) -> _Facts:
     if least == 0:
         return _either([_sequence(body), _Facts({b""})]) if most == 1 else _Facts()
-    # Three rounds show every trigram that more rounds would.
+    # Three repeats show every trigram that more would.
     certain = _sequence(list(body) * min(least, 3))
     return certain if least == most <= 3 else _Facts(query=certain.as_query())
