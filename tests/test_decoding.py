@@ -125,6 +125,6 @@ def test_very_deep_and_very_long_values_are_judged_like_others(spark):
     expected = {
         f'{{"{key}": {value}, "threshold": 4}}'.encode(): (value if key == "sku" else None, reason)
         for value in (deep, long)
-        for key, reason in (("note", None), ("sku", None), ("qty", "bad_type"))
+        for key, reason in (("note", None), ("event_id", None), ("sku", None), ("qty", "bad_type"))
     }
     assert {raw: tuple(rest) for raw, *rest in rows_of(decode(spark, expected), "raw", "sku", "reason")} == expected

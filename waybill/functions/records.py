@@ -10,41 +10,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.frames import once
+from waybill.schemas import Schema, ddl
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\],:]|[^\s"{}\[\],:]++'
 
 
-def with_strict_object(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
-    """Add column ``name``: ``text`` parsed as ``object_type``, or null unless it is exactly one strict JSON object.
-
-    ``object_type`` is a struct or map type that can hold a text ``event_id``.
-    """
-    enveloped = rows.withColumn(name, once(_parse_in_envelope(text, object_type)))
+def with_strict_object(rows: DataFrame, name: str, text: Column, fields: Schema) -> DataFrame:
+    """Add column ``name``: a struct with the ``fields`` of ``text``, or null unless that is one strict JSON object."""
+    enveloped = rows.withColumn(name, once(_parse_in_envelope(text, fields)))
     return enveloped.withColumn(name, once(_sole_item(F.col(name), text)))
 
 
 def is_strict_object(text: Column) -> Column:
     """Whether ``text`` is exactly one strict JSON object, whatever its values and however deep or long they are."""
-    return _sole_item(_parse_in_envelope(text, "struct<event_id string>", **_UNLIMITED), text).isNotNull()
+    return _sole_item(_parse_in_envelope(text, {}, **_UNLIMITED), text).isNotNull()
 
 
-def _parse_in_envelope(text: Column, object_type: str, **options: str) -> Column:
+def _parse_in_envelope(text: Column, fields: Schema, **options: str) -> Column:
     """Parse the text as the first item of an array whose second item carries the text's hash.
 
     That item comes out second and last only if the text held one value and nothing else.
     """
     return F.from_json(
-        F.concat(F.lit('{"__items__":['), text, F.lit(',{"event_id":"'), _seal(text), F.lit('"}]}')),
-        f"__items__ array<{object_type}>, __error__ string",
+        F.concat(F.lit('{"__items__":['), text, F.lit(',{"__seal__":"'), _seal(text), F.lit('"}]}')),
+        f"__items__ array<struct<{ddl(fields | {'__seal__': 'string'})}>>, __error__ string",
         _STRICT | options | {"columnNameOfCorruptRecord": "__error__"},
     )
 
 
 def _sole_item(envelope: Column, text: Column) -> Column:
     items = envelope["__items__"]
-    sealed = (F.size(items) == 2) & (F.get(items, 1)["event_id"] == _seal(text))
+    sealed = (F.size(items) == 2) & (F.get(items, 1)["__seal__"] == _seal(text))
     return F.when(envelope["__error__"].isNull() & sealed, F.get(items, 0))
 
 

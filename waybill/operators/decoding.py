@@ -17,7 +17,7 @@ from waybill.functions.records import (
     with_strict_object,
 )
 from waybill.functions.times import parse_instant, parse_instant_strict, utc_day
-from waybill.schemas import EVENT, REJECT, ddl
+from waybill.schemas import EVENT, REJECT
 
 MALFORMED = "malformed"
 BAD_TYPE = "bad_type"
@@ -44,7 +44,7 @@ def decode_records(records: DataFrame, extra_fields: Sequence[str] = (), strict:
     text_fields = [name for name in (*EVENT, *extra_fields) if name not in _INTEGER_FIELDS]
     wire = dict.fromkeys(text_fields, "string") | dict.fromkeys(_INTEGER_FIELDS, "variant")
     texts = records.withColumn("_text", F.try_validate_utf8(F.col("raw").cast("string")))
-    objects = with_strict_object(texts, "_record", F.col("_text"), f"struct<{ddl(wire)}>")
+    objects = with_strict_object(texts, "_record", F.col("_text"), wire)
 
     record, parse = F.col("_record"), parse_instant_strict if strict else parse_instant
     parsed = objects.withColumn("_record", once(_as_sent(text_fields)))

@@ -94,7 +94,7 @@ def load_gold(
         sources = [rows for metric, rows in loads.items() if metric.catalog == catalog]
         return extend_catalog(lake, catalog, sources, ids[catalog.table])
 
-    def survey(metric: Metric) -> dict[str, int]:
+    def count_overflows(metric: Metric) -> dict[str, int]:
         overflows = dict(loads[metric].groupBy(F.col("day").cast("string")).agg(F.count("overflow")).collect())
         if any(overflows.values()):
             set_aside(lake, metric, loads[metric])
@@ -111,7 +111,8 @@ def load_gold(
         return FactMerge(metric, load, changes.count, sum(overflows_by_day[metric].values()), last_id)
 
     extensions = {metric.catalog: partial(extend, metric.catalog) for metric in loads}
-    overflows_by_day = in_parallel(lake.spark, extensions | {metric: partial(survey, metric) for metric in loads})
+    counts = {metric: partial(count_overflows, metric) for metric in loads}
+    overflows_by_day = in_parallel(lake.spark, extensions | counts)
     return in_parallel(lake.spark, {metric: partial(merge, metric) for metric in loads})
 
 
