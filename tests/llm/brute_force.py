@@ -82,3 +82,38 @@ def base_secrets(text: str | None) -> list[tuple]:
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
+
+
+def without_templates(docs, min_documents=5) -> list[tuple]:
+    """For each document: its id, and its text without the lines of recurring templates."""
+
+    def parse(line: str) -> tuple[str, ...]:
+        return tuple("<#>" if re.search(r"[0-9]|.@.|://", token) else token for token in line.split())
+
+    def template(tokens: tuple[str, ...]) -> tuple[str, ...] | None:
+        counts = [support[len(tokens), tokens[:2], *cell] for cell in enumerate(tokens)]
+        level = sorted(counts[2:])[len(counts[2:]) // 2] if counts[2:] else counts[0]
+        general = tuple(token if 2 * count > level else "<*>" for token, count in zip(tokens, counts))
+        forms = [general, tokens] if level >= max(min_documents, 0.05 * counts[0]) else [tokens]
+        return next((form for form in forms if set(form) - {"<#>", "<*>"}), None)
+
+    texts = [set(map(parse, text.split("\n"))) - {()} for text in {text for _, text in docs}]
+    support = Counter((len(line), line[:2], *cell) for lines in texts for line in lines for cell in enumerate(line))
+    holders = Counter(found for lines in texts for found in set(map(template, lines)) - {None})
+
+    def stays(line: str) -> bool:
+        return not line.split() or holders[template(parse(line))] < min_documents
+
+    return [(doc_id, "\n".join(filter(stays, text.split("\n")))) for doc_id, text in docs]
+
+
+def raked_probabilities(tokens: dict[tuple, int], shares: list[dict], fraction: float) -> dict[tuple, float]:
+    """The probability of each cell after a thousand sweeps of proportional fitting."""
+    weights, budget = dict.fromkeys(tokens, fraction), fraction * sum(tokens.values())
+    for axis, wanted in list(enumerate(shares)) * 1000:
+        drawn = Counter()
+        for cell, weight in weights.items():
+            drawn[cell[axis]] += tokens[cell] * min(weight, 1)
+        for cell in weights:
+            weights[cell] *= budget * wanted[cell[axis]] / sum(wanted.values()) / drawn[cell[axis]]
+    return {cell: min(weight, 1) for cell, weight in weights.items()}

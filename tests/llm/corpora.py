@@ -52,7 +52,7 @@ def odd_rows() -> list[tuple]:
         (7, prose(8, 90)),
         (None, prose(9, 90)),
         (None, None),
-        (-(2**63), "Ünïcödé İ ſ 漢字 \U0001f600 \x00     end"),
+        (-(2**63), "Ünïcödé İ ſ 漢字 \U0001f600 \x00 \u00a0 \u2028 end"),
         (2**63 - 1, "ab " * 3000),
     ]
 

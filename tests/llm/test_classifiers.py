@@ -18,7 +18,7 @@ DISGUISES = {
     "a l o s e r, S.T.U.P.I.D!!": "a loser, stupid!!",
     "w0rthl3$$ traaaaash": "worthless trash",
     "p-4-t-h-3-t-1-c cl0000wn": "pathetic clown",
-    "d!sgust!ng sc​um": "disgusting scum",
+    "d!sgust!ng sc\u200bum": "disgusting scum",
 }
 
 

@@ -1,6 +1,8 @@
+import random
 from collections import Counter
 
-from tests.comparison import data_folder, rows_of
+from tests.comparison import assert_rows, data_folder, rows_of
+from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_rows, prose, stored, with_clashing_columns
 from waybill.llm import queries
 from waybill.llm.line_templates import TemplateTree, drop_recurring_lines, line_report, recurring_lines
@@ -20,6 +22,18 @@ def test_variable_fields_are_generalised_and_templates_of_one_leaf_kept_apart(sp
     ]
 
 
+def test_texts_equal_brute_force_on_lines_of_few_words(spark):
+    draw, words = random.Random(1), [*"aaaaaabbb7", *prose(1, 12).split()]
+    lines = [" ".join(draw.choices(words, k=draw.randint(0, 6))) for _ in range(3000)]
+    docs = [(n, "\n".join(lines[6 * n : 6 * n + 6])) for n in range(500)]
+    assert_rows(drop_recurring_lines(frame(spark, docs)), brute_force.without_templates(docs))
+
+
+def test_sentences_that_only_begin_alike_are_no_template_however_many_they_are(spark):
+    verbs = prose(1, 40).split()
+    assert recurring_lines(frame(spark, [f"It is {verbs[n % 40]} {prose(n, 1)}" for n in range(800)])).isEmpty()
+
+
 def test_only_recurring_lines_go(spark):
     bodies = [f"{prose(n, 9)}\n\n{n} {n}.5\n{prose(50 + n, 9)}" for n in range(5)]
     rare = [f"{prose(20 + n, 9)}\nSeen four times" for n in range(4)]
@@ -58,6 +72,6 @@ def test_the_query_drops_all_boilerplate_and_little_else(spark):
     holders = Counter(line for text in set(texts.values()) for line in set(text.split("\n")))
     report = queries.template_lines(spark, data_folder("sf0.01")).collect()
     boilerplate = sum(holders[line] >= 5 for text in texts.values() for line in text.split("\n"))
-    assert len(report) == len(texts)
+    assert {row.doc_id: row.text for row in report} == dict(brute_force.without_templates(texts.items()))
     assert not any(holders[line] >= 5 for row in report for line in row.text.split("\n"))
     assert 0 < boilerplate <= sum(row.n_dropped for row in report) <= 1.2 * boilerplate

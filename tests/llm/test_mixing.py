@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, data_folder, rows_of
+from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_rows, with_clashing_columns
 from waybill.llm import queries
 from waybill.llm.mixing import Mixture, keyword_topic, mix, sampling_plan, word_count
@@ -27,7 +28,7 @@ def tokens_by(plan, column, weight="probability"):
     return dict(plan.groupBy(F.col(column).cast("string")).agg(F.expr(f"sum(n_tokens * double({weight}))")).collect())
 
 
-def test_all_margins_meet_their_targets(docs):
+def test_all_margins_meet_their_targets_as_in_plain_raking(docs):
     plan = sampling_plan(docs, Mixture(TARGETS, fraction=0.3))
     budget = 0.3 * docs.groupBy().sum("n_tokens").first()[0]
     for column, shares in TARGETS.items():
@@ -36,6 +37,10 @@ def test_all_margins_meet_their_targets(docs):
         assert tokens_by(plan, column, "sampled") == pytest.approx(wanted, rel=0.04)
     assert plan.groupBy().max("probability").first()[0] == 1
 
+    cells = plan.groupBy(F.concat_ws(" ", *TARGETS), "probability").sum("n_tokens").collect()
+    tokens, found = ({tuple(row[0].split()): row[column] for row in cells} for column in (2, 1))
+    assert found == pytest.approx(brute_force.raked_probabilities(tokens, list(TARGETS.values()), 0.3), rel=2e-3)
+
 
 def test_raking_by_joins_gives_the_same_probabilities(docs):
     mixture = Mixture(TARGETS, fraction=0.3, tolerance=0, max_sweeps=2)

@@ -84,7 +84,8 @@ def test_a_stored_index_answers_new_rules(spark, tmp_path):
 
 def test_spans_equal_a_full_scan_on_awkward_strings_and_odd_rows(spark):
     draw = random.Random(2)
-    parts = ["passWD", "ſecret", "toKen", "token", "apikey", "AKIA", "ABCDEFGH", "0123456789ab", *"=: '\"\n\U0001f600"]
+    parts = ["passWD", "ſecret", "to\u212aen", "token", "apikey", "AKIA", "ABCDEFGH", "0123456789ab"]
+    parts += [*"=: '\"\n\U0001f600"]
     docs = odd_rows() + [(100 + n, "".join(draw.choices(parts, k=draw.randint(0, 30)))) for n in range(2000)]
     found = scan_secrets(with_clashing_columns(spark, docs), BASE_RULES)
     assert_rows(found, [(doc_id, brute_force.base_secrets(text)) for doc_id, text in docs])

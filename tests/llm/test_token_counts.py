@@ -24,7 +24,8 @@ def library_counts(tokenizer_file, docs):
 @pytest.mark.parametrize("n_common", [0, 30, 100_000])
 def test_counts_equal_the_library_on_awkward_strings(spark, tokenizer_file, n_common):
     draw = random.Random(1)
-    parts = [*"  \n\t\r'''stmdS1٣½!é漢\U0001f600 \u0085\x1ć՘", "re", "ll", "ve", "<|endoftext|>", "<|", "the"]
+    parts = [*"  \n\t\r'''stmdS1٣½!é漢\U0001f600\u00a0\u0085\x1c\u0301\u0558"]
+    parts += ["re", "ll", "ve", "<|endoftext|>", "<|", "the"]
     docs = [(n, "".join(draw.choices(parts, k=draw.randint(0, 25)))) for n in range(4000)]
     assert_rows(token_counts(frame(spark, docs), tokenizer_file, n_common), library_counts(tokenizer_file, docs))
 

@@ -31,15 +31,22 @@ _VALUE_PATTERN = r"[0-9]|.@.|://"
 class TemplateTree:
     """How lines are parsed, and when a template recurs.
 
-    At least the share ``similarity`` of the tokens after the first ``depth`` stay as they are. A template
-    recurs if it has a word of its own and ``min_documents`` different texts hold it. Exact copies of a text
-    count once, because otherwise all their lines would go and no copy would be left.
+    At least the share ``similarity`` of the tokens after the first ``depth`` stay as they are. A line is
+    generalised only if those are common to ``leaf_share`` of its leaf; in a large corpus, ordinary sentences
+    would otherwise fall into templates by chance. A template recurs if it has a word of its own and
+    ``min_documents`` different texts hold it. Exact copies of a text count once, because otherwise all their
+    lines would go and no copy would be left.
     """
 
     depth: int = 2
     similarity: float = 0.5
+    leaf_share: float = 0.05
     min_documents: int = 5
 
+    def __post_init__(self):
+        if self.depth < 1:
+            raise ValueError("the tree needs a depth of at least 1")
+
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each line with a recurring template: ``doc_id``, ``line_no`` from 0, ``template`` and its ``n_documents``."""
@@ -124,31 +131,43 @@ def _widespread(lines: DataFrame, column: str, tree: TemplateTree) -> DataFrame:
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each distinct masked line, unless it is left without a word."""
-    cells = lines.select("*", F.posexplode(F.split("line", " ")).alias("position", "token"))
-    cells = cells.where(F.col("position") >= tree.depth).withColumn("cell", F.xxhash64("leaf", "position", "token"))
-    support = cells.groupBy("cell").agg(F.sum("n_documents").alias("support"))
-    # A token with less support than this is a field in every template that recurs.
-    support = snapshot(support.where(2 * F.col("support") > tree.min_documents))
-    backed = (
-        cells.join(support, "cell")
-        .groupBy("line_hash")
-        .agg(F.sort_array(F.collect_list(F.struct("support", "position")), asc=False).alias("backed"))
-    )
-    # The line's level is the support that its least share of constant tokens still reaches.
+    """The ``template`` of each distinct masked line that might recur: generalised if it can be, else as it is."""
+    # The first token is that of the whole leaf, so it has the greatest support. The line's level is the support
+    # that its least share of constant tokens still reaches.
     n_constant = F.ceil(tree.similarity * F.greatest(F.size("tokens") - tree.depth, F.lit(0))).cast("int")
-    level = F.when(n_constant == 0, tree.min_documents).otherwise(F.get("backed.support", n_constant - 1))
+    in_leaf, level = F.get("backed.support", 0), F.get("backed.support", n_constant)
     fields = f"""array_except(slice(sequence(0, size(tokens) - 1), {tree.depth + 1}, size(tokens)),
-                              nvl(filter(backed, cell -> 2 * cell.support > level).position, array()))"""
-    between = f"""zip_with(array_prepend(fields, -1), array_append(fields, size(tokens)), (field, next) ->
-        concat(if(field < 0, array(), array('{FIELD}')), slice(tokens, field + 2, next - field - 1)))"""
+                              filter(backed, cell -> 2 * cell.support > level).position)"""
+    with_fields = f"""flatten(zip_with(array_prepend(fields, -1), array_append(fields, size(tokens)), (field, next) ->
+        concat(if(field < 0, array(), array('{FIELD}')), slice(tokens, field + 2, next - field - 1))))"""
+    is_backed = F.col("level") >= F.greatest(F.lit(tree.min_documents), tree.leaf_share * in_leaf)
+    template = F.when(is_backed & _has_word("general"), F.array_join("general", " ")).when(
+        (F.col("n_documents") >= tree.min_documents) & _has_word("tokens"), F.col("line")
+    )
     return (
-        lines.join(backed, "line_hash", "left")
+        lines.join(_backed_positions(lines, tree), "line_hash")
         .withColumn("tokens", once(F.split("line", " ")))
         .withColumn("level", once(level))
-        .where(F.col("level") >= tree.min_documents)
         .withColumn("fields", once(F.expr(fields)))
-        .withColumn("template", once(F.flatten(F.expr(between))))
-        .where(F.exists("template", lambda token: ~token.isin(VALUE, FIELD)))
-        .select("leaf", "line_hash", F.array_join("template", " ").alias("template"))
+        .withColumn("general", once(F.expr(with_fields)))
+        .select("leaf", "line_hash", template.alias("template"))
+        .dropna()
+    )
+
+
+def _backed_positions(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """For each line, the ``position`` of each token that others in its leaf share, greatest ``support`` first."""
+    cells = (
+        lines.select("*", F.posexplode(F.split("line", " ")).alias("position", "token"))
+        .where(f"position = 0 OR position >= {tree.depth}")
+        .withColumn("cell", F.xxhash64("leaf", "position", "token"))
     )
+    support = cells.groupBy("cell").agg(F.sum("n_documents").alias("support"))
+    # A token with less support than this is a field in every template that recurs.
+    support = snapshot(support.where(2 * F.col("support") > tree.min_documents))
+    backed = F.sort_array(F.collect_list(F.struct("support", "position")), asc=False)
+    return cells.join(support, "cell").groupBy("line_hash").agg(backed.alias("backed"))
+
+
+def _has_word(tokens: str) -> Column:
+    return F.exists(tokens, lambda token: ~token.isin(VALUE, FIELD))
