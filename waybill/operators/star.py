@@ -4,11 +4,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from waybill.functions.frames import union_all
+from waybill.functions.frames import conform, union_all
 from waybill.functions.times import utc_day
 from waybill.operators.ordered import greatest_new_id, with_new_ids
 from waybill.schemas import DELAYS, METRICS, WAREHOUSE, Catalog, Metric
@@ -27,6 +27,14 @@ class Changes(NamedTuple):
     days: Sequence[str] = ()
 
 
+class Extent(NamedTuple):
+    """The size of a :func:`fact_load`. Days are text, since a broken clock can give a year beyond Python's dates."""
+
+    days: list[str]
+    rows: int
+    overflowing: int
+
+
 def fact_load(gold: DataFrame, metric: Metric, snapshot_day: date | None = None) -> DataFrame:
     """Gold rows as a fact table takes them: ``day``, the name, both measures, and ``overflow``.
 
@@ -85,6 +93,18 @@ def overflowing(load: DataFrame, metric: Metric) -> DataFrame:
     )
 
 
+def extents(loads: Mapping[Metric, DataFrame]) -> dict[Metric, Extent]:
+    """Measure some loads in one job. The calendar bounds what is collected."""
+    parts = [load.selectExpr(f"'{m.name}' AS fact", "string(day) AS day", "overflow") for m, load in loads.items()]
+    counts = F.count("*").alias("rows"), F.count("overflow").alias("overflowing")
+    found = union_all(parts).groupBy("fact", "day").agg(*counts).collect() if parts else []
+
+    def extent(days: list[Row]) -> Extent:
+        return Extent([day.day for day in days], sum(day.rows for day in days), sum(day.overflowing for day in days))
+
+    return {metric: extent([day for day in found if day.fact == metric.name]) for metric in loads}
+
+
 def last_ids(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The greatest id in use for each warehouse table, 0 for one that is empty or not given.
 
@@ -93,12 +113,14 @@ def last_ids(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """
     owners = {metric.fact_table: metric.catalog for metric in METRICS}
 
-    def greatest(table: str, rows: DataFrame) -> DataFrame:
+    def in_use(table: str, rows: DataFrame) -> DataFrame:
         ids = {table: "id"} | ({owners[table].table: owners[table].owner_column} if table in owners else {})
-        return rows.agg(*(F.max(column).cast("bigint").alias(name) for name, column in ids.items()))
+        return rows.select(*(F.col(column).cast("bigint").alias(name) for name, column in ids.items()))
 
-    found = union_all(greatest(table, rows) for table, rows in tables.items()).collect() if tables else []
-    return {name: max([0, *(row.asDict().get(name) or 0 for row in found)]) for name in WAREHOUSE}
+    if not tables:
+        return dict.fromkeys(WAREHOUSE, 0)
+    ids = conform(union_all(in_use(*item) for item in tables.items()), dict.fromkeys(WAREHOUSE, "bigint"))
+    return ids.select(*(F.greatest(F.max(name), F.lit(0)).alias(name) for name in WAREHOUSE)).first().asDict()
 
 
 def new_entries(catalog: Catalog, entries: DataFrame, sources: Iterable[DataFrame], last_id: int) -> Changes:
@@ -129,8 +151,10 @@ def with_owner_name(facts: DataFrame, catalog: Catalog, entries: DataFrame, how:
     return facts.join(names, catalog.owner_column, how)
 
 
-def changed_facts(metric: Metric, load: DataFrame, stored: DataFrame, last_id: int, load_time: datetime) -> Changes:
-    """The fact rows to write for those rows of ``load`` that differ from ``stored``.
+def changed_facts(
+    metric: Metric, load: DataFrame, n_rows: int, stored: DataFrame, last_id: int, load_time: datetime
+) -> Changes:
+    """The fact rows to write for those of the ``n_rows`` of ``load`` that differ from ``stored``.
 
     A match replaces both stored measures, rather than adding to them, and keeps its ``id`` and
     ``created_at``. A new row gets an id after ``last_id`` and is created at ``load_time``. Two loaded rows
@@ -143,8 +167,11 @@ def changed_facts(metric: Metric, load: DataFrame, stored: DataFrame, last_id: i
     before = stored.select("id", *metric.fact_key, "created_at", F.struct(*metric.measures).alias("before"))
     matched = unique.join(before, metric.fact_key, "left")
     differing = matched.where(~F.equal_null("before", F.struct(*metric.measures)))
-    days = F.concat_ws(" ", F.collect_set(F.col("day").cast("string")))
-    changes, seen = observed_snapshot(differing.select(*metric.fact_schema), count=F.count("*"), days=days)
-    numbered = with_new_ids(changes, metric.fact_key, last_id, seen["count"])
-    rows = numbered.withColumn("created_at", F.coalesce("created_at", F.lit(load_time)))
-    return Changes(rows, seen["count"], greatest_new_id(numbered, last_id, seen["count"]), seen["days"].split())
+    numbered = with_new_ids(differing.select(*metric.fact_schema), metric.fact_key, last_id, n_rows)
+    changes, seen = observed_snapshot(
+        numbered.withColumn("created_at", F.coalesce("created_at", F.lit(load_time))),
+        count=F.count("*"),
+        last_id=F.greatest(F.max("id"), F.lit(last_id)),
+        days=F.concat_ws(" ", F.collect_set(F.col("day").cast("string"))),
+    )
+    return Changes(changes, seen["count"], seen["last_id"], seen["days"].split())

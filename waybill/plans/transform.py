@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from waybill.functions.aggregates import total
-from waybill.functions.frames import union_all
+from waybill.functions.frames import conform, union_all
 from waybill.operators.gold import aggregate_together, allowed_metrics, table_of
 from waybill.operators.silver import clean_events, invalid_times, require_columns, silver_by_partition
 from waybill.operators.star import with_owner_name
@@ -43,6 +43,15 @@ class CycleReport:
     rejected: int = 0
 
 
+@dataclass(frozen=True)
+class GoldRun:
+    """What :func:`write_gold` did: the Silver rows that it read, and each table's new ``rows`` and their number."""
+
+    read: int
+    rows: dict[Metric, DataFrame]
+    written: dict[Metric, int]
+
+
 def write_silver(layers: Layers, bronze: DataFrame, time_ordered: bool = False, timed_only: bool = False) -> int:
     """Clean Bronze into Silver, replacing the partitions it has events for.
 
@@ -62,25 +71,26 @@ def reject_invalid_times(lake: Lake, bronze: DataFrame) -> int:
     return lake.rejected_events.append_missing(invalid_times(bronze)) if is_text else 0
 
 
-def write_gold(layers: Layers, silver: DataFrame, days: Collection[Day] = ()) -> tuple[int, dict[Metric, int]]:
+def write_gold(layers: Layers, silver: DataFrame, days: Collection[Day] = ()) -> GoldRun:
     """Aggregate whole days of Silver into each Gold table that its columns allow, replacing those days there.
 
-    Any further ``days`` are taken to have no events. Returns the rows read, and those written to each table.
+    Any further ``days`` are taken to have no events.
     """
     found = F.to_json(F.collect_set(F.array(F.col(layers.scope).cast("string"), "gold_table")))
     together, seen = observed_snapshot(aggregate_together(silver, layers.scope), read=total("event_count"), found=found)
     filled = set(map(tuple, json.loads(seen["found"])))
     days = {day and str(day) for day in days} | {day for day, _ in filled}
+    tables = {m: conform(table_of(together, m), layers.gold[m].schema) for m in allowed_metrics(silver)}
 
     def write(metric: Metric) -> int:
         # A day that now has no events of a type must not keep the rows of an earlier run.
         empty = [day for day in days if (day, metric.name) not in filled]
         layers.gold[metric].clear(empty)
-        return layers.gold[metric].replace_partitions(table_of(together, metric)) if len(empty) < len(days) else 0
+        return layers.gold[metric].replace_partitions(tables[metric]) if len(empty) < len(days) else 0
 
-    written = in_parallel(silver.sparkSession, {metric: partial(write, metric) for metric in allowed_metrics(silver)})
+    written = in_parallel(silver.sparkSession, {metric: partial(write, metric) for metric in tables})
     log.info("gold: %d rows read, written %s", seen["read"], {metric.name: rows for metric, rows in written.items()})
-    return seen["read"], written
+    return GoldRun(seen["read"], tables, written)
 
 
 def layer_row_counts(layers: Layers) -> DataFrame:
@@ -115,13 +125,13 @@ def load_silver(
     Bronze is not read and Silver is not changed. The metrics that need a field named in ``without`` are skipped.
     """
     layers = lake.by_event_day
-    read, gold = write_gold(layers, layers.silver.read(days).drop(*without).where("date IS NOT NULL"))
-    merges = load_gold(lake, {metric: layers.gold[metric].read(days) for metric in gold if gold[metric]}, load_time)
+    gold = write_gold(layers, layers.silver.read(days).drop(*without).where("date IS NOT NULL"))
+    merges = load_gold(lake, {metric: rows for metric, rows in gold.rows.items() if gold.written[metric]}, load_time)
     return CycleReport(
         days=days,
-        read=read,
-        gold={metric.name: rows for metric, rows in gold.items()},
-        facts={metric.name: merges[metric].changed if metric in merges else 0 for metric in gold},
+        read=gold.read,
+        gold={metric.name: rows for metric, rows in gold.written.items()},
+        facts={metric.name: merges[metric].changed if metric in merges else 0 for metric in gold.rows},
         set_aside=sum(merge.set_aside for merge in merges.values()),
     )
 

@@ -94,26 +94,21 @@ def load_gold(
         sources = [rows for metric, rows in loads.items() if metric.catalog == catalog]
         return extend_catalog(lake, catalog, sources, ids[catalog.table])
 
-    def count_overflows(metric: Metric) -> dict[str, int]:
-        overflows = dict(loads[metric].groupBy(F.col("day").cast("string")).agg(F.count("overflow")).collect())
-        if any(overflows.values()):
-            set_aside(lake, metric, loads[metric])
-        return overflows
-
-    def merge(metric: Metric) -> FactMerge:
+    def merge(metric: Metric, extent: star.Extent) -> FactMerge:
         table, load, last_id = lake.facts[metric], star.storable(loads[metric]), ids[metric.fact_table]
+        if extent.overflowing:
+            set_aside(lake, metric, loads[metric])
         by_id = star.with_owner_id(load, metric.catalog, lake.catalogs[metric.catalog].read())
-        changes = star.changed_facts(metric, by_id, table.read(overflows_by_day[metric]), last_id, load_time)
+        changes = star.changed_facts(metric, by_id, extent.rows, table.read(extent.days), last_id, load_time)
         if changes.count:
             _id_mark(lake, metric.fact_table).write_number(changes.last_id)
             table.upsert(changes.rows, metric.fact_key, changes.days)
         log.info("%s: %d rows inserted or changed", metric.fact_table, changes.count)
-        return FactMerge(metric, load, changes.count, sum(overflows_by_day[metric].values()), last_id)
+        return FactMerge(metric, load, changes.count, extent.overflowing, last_id)
 
     extensions = {metric.catalog: partial(extend, metric.catalog) for metric in loads}
-    counts = {metric: partial(count_overflows, metric) for metric in loads}
-    overflows_by_day = in_parallel(lake.spark, extensions | counts)
-    return in_parallel(lake.spark, {metric: partial(merge, metric) for metric in loads})
+    extents = in_parallel(lake.spark, extensions | {"extents": partial(star.extents, loads)})["extents"]
+    return in_parallel(lake.spark, {metric: partial(merge, metric, extents[metric]) for metric in loads})
 
 
 def set_aside(lake: Lake, metric: Metric, load: DataFrame) -> None:
