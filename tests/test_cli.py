@@ -1,6 +1,8 @@
+import json
+
 import pytest
 
-from tests.builders import RAW_BRONZE, at, day, order, write_lines, write_table
+from tests.builders import RAW_BRONZE, REPAIR, at, day, instant, order, send, write_lines, write_table
 from tests.comparison import rows_of
 from waybill.cli import main
 from waybill.schemas import ORDERS
@@ -70,3 +72,20 @@ def test_query_parameters_can_be_set(spark, tmp_path, run, awkward_dir):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 2
     with pytest.raises(SystemExit, match="it has: count"):
         run("query", "top_delayed_suppliers", awkward_dir, "--set", "limit=2")
+
+
+def test_watched_files_reach_the_facts_and_can_be_corrected(lake, tmp_path, run):
+    write_lines(tmp_path / "in/a.jsonl", order(at(1), "Acme", 1), "broken on purpose")
+    repair = ("a.jsonl", 2, 1, instant(9), json.dumps(order(at(1), "acme", 2)))
+    write_table(tmp_path / "repairs.parquet", REPAIR, [repair])
+    run("watch-landing", tmp_path / "in", "--lake", lake.root, "--once")
+    run("load-silver", "--lake", lake.root, "--day", day(1))
+    run("repair", tmp_path / "repairs.parquet", "--lake", lake.root)
+    run("merge-spellings", "--lake", lake.root)
+    assert rows_of(lake.facts[ORDERS].read(), "supplier_id", "total_orders", "total_qty") == [(1, 2, 3)]
+
+
+def test_ingestion_can_be_made_strict(lake, tmp_path, run):
+    send(tmp_path / "topic", 0, 1, order(at(1)), b"broken on purpose", order(at(1)))
+    run("ingest", "--lake", lake.root, "--topic-table", tmp_path / "topic", "--once", "--flush-size", 2)
+    assert rows_of(lake.bronze.read(), "msg_offset") == [(2,)]

@@ -3,7 +3,7 @@
 import json
 from decimal import Decimal
 
-from tests.builders import at, bronze, day, delay, frame, instant, order
+from tests.builders import REPAIR, at, bronze, day, delay, frame, instant, order
 from tests.comparison import assert_rows, rows_of
 from tests.faults import data_files, stopped_at
 from waybill.plans.ingest import load_lines
@@ -12,14 +12,6 @@ from waybill.plans.spellings import merge_spellings, merged_facts
 from waybill.plans.transform import apply_arrivals, load_silver, rebuild
 from waybill.schemas import LINE, ORDERS, SUPPLIERS
 
-REPAIR = {
-    "file_name": "string",
-    "line_no": "bigint",
-    "repair_id": "bigint",
-    "repaired_at": "timestamp",
-    "record_text": "string",
-}
-
 
 def test_a_repair_is_loaded_once_across_a_stop_and_closes_its_reject(spark, lake):
     texts = [json.dumps(order(at(1), qty=1)), "broken on purpose", "never repaired"]
