@@ -37,7 +37,9 @@ def test_the_threshold_chains_and_short_texts(spark):
     assert [component for _, component in found] == [0, 0, 2, 3, 4, 4, 4, 4, 8, 8, 10, 11, 12]
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_odd_rows(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("waybill.llm.corpus.BROADCAST_KEYS", broadcast_keys)
     rows = [*odd_rows(), (None, prose(7, 91)), (30, prose(8, 91))]
     docs = with_clashing_columns(spark, rows)
     assert_rows(near_duplicates(docs), brute_force.components(rows))

@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.sources.scratch import counted_snapshot
+
 KEY_TYPE = "struct<id: long, variant: int>"
+BROADCAST_KEYS = 500_000
 
 
 def doc_id() -> Column:
@@ -38,6 +41,12 @@ def with_findings(rows: DataFrame, findings: DataFrame, on: str = "key", how: st
     return rows.join(findings.hint("shuffle_hash"), on, how)
 
 
+def filter_by_key(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows whose ``key`` is (``"semi"``) or is not (``"anti"``) in ``keys``. Few keys spare the rows a shuffle."""
+    keys, count = counted_snapshot(keys.select("key"))
+    return rows.join(keys.hint("broadcast" if count <= BROADCAST_KEYS else "shuffle_hash"), "key", how)
+
+
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The ``text`` and 0/1 ``label`` of at most ``max_examples`` documents, chosen by a hash of their id.
 

@@ -75,10 +75,12 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
 ) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, with all their columns. A repeated row stays once."""
-    kept = _components(docs, similarity, forest).where("kept")
-    first = F.row_number().over(Window.partitionBy("key").orderBy("key")) == 1
-    rows = corpus.keyed_rows(docs).join(kept, "key", "left_semi")
-    return rows.withColumn("first", first).where("first").select("row.*")
+    rows, components = corpus.keyed_rows(docs), _components(docs, similarity, forest)
+    keys = components.groupBy("key").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    kept = corpus.filter_by_key(rows, keys.where("NOT kept OR n > 1"), "anti")
+    if not (repeated := keys.where("kept AND n > 1")).isEmpty():
+        kept = kept.union(corpus.filter_by_key(rows, repeated, "semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _components(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
@@ -112,9 +114,10 @@ def _groups(docs: DataFrame, nodes: DataFrame, similarity: Similarity, forest: F
     )
     entries = snapshot(lookup(entries, entries.groupBy("root").count().where("count > 1"), "root", "left_semi"))
     # Only the texts of these nodes are needed from here on.
+    nodes = snapshot(nodes.join(entries, "node", "left_semi"))
     members = snapshot(
-        docs.select(corpus.row_key(), corpus.text())
-        .join(nodes.join(entries, "node", "left_semi"), "key")
+        corpus.filter_by_key(docs.select(corpus.row_key(), corpus.text()), nodes, "semi")
+        .join(nodes, "key")
         .dropDuplicates(["key"])
         .select("node", "n_shingles", "signature", "text", F.octet_length("text").alias("n_bytes"))
     )
