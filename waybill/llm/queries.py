@@ -19,16 +19,22 @@ from waybill.llm.repeated_spans import repeated_spans
 from waybill.llm.secret_scan import BASE_RULES, scan_secrets
 from waybill.llm.token_counts import token_counts
 from waybill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from waybill.session import tune
+from waybill.session import SETTINGS, tune
 from waybill.sources.scratch import snapshot
 
 # Half of all tokens, with sources, languages and topics each weighted by the square root of their size.
 BALANCED = Mixture({"source": None, "lang": None, "topic": None})
 
+# Spark sizes its batches by rows, which for documents makes buffers of tens of megabytes on and off the heap.
+TEXT_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return tune(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    """One table of a data folder. The session gets those of the settings for long texts that it leaves unset."""
+    return tune(spark, SETTINGS | TEXT_SETTINGS).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

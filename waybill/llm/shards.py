@@ -28,7 +28,9 @@ def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def _text_chunks(texts: pa.Array, limit: int) -> Iterator[slice]:
     # Each row counts for some bytes of its own, which bounds the rows of a shard of empty texts too.
-    return chunks(pc.binary_length(texts).to_numpy().astype(np.int64) + 256, limit)
+    yield from chunks(pc.binary_length(texts).to_numpy().astype(np.int64) + 256, limit)
+    # A worker outlives its task, and Arrow would keep its greatest use of memory for as long.
+    pa.default_memory_pool().release_unused()
 
 
 def shards(batches: Iterable[pa.RecordBatch], limit: int = SHARD_BYTES) -> Iterator[pa.RecordBatch]:
