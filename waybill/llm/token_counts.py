@@ -3,6 +3,8 @@
 A byte-level BPE tokenizer first cuts text into *pre-tokens*, such as a word with its leading space, and never
 merges across a cut. So the pieces of each distinct pre-token are counted once for the whole corpus, and a
 document's count is the sum of its pre-token frequencies times those pieces.
+
+The corpus is read twice and never shuffled: once for its distinct pre-tokens, and once for the frequencies.
 """
 
 import json
@@ -13,12 +15,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from waybill.functions.frames import union_all
 from waybill.llm import corpus
 from waybill.llm.shards import changes, owners, shards, to_binary, to_bytes, to_code_points
 from waybill.sources.scratch import final_snapshot, snapshot
@@ -29,6 +32,7 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _CLASS_SAMPLES = "a1!"
 _SPACE = len(_CLASS_SAMPLES)
 _COMMON_BYTES = 32
+_TERMS = "row long, doc_id long, n_bytes long, pretoken string, n long"
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str | Path, n_common: int = 400_000) -> DataFrame:
@@ -37,38 +41,24 @@ def token_counts(docs: DataFrame, tokenizer_file: str | Path, n_common: int = 40
     Counts equal the ``tokenizers`` library's, with no tokens added and none cut off. A special token's string
     inside a text is that one token. A null text is empty. Ids may be null or repeated.
 
-    The ``n_common`` most widespread short pre-tokens are broadcast, which takes every hot key out of the join.
-    All others are joined by a shuffle, so the parameter affects the plan only.
+    The pieces of the ``n_common`` most frequent short pre-tokens are broadcast and joined within each task, which
+    keeps the hot keys out of the shuffle that joins all others. The parameter affects the plan only.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     specials = _special_tokens(json.loads(definition))
 
     def totals() -> DataFrame:
-        frequencies = pretoken_frequencies(docs, specials)
-        pieces = snapshot(_with_pieces(frequencies.groupBy("pretoken").count(), definition, specials))
-        common = pieces.where(F.octet_length("pretoken") <= _COMMON_BYTES)
-        common = common.where(F.col("count") > _count_at_rank(common, n_common + 1))
-        # A document's common pre-tokens sum into one row before anything leaves the task.
-        rare = F.when(F.isnull("pieces"), F.col("pretoken")).alias("pretoken")
-        sums = snapshot(
-            frequencies.join(F.broadcast(common), "pretoken", "left")
-            .groupBy("key", rare)
-            .agg(F.sum(F.col("frequency") * F.coalesce("pieces", F.lit(1))).alias("n"))
-        )
-        rest = sums.join(pieces, "pretoken").selectExpr("key", "n * pieces AS n")
-        return union_all([sums.where(F.isnull("pretoken")), rest]).groupBy("key").agg(F.sum("n").alias("n"))
-
-    # The copies of a repeated row share a key, so they share its sum.
-    rows = docs.select(corpus.doc_id(), corpus.row_key(), F.octet_length(corpus.text()).cast("long").alias("n_bytes"))
-    shares = final_snapshot(docs.sparkSession, totals).join(rows.groupBy("key").count(), "key")
-    return rows.join(shares, "key", "left").selectExpr("doc_id", "n_bytes", "nvl(n div count, 0) AS n_tokens")
-
-
-def pretoken_frequencies(docs: DataFrame, specials: list[str]) -> DataFrame:
-    """Each row's ``key`` with each ``pretoken`` of its text and that pre-token's ``frequency`` in it."""
-    return docs.select(corpus.row_key(), corpus.text()).mapInArrow(
-        partial(_frequencies, specials=specials), f"key {corpus.KEY_TYPE}, pretoken string, frequency long"
-    )
+        seen = docs.select(corpus.text()).mapInArrow(partial(_tally, specials=specials), "pretoken string, n long")
+        pieces = snapshot(_with_pieces(seen.groupBy("pretoken").agg(F.sum("n").alias("count")), definition, specials))
+        join_common = partial(_terms, specials=specials, common=_most_common(pieces, n_common))
+        # One task writes all terms of a row, so they agree in its number even if the task is run again.
+        numbered = docs.select(F.monotonically_increasing_id().alias("row"), corpus.doc_id(), corpus.text())
+        terms = snapshot(numbered.mapInArrow(join_common, _TERMS))
+        rare = terms.join(pieces.hint("merge"), "pretoken").withColumn("n", F.col("n") * F.col("pieces"))
+        summands = terms.where(F.isnull("pretoken")).union(rare.select(terms.columns))
+        return summands.groupBy("row", "doc_id", "n_bytes").agg(F.sum("n").alias("n_tokens")).drop("row")
+
+    return final_snapshot(docs.sparkSession, totals)
 
 
 def _special_tokens(definition: dict) -> list[str]:
@@ -95,6 +85,13 @@ def _with_pieces(pretokens: DataFrame, definition: str, specials: list[str]) ->
     return pretokens.mapInArrow(count_pieces, "pretoken string, count long, pieces long")
 
 
+def _most_common(pieces: DataFrame, n_common: int) -> Broadcast:
+    """An Arrow table of ``pretoken`` and ``pieces``, of at most ``n_common`` short rows."""
+    short = pieces.where(F.octet_length("pretoken") <= _COMMON_BYTES)
+    common = short.where(F.col("count") > _count_at_rank(short, n_common + 1))
+    return pieces.sparkSession.sparkContext.broadcast(common.select("pretoken", "pieces").toArrow().combine_chunks())
+
+
 def _count_at_rank(pretokens: DataFrame, rank: int) -> int:
     """A count that fewer than ``rank`` pre-tokens exceed, read from a histogram of at most 252 bins."""
     bins = pretokens.groupBy(F.floor(4 * F.log2("count"))).agg(F.max("count").alias("top"), F.count("*").alias("n"))
@@ -105,7 +102,39 @@ def _count_at_rank(pretokens: DataFrame, rank: int) -> int:
     return 0
 
 
-def _frequencies(batches: Iterable[pa.RecordBatch], specials: list[str]) -> Iterator[pa.RecordBatch]:
+def _tally(batches: Iterable[pa.RecordBatch], specials: list[str]) -> Iterator[pa.RecordBatch]:
+    for _, pretokens, _ in _cut_shards(batches, specials):
+        yield pa.record_batch({"pretoken": pretokens.dictionary, "n": np.bincount(pretokens.indices.to_numpy())})
+
+
+def _terms(batches: Iterable[pa.RecordBatch], specials: list[str], common: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The terms of each row's sum: one for the tokens of all its common pre-tokens, and each other's frequency."""
+    for shard, pretokens, offsets in _cut_shards(batches, specials):
+        pairs, frequency = np.unique(owners(offsets) << 32 | pretokens.indices.to_numpy(), return_counts=True)
+        row, pretoken = pairs >> 32, pairs & 0xFFFFFFFF
+        pieces = _known_pieces(pretokens.dictionary, common.value)[pretoken]
+        sums, rare = np.bincount(row, frequency * pieces, len(shard)).astype(np.int64), pieces == 0
+
+        rows = shard.drop_columns("text").append_column("n_bytes", pc.binary_length(shard["text"]).cast(pa.int64()))
+        names = [*rows.column_names, "pretoken", "n"]
+        yield pa.record_batch([*rows.columns, pa.nulls(len(rows), pa.string()), sums], names)
+        others = pretokens.dictionary.take(pretoken[rare])
+        yield pa.record_batch([*rows.take(row[rare]).columns, others, frequency[rare]], names)
+
+
+def _known_pieces(distinct: pa.Array, common: pa.Table) -> np.ndarray:
+    """The pieces of each of a shard's distinct pre-tokens, or 0 for one that ``common`` lacks."""
+    # The shard is the smaller side, so it is the one to be hashed.
+    places = pc.index_in(common["pretoken"], distinct).fill_null(-1).to_numpy()
+    pieces = np.zeros(len(distinct), np.int64)
+    pieces[places[places >= 0]] = common["pieces"].to_numpy()[places >= 0]
+    return pieces
+
+
+def _cut_shards(
+    batches: Iterable[pa.RecordBatch], specials: list[str]
+) -> Iterator[tuple[pa.RecordBatch, pa.DictionaryArray, np.ndarray]]:
+    """Each shard with all its pre-tokens in order, and each text's offsets among them."""
     classes = np.full(0x110000, -1, np.int8)
     special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
     for shard in shards(batches):
@@ -120,11 +149,8 @@ def _frequencies(batches: Iterable[pa.RecordBatch], specials: list[str]) -> Iter
 
         data, _ = to_bytes(shard["text"])
         byte_of_code = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-        encoded = to_binary(data, byte_of_code[cuts]).cast(pa.string()).dictionary_encode()
-        pairs = owners(np.searchsorted(cuts, offsets)) << 32 | encoded.indices.to_numpy()
-        pairs, frequency = np.unique(pairs, return_counts=True)
-        columns = [shard["key"].take(pairs >> 32), encoded.dictionary.take(pairs & 0xFFFFFFFF), frequency]
-        yield pa.record_batch(columns, ["key", "pretoken", "frequency"])
+        pretokens = to_binary(data, byte_of_code[cuts]).cast(pa.string()).dictionary_encode()
+        yield shard, pretokens, np.searchsorted(cuts, offsets)
 
 
 def _learn_classes(classes: np.ndarray, codes: np.ndarray) -> None:
