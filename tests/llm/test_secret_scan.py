@@ -8,7 +8,16 @@ from tests.comparison import assert_rows, data_folder, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_rows, stored, with_clashing_columns
 from waybill.llm import queries
-from waybill.llm.secret_scan import BASE_RULES, RULES, Rule, candidates, scan_secrets, search_index, trigram_index
+from waybill.llm.secret_scan import (
+    BASE_RULES,
+    RULES,
+    Rule,
+    candidates,
+    redact_secrets,
+    scan_secrets,
+    search_index,
+    trigram_index,
+)
 from waybill.llm.trigram_queries import All, Any, trigram_query
 
 # Every credential in this file is made up for the test.
@@ -91,7 +100,30 @@ def test_spans_equal_a_full_scan_on_awkward_strings_and_odd_rows(spark):
     assert_rows(found, [(doc_id, brute_force.base_secrets(text)) for doc_id, text in docs])
 
 
+def test_redaction_masks_each_whole_secret_and_nothing_else(spark):
+    key = f"{SAMPLES['private_key']}\n{'x' * 64}\n{'x' * 20}=="
+    masked = {
+        f"漢字 {key}\n-----END TEST PRIVATE KEY----- then": "漢字 # then",
+        f"{key}\nwas cut off": "#\nwas cut off",
+        repr(key): "'#'",
+        f"token={SAMPLES['hex']}.tail, {SAMPLES['access']}": "token=#, #",
+        SAMPLES["bearer"]: "Bearer #",
+        SAMPLES["url_password"]: "db://nobody:#@example.com",
+        f"{SAMPLES['private_key']} " * 20_000: "# " * 20_000,
+    }
+    before, after = ([*odd_rows(), *((None, text) for text in texts)] for texts in (masked, masked.values()))
+    redacted = redact_secrets(with_clashing_columns(spark, before), mask="#")
+    assert rows_of(redacted) == rows_of(with_clashing_columns(spark, after))
+
+
+def test_redaction_carries_columns_of_any_type(spark):
+    others = ["id AS doc_id", "timestamp_seconds(id) AS at", "array(named_struct('n', id)) AS docs", "1.50 AS masked"]
+    before, after = (spark.range(3).selectExpr(f"'token={value}' AS text", *others) for value in ("made-up", "#"))
+    assert redact_secrets(before, mask="#").collect() == after.collect()
+
+
 def test_tables_without_text(spark):
+    assert redact_secrets(frame(spark, [])).isEmpty()
     assert scan_secrets(frame(spark, [])).isEmpty()
     assert rows_of(scan_secrets(frame(spark, [None]))) == [(0, [])]
 

@@ -33,6 +33,11 @@ def keyed_rows(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), row_key(), *columns)
 
 
+def rewritten(rows: DataFrame, new_text: Column) -> DataFrame:
+    """Unpack each ``row`` with ``new_text`` as its text. Where that is null, the row stays as it came."""
+    return rows.select(F.col("row").withField("text", F.coalesce(new_text, "row.text")).alias("row")).select("row.*")
+
+
 def with_findings(rows: DataFrame, findings: DataFrame, on: str = "key", how: str = "left") -> DataFrame:
     """Join rows that carry their text to at most one small row of findings each.
 

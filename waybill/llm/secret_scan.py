@@ -8,21 +8,24 @@ the candidates. The index can be written as Parquet and searched again when the
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, MapType, StructType
 
 from waybill.llm import corpus
 from waybill.llm.shards import ASCII_LOWER, changes, owners, shards, to_bytes, to_lists
 from waybill.llm.trigram_queries import All, Query, trigram_query
 
-_INDEX = "docs array<struct<doc_id: long, text: string>>, postings map<int, array<int>>"
+_POSTINGS = MapType(IntegerType(), ArrayType(IntegerType()))
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
+Span = tuple[str, int, int]
+
 
 class Rule(NamedTuple):
     """A kind of secret: the ``group`` of a match of ``pattern``, if it has at least ``min_length`` characters.
@@ -42,15 +45,21 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+# A key reaches to its closing line or, if that was cut off, as far as its lines of Base64 do.
+_PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z]{2,10} )?PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]+-----|(?:(?:\s|\\[rn])++[A-Za-z0-9+/=]{16,})*+)"
+)
+
 # The base rules, then the published formats of further credentials.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN (?:[A-Z]{2,10} )?PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    Rule("bearer", r"(?i)bearer +[\w.~+/-]{20,}=*"),
-    Rule("url_password", r"://[^\s:/@]+:[^\s/@]{3,}@"),
+    Rule("bearer", r"(?i)bearer +([\w.~+/-]{20,}=*)", group=1),
+    Rule("url_password", r"://[^\s:/@]+:([^\s/@]{3,})@", group=1),
 )
 
 
@@ -64,9 +73,25 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return search_index(trigram_index(docs), rules)
 
 
+def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[SECRET]") -> DataFrame:
+    """All rows and columns, with ``mask`` in place of each span of :func:`scan_secrets`. Nothing is shuffled.
+
+    Spans that overlap get one mask. A text without secrets, such as a null or empty one, stays as it is.
+    """
+
+    def redact(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, found in _verified(batches, rules):
+            texts = [_masked(text.as_py(), spans, mask) if spans else None for text, spans in zip(shard["text"], found)]
+            yield pa.record_batch({"row": shard["row"], "masked": pa.array(texts, pa.string())})
+
+    rows = docs.select(F.struct("*").alias("row"), corpus.text())
+    schema = StructType().add("row", docs.schema.toNullable()).add("masked", "string")
+    return corpus.rewritten(candidates(_indexed(rows), rules).mapInArrow(redact, schema), F.col("masked"))
+
+
 def trigram_index(docs: DataFrame) -> DataFrame:
     """A row for each shard: its ``docs``, and ``postings`` from each trigram to the positions of those holding it."""
-    return docs.select(corpus.doc_id(), corpus.text()).mapInArrow(_index_shards, _INDEX)
+    return _indexed(docs.select(corpus.doc_id(), corpus.text()))
 
 
 def candidates(index: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -83,9 +108,18 @@ def candidates(index: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def search_index(index: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """:func:`scan_secrets` on a :func:`trigram_index`. A rule without mandatory trigrams reads every text."""
-    return candidates(index, rules).mapInArrow(
-        partial(_verify, rules=rules), "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
-    )
+
+    def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, found in _verified(batches, rules):
+            yield pa.record_batch({"doc_id": shard["doc_id"], "spans": pa.array(found, pa.list_(_SPAN))})
+
+    columns = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
+    return candidates(index, rules).mapInArrow(report, columns)
+
+
+def _indexed(rows: DataFrame) -> DataFrame:
+    schema = StructType().add("docs", ArrayType(rows.schema.toNullable())).add("postings", _POSTINGS)
+    return rows.mapInArrow(_index_shards, schema)
 
 
 def _postings(query: Query) -> Column:
@@ -112,10 +146,13 @@ def _index_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _verify(batches: Iterable[pa.RecordBatch], rules: Sequence[Rule]) -> Iterator[pa.RecordBatch]:
+def _verified(
+    batches: Iterable[pa.RecordBatch], rules: Sequence[Rule]
+) -> Iterator[tuple[pa.RecordBatch, list[list[Span]]]]:
+    """Each shard of candidates, with the spans that the suspected rules find in each of its texts."""
     compiled = [(rule, re.compile(rule.pattern, re.ASCII)) for rule in rules]
 
-    def spans_in(text: str, suspected: list[bool]) -> list[tuple[str, int, int]]:
+    def spans_in(text: str, suspected: list[bool]) -> list[Span]:
         spans = [
             (rule.kind, *match.span(rule.group))
             for (rule, pattern), is_candidate in zip(compiled, suspected)
@@ -126,5 +163,13 @@ def _verify(batches: Iterable[pa.RecordBatch], rules: Sequence[Rule]) -> Iterato
         return sorted(spans, key=lambda span: span[1])
 
     for shard in shards(batches):
-        spans = map(spans_in, shard["text"].to_pylist(), shard["suspected"].to_pylist())
-        yield pa.record_batch({"doc_id": shard["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN))})
+        yield shard, list(map(spans_in, shard["text"].to_pylist(), shard["suspected"].to_pylist()))
+
+
+def _masked(text: str, spans: list[Span], mask: str) -> str:
+    between, reached = [], 0
+    for _, start, end in spans:
+        if start >= reached:
+            between.append(text[reached:start])
+        reached = max(reached, end)
+    return mask.join([*between, text[reached:]])
