@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows, data_folder, rows_of
 from tests.llm.corpora import frame, odd_rows, prose, with_clashing_columns
 from waybill.llm import deobfuscation, quality, queries
-from waybill.llm.quality import fit_quality, score_quality
+from waybill.llm.quality import drop_low_quality, fit_quality, score_quality
 from waybill.llm.toxicity import drop_toxic, fit_toxicity, restored_text, score_toxicity
 
 DISGUISES = {
@@ -98,6 +98,17 @@ def test_votes_equal_a_plain_search_and_ties_all_vote(spark):
     assert len(fit_quality(docs, labels_of(spark, list(enumerate(marks))), max_examples=7).labels) == 7
 
 
+def test_the_quality_filter_keeps_the_rows_that_score_enough_and_their_columns(spark):
+    examples = [prose(100 + n, 90) for n in range(10)] + ["BUY " * (40 + n) for n in range(10)]
+    model = fit_quality(frame(spark, examples), labels_of(spark, [(n, int(n < 10)) for n in range(20)]))
+    rows = [*odd_rows(), (6, "BUY " * 45)]
+    scores = rows_of(score_quality(frame(spark, [text for _, text in rows]), model))
+    good = [row for row, (_, score) in zip(rows, scores) if score >= 0.7]
+    assert (6, prose(6, 90)) in good and rows[-1] not in good
+    kept = drop_low_quality(with_clashing_columns(spark, rows), model)
+    assert rows_of(kept) == rows_of(with_clashing_columns(spark, good))
+
+
 @pytest.mark.parametrize(("fit", "score"), [(fit_quality, score_quality), (fit_toxicity, score_toxicity)])
 def test_odd_rows_and_empty_tables(spark, fit, score):
     docs = with_clashing_columns(spark, odd_rows())

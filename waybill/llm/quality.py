@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm import corpus
@@ -80,7 +80,16 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 9) ->
     The score depends on the text alone, so ids may be null or repeated. A null text is empty. Examples that tie
     with the last neighbour all vote. A text that resembles no example gets the mean label, or 0.5 if there are none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    return docs.select(corpus.doc_id(), _score(docs.sparkSession, model, neighbours).alias("score"))
+
+
+def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7, neighbours: int = 9) -> DataFrame:
+    """The rows that :func:`score_quality` scores at ``threshold`` or more, with all their columns."""
+    return docs.where(_score(docs.sparkSession, model, neighbours) >= threshold)
+
+
+def _score(spark: SparkSession, model: QualityModel, neighbours: int) -> Column:
+    shared = spark.sparkContext.broadcast(tuple(model))
 
     def score(texts: pa.Array) -> pa.Array:
         fitted = QualityModel(*shared.value)
@@ -88,7 +97,7 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 9) ->
         blocks = np.split(vectors, range(_BLOCK_ROWS, len(vectors), _BLOCK_ROWS))
         return pa.array(np.concatenate([_vote(block, fitted, neighbours) for block in blocks]))
 
-    return docs.select(corpus.doc_id(), per_shard(score, "double")(corpus.text()).alias("score"))
+    return per_shard(score, "double")(corpus.text())
 
 
 def _vote(vectors: np.ndarray, model: QualityModel, neighbours: int) -> np.ndarray:
