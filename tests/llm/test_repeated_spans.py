@@ -7,12 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.comparison import assert_rows, data_folder
+from tests.comparison import assert_rows, data_folder, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import edited, frame, odd_rows, prose, stored, with_clashing_columns
 from waybill.llm import queries
 from waybill.llm.induced_sorting import permuted_lcp, suffix_array
-from waybill.llm.repeated_spans import repeated_spans
+from waybill.llm.repeated_spans import drop_repeated_spans, repeated_spans
 
 
 def assert_sorted_with_prefixes(text: bytes):
@@ -57,7 +57,17 @@ def test_odd_rows_overlaps_and_the_ends_of_texts(spark):
     assert_rows(repeated_spans(with_clashing_columns(spark, docs)), brute_force.without_repeats(docs, 400))
 
 
+def test_rewritten_texts_keep_whole_characters_and_their_columns(spark):
+    # The characters before the passage end in the same byte, and those after it begin with the same three.
+    passage = prose(20, 100)
+    docs = [*odd_rows(), (20, f"é{passage}\U0001f600 one"), (21, f"©{passage}\U0001f601 two")]
+    others = [(doc_id, "" if doc_id in (6, 2**63 - 1) else text) for doc_id, text in odd_rows()]
+    expected = with_clashing_columns(spark, [*others, (20, "é one"), (21, "© two")])
+    assert rows_of(drop_repeated_spans(with_clashing_columns(spark, docs))) == rows_of(expected)
+
+
 def test_an_empty_table(spark):
+    assert drop_repeated_spans(frame(spark, [])).isEmpty()
     assert repeated_spans(frame(spark, [])).isEmpty()
 
 

@@ -26,7 +26,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.frames import union_all
+from waybill.functions.frames import once, union_all
 from waybill.llm import corpus
 from waybill.llm.induced_sorting import permuted_lcp, suffix_array
 from waybill.llm.shards import changes, mix, offsets_of, ranges, runs, shards, to_bytes
@@ -53,15 +53,39 @@ def repeated_spans(docs: DataFrame, length: int = 400, crowd: int = 128) -> Data
     A null text is empty. Ids are only carried along, so they may be null or repeated, and a repeated row is a
     copy like any other. ``crowd``, the most segments that one anchor may bring to a home, affects the plan only.
     """
-    if length < 1:
-        raise ValueError("length must be at least 1")
-    texts = docs.select(corpus.doc_id(), corpus.row_key(), corpus.text().cast("binary").alias("text"))
-    spans = final_snapshot(docs.sparkSession, lambda: _covered_spans(texts.drop("doc_id"), length, crowd))
+    texts = docs.select(corpus.doc_id(), corpus.row_key(), _bytes())
+    spans = final_snapshot(docs.sparkSession, lambda: _covered_spans(docs, length, crowd))
     found = corpus.with_findings(texts, spans).withColumn("spans", F.coalesce("spans", F.array()))
     return found.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", _outside_spans())
 
 
-def _covered_spans(texts: DataFrame, length: int, crowd: int) -> DataFrame:
+def drop_repeated_spans(docs: DataFrame, length: int = 400, crowd: int = 128) -> DataFrame:
+    """All rows and columns, with the spans of :func:`repeated_spans` cut out of the texts.
+
+    A character goes or stays with its first byte, so the result is always valid text. A null text stays null,
+    and one that is repeated whole becomes empty; remove copies first if one of each is to stay.
+    """
+    spans = final_snapshot(docs.sparkSession, lambda: _covered_spans(docs, length, crowd))
+    found = corpus.with_findings(corpus.keyed_rows(docs), spans).select("row", "row.text", "spans")
+    whole = F.transform("spans", lambda cut: F.struct(*(_next_character(cut[at]).alias(at) for at in ("start", "end"))))
+    found = found.select("row", "spans", once(_bytes()).alias("text")).withColumn("spans", whole)
+    return corpus.rewritten(found, _outside_spans().cast("string"))
+
+
+def _bytes() -> Column:
+    return corpus.text().cast("binary").alias("text")
+
+
+def _next_character(offset: Column) -> Column:
+    """The first offset from this one on that is not inside a character. Inner bytes run from 0x80 to 0xBF."""
+    ahead = F.hex(F.substring("text", offset + 1, 3))
+    return offset + (F.length(F.regexp_extract(ahead, "^([89AB].)*", 0)) / 2).cast("int")
+
+
+def _covered_spans(docs: DataFrame, length: int, crowd: int) -> DataFrame:
+    if length < 1:
+        raise ValueError("length must be at least 1")
+    texts = docs.select(corpus.row_key(), _bytes())
     covered = _merged(_repeated_windows(texts, length, crowd).withColumn("last", F.col("last") + (length - 1)), "key")
     return covered.groupBy("key").agg(
         F.expr("sort_array(collect_list(struct(first AS start, last + 1 AS end)))").alias("spans")
