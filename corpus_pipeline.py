@@ -5,15 +5,19 @@ supplies the labels and the benchmark. All stages but the last return the column
 Null and empty texts pass the first four stages and, having no tokens, are never drawn by the fifth.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.llm.cli import with_paths, write_result
 from waybill.llm.decontamination import decontaminate
 from waybill.llm.line_templates import TemplateTree, drop_recurring_lines
 from waybill.llm.mixing import mix
 from waybill.llm.near_duplicates import drop_near_duplicates
 from waybill.llm.queries import BALANCED, read_table, toxicity_model, with_topic_and_tokens
 from waybill.llm.toxicity import drop_toxic
+from waybill.session import build_session
 from waybill.sources.scratch import final_snapshot, snapshot
 
 
@@ -70,3 +74,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         return docs
 
     return final_snapshot(spark, through_stages)
+
+
+if __name__ == "__main__":
+    options = with_paths(ArgumentParser(description=run.__doc__)).parse_args()
+    write_result(build_session(), run, options.data_dir, options.output)
