@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill.sources.scratch import counted_snapshot
 
-KEY_TYPE = "struct<id: long, variant: int>"
+KEY_TYPE = "struct<id: long, variant: long>"
 BROADCAST_KEYS = 500_000
 
 
@@ -24,8 +24,10 @@ def row_key() -> Column:
 
     It is never null, it tells apart different texts under one id, and copies of a text do not share it,
     so a join on it has no hot key. A row that is repeated whole has one key and gets the same findings twice.
+    Texts under one id are told apart by a 64-bit hash, since a large part of a corpus may have no id at all.
     """
-    return F.struct(F.coalesce(doc_id(), F.lit(-1)).alias("id"), F.hash(text()).alias("variant")).alias("key")
+    variant = F.xxhash64(text(), doc_id()).alias("variant")
+    return F.struct(F.coalesce(doc_id(), F.lit(-1)).alias("id"), variant).alias("key")
 
 
 def keyed_rows(docs: DataFrame, *columns: Column) -> DataFrame:

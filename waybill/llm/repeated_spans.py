@@ -261,7 +261,7 @@ def _repeats_in(passages: list[dict], length: int) -> pa.RecordBatch:
     starts, counts = runs(repeated, offsets)
     row = np.searchsorted(offsets, starts, "right") - 1
     first = starts - offsets[row] + np.array([passage["first"] for passage in passages])[row]
-    keys = pa.array([passage["key"] for passage in passages], pa.struct({"id": pa.int64(), "variant": pa.int32()}))
+    keys = pa.array([passage["key"] for passage in passages], pa.struct({"id": pa.int64(), "variant": pa.int64()}))
     return pa.record_batch(
         {"key": keys.take(row), "first": first.astype(np.int32), "last": (first + counts - 1).astype(np.int32)}
     )
