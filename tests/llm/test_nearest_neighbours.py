@@ -63,3 +63,13 @@ def test_the_query_reaches_its_recall_with_true_scores(spark):
     hits = [row for row in found if (row.query_id, row.vec_id) in exact]
     assert len(found) == len(exact) and len(hits) >= 0.95 * len(exact)
     assert all(row.score == pytest.approx(exact[row.query_id, row.vec_id], abs=1e-14) for row in hits)
+
+
+@pytest.mark.parametrize("stretched", [{7: 2}, {7: 3, 501: 2, 1203: 5}], ids=["one", "few"])
+def test_the_query_loses_no_neighbour_beside_long_vectors(spark, tmp_path, stretched):
+    rows = [(n, [stretched.get(n, 1) * x for x in vector]) for n, vector in stored("embeddings", "sf0.1")]
+    vectors_of(spark, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    exact = {(query, n) for query, _, n, _ in brute_force.neighbours(rows, rows[::20], 20)}
+    found = {(row.query_id, row.vec_id) for row in queries.nearest_embeddings(spark, str(tmp_path)).collect()}
+    share = len(found & exact) / len(exact)
+    assert share == 1

@@ -3,7 +3,9 @@
 An inner product is no metric, so each shard's vectors are lifted onto a sphere by one more coordinate
 (Bachrach et al., 2014). There the nearest point is the one with the largest product, and the triangle
 inequality bounds how near the far side of a node can be. That side is skipped if ``relaxation`` times the bound
-exceeds the distance of the worst neighbour found so far. A relaxation of 1 is exact; more is faster.
+exceeds the distance of the worst neighbour found so far. A relaxation of 1, the default, is exact. More is faster,
+but suits only vectors of much the same length: beside one long vector the others crowd at the pole of the sphere,
+all distances come close to each other, and sides that hold true neighbours are skipped.
 
 Vectors are dealt to shards, and queries to blocks, by a hash of their id, so equal vectors make nothing large.
 Every tree is built once and meets every block in a task of its own. No vector is collected.
@@ -30,7 +32,7 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 20,
-    relaxation: float = 2.0,
+    relaxation: float = 1.0,
     shard_size: int = 8192,
     leaf_size: int = 256,
     block_size: int = 8192,
