@@ -94,15 +94,23 @@ def without_templates(docs, min_documents=5) -> list[tuple]:
         counts = [support[len(tokens), tokens[:2], *cell] for cell in enumerate(tokens)]
         level = sorted(counts[2:])[len(counts[2:]) // 2] if counts[2:] else counts[0]
         general = tuple(token if 2 * count > level else "<*>" for token, count in zip(tokens, counts))
-        forms = [general, tokens] if level >= max(min_documents, 0.05 * counts[0]) else [tokens]
+        by_chance = 0 if sum(2 * count > level for count in counts[2:]) >= 3 else 0.05 * counts[0]
+        forms = [general, tokens] if level >= max(min_documents, by_chance) else [tokens]
         return next((form for form in forms if set(form) - {"<#>", "<*>"}), None)
 
     texts = [set(map(parse, text.split("\n"))) - {()} for text in {text for _, text in docs}]
-    support = Counter((len(line), line[:2], *cell) for lines in texts for line in lines for cell in enumerate(line))
-    holders = Counter(found for lines in texts for found in set(map(template, lines)) - {None})
+    templates = {}
+    while True:
+        left = [line for lines in texts for line in lines if line not in templates]
+        support = Counter((len(line), line[:2], *cell) for line in left for cell in enumerate(line))
+        totals = Counter(filter(None, map(template, left)))
+        if not (new := {line: template(line) for line in left if totals[template(line)] >= min_documents}):
+            break
+        templates |= new
+    holders = Counter(found for lines in texts for found in set(map(templates.get, lines)) - {None})
 
     def stays(line: str) -> bool:
-        return not line.split() or holders[template(parse(line))] < min_documents
+        return not line.split() or holders[templates.get(parse(line))] < min_documents
 
     return [(doc_id, "\n".join(filter(stays, text.split("\n")))) for doc_id, text in docs]
 

@@ -22,6 +22,24 @@ def test_variable_fields_are_generalised_and_templates_of_one_leaf_kept_apart(sp
     ]
 
 
+def test_a_rare_template_is_found_beside_a_frequent_one_in_its_leaf(spark):
+    words = prose(7, 200).split()
+    frequent = [f"Posted by our staff for {word} fans\nSent by the desk\n1 2 INFO {word} came in" for word in words]
+    rare = [f"Posted by {word} on 2026-03-01 in news\nSent by {word} today\n1 2 WARN no {word} left" for word in words]
+    found = recurring_lines(frame(spark, [*rare[:6], *frequent])).where("doc_id < 6")
+    assert rows_of(found.groupBy("line_no", "template", "n_documents").count()) == [
+        (0, "Posted by <*> on <#> in news", 6, 6),
+        (1, "Sent by <*> today", 6, 6),
+        (2, "<#> <#> WARN no <*> left", 6, 6),
+    ]
+
+
+def test_a_rare_template_is_found_among_many_sentences_that_begin_like_it(spark):
+    rare = [f"Posted by {word} on 2026-03-01 in news" for word in prose(7, 5).split()]
+    found = recurring_lines(frame(spark, [*rare, *(f"Posted by {prose(100 + n, 5)}" for n in range(300))]))
+    assert rows_of(found, "doc_id", "template") == [(n, "Posted by <*> on <#> in news") for n in range(5)]
+
+
 def test_texts_equal_brute_force_on_lines_of_few_words(spark):
     draw, words = random.Random(1), [*"aaaaaabbb7", *prose(1, 12).split()]
     lines = [" ".join(draw.choices(words, k=draw.randint(0, 6))) for _ in range(3000)]

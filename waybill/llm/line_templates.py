@@ -4,6 +4,8 @@ A line is split at white space, and tokens that are plainly values (anything wit
 are masked as ``<#>``. The tree leads the line by its number of tokens, then by each of its first ``depth``
 tokens, to a *leaf*. Within the leaf, a token that far fewer documents have at its position than have the
 line's other tokens is a variable field, and becomes ``<*>``. What is left is the line's template.
+The lines of the templates found then leave their leaf and the rest is counted anew, until no more are found, so
+that a frequent template hides no rare one.
 
 Counting tokens takes the place of the original's line-by-line merging, so the templates do not depend on the
 order of the lines, and a leaf of any size is spread over the cluster. Everything here is built-in SQL.
@@ -14,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.frames import once
+from waybill.functions.frames import once, union_all
 from waybill.llm import corpus
 from waybill.operators.skew import lookup
 from waybill.sources.scratch import counted_snapshot, final_snapshot, snapshot
@@ -32,16 +34,17 @@ class TemplateTree:
     """How lines are parsed, and when a template recurs.
 
     At least the share ``similarity`` of the tokens after the first ``depth`` stay as they are. A line is
-    generalised only if those are common to ``leaf_share`` of its leaf; in a large corpus, ordinary sentences
-    would otherwise fall into templates by chance. A template recurs if it has a word of its own and
-    ``min_documents`` different texts hold it. Exact copies of a text count once, because otherwise all their
-    lines would go and no copy would be left.
+    generalised if ``telling_tokens`` or more of them stay, however large its leaf. In a large corpus, ordinary
+    sentences agree in fewer by chance, so fewer must be common to ``leaf_share`` of those lines of the leaf that
+    have no template yet. A template recurs if it has a word of its own and ``min_documents`` different texts
+    hold it. Exact copies of a text count once, because otherwise all their lines would go and no copy would be left.
     """
 
     depth: int = 2
     similarity: float = 0.5
     leaf_share: float = 0.05
     min_documents: int = 5
+    telling_tokens: int = 3
 
     def __post_init__(self):
         if self.depth < 1:
@@ -110,7 +113,7 @@ def _recurring(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = lines.withColumn("line_hash", F.xxhash64("line"))
 
     distinct = lines.groupBy("leaf", "line_hash", "line").agg(F.count_distinct("text_hash").alias("n_documents"))
-    templates = snapshot(_templates(snapshot(distinct), tree).withColumn("template_hash", F.xxhash64("template")))
+    templates = _all_templates(snapshot(distinct), tree)
     parsed = lines.drop("line").join(templates.drop("template"), ["leaf", "line_hash"])
     names = templates.select("template_hash", "template").distinct()
     recurring = _widespread(parsed, "template_hash", tree).join(names, "template_hash")
@@ -130,6 +133,27 @@ def _widespread(lines: DataFrame, column: str, tree: TemplateTree) -> DataFrame:
     return counts.where(F.col("n_documents") >= tree.min_documents)
 
 
+def _all_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The templates that enough lines have. Each pass takes what is left of the leaves that the last one changed."""
+    passes = []
+    while True:
+        templates = snapshot(_templates(lines, tree).withColumn("template_hash", F.xxhash64("template")))
+        found, n_found = counted_snapshot(_frequent(templates, "template_hash", tree).drop("n_documents"))
+        passes.append(found)
+        if not n_found:
+            break
+        changed = lookup(lines, found.select("leaf").distinct(), "leaf", "left_semi")
+        lines, n_left = counted_snapshot(changed.join(found, "line_hash", "left_anti"))
+        if not n_left:
+            break
+    return union_all(passes)
+
+
+def _frequent(lines: DataFrame, column: str, tree: TemplateTree) -> DataFrame:
+    totals = lines.groupBy(column).agg(F.sum("n_documents").alias("total"))
+    return lookup(lines, totals.where(F.col("total") >= tree.min_documents), column, "left_semi")
+
+
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each distinct masked line that might recur: generalised if it can be, else as it is."""
     # The first token is that of the whole leaf, so it has the greatest support. The line's level is the support
@@ -140,7 +164,8 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
                               filter(backed, cell -> 2 * cell.support > level).position)"""
     with_fields = f"""flatten(zip_with(array_prepend(fields, -1), array_append(fields, size(tokens)), (field, next) ->
         concat(if(field < 0, array(), array('{FIELD}')), slice(tokens, field + 2, next - field - 1))))"""
-    is_backed = F.col("level") >= F.greatest(F.lit(tree.min_documents), tree.leaf_share * in_leaf)
+    is_telling = F.size("tokens") - F.size("fields") - tree.depth >= tree.telling_tokens
+    is_backed = (F.col("level") >= tree.min_documents) & (is_telling | (F.col("level") >= tree.leaf_share * in_leaf))
     template = F.when(is_backed & _has_word("general"), F.array_join("general", " ")).when(
         (F.col("n_documents") >= tree.min_documents) & _has_word("tokens"), F.col("line")
     )
@@ -150,7 +175,7 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         .withColumn("level", once(level))
         .withColumn("fields", once(F.expr(fields)))
         .withColumn("general", once(F.expr(with_fields)))
-        .select("leaf", "line_hash", template.alias("template"))
+        .select("leaf", "line_hash", "n_documents", template.alias("template"))
         .dropna()
     )
 
