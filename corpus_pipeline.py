@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from waybill.llm.cli import with_paths, write_result
 from waybill.llm.decontamination import decontaminate
-from waybill.llm.line_templates import TemplateTree, drop_recurring_lines
+from waybill.llm.line_templates import drop_recurring_lines
 from waybill.llm.mixing import mix
-from waybill.llm.near_duplicates import drop_near_duplicates
+from waybill.llm.near_duplicates import Similarity, drop_near_duplicates
 from waybill.llm.queries import BALANCED, read_table, toxicity_model, with_topic_and_tokens
 from waybill.llm.toxicity import drop_toxic
 from waybill.session import build_session
@@ -27,12 +27,12 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def remove_template_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the lines whose template recurs in ten documents. Every row stays, with ``n_chars`` brought up to date.
+    """Drop the lines whose template recurs in five documents. Every row stays, with ``n_chars`` brought up to date.
 
-    Near copies share their lines too. They are for the next stage, which keeps one of them, so a text that would
-    lose more than half is left whole.
+    Near copies share their lines too. They are for the next stage, which keeps one of them, so each group of
+    them counts as one document here.
     """
-    cleaned = drop_recurring_lines(docs, TemplateTree(min_documents=10), max_loss=0.5)
+    cleaned = drop_recurring_lines(docs, near_copies=Similarity())
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.comparison import data_folder, rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import odd_rows, stored, with_clashing_columns
+from tests.llm.corpora import frame, odd_rows, prose, stored, with_clashing_columns
 from waybill.llm.queries import read_table
 from waybill.sources.scratch import snapshot
 
@@ -42,6 +42,17 @@ def test_line_dedup_shortens_texts_and_keeps_every_row(outputs):
     assert outputs["line_dedup"].where("n_chars <> length(text)").isEmpty()
 
 
+def test_line_dedup_drops_all_that_unrelated_texts_share_and_spares_what_only_near_copies_do(spark):
+    passage, footer = prose(1, 60), prose(2, 6)
+    pages = [prose(10 + n, 30) for n in range(12)]
+    copies = [f"{prose(3, 90)}\n{prose(4, 20)}\n{prose(30 + n, 3)}" for n in range(12)]
+    texts = [f"{page}\n{passage}" + f"\n{footer}" * (n < 4) for n, page in enumerate(pages)]
+    texts += [f"{copy}\n{footer}" for copy in copies]
+    docs = frame(spark, [(None, text) for text in texts])
+    cleaned = corpus_pipeline.remove_template_lines(spark, docs, data_folder("sf0.001"))
+    assert sorted(text for (text,) in rows_of(cleaned, "text")) == sorted([*pages, *copies])
+
+
 def test_one_document_of_each_group_stays(outputs):
     groups = brute_force.components(rows_of(outputs["line_dedup"], "doc_id", "text"))
     assert ids(outputs["near_dedup"]) == {row[0] for row in groups if row[-1]} != ids(outputs["line_dedup"])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.frames import once, union_all
 from waybill.llm import corpus
+from waybill.llm.near_duplicates import Similarity, copy_groups
 from waybill.operators.skew import lookup
 from waybill.sources.scratch import counted_snapshot, final_snapshot, snapshot
 
@@ -66,20 +67,23 @@ def line_report(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFra
     return _cleaned(docs, tree).select("doc_id", "n_lines", "dropped_lines", "text")
 
 
-def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), max_loss: float = 1.0) -> DataFrame:
+def drop_recurring_lines(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), max_loss: float = 1.0, near_copies: Similarity | None = None
+) -> DataFrame:
     """All rows and columns, with the texts of :func:`line_report`.
 
-    A text that would lose more than the share ``max_loss`` of its characters is left whole. Lower it if near copies
-    are still to be removed: their lines all recur too, and every one of them would be hollowed out.
+    Give ``near_copies`` if such copies are still to be removed: their lines all recur too, and every one of them
+    would be hollowed out. Each group of them then counts as one text, and loses only what it shares with others.
+    A text that would lose more than the share ``max_loss`` of its characters is left whole, boilerplate and all.
     """
     spared = F.length("text") < (1 - max_loss) * F.length("row.text")
     row = F.when(spared, F.col("row")).otherwise(F.col("row").withField("text", F.col("text")))
-    return _cleaned(docs, tree).select(row.alias("row")).select("row.*")
+    return _cleaned(docs, tree, near_copies).select(row.alias("row")).select("row.*")
 
 
-def _cleaned(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+def _cleaned(docs: DataFrame, tree: TemplateTree, near_copies: Similarity | None = None) -> DataFrame:
     numbers = F.sort_array(F.collect_set("line_no")).alias("dropped")
-    dropped = final_snapshot(docs.sparkSession, lambda: _recurring(docs, tree).groupBy("key").agg(numbers))
+    dropped = final_snapshot(docs.sparkSession, lambda: _recurring(docs, tree, near_copies).groupBy("key").agg(numbers))
     others = "transform(array_except(sequence(0, size(lines) - 1), dropped), line_no -> lines[line_no])"
     return (
         corpus.with_findings(corpus.keyed_rows(docs, corpus.doc_id()), dropped)
@@ -94,7 +98,7 @@ def _cleaned(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _recurring(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+def _recurring(docs: DataFrame, tree: TemplateTree, near_copies: Similarity | None = None) -> DataFrame:
     lines = (
         docs.select(corpus.doc_id(), corpus.row_key(), corpus.text())
         .withColumn("text_hash", F.xxhash64("text"))
@@ -109,8 +113,11 @@ def _recurring(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     busy, n_busy = counted_snapshot(_widespread(lines, "leaf", tree).select("leaf"))
     busy = F.broadcast(busy) if n_busy <= _BROADCAST_LEAVES else busy
     masked = F.array_join(F.transform(_tokens("line"), _masked), " ")
-    lines = snapshot(lines.join(busy, "leaf", "left_semi").withColumn("line", masked))
-    lines = lines.withColumn("line_hash", F.xxhash64("line"))
+    lines = lines.join(busy, "leaf", "left_semi").withColumn("line", masked)
+    if near_copies:
+        lines = corpus.with_findings(lines, copy_groups(docs, near_copies))
+        lines = lines.withColumn("text_hash", F.coalesce("group", "text_hash")).drop("group")
+    lines = snapshot(lines).withColumn("line_hash", F.xxhash64("line"))
 
     distinct = lines.groupBy("leaf", "line_hash", "line").agg(F.count_distinct("text_hash").alias("n_documents"))
     templates = _all_templates(snapshot(distinct), tree)

@@ -68,7 +68,12 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), fore
     or blank text is linked with nothing. Rows are linked by their texts alone, so rows that share an id are
     judged one by one. A null id is never the least, unless its component has no other.
     """
-    return _components(docs, similarity, forest).drop("key")
+    return _components(docs, similarity, forest).drop("key", "group")
+
+
+def copy_groups(docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()) -> DataFrame:
+    """The ``group`` of each row ``key``: a number that only near copies share, whatever their ids. Null if blank."""
+    return _components(docs, similarity, forest).select("key", "group").distinct()
 
 
 def drop_near_duplicates(
@@ -98,9 +103,9 @@ def _components(docs: DataFrame, similarity: Similarity, forest: Forest) -> Data
             "digest", "least_id", "nvl(group, node) AS group"
         )
         names = grouped.groupBy("group").agg(F.min("least_id").alias("component_id"))
-        named = lookup(rows, lookup(grouped, names, "group").select("digest", "component_id"), "digest", "left")
+        named = lookup(rows, lookup(grouped, names, "group").drop("least_id"), "digest", "left")
         return named.selectExpr(
-            "doc_id", "key", "n_shingles", "nvl(component_id, doc_id) AS component_id"
+            "doc_id", "key", "group", "n_shingles", "nvl(component_id, doc_id) AS component_id"
         ).withColumn("kept", F.expr("doc_id <=> component_id"))
 
     return final_snapshot(docs.sparkSession, build)
