@@ -19,6 +19,9 @@ DISGUISES = {
     "w0rthl3$$ traaaaash": "worthless trash",
     "p-4-t-h-3-t-1-c cl0000wn": "pathetic clown",
     "d!sgust!ng sc\u200bum": "disgusting scum",
+    "i. d. i. o. t, m - o - r - o - n": "idiot, moron",
+    "s  t  u  p  i  d, id iot": "stupid, idiot",
+    "path etic 1d 10t": "pathetic idiot",
 }
 
 

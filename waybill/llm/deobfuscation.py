@@ -53,6 +53,8 @@ SEPARATORS = " .-_*~\u00ad\u200b"
 
 # What each reading costs, in nats.
 _AS_SIGN, _AS_LOOKALIKE, _AS_SEPARATOR, _AS_DOUBLE, _AS_STRETCH = 2.0, 1.5, 0.7, 5.0, 0.7
+# By how much two fragments must be likelier as one word, for the gap between them to be in doubt.
+_AS_SPLIT = 10.0
 
 _ORDER = 5
 _SYMBOL_BITS = 12
@@ -87,7 +89,7 @@ def count_characters(docs: DataFrame) -> np.ndarray:
 def restore(texts: pa.Array, counts: np.ndarray) -> pa.Array:
     """The likeliest plain reading of each text under the model ``counts``, in lower case."""
     codes, offsets = to_code_points(pc.utf8_lower(texts))
-    starts, sizes, which, distinct, bounds = _distinct_spans(codes, offsets)
+    starts, sizes, which, distinct, bounds = _distinct_spans(codes, offsets, counts)
     doubtful = np.logical_or.reduceat(_has_choices(distinct, bounds), bounds[:-1])
     doubtful &= np.logical_or.reduceat(_kinds(distinct) == _LETTER, bounds[:-1])
 
@@ -119,19 +121,26 @@ def _kinds(codes: np.ndarray) -> np.ndarray:
     return kinds
 
 
-def _distinct_spans(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def _distinct_spans(codes: np.ndarray, offsets: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Each span's start, size and number among the distinct spans, then those spans' code points and offsets.
 
-    A span is a run of letters and signs, with any single separators inside it. A space is inside only between
-    two characters that stand alone, as in "t h i s".
+    A span is a run of letters and signs, with any single separators inside it. A space or a run of separators is
+    inside between two characters that stand alone, as in "t. h. i. s", and between fragments that the model
+    ``counts`` would rather read as one word, as in "wo rd".
     """
     kinds = _kinds(codes)
     inside = (kinds == _LETTER) | (kinds == _SIGN)
     starts, sizes = runs(inside, offsets)
     gaps = (starts + sizes)[:-1]
-    spaced = (sizes[:-1] == 1) & (sizes[1:] == 1)
-    gaps = gaps[(gaps + 1 == starts[1:]) & (kinds[gaps] == _SEPARATOR) & (spaced | (codes[gaps] != ord(" ")))]
-    inside[gaps[~np.isin(gaps, offsets) & ~np.isin(gaps + 1, offsets)]] = True
+    widths = starts[1:] - gaps
+    open_gaps = ~np.logical_or.reduceat(kinds == 0, starts)[:-1]
+    open_gaps &= np.diff(np.searchsorted(offsets, starts, "right")) == 0
+    joined = open_gaps & (((sizes[:-1] == 1) & (sizes[1:] == 1)) | ((widths == 1) & (codes[gaps] != ord(" "))))
+    if counts is not None:
+        lettered = np.logical_or.reduceat(kinds == _LETTER, starts)
+        left = np.flatnonzero(open_gaps & ~joined & lettered[:-1] & lettered[1:])
+        joined[left] = _joining_gains(to_binary(codes[inside], offsets_of(sizes)), left, counts) > _AS_SPLIT
+    inside[ranges(gaps[joined], widths[joined])] = True
 
     starts, sizes = runs(inside, offsets)
     if len(long := np.flatnonzero(sizes > _STRETCH)):
@@ -142,6 +151,36 @@ def _distinct_spans(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return starts, sizes, encoded.indices.to_numpy(), data.view(np.int32), bounds // 4
 
 
+def _joining_gains(fragments: pa.Array, left: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The nats saved by reading on from each fragment numbered in ``left`` into the next, with signs as letters."""
+    encoded = fragments.dictionary_encode()
+    (data, bounds), which = to_bytes(encoded.dictionary), encoded.indices.to_numpy().astype(np.int64)
+    codes, starts, ends = data.view(np.int32), bounds[:-1] // 4, bounds[1:] // 4
+    symbols = _symbols(np.where(_kinds(codes) == _SIGN, _READINGS[:, 0].take(codes, mode="clip"), codes))
+    pairs = pa.array(which[left] << 32 | which[left + 1]).dictionary_encode()
+    first, second = np.divmod(pairs.dictionary.to_numpy(), 1 << 32)
+
+    def symbols_at(places: np.ndarray) -> np.ndarray:
+        return np.where((starts <= places) & (places < ends), symbols.take(places, mode="clip"), _BOUNDARY)
+
+    tails = apart = np.full(len(starts), _BOUNDARY)
+    for back in range(_ORDER - 1, 0, -1):
+        tails = _extended(tails, symbols_at(ends - back))
+    gains, together = _surprise(counts, tails, apart)[first], tails[first]
+    for step in range(_ORDER - 1):
+        heads = symbols_at(starts + step)
+        symbol = heads[second]
+        saved = _surprise(counts, apart, heads)[second] - _surprise(counts, together, symbol)
+        # The word may go on in a third fragment, so an unlikely end does not count against it.
+        gains += np.where(symbol == _BOUNDARY, np.maximum(saved, 0), saved)
+        apart, together = _extended(apart, heads), _extended(together, symbol)
+    return gains[pairs.indices.to_numpy()]
+
+
+def _extended(histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    return np.where(symbols == _BOUNDARY, _BOUNDARY, _last(histories << _SYMBOL_BITS | symbols, _ORDER - 1))
+
+
 def _repeats(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     repeats = ~changes(codes)
     repeats[offsets[:-1]] = False
@@ -228,8 +267,7 @@ def _viterbi(codes: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> np.n
         state, arc = np.repeat(np.arange(len(place)), n_arcs[place]), ranges(arc_offsets[place], n_arcs[place])
         place, history, symbol, read = place[state], history[state], symbols[arc], readings[arc] != _DROPPED
         cost = cost[state] + reading_costs[arc] + read * _surprise(counts, history, symbol)
-        longer = np.where(symbol == _BOUNDARY, _BOUNDARY, _last(history << _SYMBOL_BITS | symbol, _ORDER - 1))
-        history = np.where(read, longer, history)
+        history = np.where(read, _extended(history, symbol), history)
 
         best = _cheapest(place, history, cost)
         ended = codes[place[best]] == ord("\n")
