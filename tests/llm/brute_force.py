@@ -75,10 +75,10 @@ def neighbours(vectors, queries, k) -> list[tuple]:
     return rows
 
 
-def base_secrets(text: str | None) -> list[tuple]:
-    """Kind, start and end of the three base kinds of secret."""
+def base_secrets(text: str | None, group: int = 2) -> list[tuple]:
+    """Kind, start and end of the three base kinds of secret. Of an assignment, ``group`` 2 is the value and 0 all."""
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assignment, text or "") if len(m[2]) >= 6]
+    spans = [("assign", *m.span(group)) for m in re.finditer(assignment, text or "") if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])

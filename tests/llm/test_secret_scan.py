@@ -128,10 +128,21 @@ def test_tables_without_text(spark):
     assert rows_of(scan_secrets(frame(spark, [None]))) == [(0, [])]
 
 
+def test_the_query_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    texts = [f"\U0001f600 secret = {SAMPLES['access']}", "password = short", f"{SAMPLES['bearer']} token=made-up"]
+    frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (0, 1, 1, 0, sha256(b"assign:2:31,access:11:31").hexdigest(), "assign:2:31,access:11:31"),
+        (1, 0, 0, 0, sha256(b"").hexdigest(), ""),
+        (2, 1, 0, 0, sha256(b"assign:28:41").hexdigest(), "bearer:7:27,assign:28:41"),
+    ]
+    assert_rows(queries.secret_spans(spark, str(tmp_path)), expected)
+
+
 def test_the_query_equals_a_full_scan(spark):
     expected = []
     for doc_id, text in stored("documents"):
-        spans = brute_force.base_secrets(text)
+        spans = brute_force.base_secrets(text, group=0)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == rule.kind for span in spans) for rule in BASE_RULES)
         expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), listed))
