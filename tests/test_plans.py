@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import alert, at, bronze, day, delay, events, order
 from tests.comparison import assert_rows, rows_of
-from waybill.analytics import inventory
+from waybill.analytics import inventory, orders
 from waybill.operators.gold import aggregate
 from waybill.operators.ordered import with_preceding
 from waybill.operators.serving import VIEWS, create_view
@@ -131,6 +131,12 @@ def test_a_hot_day_and_a_much_repeated_row_stay_spread_out(spark, plan_of):
     assert max(map(float, re.findall(r"rowCount=([\d.E+]+)", plan_of(silver)))) < 41_000
 
 
+def test_no_stage_of_the_rollup_holds_an_order_once_for_every_level(spark, plan_of):
+    rollup = orders.volume_rollup(events(spark, *(order(at(1), order_id=f"o{n % 150}") for n in range(200))))
+    assert [row[-3:] for row in rows_of(rollup)] == [(200, 200, 150)] * 7
+    assert max(map(float, re.findall(r"rowCount=([\d.E+]+)", plan_of(rollup)))) <= 200
+
+
 def test_defining_a_view_runs_nothing_and_a_day_filter_reaches_the_scan(spark, awkward_dir, plan_of):
     tables, context = read_tables(spark, awkward_dir), spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "defining views")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.aggregates import latest, least_row, total
+from waybill.functions.frames import union_all
 from waybill.functions.times import DAY, elapsed, parse_instant, utc_day, week_start
 from waybill.operators.silver import of_type
 from waybill.operators.skew import lookup
@@ -115,19 +116,24 @@ def open_orders_daily(events: DataFrame, first_day: date, last_day: date) -> Dat
 
 
 def volume_rollup(events: DataFrame) -> DataFrame:
-    """Orders, units and distinct order ids by supplier, SKU and week, with subtotals named in ``level``."""
+    """Orders, units and distinct order ids by supplier, SKU and week, with subtotals named in ``level``.
+
+    Each level is totalled by tasks of its own, from one shared shuffle. Grouping sets would make a task hold
+    each of its order ids once for every level.
+    """
     keys = _ROLLUP_LEVELS[0]
-    grouped_by = F.concat_ws("_", *(F.when(F.grouping(key) == 0, key) for key in keys))
-    return (
+    orders = (
         of_type(events, ORDER_CREATED)
         .withColumn("week", week_start("date"))
-        .groupingSets([list(level) for level in _ROLLUP_LEVELS], *keys)
-        .agg(
-            grouped_by.alias("level"),
-            F.count("*").alias("total_orders"),
+        .groupBy(*keys, "order_id")
+        .agg(F.count("*").alias("events"), F.sum("qty").alias("qty"))
+    )
+    levels = (
+        orders.groupBy(F.lit("_".join(level) or "all").alias("level"), *level).agg(
+            total("events").alias("total_orders"),
             total("qty").alias("total_qty"),
-            F.count_distinct("order_id").alias("distinct_orders"),
+            (F.count if level == keys else F.count_distinct)("order_id").alias("distinct_orders"),
         )
-        .replace("", "all", "level")
-        .select("level", *keys, "total_orders", "total_qty", "distinct_orders")
+        for level in _ROLLUP_LEVELS
     )
+    return union_all(levels).select("level", *keys, "total_orders", "total_qty", "distinct_orders")
