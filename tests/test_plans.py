@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import alert, at, bronze, day, delay, events, order
 from tests.comparison import assert_rows, rows_of
-from waybill.analytics import inventory, orders
+from waybill.analytics import inventory, orders, quality
 from waybill.operators.gold import aggregate
 from waybill.operators.ordered import with_preceding
 from waybill.operators.serving import VIEWS, create_view
@@ -137,6 +137,13 @@ def test_no_stage_of_the_rollup_holds_an_order_once_for_every_level(spark, plan_
     assert max(map(float, re.findall(r"rowCount=([\d.E+]+)", plan_of(rollup)))) <= 200
 
 
+def test_no_stage_of_the_profile_holds_several_values_of_a_row(spark, plan_of):
+    profile = quality.field_profile(bronze(spark, *(order(at(1), order_id=f"o{n % 150}") for n in range(200))))
+    distinct = {field: count for _, field, *_, count in rows_of(profile) if count}
+    assert distinct == {"event_id": 200, "order_id": 150, "event_type": 1, "timestamp": 1, "supplier": 1, "qty": 1}
+    assert max(map(float, re.findall(r"rowCount=([\d.E+]+)", plan_of(profile)))) <= 200
+
+
 def test_defining_a_view_runs_nothing_and_a_day_filter_reaches_the_scan(spark, awkward_dir, plan_of):
     tables, context = read_tables(spark, awkward_dir), spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "defining views")

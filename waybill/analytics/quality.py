@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.aggregates import total
+from waybill.functions.frames import union_all
 from waybill.functions.times import SECOND, floor_div, parse_instant, utc_day
 from waybill.operators.decoding import decode_messages, sound
 from waybill.operators.ordered import with_total_before
@@ -16,19 +17,23 @@ _LAG_PERCENTILES = (50, 95, 99)
 def field_profile(bronze: DataFrame) -> DataFrame:
     """Per event type and field of raw Bronze: nulls, empty text, invalid times and exact distinct values.
 
-    Values are counted first, so each distinct time is parsed once however often it repeats.
+    Each field is read and counted on its own. Ids and times hardly repeat, so a task that counted all fields at
+    once would hold several entries for every row that it reads.
     """
-    types = dict(bronze.dtypes)
-    text_times = [name for name in TIME_FIELDS if types[name] == "string"]
-    stored = {name: f"unix_micros({name})" if types[name] == "timestamp" else name for name in EVENT}
-    pairs = ", ".join(f"'{name}', string({value})" for name, value in stored.items())
-    values = bronze.selectExpr("event_type", f"stack({len(EVENT)}, {pairs}) AS (field, value)")
+    # A union of results that are partitioned alike would finish all fields in the same task.
+    return union_all(_profile_of(bronze, field).hint("rebalance") for field in EVENT)
+
+
+def _profile_of(bronze: DataFrame, field: str) -> DataFrame:
+    """Values are counted first, so each distinct time is parsed once however often it repeats."""
+    kind = dict(bronze.dtypes)[field]
+    stored = F.unix_micros(field) if kind == "timestamp" else F.col(field)
     value, count = F.col("value"), F.col("count")
-    invalid = F.col("field").isin(text_times) & value.isNotNull() & parse_instant(value).isNull()
+    invalid = F.lit(field in TIME_FIELDS and kind == "string") & value.isNotNull() & parse_instant(value).isNull()
     return (
-        values.groupBy("event_type", "field", "value")
+        bronze.groupBy("event_type", stored.cast("string").alias("value"))
         .count()
-        .groupBy("event_type", "field")
+        .groupBy("event_type", F.lit(field).alias("field"))
         .agg(
             F.sum(count).alias("row_count"),
             total(F.when(value.isNull(), count)).alias("null_count"),
