@@ -73,7 +73,15 @@ def test_an_empty_table(spark):
 
 def test_the_query_equals_brute_force(spark):
     expected = [
-        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest(), bool(spans))
         for doc_id, size, spans, kept in brute_force.without_repeats(stored("documents"), 400)
     ]
     assert_rows(queries.repeated_bytes(spark, data_folder("sf0.01")), expected)
+
+
+def test_the_query_marks_the_documents_that_lose_bytes_whatever_their_size(spark, tmp_path):
+    passage = prose(20, 100)[:400]
+    texts = [passage, f"{prose(21, 500)} {passage}", "z" * 401, passage[:399], prose(22, 2000), "", None]
+    frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    marks = queries.repeated_bytes(spark, str(tmp_path)).select("doc_id", "has_repeats")
+    assert_rows(marks, enumerate([True, True, True, False, False, False, False]))
