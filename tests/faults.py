@@ -1,10 +1,12 @@
-"""Stopping a job at a chosen point, and seeing which files it touched."""
+"""Stopping a job at a chosen point, and seeing which files it touched and how many rows it read."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 
 from waybill.sources.table import Table
 
@@ -33,3 +35,15 @@ def data_files(table: Table, partition: object = "*") -> set[Path]:
     """The Parquet files of a table, or of one of its partitions."""
     folder = f"{table.partition_by}={partition}/" if table.partition_by else ""
     return set(Path(table.path).glob(f"{folder}*.parquet"))
+
+
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter to which every pass over them adds their number."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read

@@ -1,11 +1,12 @@
 from decimal import Decimal
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import ENDS_OF_TIME, alert, at, bronze, day, delay, order, write_lines
 from tests.comparison import assert_rows, rows_of
-from tests.faults import data_files, stopped_at
+from tests.faults import data_files, metered, stopped_at
 from waybill.operators.serving import all_facts
 from waybill.plans.arrival_days import day_charts, day_kpis, stage_counts, transform_arrival_days
 from waybill.plans.transform import (
@@ -17,6 +18,7 @@ from waybill.plans.transform import (
     write_gold,
     write_silver,
 )
+from waybill.plans.warehouse import load_gold
 from waybill.queries import QUERIES
 from waybill.schemas import ALERTS, DELAYS, ORDERS
 from waybill.sources.dataset import LAYER_SETTING
@@ -93,6 +95,36 @@ def test_a_late_event_restates_its_own_day_and_no_other(spark, lake):
     assert rows_of(lake.facts[ORDERS].read(), "id", "day", "created_at")[:3] == identities
 
 
+def test_a_restatement_reads_its_arrivals_once_for_events_and_once_for_rejects(spark, lake):
+    apply_arrivals(lake, bronze(spark, order(at(1)), order("junk")))
+    arrivals, read = metered(bronze(spark, order(at(1)), order(at(2)), order("more junk")))
+    assert_rows(restate_orders(lake, arrivals, through=day(1)), [(day(1), "A", 1, 1, 2, 2)])
+    assert read.value == 2 * 3
+
+
+def test_each_fact_table_is_loaded_from_its_own_gold_of_the_touched_days(spark, lake):
+    apply_arrivals(lake, bronze(spark, order(at(9))))
+    with patch("waybill.plans.transform.load_gold", wraps=load_gold) as load:
+        apply_arrivals(lake, bronze(spark, *MIXED))
+    gold = load.call_args.args[1]
+    folders = {m: {tuple(file.split("/")[-3:-1]) for file in rows.inputFiles()} for m, rows in gold.items()}
+    assert folders == {m: {(m.name, f"date={day(number)}")} for m, number in ((ORDERS, 1), (DELAYS, 1), (ALERTS, 2))}
+
+
+def test_odd_arrivals_on_stored_and_new_days_each_count_once(spark, lake):
+    stored = [order(at(1), "A", None), order(at(1), None), order(ENDS_OF_TIME[1], None)]
+    junk = order("junk", ingest_date=None)
+    apply_arrivals(lake, bronze(spark, *stored, junk))
+    same_id, new_day = stored[0] | {"qty": 3}, order(at(2), "", 4)
+    arrivals = [*stored, same_id, same_id, new_day, new_day, junk, junk, order(None), order(at(3), event_id=None)]
+
+    report = apply_arrivals(lake, bronze(spark, *arrivals))
+
+    assert (report.silver, report.rejected, report.read) == (2, 1, 5)
+    assert rows_of(facts(lake), "day", "name", "event_count", "total_qty") == [(day(1), "A", 2, 3), (day(2), "", 1, 4)]
+    assert_rows(restate_orders(lake, bronze(spark), through=day(9)), [])
+
+
 def test_clocks_at_the_ends_of_the_calendar_do_not_stop_a_cycle(spark, lake):
     for _ in range(2):
         apply_arrivals(lake, bronze(spark, *map(order, ENDS_OF_TIME)))
