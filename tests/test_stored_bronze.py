@@ -1,5 +1,6 @@
 from datetime import UTC
 from functools import partial
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from waybill.operators.silver import to_silver
 from waybill.plans.compaction import compact, compact_and_verify, files_per_day
 from waybill.plans.stored_bronze import skipping_bad_files, transform_each_file
 from waybill.schemas import ALERTS, ORDERS
-from waybill.sources.bronze_files import inspect_bronze
+from waybill.sources.bronze_files import inspect_bronze, list_parquet_files
 
 
 def only(*names):
@@ -94,6 +95,26 @@ def test_compaction_keeps_every_row_and_leaves_open_days_alone(flushed):
     assert_rows(flushed.read(), rows)
 
 
+def test_a_verified_compaction_lists_the_files_once_before_and_once_after(flushed):
+    with patch("waybill.plans.compaction.list_parquet_files", wraps=list_parquet_files) as listed:
+        assert rows_of(compact_and_verify(flushed), "files_before", "files_after") == [(3, 1), (3, 1)]
+    assert listed.call_count == 2
+
+
+def test_compaction_keeps_empty_rows_their_repeats_and_rows_without_a_day(spark, lake):
+    for _ in range(2):
+        lake.bronze.append(bronze(spark, {}, {}, {"event_id": ""}, {"ingest_date": None}))
+    assert_rows(compact_and_verify(lake.bronze), [(day(1), 6, 2, 0, 2, 1)])
+    assert lake.bronze.read([None]).count() == 2
+
+
+def test_a_verified_compaction_also_merges_the_files_that_it_restores(flushed):
+    with stopped_at("bronze", after=lambda compacted: compacted.where("qty = 0").limit(1)):
+        compact_and_verify(flushed)
+    report = compact_and_verify(flushed).drop("files_before")
+    assert_rows(report, [(day(1), 60, 20, 1140, 1), (day(2), 60, 20, 1200, 1)])
+
+
 def test_a_day_above_the_target_size_is_spread_over_several_files(flushed):
     largest_day = max(size for (size,) in rows_of(files_per_day(flushed), "bytes"))
     compact(flushed, target_bytes=largest_day // 2 + 1)

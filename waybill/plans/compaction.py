@@ -27,17 +27,21 @@ def files_per_day(table: Table) -> DataFrame:
     return files.groupBy(day).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
-def compact(table: Table, before: date | None = None, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+def compact(
+    table: Table, before: date | None = None, target_bytes: int = TARGET_FILE_BYTES, listing: DataFrame | None = None
+) -> list[str]:
     """Rewrite each day that has more files than its size needs, keeping every row, and return those days.
 
     No job may append to a day while it is compacted, so pass ``before`` to leave open days alone. If an
     earlier run was stopped in the middle of a swap, the rows it lost are first put back from its copy.
+    A caller that took :func:`files_per_day` after recovering the table saves work by passing that ``listing``.
     """
     if not table.holds():
         return []
     table.recover()
     day, needed = F.col(table.partition_by), F.ceil(F.col("bytes") / target_bytes)
-    closed = files_per_day(table).where(day < before if before else day.isNotNull())
+    listing = files_per_day(table) if listing is None else listing
+    closed = listing.where(day < before if before else day.isNotNull())
     wanted = dict(closed.where(F.col("files") > needed).select(day.cast("string"), needed).collect())
     if wanted:
         rows = table.rewrite(table.read(wanted), partial(_one_task_per_file, day, wanted))
@@ -57,8 +61,10 @@ def _one_task_per_file(day: Column, files: dict[str, int], rows: DataFrame) -> D
 
 def compact_and_verify(bronze: Table, before: date | None = None) -> DataFrame:
     """Compact Bronze, and return each day's file counts with control totals taken from the new files."""
-    files_before = snapshot(files_per_day(bronze).selectExpr("ingest_date", "files AS files_before"))
-    compact(bronze, before)
+    bronze.recover()
+    listing = snapshot(files_per_day(bronze))
+    compact(bronze, before, listing=listing)
+    files_before = listing.selectExpr("ingest_date", "files AS files_before")
     files_after = files_per_day(bronze).selectExpr("ingest_date", "files AS files_after")
     totals = (
         bronze.read()
